@@ -1,0 +1,212 @@
+"""The step that a forest task takes: growing and reading trees over one bounded cell of rows.
+
+Splits minimise squared error, which for 0/1 labels is the Gini criterion. A node's random choices
+depend only on its tree's seed and its path. A tree grown with a lower depth limit or a higher
+``min_split`` is therefore exactly the top of the fuller tree.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from cohortkit.functions.hashing import random_words
+
+NODE = np.dtype(
+    [("feature", "<i2"), ("threshold", "<f4"), ("left", "<i4"), ("value", "<f4"), ("size", "<i4")]
+)
+LEAF = -1
+
+_LEVELS = 64
+_ROWS_AT_ONCE = 60_000
+
+
+class Limits(NamedTuple):
+    """A node splits only above ``max_depth`` and with ``min_split`` rows, into leaves of ``min_leaf``."""
+
+    max_depth: float = math.inf
+    min_split: int = 2
+    min_leaf: int = 1
+
+
+class SplitRule(NamedTuple):
+    """Which columns hold category codes, and how many columns a node tries.
+
+    Numbers go left up to the threshold. A code goes left if it is the threshold, which is the same
+    as splitting on that value's indicator.
+    """
+
+    categorical: np.ndarray
+    tried: int
+
+
+@dataclass(frozen=True)
+class Trees:
+    """Nodes of several trees. A right child directly follows its left sibling."""
+
+    roots: np.ndarray
+    nodes: np.ndarray
+
+    def descend(self, x: np.ndarray, rule: SplitRule, limits: Sequence[Limits]) -> np.ndarray:
+        """The node at which each row stops, indexed by limit, tree and row."""
+        feature, threshold, left, _, size = (self.nodes[name].copy() for name in NODE.names)
+        nodes = np.repeat(self.roots, len(x))
+        stops, walkers = np.tile(nodes, (len(limits), 1)), np.arange(len(nodes))
+        depth = 0
+        while len(nodes):
+            inner = feature[nodes] != LEAF
+            walkers, parents = walkers[inner], nodes[inner]
+            columns, bounds, sizes = feature[parents], threshold[parents], size[parents]
+            values = x[walkers % len(x), columns]
+            nodes = left[parents] + np.where(rule.categorical[columns], values != bounds, values > bounds)
+            for stop, limit in zip(stops, limits, strict=True):
+                if depth < limit.max_depth:
+                    goes_on = sizes >= limit.min_split
+                    stop[walkers[goes_on]] = nodes[goes_on]
+            depth += 1
+        return stops.reshape(len(limits), len(self.roots), len(x))
+
+
+def grow(
+    x: np.ndarray,
+    y: np.ndarray,
+    rule: SplitRule,
+    limits: Limits,
+    seeds: np.ndarray,
+    bootstrap: bool = True,
+) -> Trees:
+    """One tree per seed, each on its own draw of the rows with replacement."""
+    levels, thresholds = _quantise(x, rule.categorical)
+    roots, layers = [], []
+    for some in np.array_split(seeds, min(len(seeds), math.ceil(len(seeds) * len(y) / _ROWS_AT_ONCE))):
+        draws = np.ones((len(some), len(y)))
+        if bootstrap:
+            picks = (np.random.default_rng(seed).integers(len(y), size=len(y)) for seed in some)
+            draws = np.array([np.bincount(pick, minlength=len(y)) for pick in picks], dtype=float)
+        first = sum(map(len, layers))
+        roots.append(first + np.arange(len(some)))
+        layers += _grow_layers(levels, thresholds, y, draws, rule, limits, some, first)
+    return Trees(np.concatenate(roots), np.concatenate(layers))
+
+
+def _quantise(x: np.ndarray, categorical: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's level, and per column and level the threshold of a split there (NaN for none).
+
+    Numbers are cut at their quantiles. Codes have a level each; the rarest share one, if need be.
+    """
+    levels = np.empty(x.shape, dtype=np.uint8)
+    thresholds = np.full((x.shape[1], _LEVELS), np.nan, dtype=np.float32)
+    for column, values in enumerate(x.T):
+        edges, counts = np.unique(values, return_counts=True)
+        if categorical[column]:
+            edges = np.sort(edges[np.argsort(-counts, kind="stable")[: _LEVELS - 1]])
+            level = np.where(np.isin(values, edges), np.searchsorted(edges, values), _LEVELS - 1)
+        else:
+            if len(edges) > _LEVELS:
+                ranks = np.linspace(0, len(values), _LEVELS + 1)[1:]
+                edges = np.unique(edges[np.searchsorted(np.cumsum(counts), ranks)])
+            level = np.searchsorted(edges, values)
+        levels[:, column], thresholds[column, : len(edges)] = level, edges
+    return levels, thresholds
+
+
+def _grow_layers(
+    levels: np.ndarray,
+    thresholds: np.ndarray,
+    y: np.ndarray,
+    draws: np.ndarray,
+    rule: SplitRule,
+    limits: Limits,
+    seeds: np.ndarray,
+    first: int,
+) -> list[np.ndarray]:
+    """Grow trees one depth at a time, handling all nodes of a depth in whole-array operations."""
+    node, row = np.nonzero(draws)
+    weight, layers = draws[node, row], []
+    while len(seeds):
+        labels = y[row]
+        totals = _sums(node, weight, weight * labels)
+        layer = np.zeros(len(seeds), dtype=NODE)
+        layer["feature"], layer["size"], layer["value"] = LEAF, totals[0], totals[2] / totals[1]
+        layers.append(layer)
+        first += len(layer)
+
+        some_label = np.empty(len(layer))
+        some_label[node] = labels
+        may_split = np.bincount(node, labels != some_label[node]) > 0
+        may_split &= totals[0] >= max(limits.min_split, 2 * limits.min_leaf)
+        if len(layers) > limits.max_depth or not may_split.any():
+            break
+        node, row, weight = _restrict(may_split, node, row, weight)
+        words = random_words(seeds[may_split], levels.shape[1] + 2)
+        tried = np.argsort(words[:, 2:], axis=1)[:, : rule.tried]
+        feature, level = _best_splits(
+            levels, thresholds, tried, node, row, weight, y, rule, limits.min_leaf
+        )
+
+        splits = feature != LEAF
+        feature, level, parents = feature[splits], level[splits], np.flatnonzero(may_split)[splits]
+        layer["feature"][parents], layer["threshold"][parents] = feature, thresholds[feature, level]
+        layer["left"][parents] = first + 2 * np.arange(len(parents))
+        node, row, weight = _restrict(splits, node, row, weight)
+        beyond = levels[row, feature[node]] - level[node]
+        node = 2 * node + np.where(rule.categorical[feature][node], beyond != 0, beyond > 0)
+        seeds = words[splits, :2].ravel()
+    return layers
+
+
+def _best_splits(
+    levels: np.ndarray,
+    thresholds: np.ndarray,
+    tried: np.ndarray,
+    node: np.ndarray,
+    row: np.ndarray,
+    weight: np.ndarray,
+    y: np.ndarray,
+    rule: SplitRule,
+    min_leaf: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, the best of its tried columns and the level to split at; ``LEAF`` if there is none."""
+    weighted = weight * y[row]
+    totals = _sums(node, weight, weighted)
+    earlier = np.cumsum(totals, axis=1) - totals
+    node_start, row_start = node * _LEVELS, row * levels.shape[1]
+    best_feature, best_level = np.full(len(tried), LEAF), np.zeros(len(tried), dtype=int)
+    best_gain = np.full(len(tried), -1.0)
+    bin_of_slot = np.empty(len(tried) * _LEVELS, dtype=np.intp)
+    for feature in np.ascontiguousarray(tried.T):
+        slot = node_start + levels.take(row_start + feature.take(node))
+        occupied = np.zeros(len(bin_of_slot), dtype=bool)
+        occupied[slot] = True
+        slots = np.flatnonzero(occupied)
+        bin_of_slot[slots] = np.arange(len(slots))
+        owner, level = slots // _LEVELS, slots & (_LEVELS - 1)
+        column = feature.take(owner)
+
+        own = _sums(bin_of_slot.take(slot), weight, weighted)
+        up_to = np.cumsum(own, axis=1) - earlier.take(owner, axis=1)
+        left = np.where(rule.categorical.take(column), own, up_to)
+        right = totals.take(owner, axis=1) - left
+        gain = left[2] ** 2 / left[1] + right[2] ** 2 / np.maximum(right[1], 1)
+        no_threshold = np.isnan(thresholds.take(column * _LEVELS + level))
+        gain[no_threshold | (np.minimum(left[0], right[0]) < min_leaf)] = -2
+
+        np.maximum.at(best_gain, owner, gain)
+        winners = np.flatnonzero(gain == best_gain.take(owner))
+        best_feature[owner[winners]], best_level[owner[winners]] = column[winners], level[winners]
+    return best_feature, best_level
+
+
+def _sums(group: np.ndarray, weight: np.ndarray, weighted: np.ndarray) -> np.ndarray:
+    """Per group: distinct rows, draws, and the sum of the drawn labels."""
+    return np.stack([np.bincount(group), np.bincount(group, weight), np.bincount(group, weighted)])
+
+
+def _restrict(
+    kept: np.ndarray, node: np.ndarray, row: np.ndarray, weight: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keep the rows of the kept nodes, and number those nodes from 0 again."""
+    inside = np.flatnonzero(kept[node])
+    return (np.cumsum(kept) - 1)[node[inside]], row[inside], weight[inside]
