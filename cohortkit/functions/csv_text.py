@@ -37,6 +37,6 @@ def unless_missing(field: str) -> str:
     return f"if({field} IN ({', '.join(map(literal, MISSING_MARKERS))}), NULL, {field})"
 
 
-def trimmed_matches(field: str, pattern: str) -> str:
-    """Whether the whole field, spaces around it aside, matches the pattern."""
-    return rf"({field} RLIKE r'\A *+{pattern} *+\z')"
+def trimmed_matches(text: str, *patterns: str) -> str:
+    """Whether the text is one match of each pattern, joined by semicolons, spaces around them aside."""
+    return rf"({text} RLIKE r'\A *+{' *+; *+'.join(patterns)} *+\z')"

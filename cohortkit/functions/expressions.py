@@ -56,6 +56,11 @@ def number(name: str) -> str:
     return f"nanvl(double({quoted(name)}), NULL)"
 
 
+def filled_number(name: str, fill: float | None) -> str:
+    """A numeric column as a double, with ``fill`` in place of null and NaN."""
+    return f"nanvl(coalesce(double({quoted(name)}), {literal(fill)}), {literal(fill)})"
+
+
 def balanced_sum(terms: Sequence[str]) -> str:
     """A sum nested as a shallow tree. Spark resolves one level per analyzer pass, and caps those."""
     if len(terms) == 1:
@@ -64,6 +69,16 @@ def balanced_sum(terms: Sequence[str]) -> str:
     return f"({balanced_sum(terms[:middle])} + {balanced_sum(terms[middle:])})"
 
 
+def wide_constant(constant: float, any_column: str) -> str:
+    """A constant that makes Spark compile the projection it stands in as many small methods.
+
+    Whole-stage code generation puts a projection into one Java method. Over dozens of columns that
+    exceeds the 8,000 bytes that the JVM will compile, and it runs interpreted, many times slower.
+    A projection that holds a higher-order function gets the code generator that splits methods.
+    """
+    return f"aggregate(array({any_column}), {literal(constant)}, (kept, _) -> kept)"
+
+
 def ratio_or_zero(numerator: str, denominator: str) -> str:
     return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
 

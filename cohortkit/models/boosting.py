@@ -11,11 +11,12 @@ from cohortkit.functions.expressions import all_quoted, quoted
 from cohortkit.functions.hashing import DEFAULT_SEED
 from cohortkit.models.features import FeatureEncoder, FeatureSpec
 from cohortkit.operators.metrics import PREDICTION
-from cohortkit.runtime import cached, shared_folder, spread
+from cohortkit.runtime import cached, shared_folder
 
 # Boosting runs hundreds of short jobs, so small partitions cost more to schedule than to compute.
 _ROWS_PER_PARTITION = 20_000
 _MOST_ROWS_PER_PARTITION = 500_000
+_TREES_PER_CHECKPOINT = 20
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ def fit_boosted(
     needed = rows.selectExpr(
         *all_quoted([key, *features.columns]), f"int({quoted(label)} <=> 1) AS _label"
     )
-    with cached(spread(needed)) as training:
+    with cached(needed) as training:
         encoder, n = features.fit(training), training.count()
         partitions = max(
             min(math.ceil(n / _ROWS_PER_PARTITION), spark.sparkContext.defaultParallelism),
@@ -70,6 +71,7 @@ def fit_boosted(
             maxDepth=depth,
             stepSize=rate,
             seed=seed,
+            checkpointInterval=_TREES_PER_CHECKPOINT,
         )
         fitted = booster.fit(encoder.with_vector(arranged, "_features").select("_features", "_label"))
     return BoostedModel(encoder, fitted.setRawPredictionCol("").setProbabilityCol("_probability"))

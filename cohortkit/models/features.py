@@ -17,7 +17,15 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.expressions import all_quoted, array, literal, named, number, quoted
+from cohortkit.functions.expressions import (
+    all_quoted,
+    array,
+    filled_number,
+    literal,
+    named,
+    quoted,
+    wide_constant,
+)
 from cohortkit.operators.columns import (
     column_kinds,
     numeric_cells,
@@ -25,7 +33,7 @@ from cohortkit.operators.columns import (
     require_columns,
     text_cells,
 )
-from cohortkit.operators.quantiles import MEDIAN, exact_quantiles
+from cohortkit.operators.quantiles import MEDIAN, quantiles
 from cohortkit.operators.subsets import MEMBERSHIP, count_per_subset
 from cohortkit.runtime import collect_bounded, in_parallel, local_frame
 
@@ -57,17 +65,14 @@ class NumericFeature:
             return self.mean, self.deviation or 1.0
         return self.low, (self.high - self.low) or 1.0
 
-    def filled(self) -> str:
-        return f"coalesce({number(self.name)}, {literal(self.fill)})"
-
     def scaled(self, scaling: Scaling) -> str:
         """Without training values, z-scores are 0 and min-max values are null."""
         if scaling == "unscaled":
-            return self.filled()
+            return filled_number(self.name, self.fill)
         if self.mean is None:
             return "0D" if scaling == "zscore" else "double(NULL)"
         shift, divisor = self.shift_and_divisor(scaling)
-        return f"(({self.filled()} - {literal(shift)}) / {literal(divisor)})"
+        return f"(({filled_number(self.name, self.fill)} - {literal(shift)}) / {literal(divisor)})"
 
 
 @dataclass(frozen=True)
@@ -159,15 +164,22 @@ class FeatureEncoder:
         source, encoded = self.expressions(rows)
         return replace_columns(source, encoded).selectExpr(*all_quoted(rows.columns))
 
-    def with_indicators(self, coded: DataFrame) -> DataFrame:
-        """Replace the one-hot codes of ``transform`` by one 0/1 array, ``indicators``."""
-        blocks = [
-            f"if({code} < 0, array_repeat(0, {size}), "
-            f"concat(array_repeat(0, {code}), array(1), array_repeat(0, {size - 1} - {code})))"
-            for code, size in ((quoted(f.name), len(f.values)) for f in self.one_hot)
+    def feature_table(
+        self, rows: DataFrame, before: Sequence[str] = (), after: Sequence[str] = ()
+    ) -> DataFrame:
+        """One column per entry of ``feature_names``, between other columns that are kept."""
+        features = [
+            *(quoted(feature.name) for feature in self.numeric),
+            *(
+                f"int({quoted(feature.name)} = {code})"
+                for feature in self.one_hot
+                for code in range(len(feature.values))
+            ),
+            *(quoted(feature.name) for feature in self.ordinal),
         ]
-        indicators = f"concat({', '.join(['array_repeat(0, 0)', *blocks])})"
-        return coded.select("*", *named(indicators=indicators)).drop(*(f.name for f in self.one_hot))
+        features[0] += f" * int({wide_constant(1, features[0])})"
+        table = self.transform(rows).selectExpr(*all_quoted(before), *features, *all_quoted(after))
+        return table.toDF(*before, *self.feature_names, *after)
 
     def with_vector(self, rows: DataFrame, output: str = "features") -> DataFrame:
         """Add the features as an MLlib vector, which is sparse if there are many indicators."""
@@ -264,8 +276,7 @@ class FeatureSpec:
 def _medians(rows: DataFrame, columns: Sequence[str], subsets: int) -> dict[tuple[str, int], float]:
     if not columns:
         return {}
-    cells = numeric_cells(rows, columns, [MEMBERSHIP])
-    medians = exact_quantiles(cells, ["column_index"], MEDIAN, subsets)
+    medians = quantiles(rows, columns, MEDIAN, subsets=subsets)
     return {
         (columns[row.column_index], row.subset): row.median
         for row in medians.take(len(columns) * subsets)

@@ -3,7 +3,7 @@
 MLlib's forest has no minimum split size, stops at depth 30, scans the table for every few nodes and
 must hold all trees in one process. Here Spark cuts the work into cells that fit one task:
 
-* Rows are dealt by a hash of their key into up to ten *groves*, and each grove grows its share of
+* Rows are dealt by a hash of their key into up to 16 *groves*, and each grove grows its share of
   the trees on bootstrap draws of its rows (Chawla et al. 2004). Every row is in exactly one grove.
 * A grove too large for one task first gets a *trunk*: a few upper splits, chosen on a sample and
   shared by its trees. All its rows go down the trunk, and each leaf is a cell in which the trees
@@ -16,7 +16,7 @@ stays a table, and rows are shuffled to its crowns.
 
 import functools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,13 +41,12 @@ from cohortkit.runtime import (
     only_row,
     settled,
     shuffle_partitions,
-    spread,
 )
 
 CROWN_SCHEMA = "cell int, roots array<int>, nodes binary"
 
-_GROVE_COUNTS = (10, 5, 2)
-_FEWEST_GROVE_ROWS = 2_000
+_GROVE_COUNTS = (16, 8, 4, 2)
+_FEWEST_GROVE_ROWS = 5_000
 _FEWEST_TRUNK_ROWS = 256
 
 
@@ -100,7 +99,7 @@ class Layout:
 
     def cells_of(self, grove: int, x: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         trunk = Trees(self.trunks.roots[grove : grove + 1], self.trunks.nodes)
-        leaves = trunk.descend(x, self.rule, [Limits()])[0, 0]
+        leaves = trunk.leaves(x, self.rule)[0]
         return self._cell_ends[leaves] - 1 - hashes // self.groves % self.cell_counts[leaves]
 
     def locate(self, cell: int) -> tuple[int, list[float]]:
@@ -266,7 +265,7 @@ class ForestLearner:
             f"{membership_mask([division.fit for division in divisions])} AS {MEMBERSHIP}",
             f"{membership_mask([division.score for division in divisions])} AS _scored",
         )
-        return spread(marked.where("_label IS NOT NULL"))
+        return marked.where("_label IS NOT NULL")
 
     def _grow(
         self, marked: DataFrame, subset: int, encoder: FeatureEncoder, settings: ForestSettings
@@ -390,23 +389,25 @@ def _crown_shares(
 ) -> np.ndarray:
     """What one crown adds to the sum over all trees, per row and pruning."""
     crown, (grove, above) = _unpacked(packed), layout.locate(packed["cell"])
-    limits = list(dict.fromkeys(pruning.limits(len(above)) for pruning in prunings))
-    values = crown.nodes["value"].astype(float)[crown.descend(x, layout.rule, limits)]
+    leaves = crown.leaves(x, layout.rule)
+    limits = {pruning.limits(len(above)) for pruning in prunings}
+    values = {limit: crown.pruned_values(limit)[leaves] for limit in limits}
     shares = np.empty((len(x), len(prunings)))
     for index, pruning in enumerate(prunings):
         limit, trees = pruning.limits(len(above)), _trees_in_grove(pruning, grove, layout.groves)
         if limit.max_depth < 0:
             shares[:, index] = trees * float(above[pruning.max_depth])
         else:
-            shares[:, index] = values[limits.index(limit), :trees].sum(axis=0)
+            shares[:, index] = values[limit][:trees].sum(axis=0)
     return shares
 
 
 def _confusions(
     forest: ForestModel, rows: DataFrame, prunings: Sequence[ForestSettings]
 ) -> dict[ForestSettings, Confusion]:
+    # An inner explode would make the optimizer score every row twice, once for a size filter.
     scored = forest.with_pruned_means(rows, prunings).selectExpr(
-        "_label AS label", "posexplode(means) AS (pruning, score)"
+        "_label AS label", "posexplode_outer(means) AS (pruning, score)"
     )
     found = dict.fromkeys(prunings, Confusion())
     for row in classification_metrics(scored, ["pruning"]).take(len(prunings)):

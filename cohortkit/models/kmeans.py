@@ -14,10 +14,18 @@ from typing import Any, Literal
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cohortkit.functions.expressions import all_quoted, array, balanced_sum, literal, quoted
+from cohortkit.functions.expressions import (
+    all_quoted,
+    array,
+    balanced_sum,
+    literal,
+    quoted,
+    wide_constant,
+)
 from cohortkit.functions.hashing import DEFAULT_SEED, key_hash, uniform
 from cohortkit.models.features import FeatureEncoder
-from cohortkit.operators.blocks import RowBlocks, as_matrix, cached_blocks, reduce_rows
+from cohortkit.models.linear import with_scaled_axes
+from cohortkit.operators.blocks import RowBlocks, as_doubles, as_matrix, cached_blocks, reduce_rows
 from cohortkit.operators.splits import sample_rows
 
 Init = Literal["spread", "random"]
@@ -65,21 +73,16 @@ class KMeansModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add to raw rows the nearest ``cluster`` (the lower on ties) and ``squared_distance``."""
-        source, scaled = self.encoder.expressions(rows)
-        axes = [f"_axis_{index}" for index in range(len(scaled))]
-        distances = array(
-            balanced_sum([f"pow({axis} - {literal(at)}, 2)" for axis, at in zip(axes, centre)])
-            for centre in self.centres
-        )
-        kept = all_quoted(rows.columns)
-        return (
-            source.selectExpr("*", *(f"{x} AS {axis}" for x, axis in zip(scaled.values(), axes)))
-            .selectExpr(*kept, f"{distances} AS _distances")
-            .selectExpr(
-                *kept,
-                "int(array_position(_distances, array_min(_distances))) - 1 AS cluster",
-                "array_min(_distances) AS squared_distance",
-            )
+        scaled, axes = with_scaled_axes(rows, self.encoder)
+        distances, kept = [], all_quoted(rows.columns)
+        for centre in self.centres:
+            gaps = [f"({axis} - {literal(at)})" for axis, at in zip(axes, centre, strict=True)]
+            squares = balanced_sum([f"{gap} * {gap}" for gap in gaps])
+            distances.append(f"{wide_constant(0.0, axes[0])} + {squares}")
+        return scaled.selectExpr(*kept, f"{array(distances)} AS _distances").selectExpr(
+            *kept,
+            "int(array_position(_distances, array_min(_distances))) - 1 AS cluster",
+            "array_min(_distances) AS squared_distance",
         )
 
 
@@ -224,13 +227,9 @@ def _draw(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Weighted sampling without replacement: the points whose exponential clocks ring first."""
     clock = f"-ln({uniform(key_hash(key, 'kmeans', seed))}) / _importance"
-    drawn = (
-        rows.selectExpr(quoted(key), *all_quoted(columns), f"{importance} AS _importance")
-        .selectExpr(*all_quoted(columns), "_importance", f"{clock} AS _clock")
-        .orderBy("_clock")
-        .limit(_CANDIDATES)
-        .toArrow()
-    )
+    weighed = rows.selectExpr(quoted(key), *all_quoted(columns), f"{importance} AS _importance")
+    timed = as_doubles(weighed, [*all_quoted(columns), "_importance", clock])
+    drawn = timed.orderBy(timed.columns[-1]).limit(_CANDIDATES).toArrow()
     if drawn.num_rows == 0:
         raise ValueError("There are no points to cluster")
     values = as_matrix(drawn)
@@ -255,10 +254,14 @@ def _cluster_sums(
     terms = np.column_stack([np.ones(len(points)), np.vecdot(points, points), points])
     if weights is not None:
         terms *= weights[:, None]
-    sums = []
+    coordinates, sums = np.ascontiguousarray(points.T), []
     for centres in runs:
-        nearest = (points @ centres.T - np.vecdot(centres, centres) / 2).argmax(axis=1)
-        sums.append(np.equal.outer(np.arange(len(centres)), nearest).astype(float) @ terms)
+        closeness = centres @ coordinates - np.vecdot(centres, centres)[:, None] / 2
+        nearest = closeness == closeness.max(axis=0)
+        if np.count_nonzero(nearest) > len(points):
+            # A point between equally near centres goes to the first of them.
+            nearest &= nearest.cumsum(axis=0) == 1
+        sums.append(nearest.astype(float) @ terms)
     return np.concatenate(sums)
 
 

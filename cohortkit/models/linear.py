@@ -7,7 +7,15 @@ from typing import Any
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cohortkit.functions.expressions import all_quoted, balanced_sum, literal, literal_array, number
+from cohortkit.functions.expressions import (
+    all_quoted,
+    balanced_sum,
+    literal,
+    literal_array,
+    number,
+    quoted,
+    wide_constant,
+)
 from cohortkit.models.features import CategoryFeature, FeatureEncoder, with_codes
 from cohortkit.operators.metrics import PREDICTION
 
@@ -32,7 +40,8 @@ class LinearModel:
         """Add ``score`` and ``prediction`` for a logistic model, and ``estimate`` for any other."""
         source, encoded = self.encoder.expressions(rows)
         one_hot = {feature.name: len(feature.values) for feature in self.encoder.one_hot}
-        weights, terms = iter(self.weights), [literal(self.intercept)]
+        weights = iter(self.weights)
+        terms = [wide_constant(self.intercept, quoted(self.encoder.columns[0]))]
         for name, value in encoded.items():
             if name in one_hot:
                 by_code = [0.0, *(next(weights) for _ in range(one_hot[name]))]
@@ -46,40 +55,38 @@ class LinearModel:
         return scored.selectExpr("*", f"{PREDICTION} AS prediction")
 
 
+def with_scaled_axes(rows: DataFrame, encoder: FeatureEncoder) -> tuple[DataFrame, list[str]]:
+    """Rows with their scaled features as extra columns, and the names of those."""
+    source, scaled = encoder.expressions(rows)
+    axes = {f"_axis_{index}": value for index, value in enumerate(scaled.values())}
+    return source.selectExpr("*", *(f"{x} AS {axis}" for axis, x in axes.items())), list(axes)
+
+
 class Design:
     """Turns a block of raw numbers and shared category codes into one encoder's design matrix."""
 
     def __init__(self, encoder: FeatureEncoder, shared: Sequence[CategoryFeature]) -> None:
         numeric = encoder.numeric
         scales = np.reshape([f.shift_and_divisor(encoder.scaling) for f in numeric], (-1, 2))
-        self.fills = np.array([feature.fill for feature in numeric], dtype=float)
-        self.shifts = scales[:, 0]
-        self.factors = np.array([feature.mean is not None for feature in numeric]) / scales[:, 1]
-        self.indicators = [len(feature.values) for feature in encoder.one_hot]
+        fills = np.array([feature.fill for feature in numeric], dtype=float)[:, None]
+        learned = np.array([feature.mean is not None for feature in numeric])[:, None]
+        self.shifts, self.factors = scales[:, :1], learned / scales[:, 1:]
+        self.scaled_fills = np.nan_to_num((fills - self.shifts) * self.factors)
+        self.indicators = [np.arange(len(feature.values))[:, None] for feature in encoder.one_hot]
         self.own_codes = [
-            np.array(feature.codes_of(common.values) + [-1])
+            np.array([*feature.codes_of(common.values), -1])
             for feature, common in zip(encoder.categories, shared, strict=True)
         ]
         self.width = len(encoder.feature_names) + 1
 
     def matrix(self, block: np.ndarray) -> np.ndarray:
         """The features, followed by a column of ones for the intercept."""
-        design = np.zeros((len(block), self.width))
-        column = numeric = len(self.fills)
-        values = np.where(np.isnan(block[:, :numeric]), self.fills, block[:, :numeric])
-        scaled = (values - self.shifts) * self.factors
-        design[:, :numeric] = np.where(np.isnan(scaled), 0, scaled)
-        for index, own_codes in enumerate(self.own_codes):
-            codes = own_codes[block[:, numeric + index].astype(int)]
-            if index < len(self.indicators):
-                known = np.flatnonzero(codes >= 0)
-                design[known, column + codes[known]] = 1
-                column += self.indicators[index]
-            else:
-                design[:, column] = codes
-                column += 1
-        design[:, -1] = 1
-        return design
+        numbers, shared_codes = np.split(block.T, [len(self.shifts)])
+        scaled = (numbers - self.shifts) * self.factors
+        np.copyto(scaled, self.scaled_fills, where=np.isnan(scaled))
+        codes = [own.take(code.astype(int)) for own, code in zip(self.own_codes, shared_codes)]
+        one_hot = [values == code for values, code in zip(self.indicators, codes)]
+        return np.vstack([scaled, *one_hot, *codes[len(one_hot) :], np.ones(len(block))]).T
 
 
 def shared_inputs(

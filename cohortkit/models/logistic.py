@@ -2,7 +2,7 @@
 
 A model minimises ``C * summed log loss + |weights|^2 / 2``, with an unpenalised intercept.
 
-Newton's method reaches that optimum in about six passes, and one pass sums the gradients and
+Newton's method reaches that optimum in about five passes, and one pass sums the gradients and
 Hessians of all models together. So a nested search of 80 models costs the scans of a single fit,
 where 80 MLlib fits would take thousands. Models too wide for a Hessian go to MLlib one by one.
 """
@@ -24,13 +24,14 @@ from cohortkit.models.trials import Confusion, Division, Trial
 from cohortkit.operators.blocks import RowBlocks, cached_blocks
 from cohortkit.operators.metrics import classification_metrics
 from cohortkit.operators.subsets import MAX_SUBSETS, MEMBERSHIP, membership_mask
-from cohortkit.runtime import cached, in_parallel, only_row, spread
+from cohortkit.runtime import cached, in_parallel, only_row
 
 MAX_PASSES = 100
 
-# Newton's method squares its error with each step. After a step that promises less than this much
-# of the summed loss, the weights lie within a thousandth of their standard error of the optimum.
+# Newton's method squares its error with each step. After a step that promises to lower the summed
+# loss by less than this, the weights lie within a thousandth of a standard error of the optimum.
 _FINAL_STEP = 1e-3
+_LEAST_UNEXPLAINED = 0.4
 
 _LABEL, _SCORED = "_label", "_scored"
 _LABEL_AT, _FITTED_AT, _SCORED_AT = -3, -2, -1
@@ -84,7 +85,7 @@ class LogisticLearner:
             f"{membership_mask([division.fit for division in divisions])} AS {MEMBERSHIP}",
             f"{membership_mask([division.score for division in divisions])} AS {_SCORED}",
         )
-        with cached(spread(marked)) as marked:
+        with cached(marked):
             encoders = self.features.fit_subsets(marked, len(divisions))
             problems = [
                 _Problem(subset, dataclasses.replace(e, scaling=one.scaling or e.scaling), one.c)
@@ -123,9 +124,14 @@ class _Newton:
         hessian = derivatives[width + 1 :].reshape(width, width) + np.diag(self.penalty + 1e-12)
         unit = np.sqrt(np.diag(hessian))
         step = np.linalg.solve(hessian / np.outer(unit, unit), gradient / unit) / unit
+        self.done = step @ gradient < _FINAL_STEP
+        if np.isinf(self.objective) and not self.done:
+            # The step from zero is a least-squares fit. Divided by its unexplained share, it is the
+            # linear discriminant (Haggstrom 1983), which lies much nearer to the optimum.
+            rows = objective / np.log(2)
+            step /= max(1 - step @ gradient / rows, _LEAST_UNEXPLAINED)
         self.accepted, self.objective = self.weights, objective
         self.weights = self.weights - step
-        self.done = step @ gradient < _FINAL_STEP
 
 
 def _solve_together(marked: DataFrame, problems: Sequence[_Problem], evaluate: bool) -> list[Trial]:
@@ -168,7 +174,7 @@ def _shipped(searches: Sequence[_Newton]) -> _Shipped:
 
 
 def _members(block: np.ndarray, mask_at: int, subset: int) -> np.ndarray:
-    return block[block[:, mask_at].astype(np.int64) >> subset & 1 == 1]
+    return block.T.compress(block[:, mask_at].astype(np.int64) >> subset & 1 == 1, axis=1).T
 
 
 def _derivatives(models: _Shipped, block: np.ndarray) -> np.ndarray:

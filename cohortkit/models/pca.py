@@ -8,8 +8,9 @@ import numpy as np
 from pyspark.ml.feature import PCA
 from pyspark.sql import DataFrame
 
-from cohortkit.functions.expressions import all_quoted, balanced_sum, literal
+from cohortkit.functions.expressions import all_quoted, balanced_sum, literal, wide_constant
 from cohortkit.models.features import FeatureEncoder
+from cohortkit.models.linear import with_scaled_axes
 
 _NEGLIGIBLE = 1e-12
 
@@ -38,18 +39,12 @@ class PcaModel:
         """Add to raw rows their coordinates ``pc1``, ``pc2`` and so on."""
         if not 0 < components <= len(self.directions):
             raise ValueError(f"There are {len(self.directions)} components, not {components}")
-        source, scaled = self.encoder.expressions(rows)
-        axes = [f"_axis_{index}" for index in range(len(scaled))]
-        coordinates = (
-            balanced_sum([f"{axis} * {literal(loading)}" for axis, loading in zip(axes, direction)])
-            for direction in self.directions[:components]
-        )
-        return source.selectExpr(
-            "*", *(f"{x} AS {axis}" for x, axis in zip(scaled.values(), axes))
-        ).selectExpr(
-            *all_quoted(rows.columns),
-            *(f"{coordinate} AS pc{k}" for k, coordinate in enumerate(coordinates, start=1)),
-        )
+        scaled, axes = with_scaled_axes(rows, self.encoder)
+        coordinates = []
+        for k, direction in enumerate(self.directions[:components], start=1):
+            terms = [f"{axis} * {literal(loading)}" for axis, loading in zip(axes, direction)]
+            coordinates.append(f"{wide_constant(0.0, axes[0])} + {balanced_sum(terms)} AS pc{k}")
+        return scaled.selectExpr(*all_quoted(rows.columns), *coordinates)
 
 
 def fit_pca(rows: DataFrame, encoder: FeatureEncoder) -> PcaModel:

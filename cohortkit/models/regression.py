@@ -18,7 +18,7 @@ from cohortkit.models.linear import DENSE_FEATURES, LinearModel, shared_inputs
 from cohortkit.operators.blocks import reduce_rows
 from cohortkit.operators.cleaning import complete_rows
 from cohortkit.operators.metrics import regression_metrics
-from cohortkit.runtime import cached, in_parallel, only_row, spread
+from cohortkit.runtime import cached, in_parallel, only_row
 
 _MAX_SWEEPS = 100_000
 
@@ -65,7 +65,7 @@ def fit_regressions(
     """One model per named penalty, all on the same features of the rows that have a target."""
     features.check(rows, target)
     needed = complete_rows(rows, [target]).selectExpr(*all_quoted([*features.columns, target]))
-    with cached(spread(needed)) as training:
+    with cached(needed) as training:
         encoder = features.fit(training)
         solve = _from_gram if len(encoder.feature_names) <= dense_features else _with_mllib
         models = solve(training, encoder, target, list(penalties.values()))

@@ -6,7 +6,6 @@ depend only on its tree's seed and its path. A tree grown with a lower depth lim
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,6 +20,7 @@ LEAF = -1
 
 _LEVELS = 64
 _ROWS_AT_ONCE = 60_000
+_STEPS_BETWEEN_CHECKS = 4
 
 
 class Limits(NamedTuple):
@@ -49,24 +49,37 @@ class Trees:
     roots: np.ndarray
     nodes: np.ndarray
 
-    def descend(self, x: np.ndarray, rule: SplitRule, limits: Sequence[Limits]) -> np.ndarray:
-        """The node at which each row stops, indexed by limit, tree and row."""
-        feature, threshold, left, _, size = (self.nodes[name].copy() for name in NODE.names)
-        nodes = np.repeat(self.roots, len(x))
-        stops, walkers = np.tile(nodes, (len(limits), 1)), np.arange(len(nodes))
-        depth = 0
-        while len(nodes):
-            inner = feature[nodes] != LEAF
-            walkers, parents = walkers[inner], nodes[inner]
-            columns, bounds, sizes = feature[parents], threshold[parents], size[parents]
-            values = x[walkers % len(x), columns]
-            nodes = left[parents] + np.where(rule.categorical[columns], values != bounds, values > bounds)
-            for stop, limit in zip(stops, limits, strict=True):
-                if depth < limit.max_depth:
-                    goes_on = sizes >= limit.min_split
-                    stop[walkers[goes_on]] = nodes[goes_on]
-            depth += 1
-        return stops.reshape(len(limits), len(self.roots), len(x))
+    def leaves(self, x: np.ndarray, rule: SplitRule) -> np.ndarray:
+        """The leaf that each row reaches, indexed by tree and row."""
+        inner = self.nodes["feature"] != LEAF
+        feature = np.where(inner, self.nodes["feature"], 0).astype(np.intp)
+        # A row goes left inside low..high. A leaf's left is itself, so finished rows stay put.
+        left = np.where(inner, self.nodes["left"], np.arange(len(inner)))
+        high = np.where(inner, self.nodes["threshold"], np.inf)
+        low = np.where(inner & rule.categorical[feature], high, -np.inf)
+
+        reached = np.repeat(self.roots, len(x))
+        walking = np.flatnonzero(inner[reached])
+        while len(walking):
+            node, row_start = reached[walking], walking % len(x) * x.shape[1]
+            for _ in range(_STEPS_BETWEEN_CHECKS):
+                value = x.take(row_start + feature.take(node))
+                node = left.take(node) + ((value > high.take(node)) | (value < low.take(node)))
+            reached[walking] = node
+            walking = walking[inner[node]]
+        return reached.reshape(len(self.roots), len(x))
+
+    def pruned_values(self, limits: Limits) -> np.ndarray:
+        """Per node, the value that its rows would get from trees grown within tighter limits."""
+        values = self.nodes["value"].astype(float)
+        layer, depth = self.roots, 0
+        while len(layer):
+            parents = layer[self.nodes["feature"][layer] != LEAF]
+            children = self.nodes["left"][parents] + np.arange(2)[:, None]
+            cut = (self.nodes["size"][parents] < limits.min_split) | (depth >= limits.max_depth)
+            values[children[:, cut]] = values[parents[cut]]
+            layer, depth = children.T.ravel(), depth + 1
+        return values
 
 
 def grow(

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from cohortkit.runtime import cached
+from cohortkit.runtime import cached, checkpointed
 
 Measure = Callable[[np.ndarray], np.ndarray]
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -28,8 +28,12 @@ FAN_IN = 64
 _PARTIAL_SCHEMA = "part int, partial binary"
 
 
+def as_doubles(rows: DataFrame, expressions: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(*(f"double({text}) AS c{i}" for i, text in enumerate(expressions)))
+
+
 def as_matrix(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
-    """Numeric Arrow columns side by side, with NaN for null."""
+    """Numeric Arrow columns side by side, each contiguous in memory, with NaN for null."""
     return np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]).T
 
 
@@ -37,8 +41,13 @@ def reduce_rows(
     rows: DataFrame, expressions: Sequence[str], measure: Measure, merge: Merge = np.add
 ) -> np.ndarray:
     """Merge ``measure`` over the table in one scan. A block has one column per expression."""
-    values = _as_doubles(rows, expressions)
-    return _reduce(values, values.rdd.getNumPartitions(), _cut, len(expressions), measure, merge)
+    partials = _measure_partitions(as_doubles(rows, expressions), _cut, measure, merge)
+    partitions = partials.rdd.getNumPartitions()
+    if partitions > FAN_IN:
+        # Counting the partitions ran any shuffles, which a new plan would otherwise repeat.
+        partials = checkpointed(partials)
+    total = _merge_partials(partials, partitions, merge)
+    return measure(np.empty((0, len(expressions)))) if total is None else total
 
 
 @dataclass(frozen=True)
@@ -51,7 +60,9 @@ class RowBlocks:
 
     def total(self, measure: Measure) -> np.ndarray:
         """Sum ``measure`` over all blocks: one pass."""
-        return _reduce(self.packed, self.partitions, _unpack, self.width, measure, np.add)
+        partials = _measure_partitions(self.packed, _unpack, measure, np.add)
+        total = _merge_partials(partials, self.partitions, np.add)
+        return measure(np.empty((0, self.width))) if total is None else total
 
     def count(self) -> int:
         return int(self.total(lambda block: np.array(len(block))))
@@ -60,14 +71,10 @@ class RowBlocks:
 @contextmanager
 def cached_blocks(rows: DataFrame, expressions: Sequence[str]) -> Iterator[RowBlocks]:
     """Keep the rows as blocks inside the ``with`` block. Lost ones are rebuilt from ``rows``."""
-    with cached(_as_doubles(rows, expressions).mapInArrow(_pack, "block binary")) as packed:
+    with cached(as_doubles(rows, expressions).mapInArrow(_pack, "block binary")) as packed:
         yield RowBlocks(packed, packed.rdd.getNumPartitions(), len(expressions))
 
 
-def _as_doubles(rows: DataFrame, expressions: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(*(f"double({text}) AS c{i}" for i, text in enumerate(expressions)))
-
-
 def _cut(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     for start in range(0, batch.num_rows, BLOCK_ROWS):
         yield as_matrix(batch.slice(start, BLOCK_ROWS))
@@ -92,16 +99,12 @@ def _from_bytes(data: bytes) -> np.ndarray:
     return np.load(io.BytesIO(data))
 
 
-def _reduce(
+def _measure_partitions(
     source: DataFrame,
-    partitions: int,
     blocks_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]],
-    width: int,
     measure: Measure,
     merge: Merge,
-) -> np.ndarray:
-    """Partial results are merged in partition order, so that rounding repeats from run to run."""
-
+) -> DataFrame:
     def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = (measure(block) for batch in batches for block in blocks_of(batch))
         first = next(results, None)
@@ -109,20 +112,25 @@ def _reduce(
             total = functools.reduce(merge, results, first)
             yield from _partial(TaskContext.get().partitionId(), total).to_batches()
 
-    def merged(partials: pa.Table) -> np.ndarray:
-        ordered = partials.sort_by("part")["partial"]
+    return source.mapInArrow(measure_partition, _PARTIAL_SCHEMA)
+
+
+def _merge_partials(partials: DataFrame, partitions: int, merge: Merge) -> np.ndarray | None:
+    """Merge in partition order, so that rounding repeats from run to run. None if there are none."""
+
+    def merged(some: pa.Table) -> np.ndarray:
+        ordered = some.sort_by("part")["partial"]
         return functools.reduce(merge, (_from_bytes(partial.as_py()) for partial in ordered))
 
-    def merge_group(partials: pa.Table) -> pa.Table:
-        return _partial(partials["parent"][0].as_py(), merged(partials))
+    def merge_group(siblings: pa.Table) -> pa.Table:
+        return _partial(siblings["parent"][0].as_py(), merged(siblings))
 
-    partials = source.mapInArrow(measure_partition, _PARTIAL_SCHEMA)
     while partitions > FAN_IN:
         grouped = partials.selectExpr("*", f"part div {FAN_IN} AS parent").groupBy("parent")
         partials = grouped.applyInArrow(merge_group, _PARTIAL_SCHEMA)
         partitions = math.ceil(partitions / FAN_IN)
     collected = partials.toArrow()
-    return merged(collected) if collected.num_rows else measure(np.empty((0, width)))
+    return merged(collected) if collected.num_rows else None
 
 
 def _partial(part: int, values: np.ndarray) -> pa.Table:

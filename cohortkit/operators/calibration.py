@@ -4,6 +4,7 @@ All operators read ``label`` (0 or 1) and ``score`` (within 0..1).
 """
 
 import functools
+import itertools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -81,7 +82,7 @@ def fit_isotonic(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .sortWithinPartitions(*keys, "score_low")
         .selectExpr(*keys, "score_low", "score_low AS score_high", "n", "positives")
     )
-    pooled = counts.mapInArrow(functools.partial(_pool_batches, by=list(by)), counts.schema)
+    pooled = counts.mapInArrow(functools.partial(_pool_partition, by=list(by)), counts.schema)
     blocks = apply_to_summaries(pooled, by, _numbered_blocks, _BLOCK_SCHEMA)
     return blocks.selectExpr("*", "positives / n AS calibrated")
 
@@ -245,16 +246,22 @@ def _pool(
         n, positives = np.add.reduceat(n, starts), np.add.reduceat(positives, starts)
 
 
-def _pool_batches(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[pa.RecordBatch]:
-    """Pool each group's stretch of each sorted batch."""
-    for batch in batches:
-        numbered = pa.table(batch).append_column("_row", pa.array(np.arange(batch.num_rows)))
-        stretches = numbered.group_by(by, use_threads=False).aggregate([("_row", "min_max")])
-        for ends in stretches["_row_min_max"].to_pylist():
-            stretch = batch[ends["min"] : ends["max"] + 1]
-            blocks = _pool(*(stretch[name].to_numpy() for name in _BLOCK_COLUMNS))
-            keys = {name: stretch[name][: len(blocks["n"])] for name in by}
-            yield pa.record_batch({**keys, **blocks})
+def _pool_partition(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[pa.RecordBatch]:
+    """Pool each sorted batch as it is read, and then the few blocks that are left of them all."""
+    pooled = [blocks for batch in batches for blocks in _pool_groups(pa.table(batch), by)]
+    if pooled:
+        for blocks in _pool_groups(pa.concat_tables(pooled), by):
+            yield from blocks.to_batches()
+
+
+def _pool_groups(rows: pa.Table, by: list[str]) -> Iterator[pa.Table]:
+    numbered = rows.append_column("_row", [np.arange(rows.num_rows)])
+    stretches = numbered.group_by(by, use_threads=False).aggregate([("_row", "min")])
+    starts = sorted(stretches["_row_min"].to_pylist())
+    for start, end in itertools.pairwise([*starts, rows.num_rows]):
+        blocks = _pool(*(rows[name][start:end].to_numpy() for name in _BLOCK_COLUMNS))
+        keys = {name: rows[name].slice(start, len(blocks["n"])) for name in by}
+        yield pa.table({**keys, **blocks})
 
 
 def _numbered_blocks(**columns: np.ndarray) -> dict[str, np.ndarray]:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 
 from cohortkit.functions.expressions import (
     all_quoted,
+    filled_number,
     literal,
     literal_array,
     named,
-    number,
     quoted,
+    wide_constant,
 )
 from cohortkit.operators.columns import (
     column_name,
@@ -21,9 +22,10 @@ from cohortkit.operators.columns import (
     require_columns,
 )
 from cohortkit.operators.quantiles import column_medians
-from cohortkit.runtime import in_parallel, local_frame
+from cohortkit.runtime import in_parallel, local_frame, only_row
 
 COPIES = "_copies"
+FINGERPRINT = ("_fingerprint_high", "_fingerprint_low")
 
 _AUDIT_SCHEMA = """
     column_name string, missing_raw bigint, prefilled bigint, prefill_value double,
@@ -39,8 +41,11 @@ class ValidRange:
     low: float = float("-inf")
     high: float = float("inf")
 
-    def holds(self, value: str) -> str:
-        return f"({value} BETWEEN {literal(float(self.low))} AND {literal(float(self.high))})"
+    def or_null(self, column: str) -> str:
+        """The column as a double where it is valid. NaN, which Spark sorts last, never is."""
+        value = f"double({quoted(column)})"
+        low, high = literal(float(self.low)), literal(float(self.high))
+        return f"if({value} >= {low} AND {value} <= {high}, {value}, NULL)"
 
 
 Rules = Mapping[str, ValidRange]
@@ -63,22 +68,26 @@ def drop_duplicate_rows(rows: DataFrame) -> DataFrame:
     return nan_to_null(rows).distinct()
 
 
-def duplicate_count(rows: DataFrame) -> DataFrame:
-    """One row: ``n_rows``, ``n_distinct`` and ``n_repeats``, the rows that copy an earlier one."""
-    total = f"coalesce(sum({COPIES}), 0)"
-    return count_copies(rows).agg(
-        *named(n_rows=total, n_distinct="count(*)", n_repeats=f"{total} - count(*)")
-    )
-
+def with_fingerprint(rows: DataFrame) -> DataFrame:
+    """Add 128 bits that stand for the whole row, so that repeats are found without moving rows.
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keys that have several rows, telling exact repeats from versions that differ."""
-    total = f"sum({COPIES})"
-    return (
-        count_copies(rows)
-        .groupBy(*all_quoted(key))
-        .agg(*named(n_rows=total, n_versions="count(*)", n_repeats=f"{total} - count(*)"))
-        .where("n_rows > 1")
+    Null and NaN count as equal. Among a trillion rows, a chance collision has odds of 1 in 10^15.
+    """
+    columns = all_quoted(rows.columns)
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in columns)
+    halves = {
+        name: f"xxhash64({wide_constant(seed, columns[0])}, {cells})"
+        for seed, name in enumerate(FINGERPRINT)
+    }
+    return nan_to_null(rows).select("*", *named(**halves))
+
+
+def duplicate_count(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group: ``n_rows``, the distinct ``n_versions``, and ``n_repeats``, the other rows."""
+    versions = with_fingerprint(rows).groupBy(*all_quoted(by), *FINGERPRINT).count()
+    total = "coalesce(sum(count), 0)"
+    return versions.groupBy(*all_quoted(by)).agg(
+        *named(n_rows=total, n_versions="count(*)", n_repeats=f"{total} - count(*)")
     )
 
 
@@ -128,18 +137,13 @@ def value_quality(rows: DataFrame, columns: Sequence[str], rules: Rules) -> Data
 def nullify_out_of_range(rows: DataFrame, rules: Rules) -> DataFrame:
     """Blank the values that break their column's rule. Nothing is clipped and no row is lost."""
     require_columns(rows, rules)
-    return replace_columns(
-        rows,
-        {name: f"if({rule.holds(number(name))}, {number(name)}, NULL)" for name, rule in rules.items()},
-    )
+    return replace_columns(rows, {name: rule.or_null(name) for name, rule in rules.items()})
 
 
 def fill_gaps(rows: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
     """Put a value in place of null and NaN. The columns become doubles: a median can end in .5."""
     require_columns(rows, values)
-    return replace_columns(
-        rows, {name: f"coalesce({number(name)}, {literal(fill)})" for name, fill in values.items()}
-    )
+    return replace_columns(rows, {name: filled_number(name, fill) for name, fill in values.items()})
 
 
 def fill_text_gaps(rows: DataFrame, values: Mapping[str, str | None]) -> DataFrame:
@@ -186,7 +190,7 @@ class Cleaner:
         steps, distinct_after = in_parallel(
             spark,
             lambda: self._gaps_by_step(counted).take(len(self.fill_values)),
-            self.transform(counted.drop(COPIES)).distinct().count,
+            lambda: only_row(duplicate_count(self.transform(counted.drop(COPIES))))["n_versions"],
         )
         found = {row.column_name: row.asDict() for row in steps}
         records = (

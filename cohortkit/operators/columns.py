@@ -63,12 +63,21 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     return replace_columns(rows, {name: f"nanvl({quoted(name)}, NULL) + 0F" for name in floating})
 
 
-def numeric_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def numeric_cells(
+    rows: DataFrame,
+    columns: Sequence[str],
+    keep: Sequence[str] = (),
+    only: Sequence[int] | None = None,
+) -> DataFrame:
     """One row per cell: the kept columns, ``column_index`` and ``value`` (a double or null).
 
     Aggregating cells by column needs far less generated code than one aggregate per column.
+    ``only`` lists the indexes to read, if not all.
     """
     require_columns(rows, columns)
+    if only is not None:
+        cells = array(f"struct({i} AS column_index, {number(columns[i])} AS value)" for i in only)
+        return rows.selectExpr(*all_quoted(keep), f"inline({cells})")
     values = f"CAST({array(map(number, columns))} AS array<double>)"
     return rows.selectExpr(*all_quoted(keep), f"posexplode({values}) AS (column_index, value)")
 

@@ -3,14 +3,16 @@
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortkit.functions.expressions import named, number
-from cohortkit.operators.blocks import reduce_rows
+from cohortkit.operators.blocks import BLOCK_ROWS, reduce_rows
 from cohortkit.operators.columns import column_name, numeric_cells, require_columns
 from cohortkit.runtime import local_frame
 
+# Measured from one of its own rows, a block keeps at least 1 / BLOCK_ROWS of its squares.
+_LEAST_SURVIVING_SHARE = 0.1 / BLOCK_ROWS
+
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n`` and ``r`` for every ordered pair of columns; r is null if either is constant.
@@ -49,24 +51,20 @@ def _co_moments(block: np.ndarray) -> np.ndarray:
 
     Entry ``[a, b]`` covers the rows that have both columns.
     """
-    values = np.ascontiguousarray(block.T)
-    present = ~np.isnan(values)
-    values = np.where(present, values, 0.0)
-    moments = count, mean, squares, products = np.zeros((4, len(values), len(values)))
-    for a in np.flatnonzero(present.any(axis=1)):
-        both = present[a:] & present[a]
-        weights, first = both.astype(float), both.argmax(axis=1)
-        # Measured from one of the pair's own rows, a constant column deviates by exactly 0.
-        origin_a, origin_b = values[a, first], values[np.arange(a, len(values)), first]
-        x = (values[a] - origin_a[:, None]) * weights
-        y = (values[a:] - origin_b[:, None]) * weights
-        n = weights.sum(axis=1)
-        shift_x, shift_y = x.sum(axis=1) / np.maximum(n, 1), y.sum(axis=1) / np.maximum(n, 1)
-        count[a, a:] = count[a:, a] = n
-        mean[a, a:], mean[a:, a] = origin_a + shift_x, origin_b + shift_y
-        squares[a, a:] = np.vecdot(x, x) - n * shift_x**2
-        squares[a:, a] = np.vecdot(y, y) - n * shift_y**2
-        products[a, a:] = products[a:, a] = np.vecdot(x, y) - n * shift_x * shift_y
+    present = ~np.isnan(block)
+    origins = np.nan_to_num(block[present.argmax(axis=0)].diagonal()) if len(block) else 0.0
+    x, weights = np.where(present, block - origins, 0), present.astype(float)
+    count, sums, raw_squares = weights.T @ weights, x.T @ weights, (x * x).T @ weights
+    shifts = sums / np.maximum(count, 1)
+    moments = np.stack(
+        [count, (shifts.T + origins).T, raw_squares - sums * shifts, x.T @ x - sums * shifts.T]
+    )
+    # Where a pair's rows lie far from the column's origin, digits have cancelled. Measured again
+    # from one of its own rows the pair is accurate, and a constant column deviates by exactly 0.
+    cancelled = moments[2] < _LEAST_SURVIVING_SHARE * raw_squares
+    for pair in np.argwhere(np.triu(cancelled | cancelled.T, 1)):
+        own_rows = block[np.ix_(present[:, pair].all(axis=1), pair)]
+        moments[:, pair, pair[::-1]] = _co_moments(own_rows)[:, [0, 1], [1, 0]]
     return moments
 
 
@@ -87,6 +85,7 @@ def _merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _pairs(columns: Sequence[str], moments: np.ndarray) -> Iterator[dict]:
     count, _, squares, products = moments
+    products = (products + products.T) / 2
     for a, b in np.ndindex(count.shape):
         r = None
         if squares[a, b] > 0 and squares[b, a] > 0:

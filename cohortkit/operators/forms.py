@@ -21,19 +21,24 @@ class Field:
     whole: bool = False
     maximum: float = float("inf")
 
+    @property
+    def pattern(self) -> str:
+        return _WHOLE_NUMBER if self.whole else _DECIMAL_NUMBER
+
+    def value(self) -> str:
+        return f"try_cast({quoted(self.name)} AS double)"
+
+    def in_range(self) -> str:
+        return f"{self.value()} BETWEEN 0 AND {literal(float(self.maximum))}"
+
     def fault(self) -> str:
         """The first reason to refuse the field, or null if it is valid."""
-        text = quoted(self.name)
-        pattern = _WHOLE_NUMBER if self.whole else _DECIMAL_NUMBER
         return f"""CASE
-            WHEN coalesce(trim({text}), '') = '' THEN 'missing'
-            WHEN NOT {trimmed_matches(text, pattern)} THEN 'malformed'
-            WHEN {self.value()} NOT BETWEEN 0 AND {literal(float(self.maximum))} THEN 'out_of_range'
+            WHEN coalesce(trim({quoted(self.name)}), '') = '' THEN 'missing'
+            WHEN NOT {trimmed_matches(quoted(self.name), self.pattern)} THEN 'malformed'
+            WHEN NOT {self.in_range()} THEN 'out_of_range'
         END"""
 
-    def value(self) -> str:
-        return f"try_cast({quoted(self.name)} AS double)"
-
 
 def field_faults(forms: DataFrame, fields: Sequence[Field], keep: Sequence[str]) -> DataFrame:
     """One row per faulty field: the kept columns, ``field``, ``reason`` and ``raw_value``."""
@@ -43,17 +48,14 @@ def field_faults(forms: DataFrame, fields: Sequence[Field], keep: Sequence[str])
         f"{quoted(field.name)} AS raw_value)"
         for field in fields
     )
-    return forms.selectExpr(*all_quoted(keep), f"inline({checks})").where("reason IS NOT NULL")
-
-
-def is_valid(fields: Sequence[Field]) -> str:
-    return f"coalesce({', '.join(field.fault() for field in fields)}) IS NULL"
+    faulty = forms.where(f"NOT {_is_valid(fields)}")
+    return faulty.selectExpr(*all_quoted(keep), f"inline({checks})").where("reason IS NOT NULL")
 
 
 def valid_forms(forms: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """The forms without a fault, their fields still as typed."""
     require_columns(forms, [field.name for field in fields])
-    return forms.where(is_valid(fields))
+    return forms.where(_is_valid(fields))
 
 
 def typed_fields(forms: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -61,6 +63,13 @@ def typed_fields(forms: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return replace_columns(forms, {field.name: field.value() for field in fields})
 
 
+def _is_valid(fields: Sequence[Field]) -> str:
+    """Whether no field has a fault. One pattern checks them all, which is much the faster way."""
+    joined = " || ';' || ".join(quoted(field.name) for field in fields)
+    well_formed = trimmed_matches(f"({joined})", *(field.pattern for field in fields))
+    return f"if({well_formed}, {' AND '.join(field.in_range() for field in fields)}, false)"
+
+
 def _weighted_terms(weights: Mapping[str, float], baselines: Mapping[str, float]) -> str:
     return " + ".join(
         f"{literal(float(weight))} * ({quoted(name)} - {literal(float(baselines.get(name, 0)))})"
@@ -110,7 +119,7 @@ class AmountRule:
             WHEN NOT verdict
                 THEN greatest({literal(self.discounted_floor)}, {literal(self.discount)} * ({base}))
         END"""
-        return rows.select("*", *named(amount=f"bround({amount}, 2)"))
+        return rows.select("*", *named(amount=f"rint({amount} * 100) / 100"))
 
 
 def profile_axes(forms: DataFrame, factors: Mapping[str, int], top: int = 100) -> DataFrame:

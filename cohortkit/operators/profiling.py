@@ -22,12 +22,14 @@ from cohortkit.operators.columns import (
     text_cells,
 )
 from cohortkit.operators.groups import attach, window
-from cohortkit.operators.quantiles import QUARTILES, exact_quantiles
-from cohortkit.runtime import in_parallel, local_frame, only_row
+from cohortkit.operators.quantiles import QUARTILES, quantiles
+from cohortkit.runtime import in_parallel, local_frame, settled
 
 WHISKER_REACH = 1.5
 FENCE_TOLERANCE = 1e-9
 
+_FIVE_NUMBERS = {"min": 0.0, **QUARTILES, "max": 1.0}
+
 
 def _values(rows: DataFrame) -> list[str]:
     """Every column in its own type, with NaN as null."""
@@ -81,19 +83,13 @@ def missing_values(rows: DataFrame) -> DataFrame:
 
 def approx_distinct(rows: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Per column: its values and a HyperLogLog estimate of the distinct ones (0.8% by default)."""
-    sketches = array(
-        f"struct(count({value}) AS n_values, hll_sketch_estimate(hll_sketch_agg("
-        f"nvl2({value}, xxhash64({value}), NULL), {precision_bits})) AS n_distinct)"
-        for value in _values(rows)
-    )
+    hashes = array(f"if({value} IS NULL, NULL, xxhash64({value}))" for value in _values(rows))
+    estimate = f"hll_sketch_estimate(hll_sketch_agg(hashed, {precision_bits}))"
     return (
-        rows.agg(*named(sketches=sketches))
-        .selectExpr("posexplode(sketches) AS (column_index, sketch)")
-        .selectExpr(
-            f"{column_name(rows.columns)} AS column_name",
-            "sketch.n_values",
-            "least(sketch.n_distinct, sketch.n_values) AS n_distinct",
-        )
+        rows.selectExpr(f"posexplode({hashes}) AS (column_index, hashed)")
+        .groupBy("column_index")
+        .agg(*named(n_values="count(hashed)", n_distinct=f"least({estimate}, count(hashed))"))
+        .selectExpr(f"{column_name(rows.columns)} AS column_name", "n_values", "n_distinct")
     )
 
 
@@ -125,41 +121,32 @@ def group_means(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> D
 def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric column."""
     columns = column_kinds(rows).numeric if columns is None else columns
-    cells = numeric_cells(rows, columns)
-    moments = cells.groupBy("column_index").agg(
-        *named(mean="avg(value)", std="stddev_samp(value)", min="min(value)", max="max(value)")
-    )
-    records = [{"column_name": name, "n": 0} for name in columns]
-    for summary in in_parallel(
-        rows.sparkSession,
-        lambda: moments.take(len(columns)),
-        lambda: exact_quantiles(cells, ["column_index"], QUARTILES).take(len(columns)),
-    ):
-        for row in summary:
-            records[row.column_index] |= row.asDict()
-    return local_frame(
-        rows.sparkSession,
-        records,
-        "column_name string, n bigint, mean double, std double, "
-        "min double, q1 double, median double, q3 double, max double",
+    figures = named(mean="avg(value)", std="stddev_samp(value)", min="min(value)", max="max(value)")
+    moments = numeric_cells(rows, columns).groupBy("column_index").agg(*figures)
+    summaries = in_parallel(
+        rows.sparkSession, lambda: settled(moments), lambda: quantiles(rows, columns, QUARTILES)
     )
+    return _row_per_column(columns, summaries, ["mean", "std", *_FIVE_NUMBERS])
 
 
-def approx_quartiles(rows: DataFrame, columns: Sequence[str], accuracy: int = 5000) -> DataFrame:
-    """Exact counts and extremes, and sketched quartiles whose rank is off by ``n / accuracy``."""
-    sketch = f"percentile_approx(value, array(0.25D, 0.5D, 0.75D), {accuracy})"
-    return (
-        numeric_cells(rows, columns)
-        .groupBy("column_index")
-        .agg(*named(n="count(value)", min="min(value)", quartiles=sketch, max="max(value)"))
-        .selectExpr(
-            f"{column_name(columns)} AS column_name",
-            "n",
-            "min",
-            *(f"quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)),
-            "max",
-        )
-    )
+def approx_quartiles(
+    rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0009
+) -> DataFrame:
+    """Exact counts and extremes, and quartiles that are at most ``rank_error * n`` ranks off."""
+    summary = quantiles(rows, columns, _FIVE_NUMBERS, rank_error=rank_error)
+    return _row_per_column(columns, [summary], list(_FIVE_NUMBERS))
+
+
+def _row_per_column(
+    columns: Sequence[str], summaries: Sequence[DataFrame], figures: Sequence[str]
+) -> DataFrame:
+    """Put per-column summaries side by side. A column without values gets ``n`` 0 and nulls."""
+    records = [{"column_name": name, "n": 0} for name in columns]
+    for summary in summaries:
+        for row in summary.take(len(columns)):
+            records[row.column_index] |= row.asDict()
+    schema = ", ".join(["column_name string", "n bigint", *(f"{name} double" for name in figures)])
+    return local_frame(summaries[0].sparkSession, records, schema)
 
 
 def box_stats(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -168,7 +155,7 @@ def box_stats(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> Dat
     cells = numeric_cells(rows, columns, by).where("value IS NOT NULL")
     reach = f"{WHISKER_REACH}D * (q3 - q1) + {FENCE_TOLERANCE}D"
     return (
-        attach(cells, exact_quantiles(cells, keys, QUARTILES), keys)
+        attach(cells, quantiles(rows, columns, QUARTILES, by), keys)
         .select("*", *named(inside=f"value >= q1 - ({reach}) AND value <= q3 + ({reach})"))
         .groupBy(*all_quoted(keys))
         .agg(

@@ -4,6 +4,7 @@ Spark's ``percentile`` keeps all distinct values of a group in one buffer. Here
 in narrow logarithmic buckets, which combine before the shuffle. The counts show which bucket holds
 a wanted rank. If that bucket has one distinct value, as it has for rounded measurements, one scan
 was enough. Otherwise it is cut finer, and up to three more scans exhaust a double's precision.
+Those read only the columns that need them. Values must be finite.
 """
 
 from collections.abc import Mapping, Sequence
@@ -23,35 +24,45 @@ _BUCKETS_PER_OCTAVE = 1 << 13
 _BUCKETS_PER_CUT = 1 << 14
 
 
-def exact_quantiles(
-    values: DataFrame,
-    by: Sequence[str],
+def quantiles(
+    rows: DataFrame,
+    columns: Sequence[str],
     probabilities: Mapping[str, float],
+    by: Sequence[str] = (),
+    *,
     subsets: int | None = None,
+    rank_error: float = 0.0,
 ) -> DataFrame:
-    """Linearly interpolated quantiles of the finite ``value`` column per group, skipping nulls.
+    """Linearly interpolated quantiles of each column per group, skipping null and NaN.
 
-    Returns ``by``, ``n`` and one column per entry of ``probabilities``, for groups that have values.
-    With ``subsets``, rows carry a membership mask and every subset gets its own row, numbered in
-    ``subset``, from the same scans.
+    Returns ``column_index``, ``by``, ``n`` and one column per entry of ``probabilities``, wherever
+    there are values. With ``subsets``, rows carry a membership mask and every subset gets its own
+    row, numbered in ``subset``, from the same scans. A ``rank_error`` above 0 saves further scans
+    by accepting a value up to that share of n ranks away; the extremes stay exact.
     """
-    values = values.where("value IS NOT NULL")
-    keys = [*by, "subset"] if subsets else list(by)
-    found = _gather(_first_brackets(values, by, keys, probabilities, subsets), keys)
-    while not found.where("exists(brackets, b -> b.low < b.high)").isEmpty():
+    kept = [*by, MEMBERSHIP] if subsets else by
+    groups = ["column_index", *by]
+    keys = [*groups, "subset"] if subsets else groups
+    too_wide = f"low < high AND size > {literal(float(rank_error))} * n"
+    values = numeric_cells(rows, columns, kept).where("value IS NOT NULL")
+    found = _gather(_first_brackets(values, groups, keys, probabilities, subsets), keys, too_wide)
+    while not found.where("unsettled").isEmpty():
         brackets = found.selectExpr(*all_quoted(keys), "n", "inline(brackets)")
-        candidates = attach(values, brackets.where("low < high"), by)
+        wide = brackets.where(too_wide)
+        needed = [index for (index,) in wide.select("column_index").distinct().take(len(columns))]
+        candidates = attach(numeric_cells(rows, columns, kept, only=needed), wide, groups)
         if subsets:
             candidates = candidates.where(f"getbit({MEMBERSHIP}, subset) = 1")
-        found = _gather(brackets.where("low = high").unionByName(_narrow(candidates, keys)), keys)
+        narrowed = brackets.where(f"NOT ({too_wide})").unionByName(_narrow(candidates, keys))
+        found = _gather(narrowed, keys, too_wide)
     interpolated = {name: _interpolated(p) for name, p in probabilities.items()}
     return found.select(*all_quoted(keys), "n", *named(**interpolated))
 
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """The exact median of each column, ignoring null and NaN; None for a column without values."""
-    medians = exact_quantiles(numeric_cells(rows, columns), ["column_index"], MEDIAN)
-    found = {row.column_index: row.median for row in medians.take(len(columns))}
+    """The exact median of each column, ignoring null and NaN; None for one without values."""
+    medians = quantiles(rows, columns, MEDIAN).take(len(columns))
+    found = {row.column_index: row.median for row in medians}
     return {name: found.get(index) for index, name in enumerate(columns)}
 
 
@@ -83,7 +94,7 @@ def _first_brackets(
     return _holding_offset(
         histogram.where("size > 0")
         .select("*", *totals)
-        .selectExpr("*", f"explode(array_distinct({ranks})) AS rank")
+        .selectExpr("*", f"explode({ranks}) AS rank")
         .selectExpr("*", "rank AS offset"),
         keys,
     )
@@ -103,13 +114,15 @@ def _narrow(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _holding_offset(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
     return buckets.where("offset >= below AND offset < below + size").selectExpr(
-        *all_quoted(keys), "n", "rank", "offset - below AS offset", "low", "high"
+        *all_quoted(keys), "n", "rank", "offset - below AS offset", "size", "low", "high"
     )
 
 
-def _gather(brackets: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _gather(brackets: DataFrame, keys: Sequence[str], too_wide: str) -> DataFrame:
     """One row per group, with its two brackets or fewer per probability."""
-    listed = named(brackets="collect_list(struct(rank, offset, low, high))")
+    listed = named(
+        brackets="collect_set(struct(rank, offset, size, low, high))", unsettled=f"any({too_wide})"
+    )
     return settled(brackets.groupBy(*all_quoted(keys), "n").agg(*listed))
 
 
@@ -117,9 +130,13 @@ def _position(probability: float) -> str:
     return f"({literal(float(probability))} * (n - 1))"
 
 
+def _value_at(rank: str) -> str:
+    nearer_end = "b -> if(2 * b.offset < b.size, b.low, b.high)"
+    return f"transform(filter(brackets, b -> b.rank = {rank}), {nearer_end})[0]"
+
+
 def _interpolated(probability: float) -> str:
     position = _position(probability)
-    lower = f"filter(brackets, b -> b.rank = floor({position}))[0].low"
-    upper = f"filter(brackets, b -> b.rank = ceil({position}))[0].low"
+    lower, upper = _value_at(f"floor({position})"), _value_at(f"ceil({position})")
     share = f"({position} - floor({position}))"
     return f"if({lower} = {upper}, {lower}, {lower} * (1 - {share}) + {upper} * {share})"

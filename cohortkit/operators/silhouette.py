@@ -30,7 +30,7 @@ def silhouette_by_group(sample: DataFrame, columns: Sequence[str], group: str) -
     sizes = np.bincount(group_of)
     records = [{group: name, "n": n} for name, n in zip(groups.dictionary.to_pylist(), sizes)]
     if len(sizes) > 1:
-        (sums,) = _score_sums(sample.sparkSession, as_matrix(table.select(columns)), [group_of])
+        (sums,) = _score_sums(sample.sparkSession, as_matrix(table.select(columns)).astype(float), [group_of])
         for record, mean in zip(records, sums / sizes, strict=True):
             record |= {"silhouette": mean, "overall_silhouette": sums.sum() / sizes.sum()}
     key = f"{quoted(group)} {sample.schema[group].dataType.simpleString()}"
@@ -42,7 +42,7 @@ def silhouette_of_centres(
     sample: DataFrame, columns: Sequence[str], clusterings: Sequence[np.ndarray]
 ) -> list[float | None]:
     """The mean silhouette under each set of centres. All of them share the same distances."""
-    points = as_matrix(_collected(sample, columns))
+    points = as_matrix(_collected(sample, columns)).astype(float)
     distances = (((points[:, None] - centres) ** 2).sum(axis=2) for centres in clusterings)
     groupings = [np.unique(to.argmin(axis=1), return_inverse=True)[1] for to in distances]
     return [

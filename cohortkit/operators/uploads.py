@@ -16,9 +16,11 @@ from cohortkit.functions.csv_text import (
     trimmed_matches,
     unless_missing,
 )
-from cohortkit.functions.expressions import all_quoted, array, literal, named, quoted
+from cohortkit.functions.expressions import array, literal, literal_array, named, quoted
 
-LINES_PER_CHUNK = 10_000
+# A file's lines are dealt in runs of this length into at most this many chunks.
+LINES_PER_RUN = 1_000
+MAX_CHUNKS = 16_384
 
 _NUMBER_PATTERNS = {"bigint": "[0-9]{1,18}", "double": DECIMAL_NUMBER}
 _WHOLE_NUMBER = "-?[0-9]{1,18}"
@@ -42,61 +44,48 @@ def check_files(lines: DataFrame, expected: UploadFormat) -> DataFrame:
 
     Headings match whatever their case, spaces and underscores, and the first match wins.
     """
-    position = {
-        name: f"int(array_position(headings, {literal(_plain(name))})) - 1"
-        for name in expected.columns
-    }
-    absent = ", ".join(f"if({position[n]} < 0, {literal(n)}, NULL)" for n in expected.required)
+    wanted = literal_array(expected.columns, "string")
+    required = literal_array(expected.required, "string")
+    position = f"int(array_position(headings, {_plain('name')})) - 1"
+    absent = f"filter({required}, name -> {position} < 0)"
     fault = f"""CASE
         WHEN header_text IS NULL THEN 'no header'
         WHEN header IS NULL THEN 'broken quoting in the header'
-        ELSE 'header lacks ' || nullif(concat_ws(', ', array({absent})), '')
+        WHEN array_size({absent}) > 0 THEN 'header lacks ' || array_join({absent}, ', ')
     END"""
-    return (
-        _files(lines)
-        .selectExpr("*", "transform(header, h -> translate(lower(h), ' _', '')) AS headings")
-        .select(
-            "upload_id",
-            "chunks",
-            *named(width="array_size(header)", positions=array(position.values()), file_fault=fault),
-        )
+    layout = named(
+        width="array_size(header)",
+        positions=f"transform({wanted}, name -> {position})",
+        file_fault=fault,
     )
+    headings = named(headings=f"transform(header, heading -> {_plain('heading')})")
+    return _files(lines).select("*", *headings).select("upload_id", "chunks", *layout)
 
 
 def parse_lines(lines: DataFrame, checked_files: DataFrame, expected: UploadFormat) -> DataFrame:
     """Every data line once, with its typed columns, or else a ``reason`` and its ``line_text``."""
-    fields = {
-        name: unless_missing(f"get(fields, positions[{index}])")
-        for index, name in enumerate(expected.columns)
+    value = {name: f"get(values, {index})" for index, name in enumerate(expected.columns)}
+    patterns = {
+        name: _NUMBER_PATTERNS[kind] for name, kind in expected.columns.items() if kind != "string"
     }
-    bad_numbers = " ".join(
-        f"WHEN NOT {trimmed_matches(quoted(name), _NUMBER_PATTERNS[kind])} "
-        f"THEN {literal(f'bad number in {name}')}"
-        for name, kind in expected.columns.items()
-        if kind != "string"
-    )
-    layout_fault = """CASE
+    # One pattern over all numbers of a line is several times faster than one for each.
+    numbers = f"array_join({array(value[name] for name in patterns)}, ';', '0')"
+    reason = f"""CASE
         WHEN file_fault IS NOT NULL THEN file_fault
         WHEN fields IS NULL THEN 'broken quoting'
         WHEN array_size(fields) != width THEN 'wrong number of fields'
+        WHEN {value[expected.key]} IS NULL THEN {literal(f"no {expected.key}")}
+        WHEN NOT {trimmed_matches(numbers, *patterns.values())} THEN 'bad number'
     END"""
-    value_fault = f"""CASE
-        WHEN {quoted(expected.key)} IS NULL THEN {literal(f"no {expected.key}")} {bad_numbers}
-    END"""
+    in_order = "transform(positions, position -> get(fields, position))"
     return (
         _data_lines(lines, checked_files)
+        .select("*", *named(values=f"transform({in_order}, field -> {unless_missing('field')})"))
+        .select("upload_id", "line_no", "line_text", "values", *named(reason=reason))
         .selectExpr(
             "upload_id",
             "line_no",
-            "line_text",
-            f"{layout_fault} AS layout_fault",
-            *(f"{field} AS {quoted(name)}" for name, field in fields.items()),
-        )
-        .selectExpr("*", f"coalesce(layout_fault, {value_fault}) AS reason")
-        .selectExpr(
-            "upload_id",
-            "line_no",
-            *(f"try_cast({quoted(n)} AS {t}) AS {quoted(n)}" for n, t in expected.columns.items()),
+            *(f"try_cast({value[n]} AS {t}) AS {quoted(n)}" for n, t in expected.columns.items()),
             "reason",
             "nvl2(reason, line_text, NULL) AS line_text",
         )
@@ -148,8 +137,12 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _plain(name: str) -> str:
-    return name.lower().replace(" ", "").replace("_", "")
+def _plain(heading: str) -> str:
+    return f"translate(lower({heading}), ' _', '')"
+
+
+def _chunk() -> str:
+    return f"line_no div {LINES_PER_RUN} % {MAX_CHUNKS}"
 
 
 def _files(lines: DataFrame) -> DataFrame:
@@ -159,7 +152,7 @@ def _files(lines: DataFrame) -> DataFrame:
         .agg(
             *named(
                 header_text="max(if(line_no = 1 AND line_text != '', line_text, NULL))",
-                chunks=f"collect_set(line_no div {LINES_PER_CHUNK})",
+                chunks=f"collect_set({_chunk()})",
             )
         )
         .withColumn("header", split_fields(F.col("header_text")))
@@ -173,10 +166,10 @@ def _data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """
     per_chunk = files.selectExpr("* EXCEPT (chunks)", "explode(chunks) AS chunk")
     return (
-        lines.select(*all_quoted(["upload_id", "line_no", "line_text"]))
+        lines.select("upload_id", "line_no", "line_text")
         .where("line_no != 1 AND line_text != ''")
         .distinct()
-        .selectExpr("*", f"line_no div {LINES_PER_CHUNK} AS chunk")
+        .selectExpr("*", f"{_chunk()} AS chunk")
         .join(per_chunk, ["upload_id", "chunk"])
         .withColumn("fields", split_fields(F.col("line_text")))
     )

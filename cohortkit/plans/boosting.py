@@ -12,8 +12,9 @@ from cohortkit.operators.profiling import histogram
 from cohortkit.operators.splits import three_way_split
 from cohortkit.plans.placement import LOGISTIC
 from cohortkit.plans.students import LABEL, MODEL_FEATURES, RECORD, TRAIN, VALIDATION
-from cohortkit.runtime import in_parallel, settled, spread
+from cohortkit.runtime import in_parallel, settled
 from cohortkit.sources.outputs import OutputFolder
+from cohortkit.sources.spreading import spread
 from cohortkit.sources.tables import load
 
 GAP_BINS = 30
@@ -53,7 +54,7 @@ def bootstrap_logistic_vs_boosted(
 
 def _training_and_validation(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     rows = three_way_split(load(spark, data_dir, "graduates"), RECORD, stratify=LABEL)
-    return rows.where(TRAIN), spread(rows.where(VALIDATION))
+    return spread(rows.where(TRAIN)), rows.where(VALIDATION)
 
 
 def _joint_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,8 @@ def audit_record_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the students with several rows, telling harmless repeats from conflicting versions."""
-    return cleaning.repeated_keys(load(spark, data_dir, "student_records"), [STUDENT])
+    records = load(spark, data_dir, "student_records")
+    return cleaning.duplicate_count(records, by=[STUDENT]).where("n_rows > 1")
 
 
 def range_violation_report(spark: SparkSession, data_dir: str) -> DataFrame:

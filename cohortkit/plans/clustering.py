@@ -19,8 +19,9 @@ from cohortkit.operators.profiling import group_means, pooled_moments
 from cohortkit.operators.silhouette import silhouette_by_group, silhouette_of_centres
 from cohortkit.operators.splits import sample_rows
 from cohortkit.plans.students import MEASURES, NUMERIC_FEATURES, RECORD, STUDENT
-from cohortkit.runtime import cached, in_parallel, local_frame, only_row, spread
+from cohortkit.runtime import cached, in_parallel, local_frame, only_row
 from cohortkit.sources.outputs import OutputFolder
+from cohortkit.sources.spreading import spread
 from cohortkit.sources.tables import load
 
 CLUSTERS = 2

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.functions.expressions import number, rounded_ratio
+from cohortkit.functions.expressions import rounded_ratio
 from cohortkit.operators import outcomes
-from cohortkit.operators.quantiles import MEDIAN, exact_quantiles
+from cohortkit.operators.quantiles import MEDIAN, quantiles
 from cohortkit.sources.tables import load
 
 # The bands and groups that the dashboard's charts show. Salaries are in lakh per year.
@@ -78,8 +78,7 @@ def college_placement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the dashboard's figures and the exact median salary for every college on the list."""
     roster = load(spark, data_dir, "student_roster").where("college_id IS NOT NULL")
     totals = outcomes.outcome_totals(roster, "placed", ["salary"], ["cgpa"], by=["college_id"])
-    salaries = roster.where("placed").selectExpr("college_id", f"{number('salary')} AS value")
-    medians = exact_quantiles(salaries, ["college_id"], MEDIAN).drop("n")
+    medians = quantiles(roster.where("placed"), ["salary"], MEDIAN, by=["college_id"]).drop("n")
     return (
         load(spark, data_dir, "colleges")
         .join(totals, "college_id", "left")

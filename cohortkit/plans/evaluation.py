@@ -6,6 +6,7 @@ from cohortkit.operators import calibration, curves, metrics, paired
 from cohortkit.operators.cleaning import complete_rows
 from cohortkit.operators.profiling import histogram
 from cohortkit.operators.splits import assign_folds
+from cohortkit.plans.students import STUDENT
 from cohortkit.runtime import checkpointed
 from cohortkit.sources.outputs import OutputFolder
 from cohortkit.sources.tables import load
@@ -81,7 +82,8 @@ def college_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate each model within each college, to find where it works badly."""
     groups = [MODEL, "college_id"]
     scores = _scores(spark, data_dir, "college_id").where("college_id IS NOT NULL")
-    return curves.group_quality(curves.threshold_table(scores, groups), groups)
+    thresholds = curves.threshold_table(scores, groups, sketched=_log(spark, data_dir))
+    return curves.group_quality(thresholds, groups)
 
 
 def platt_fit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +99,8 @@ def isotonic_fit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_score_calibrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find whether either calibration improves a model's scores on rows it was not fitted to."""
     scores = _scores(spark, data_dir)
-    halved = assign_folds(scores, "student_id", 2, stratify="label", by=[MODEL], output="half")
-    calibrated = calibration.cross_calibrate(checkpointed(halved.drop("student_id")), [MODEL])
+    halved = assign_folds(scores, STUDENT, 2, stratify="label", by=[MODEL], output="half")
+    calibrated = calibration.cross_calibrate(checkpointed(halved.drop(STUDENT)), [MODEL])
     variants = calibration.stack_variants(calibrated, ["platt", "isotonic"], [MODEL])
     return calibration.compare_variants(variants, [MODEL])
 
@@ -113,23 +115,25 @@ def bootstrap_model_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return paired.paired_bootstrap(_pair_cells(spark, data_dir)).drop("cells", "gaps")
 
 
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usable_scores(load(spark, data_dir, "model_scores"))
+
+
 def _scores(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     """Each student's usable score once per model."""
-    scores = usable_scores(load(spark, data_dir, "model_scores"))
-    return scores.selectExpr(MODEL, "student_id", "label", "score", *extra).distinct()
+    return _log(spark, data_dir).selectExpr(MODEL, STUDENT, "label", "score", *extra).distinct()
 
 
 def _thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curves.threshold_table(_scores(spark, data_dir), [MODEL])
+    return curves.threshold_table(_scores(spark, data_dir), [MODEL], sketched=_log(spark, data_dir))
 
 
 def _pair_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores = usable_scores(load(spark, data_dir, "model_scores"))
-    return paired.model_pair_cells(scores, "student_id", MODEL)
+    return paired.model_pair_cells(_log(spark, data_dir), STUDENT, MODEL)
 
 
 def _estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     estimates = load(spark, data_dir, "salary_estimates").selectExpr(
-        "student_id", MODEL, "actual_salary AS actual", "estimated_salary AS estimate"
+        STUDENT, MODEL, "actual_salary AS actual", "estimated_salary AS estimate"
     )
     return complete_rows(estimates, ["actual", "estimate"]).distinct()

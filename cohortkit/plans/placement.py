@@ -22,6 +22,7 @@ from cohortkit.plans.students import (
 )
 from cohortkit.runtime import cached, checkpointed, in_parallel, local_frame, only_row
 from cohortkit.sources.outputs import OutputFolder
+from cohortkit.sources.spreading import spread
 from cohortkit.sources.tables import load
 
 LOGISTIC = LogisticLearner(MODEL_FEATURES, LABEL)
@@ -33,7 +34,7 @@ _BEST_CUTOFF = ("threshold", "precision", "recall")
 def logistic_placement_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train features and logistic model as one unit, and score the held-out fifth."""
     rows = split_graduates(spark, data_dir, stratified=True)
-    scored = LOGISTIC.fit(rows.where(TRAIN)).transform(rows.where(TEST))
+    scored = LOGISTIC.fit(spread(rows.where(TRAIN))).transform(rows.where(TEST))
     return scored.select(RECORD, LABEL, "score", "prediction")
 
 
@@ -117,7 +118,8 @@ def compare_feature_scalers(
     features = FeatureSpec(present_columns(graduates, NUMERIC_FEATURES))
     rows = holdout(complete_rows(graduates, features.numeric), RECORD, stratify=LABEL)
     candidates = [LogisticSettings(scaling=scaling) for scaling in SCALINGS]
-    (trials,) = LogisticLearner(features, LABEL).try_out(rows, [Division(TRAIN, TEST)], candidates)
+    learner = LogisticLearner(features, LABEL)
+    (trials,) = learner.try_out(spread(rows), [Division(TRAIN, TEST)], candidates)
     selected = max(trials, key=lambda trial: trial.scored.accuracy)
     comparison = [
         {
@@ -139,6 +141,6 @@ def compare_feature_scalers(
 def _holdout_trial(spark: SparkSession, data_dir: str) -> tuple[Trial, DataFrame]:
     """The model's trial on the stratified split, and the threshold table of its test scores."""
     rows = split_graduates(spark, data_dir, stratified=True)
-    ((trial,),) = LOGISTIC.try_out(rows, [Division(TRAIN, TEST)], [LogisticSettings()])
+    ((trial,),) = LOGISTIC.try_out(spread(rows), [Division(TRAIN, TEST)], [LogisticSettings()])
     scores = checkpointed(labelled(trial.model.transform(rows.where(TEST))))
     return trial, curves.threshold_table(scores)

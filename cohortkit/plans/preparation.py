@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.functions.expressions import all_quoted, literal, quoted
-from cohortkit.models.features import FeatureEncoder, FeatureSpec
+from cohortkit.functions.expressions import all_quoted, array, literal
+from cohortkit.models.features import FeatureSpec
 from cohortkit.models.store import publish_model
 from cohortkit.operators.cleaning import fill_gaps, fill_text_gaps
 from cohortkit.operators.columns import feature_columns, present_columns
@@ -19,12 +19,12 @@ from cohortkit.plans.students import (
     ORDINAL,
     RECORD,
     SALARY,
-    TEST,
     TRAIN,
     split_graduates,
 )
-from cohortkit.runtime import in_parallel, spread
+from cohortkit.runtime import in_parallel
 from cohortkit.sources.outputs import OutputFolder
+from cohortkit.sources.spreading import spread
 from cohortkit.sources.tables import load
 
 
@@ -62,12 +62,22 @@ def preprocess_train_test(
     one_hot, ordinal = present_columns(rows, NOMINAL), present_columns(rows, ORDINAL)
     spec = FeatureSpec(NUMERIC_FEATURES, one_hot, ordinal, fill_text=False)
     encoder = spec.fit(rows.where(TRAIN))
-    flat = _with_indicator_columns(encoder, encoder.transform(spread(rows)))
-    in_parallel(
-        spark,
-        lambda: out.table("train", flat.where(TRAIN).drop("split")),
-        lambda: out.table("test", flat.where(TEST).drop("split")),
-    )
+
+    def deliver(split: str) -> DataFrame:
+        part = spread(rows.where(f"split = '{split}'"))
+        stored = out.table(split, encoder.feature_table(part, before=[RECORD], after=[LABEL]))
+        # Indicator names hold text from the data, so they are kept out of SQL expressions.
+        flags = [f"flag_{index}" for index in range(len(encoder.indicator_names))]
+        return stored.toDF(RECORD, *NUMERIC_FEATURES, *flags, *ordinal, LABEL).selectExpr(
+            RECORD,
+            f"'{split}' AS split",
+            *NUMERIC_FEATURES,
+            f"CAST({array(flags)} AS array<int>) AS indicators",
+            *ordinal,
+            LABEL,
+        )
+
+    train, test = in_parallel(spark, lambda: deliver("train"), lambda: deliver("test"))
     publish_model(out, "encoder", encoder)
     out.json(
         "features",
@@ -79,8 +89,7 @@ def preprocess_train_test(
             "ordinal": ordinal,
         },
     )
-    encoded = encoder.with_indicators(encoder.transform(rows))
-    return encoded.selectExpr(RECORD, "split", *NUMERIC_FEATURES, "indicators", *ordinal, LABEL)
+    return train.unionByName(test)
 
 
 def impute_from_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,15 +125,3 @@ def check_scaled_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooled_moments(scaled, NUMERIC_FEATURES, ["split"]).selectExpr(
         "split", "n_cells", "bround(mean, 4) AS mean", "bround(std, 4) AS std"
     )
-
-
-def _with_indicator_columns(encoder: FeatureEncoder, coded: DataFrame) -> DataFrame:
-    tests = (f"{quoted(f.name)} = {code}" for f in encoder.one_hot for code in range(len(f.values)))
-    return coded.selectExpr(
-        "split",
-        RECORD,
-        *(feature.name for feature in encoder.numeric),
-        *(f"tinyint({test})" for test in tests),
-        *(feature.name for feature in encoder.ordinal),
-        LABEL,
-    ).toDF("split", RECORD, *encoder.feature_names, LABEL)

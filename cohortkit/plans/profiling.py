@@ -14,8 +14,9 @@ from cohortkit.plans.students import (
     MEASURES,
     NUMERIC_FEATURES,
 )
-from cohortkit.runtime import collect_bounded, in_parallel, settled, spread
+from cohortkit.runtime import collect_bounded, in_parallel, settled
 from cohortkit.sources.outputs import OutputFolder
+from cohortkit.sources.spreading import spread
 from cohortkit.sources.tables import load
 
 BOX_PLOT_FEATURES = ("cgpa", "attendance_percent", "internships", "projects", *ASSESSMENTS)
@@ -75,7 +76,7 @@ def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every measure's quartiles from a sketch, always in a single scan."""
+    """Estimate every measure's quartiles to a thousandth of the ranks, which saves scans."""
     return profiling.approx_quartiles(spread(_records(spark, data_dir)), MEASURES)
 
 

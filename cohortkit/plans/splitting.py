@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.operators import splits
 from cohortkit.operators.bootstrap import bootstrap_means
 from cohortkit.plans.students import LABEL, RECORD, SALARY, STUDENT, split_graduates
-from cohortkit.runtime import spread
 from cohortkit.sources.outputs import OutputFolder
+from cohortkit.sources.spreading import spread
 from cohortkit.sources.tables import load
 
 FOLDS = 5

@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 LOCAL_ROWS = 100_000
 PARALLEL_JOBS = 8
-SPREAD_BELOW_BYTES_PER_CORE = 64 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,13 +40,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached inside the block. A cache that the caller made is left alone."""
+    """Keep ``rows`` cached inside the block. A cache that the caller made is left alone.
+
+    The cache is filled at once, so that concurrent jobs do not each compute the same partitions.
+    """
     level = rows.storageLevel
     if level.useMemory or level.useDisk:
         yield rows
         return
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 
@@ -85,17 +88,6 @@ def local_frame(
     return spark.createDataFrame(table, fields)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of heavy per-row work.
-
-    A few small files give fewer scan tasks than there are cores. A large input already has enough
-    of them and is not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if size < cores * SPREAD_BELOW_BYTES_PER_CORE else rows
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, which bucket counts follow so that they grow with a cluster."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

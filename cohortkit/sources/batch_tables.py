@@ -14,6 +14,8 @@ from cohortkit.runtime import local_frame
 from cohortkit.sources import files
 from cohortkit.sources.outputs import OutputFolder
 
+SNAPSHOT_EVERY = 32
+
 _PREFIX = "batch-"
 
 
@@ -65,7 +67,7 @@ class MergeTable:
     folder: OutputFolder
     schema: str
     combine: Callable[[DataFrame], DataFrame]
-    snapshot_every: int = 32
+    snapshot_every: int = SNAPSHOT_EVERY
 
     def merge(self, batch: int, changes: DataFrame) -> None:
         """Store a batch's changes. Columns that they lack are null, and extra ones are ignored."""

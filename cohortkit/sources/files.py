@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import FractionalType, StructType
 
+from cohortkit.functions.csv_text import unless_missing
 from cohortkit.functions.expressions import quoted
 
 # Standard CSV: inner quotes are doubled and spaces belong to the value.
@@ -28,11 +29,31 @@ def read_table(
     file_format: str = "parquet",
     schema: StructType | str | None = None,
 ) -> DataFrame:
-    """Read a table. CSV has a header, and its types are inferred unless a schema is given."""
+    """Read a table. CSV has a header, and with a schema it reads back just as it was written.
+
+    CSV without a schema is taken to come from elsewhere: NA, N/A and the like are gaps, and each
+    column becomes bigint, double or string, whichever is the first to hold all its values.
+    """
     reader = spark.read.format(file_format)
-    if file_format == "csv":
-        reader = reader.options(**_CSV_READING, inferSchema=schema is None)
-    return reader.load(path, schema=schema)
+    if file_format != "csv":
+        return reader.load(path, schema=schema)
+    rows = reader.options(**_CSV_READING).load(path, schema=schema)
+    return _with_inferred_types(rows) if schema is None else rows
+
+
+def _with_inferred_types(texts: DataFrame) -> DataFrame:
+    values = [unless_missing(quoted(name)) for name in texts.columns]
+    kinds = (
+        f"""CASE
+            WHEN count({value}) > count(try_cast({value} AS double)) THEN 'string'
+            WHEN nullif(count({value}), 0) = count(try_cast({value} AS bigint)) THEN 'bigint'
+            ELSE 'double'
+        END"""
+        for value in values
+    )
+    inferred = texts.selectExpr(*kinds).first()
+    typed = (f"CAST({value} AS {kind})" for value, kind in zip(values, inferred, strict=True))
+    return texts.selectExpr(*typed).toDF(*texts.columns)
 
 
 def write_table(
@@ -86,6 +107,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def parquet_row_groups(spark: SparkSession, path: str) -> int:
+    _, location = _locate(spark, path)
+    readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return readers.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location)

@@ -14,7 +14,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cohortkit.functions.expressions import all_quoted
 from cohortkit.runtime import LOCAL_ROWS, collect_bounded, settled, shared_folder
 from cohortkit.sources import files
 
@@ -56,8 +55,7 @@ class OutputFolder:
     ) -> DataFrame:
         """Publish a table and return it as read back, so that it is not computed again."""
         path = self.publish(name, lambda to: files.write_table(rows, to, file_format, **options))
-        stored = files.read_table(self.spark, path, file_format, rows.schema)
-        return stored.selectExpr(*all_quoted(rows.columns))
+        return files.read_table(self.spark, path, file_format, rows.schema)
 
     def read(
         self, name: str, file_format: str = "parquet", schema: StructType | str | None = None

@@ -1,13 +1,14 @@
 """What the streaming jobs share: running to the end of the input, and keeping totals."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortkit.functions.expressions import named
-from cohortkit.operators.columns import nan_to_null
 from cohortkit.runtime import cached
-from cohortkit.sources.batch_tables import MergeTable
+from cohortkit.sources.batch_tables import SNAPSHOT_EVERY, MergeTable
 from cohortkit.sources.outputs import OutputFolder
 
 
@@ -24,9 +25,8 @@ def run_available(
     """
 
     def handle_cached(batch: DataFrame, number: int) -> None:
+        # Spark commits a batch's state as its rows are read, so even a replay must read them.
         with cached(batch):
-            # Spark commits a batch's state as its rows are read, so even a replay must read them.
-            batch.count()
             handle(batch, number)
 
     query = (
@@ -39,20 +39,29 @@ def run_available(
     query.awaitTermination()
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, however late a repeat comes. NaN counts as null.
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's row once, however late a repeat comes. No watermark could bound that wait.
 
-    No watermark can bound that wait, so the state keeps a SHA-256 digest instead of the whole row.
+    Spark sends all copies of a key to one task. So each reading task first thins out its own, which
+    keeps a row that is repeated without end from piling up there.
     """
-    digested = nan_to_null(stream).select("*", *named(_row="unhex(sha2(to_json(struct(*)), 256))"))
-    return digested.dropDuplicates(["_row"]).drop("_row")
 
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("_row", [np.arange(batch.num_rows)])
+            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
 
-def totals_table(folder: OutputFolder, keys: Sequence[str], schema: str) -> MergeTable:
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
+
+
+def totals_table(
+    folder: OutputFolder, keys: Sequence[str], schema: str, snapshot_every: int = SNAPSHOT_EVERY
+) -> MergeTable:
     """A stored table whose other columns are sums per key, to which each batch adds its part."""
 
     def add_up(rows: DataFrame) -> DataFrame:
         sums = {name: f"sum({name})" for name in rows.columns if name not in keys}
         return rows.groupBy(*keys).agg(*named(**sums))
 
-    return MergeTable(folder, schema, add_up)
+    return MergeTable(folder, schema, add_up, snapshot_every)

@@ -7,10 +7,11 @@ from cohortkit.models import kmeans
 from cohortkit.models.store import saved_model
 from cohortkit.plans.clustering import CLUSTERS, as_points, by_rising_grade, graduates_with_scaling
 from cohortkit.plans.students import NUMERIC_FEATURES, RECORD
-from cohortkit.runtime import local_frame, spread
+from cohortkit.runtime import local_frame
 from cohortkit.sources import files
 from cohortkit.sources.batch_tables import batch_name, last_batch
 from cohortkit.sources.outputs import OutputFolder
+from cohortkit.sources.spreading import spread
 from cohortkit.sources.tables import load, load_stream
 from cohortkit.streaming.batches import run_available
 

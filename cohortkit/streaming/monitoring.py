@@ -7,7 +7,7 @@ from cohortkit.operators.metrics import CONFUSION_COUNTS, SQUARED_ERROR
 from cohortkit.plans.evaluation import MODEL, usable_scores
 from cohortkit.sources.outputs import OutputFolder
 from cohortkit.sources.tables import load_stream
-from cohortkit.streaming.batches import run_available, totals_table
+from cohortkit.streaming.batches import first_arrivals, run_available, totals_table
 
 _WEEK = [MODEL, "week_start"]
 _WEEK_SCHEMA = """
@@ -34,7 +34,7 @@ def stream_model_monitor(
     scores = usable_scores(load_stream(spark, data_dir, "model_scores")).selectExpr(
         MODEL, "student_id", f"{monday} AS week_start", "label", "score"
     )
-    run_available(scores.dropDuplicates([MODEL, "student_id"]), out, handle)
+    run_available(first_arrivals(scores, [MODEL, "student_id"]), out, handle)
     return weeks.read().selectExpr(
         "* EXCEPT (squared_error)",
         "(tp + tn) / (tn + fp + fn + tp) AS accuracy",

@@ -2,14 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.operators.cleaning import fill_gaps, nullify_out_of_range, value_quality
+from cohortkit.operators.cleaning import (
+    FINGERPRINT,
+    fill_gaps,
+    nullify_out_of_range,
+    value_quality,
+    with_fingerprint,
+)
 from cohortkit.operators.quantiles import column_medians
 from cohortkit.plans.serving import placement_model, score_records
 from cohortkit.plans.students import MEASURES, NUMERIC_FEATURES, STUDENT, VALID_RANGES
-from cohortkit.runtime import in_parallel, spread
+from cohortkit.runtime import in_parallel
 from cohortkit.sources import files
 from cohortkit.sources.batch_tables import AppendTable
 from cohortkit.sources.outputs import OutputFolder
+from cohortkit.sources.spreading import spread
 from cohortkit.sources.tables import load, load_stream
 from cohortkit.streaming.batches import first_arrivals, run_available, totals_table
 
@@ -43,9 +50,9 @@ def stream_clean_new_records(
         files.write_json(spark, f"{path}/medians.json", medians)
 
     medians = files.read_json(spark, f"{out.publish_once('medians', save_medians)}/medians.json")
-    records = first_arrivals(load_stream(spark, data_dir, "student_records"))
-    blanked = nullify_out_of_range(records.selectExpr(STUDENT, *NUMERIC_FEATURES), VALID_RANGES)
-    cleaned = fill_gaps(blanked, medians)
+    records = with_fingerprint(load_stream(spark, data_dir, "student_records"))
+    numbers = _without_repeats(records.selectExpr(STUDENT, *NUMERIC_FEATURES, *FINGERPRINT))
+    cleaned = fill_gaps(nullify_out_of_range(numbers, VALID_RANGES), medians)
     table = AppendTable(out.child("cleaned"), cleaned.schema.toDDL())
     run_available(cleaned, out, lambda batch, number: table.add(number, batch))
     return table.read()
@@ -59,8 +66,8 @@ def stream_score_with_saved_model(
     Every distinct record's score is appended to ``scores``, also if it has no batch year.
     """
     out = OutputFolder.for_job(spark, out_dir, "stream_score_with_saved_model")
-    records = first_arrivals(load_stream(spark, data_dir, "student_records"))
-    scored = score_records(records, placement_model(spark, data_dir, out))
+    records = load_stream(spark, data_dir, "student_records")
+    scored = _without_repeats(score_records(records, placement_model(spark, data_dir, out)))
     scores = AppendTable(out.child("scores"), scored.schema.toDDL())
     years = totals_table(
         out.child("year_totals"),
@@ -76,3 +83,7 @@ def stream_score_with_saved_model(
     return years.read().selectExpr(
         "batch_year", "n", "score / n AS mean_score", "prediction / n AS predicted_share"
     )
+
+
+def _without_repeats(fingerprinted: DataFrame) -> DataFrame:
+    return first_arrivals(fingerprinted, [STUDENT, *FINGERPRINT]).drop(*FINGERPRINT)

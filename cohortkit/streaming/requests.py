@@ -8,7 +8,7 @@ from cohortkit.runtime import in_parallel
 from cohortkit.sources.batch_tables import AppendTable
 from cohortkit.sources.outputs import OutputFolder
 from cohortkit.sources.tables import load_stream
-from cohortkit.streaming.batches import run_available, totals_table
+from cohortkit.streaming.batches import first_arrivals, run_available, totals_table
 
 SCORE_SCHEMA = """
     request_id bigint, placed boolean, prob_placed int, prob_not_placed int, salary double
@@ -48,7 +48,7 @@ def stream_score_requests(
     requests = load_stream(spark, data_dir, "form_requests").selectExpr(
         "request_id", "date(submitted_at) AS day", *(field.name for field in FIELDS)
     )
-    run_available(requests.dropDuplicates(["request_id"]), out, handle)
+    run_available(first_arrivals(requests, ["request_id"]), out, handle)
     return days.read().selectExpr(
         "day",
         "n_requests",
