@@ -42,8 +42,14 @@ def array(expressions: Iterable[str]) -> str:
     return f"array({', '.join(expressions)})"
 
 
-def literal_array(values: Iterable[str | float | None], element_type: str) -> str:
-    return f"CAST({array(map(literal, values))} AS array<{element_type}>)"
+def text_array(values: Iterable[str | None]) -> str:
+    return f"CAST({array(map(literal, values))} AS array<string>)"
+
+
+def number_array(values: Iterable[float | None]) -> str:
+    """An array of doubles, given as one text so that the parser takes no time over a long one."""
+    text = ",".join("" if value is None else repr(float(value)) for value in values)
+    return f"try_cast(split('{text}', ',') AS array<double>)"
 
 
 def named(**expressions: str) -> list[Column]:

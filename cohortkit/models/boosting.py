@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from cohortkit.functions.expressions import all_quoted, quoted
 from cohortkit.functions.hashing import DEFAULT_SEED
 from cohortkit.models.features import FeatureEncoder, FeatureSpec
-from cohortkit.operators.metrics import PREDICTION
+from cohortkit.operators.metrics import PREDICTION, binary_label
 from cohortkit.runtime import cached, shared_folder
 
 # Boosting runs hundreds of short jobs, so small partitions cost more to schedule than to compute.
@@ -53,7 +53,7 @@ def fit_boosted(
     # MLlib cuts the lineage of its running predictions only if a checkpoint folder is set.
     shared_folder(spark)
     needed = rows.selectExpr(
-        *all_quoted([key, *features.columns]), f"int({quoted(label)} <=> 1) AS _label"
+        *all_quoted([key, *features.columns]), f"{binary_label(label)} AS _label"
     )
     with cached(needed) as training:
         encoder, n = features.fit(training), training.count()

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from cohortkit.functions.expressions import all_quoted, named, quoted
+from cohortkit.functions.expressions import all_quoted, named
 from cohortkit.models.trials import Model
 from cohortkit.operators.calibration import (
     apply_isotonic,
@@ -14,6 +14,7 @@ from cohortkit.operators.calibration import (
     fit_isotonic,
     fit_sigmoids,
 )
+from cohortkit.operators.metrics import binary_label
 from cohortkit.runtime import cached, in_parallel, settled
 
 # The largest double below 1, since a sigmoid never quite reaches certainty.
@@ -58,7 +59,7 @@ def calibrate(
         DataFrame.unionByName,
         (model.transform(rows.where(f"fold = {fold}")) for fold, model in enumerate(models, start=1)),
     )
-    with cached(held_out.selectExpr("fold", f"int({quoted(label)} <=> 1) AS label", "score")) as scored:
+    with cached(held_out.selectExpr("fold", f"{binary_label(label)} AS label", "score")) as scored:
         sigmoids, blocks = in_parallel(
             rows.sparkSession,
             lambda: fit_sigmoids(scored, ["fold"]),

@@ -11,6 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from hashlib import sha256
 from typing import Any, Literal
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -19,11 +20,11 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.expressions import (
     all_quoted,
-    array,
     filled_number,
     literal,
     named,
     quoted,
+    text_array,
     wide_constant,
 )
 from cohortkit.operators.columns import (
@@ -97,18 +98,25 @@ def with_codes(rows: DataFrame, features: Sequence[CategoryFeature]) -> tuple[Da
     expressions = []
     for index, feature in enumerate(features):
         if len(feature.values) <= INLINE_VOCABULARY:
-            known = f"CAST({array(map(literal, feature.values))} AS array<string>)"
-            position = f"int(array_position({known}, {feature.filled()})) - 1"
+            position = f"int(array_position({text_array(feature.values)}, {feature.filled()})) - 1"
             expressions.append(f"coalesce({position}, {feature.codes_of([None])[0]})")
-            continue
-        value, code = f"_value_{index}", f"_code_{index}"
-        entries = ({value: text, code: position} for position, text in enumerate(feature.values))
-        lookup = local_frame(rows.sparkSession, entries, f"{value} string, {code} int")
-        rows = rows.join(F.broadcast(lookup), F.expr(f"{feature.filled()} <=> {value}"), "left")
-        expressions.append(f"coalesce({code}, -1)")
+        else:
+            rows = _with_looked_up_code(rows, feature, f"_code_{index}")
+            expressions.append(f"coalesce(_code_{index}, -1)")
     return rows, expressions
 
 
+def _with_looked_up_code(rows: DataFrame, feature: CategoryFeature, output: str) -> DataFrame:
+    """Join by digest, which bounds the broadcast however long the values are."""
+    entries = (
+        {"_digest": None if value is None else sha256(value.encode()).hexdigest(), output: code}
+        for code, value in enumerate(feature.values)
+    )
+    lookup = local_frame(rows.sparkSession, entries, f"_digest string, {output} int")
+    match = F.expr(f"sha2({feature.filled()}, 256) <=> _digest")
+    return rows.join(F.broadcast(lookup), match, "left").drop("_digest")
+
+
 @dataclass(frozen=True)
 class FeatureEncoder:
     """What was learned from the training rows. Features go: numeric, indicators, ordinal codes."""

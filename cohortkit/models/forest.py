@@ -28,12 +28,12 @@ from cohortkit.functions.expressions import all_quoted, array, literal, named, n
 from cohortkit.functions.hashing import DEFAULT_SEED, key_hash, random_words, uniform
 from cohortkit.models.features import FeatureEncoder, FeatureSpec
 from cohortkit.models.trees import LEAF, NODE, Limits, SplitRule, Trees, grow
-from cohortkit.models.trials import Confusion, Division, Trial
+from cohortkit.models.trials import SCORED, TARGET, Confusion, Division, Trial, marked_rows
 from cohortkit.operators.blocks import as_matrix
 from cohortkit.operators.columns import require_columns
 from cohortkit.operators.groups import attach
-from cohortkit.operators.metrics import PREDICTION, classification_metrics
-from cohortkit.operators.subsets import MEMBERSHIP, membership_mask
+from cohortkit.operators.metrics import PREDICTION, binary_label, classification_metrics
+from cohortkit.operators.subsets import in_subset
 from cohortkit.runtime import (
     cached,
     checkpointed,
@@ -243,8 +243,8 @@ class ForestLearner:
 
         def try_family(subset: int, family: list[ForestSettings]) -> dict:
             forest = self._grow(marked, subset, encoders[subset], ForestSettings.covering(family))
-            scored = _confusions(forest, marked.where(f"getbit(_scored, {subset}) = 1"), family)
-            fitted = _confusions(forest, _fitted(marked, subset), family) if score_fitted else {}
+            scored = _confusions(forest, marked.where(in_subset(subset, SCORED)), family)
+            fitted = _confusions(forest, marked.where(in_subset(subset)), family) if score_fitted else {}
             return {(subset, one): Trial(scored[one], fitted.get(one)) for one in family}
 
         subsets, trials = range(len(divisions)), {}
@@ -258,26 +258,21 @@ class ForestLearner:
     def _marked(self, rows: DataFrame, divisions: Sequence[Division]) -> DataFrame:
         self.features.check(rows, self.label)
         require_columns(rows, [self.key])
-        label = number(self.label) if self.regression else f"double({quoted(self.label)} <=> 1)"
-        marked = rows.selectExpr(
-            *all_quoted([self.key, *self.features.columns]),
-            f"{label} AS _label",
-            f"{membership_mask([division.fit for division in divisions])} AS {MEMBERSHIP}",
-            f"{membership_mask([division.score for division in divisions])} AS _scored",
-        )
-        return marked.where("_label IS NOT NULL")
+        label = number(self.label) if self.regression else binary_label(self.label)
+        marked = marked_rows(rows, [self.key, *self.features.columns], label, divisions)
+        return marked.where(f"{TARGET} IS NOT NULL")
 
     def _grow(
         self, marked: DataFrame, subset: int, encoder: FeatureEncoder, settings: ForestSettings
     ) -> ForestModel:
-        rows = _fitted(marked, subset)
-        labels = only_row(rows.agg(*named(n="count(*)", low="min(_label)", high="max(_label)")))
+        rows = marked.where(in_subset(subset))
+        labels = only_row(rows.agg(*named(n="count(*)", low=f"min({TARGET})", high=f"max({TARGET})")))
         n = labels["n"]
         if n == 0:
             raise ValueError(f"There are no rows to learn {self.label} from")
         groves = _grove_count(n, settings.trees)
         training = _with_inputs(rows, encoder, self.key, self.seed).selectExpr(
-            "_inputs", "_hash", "_label", f"int(pmod(_hash, {groves})) AS grove"
+            "_inputs", "_hash", TARGET, f"int(pmod(_hash, {groves})) AS grove"
         )
         layout = self._layout(training, n, groves, split_rule(encoder, self.regression), settings)
         crowns = self._crowns(training, layout, settings)
@@ -355,10 +350,6 @@ def _tree_seeds(seed: int, cell: int, trees: int) -> np.ndarray:
     return random_words(random_words(np.array([(seed << 32) + cell]), 1)[0], trees)[0]
 
 
-def _fitted(marked: DataFrame, subset: int) -> DataFrame:
-    return marked.where(f"getbit({MEMBERSHIP}, {subset}) = 1")
-
-
 def _with_inputs(rows: DataFrame, encoder: FeatureEncoder, key: str, seed: int) -> DataFrame:
     source, encoded = encoder.expressions(rows)
     inputs = ", ".join(f"float(coalesce({value}, 0))" for value in encoded.values())
@@ -407,7 +398,7 @@ def _confusions(
 ) -> dict[ForestSettings, Confusion]:
     # An inner explode would make the optimizer score every row twice, once for a size filter.
     scored = forest.with_pruned_means(rows, prunings).selectExpr(
-        "_label AS label", "posexplode_outer(means) AS (pruning, score)"
+        f"{TARGET} AS label", "posexplode_outer(means) AS (pruning, score)"
     )
     found = dict.fromkeys(prunings, Confusion())
     for row in classification_metrics(scored, ["pruning"]).take(len(prunings)):
@@ -422,7 +413,7 @@ def _features(inputs: pa.StructArray) -> np.ndarray:
 def _examples(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Features and labels in key order, so that the draws do not depend on arrival order."""
     rows = rows.sort_by("_hash")
-    return _features(rows["_inputs"].combine_chunks()), rows["_label"].to_numpy()
+    return _features(rows["_inputs"].combine_chunks()), rows[TARGET].to_numpy()
 
 
 def _as_lists(matrix: np.ndarray) -> pa.Array:

@@ -1,5 +1,6 @@
 """What logistic and least-squares models share: their design matrix, and scoring in plain SQL."""
 
+import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -11,16 +12,16 @@ from cohortkit.functions.expressions import (
     all_quoted,
     balanced_sum,
     literal,
-    literal_array,
     number,
+    number_array,
     quoted,
     wide_constant,
 )
 from cohortkit.models.features import CategoryFeature, FeatureEncoder, with_codes
 from cohortkit.operators.metrics import PREDICTION
 
-# Up to this width a model is solved from a features-by-features matrix; beyond it, by MLlib.
-DENSE_FEATURES = 512
+# A column with more values than this is wide: its indicators stay out of the design matrix.
+DENSE_VALUES = 128
 
 
 @dataclass(frozen=True)
@@ -44,8 +45,8 @@ class LinearModel:
         terms = [wide_constant(self.intercept, quoted(self.encoder.columns[0]))]
         for name, value in encoded.items():
             if name in one_hot:
-                by_code = [0.0, *(next(weights) for _ in range(one_hot[name]))]
-                terms.append(f"{literal_array(by_code, 'double')}[{value} + 1]")
+                by_code = [0.0, *itertools.islice(weights, one_hot[name])]
+                terms.append(f"{number_array(by_code)}[{value} + 1]")
             else:
                 terms.append(f"{literal(next(weights))} * coalesce({value}, 0)")
         margin, kept = balanced_sum(terms), all_quoted(rows.columns)
@@ -63,7 +64,11 @@ def with_scaled_axes(rows: DataFrame, encoder: FeatureEncoder) -> tuple[DataFram
 
 
 class Design:
-    """Turns a block of raw numbers and shared category codes into one encoder's design matrix."""
+    """Turns a block of raw numbers and shared category codes into one encoder's features.
+
+    Coefficients are laid out as the ``dense`` columns of the matrix, of which the intercept is the
+    last, followed by the indicators of the wide columns.
+    """
 
     def __init__(self, encoder: FeatureEncoder, shared: Sequence[CategoryFeature]) -> None:
         numeric = encoder.numeric
@@ -72,21 +77,45 @@ class Design:
         learned = np.array([feature.mean is not None for feature in numeric])[:, None]
         self.shifts, self.factors = scales[:, :1], learned / scales[:, 1:]
         self.scaled_fills = np.nan_to_num((fills - self.shifts) * self.factors)
-        self.indicators = [np.arange(len(feature.values))[:, None] for feature in encoder.one_hot]
         self.own_codes = [
             np.array([*feature.codes_of(common.values), -1])
             for feature, common in zip(encoder.categories, shared, strict=True)
         ]
-        self.width = len(encoder.feature_names) + 1
+        sizes = dict(enumerate(len(feature.values) for feature in encoder.one_hot))
+        self.wide = {index: size for index, size in sizes.items() if size > DENSE_VALUES}
+        self.narrow = {index: size for index, size in sizes.items() if size <= DENSE_VALUES}
+        self.ordinal = range(len(sizes), len(self.own_codes))
+        self.width = len(numeric) + sum(sizes.values()) + len(self.ordinal) + 1
+        self.dense = self.width - sum(self.wide.values())
 
     def matrix(self, block: np.ndarray) -> np.ndarray:
-        """The features, followed by a column of ones for the intercept."""
-        numbers, shared_codes = np.split(block.T, [len(self.shifts)])
-        scaled = (numbers - self.shifts) * self.factors
+        scaled = (block.T[: len(self.shifts)] - self.shifts) * self.factors
         np.copyto(scaled, self.scaled_fills, where=np.isnan(scaled))
-        codes = [own.take(code.astype(int)) for own, code in zip(self.own_codes, shared_codes)]
-        one_hot = [values == code for values, code in zip(self.indicators, codes)]
-        return np.vstack([scaled, *one_hot, *codes[len(one_hot) :], np.ones(len(block))]).T
+        one_hot = (np.arange(n)[:, None] == self._codes(block, i) for i, n in self.narrow.items())
+        ordinal = (self._codes(block, index) for index in self.ordinal)
+        return np.vstack([scaled, *one_hot, *ordinal, np.ones(len(block))]).T
+
+    def wide_entries(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row and the coefficient of every indicator of a wide column that is 1."""
+        entries, first = [np.empty((2, 0), dtype=int)], self.dense
+        for index, size in self.wide.items():
+            codes = self._codes(block, index)
+            known = np.flatnonzero(codes >= 0)
+            entries.append([known, first + codes[known]])
+            first += size
+        return tuple(np.hstack(entries))
+
+    def model(self, encoder: FeatureEncoder, coefficients: np.ndarray, logistic: bool) -> LinearModel:
+        """Put coefficients back into the encoder's order of features."""
+        dense, wide = (iter(part.tolist()) for part in np.split(coefficients, [self.dense]))
+        weights = [next(dense) for _ in encoder.numeric]
+        for index, feature in enumerate(encoder.one_hot):
+            weights += itertools.islice(wide if index in self.wide else dense, len(feature.values))
+        *ordinal, intercept = dense
+        return LinearModel(encoder, weights + ordinal, intercept, logistic)
+
+    def _codes(self, block: np.ndarray, index: int) -> np.ndarray:
+        return self.own_codes[index].take(block[:, len(self.shifts) + index].astype(int))
 
 
 def shared_inputs(

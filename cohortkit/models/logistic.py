@@ -4,37 +4,34 @@ A model minimises ``C * summed log loss + |weights|^2 / 2``, with an unpenalised
 
 Newton's method reaches that optimum in about five passes, and one pass sums the gradients and
 Hessians of all models together. So a nested search of 80 models costs the scans of a single fit,
-where 80 MLlib fits would take thousands. Models too wide for a Hessian go to MLlib one by one.
+where 80 MLlib fits would take thousands.
 """
 
 import dataclasses
 import functools
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
-from cohortkit.functions.expressions import all_quoted, quoted
 from cohortkit.models.features import FeatureEncoder, FeatureSpec, Scaling
-from cohortkit.models.linear import DENSE_FEATURES, Design, LinearModel, shared_inputs
-from cohortkit.models.trials import Confusion, Division, Trial
+from cohortkit.models.linear import Design, LinearModel, shared_inputs
+from cohortkit.models.newton import NewtonSearch
+from cohortkit.models.trials import SCORED, TARGET, Confusion, Division, Trial, marked_rows
 from cohortkit.operators.blocks import RowBlocks, cached_blocks
-from cohortkit.operators.metrics import classification_metrics
-from cohortkit.operators.subsets import MAX_SUBSETS, MEMBERSHIP, membership_mask
-from cohortkit.runtime import cached, in_parallel, only_row
+from cohortkit.operators.metrics import binary_label
+from cohortkit.operators.subsets import MAX_SUBSETS, MEMBERSHIP
+from cohortkit.runtime import cached
 
-MAX_PASSES = 100
+MAX_PASSES = 500
 
-# Newton's method squares its error with each step. After a step that promises to lower the summed
-# loss by less than this, the weights lie within a thousandth of a standard error of the optimum.
-_FINAL_STEP = 1e-3
-_LEAST_UNEXPLAINED = 0.4
+# Models share a pass as far as one task's sums for them stay within this many numbers.
+_NUMBERS_PER_PASS = 1 << 20
 
-_LABEL, _SCORED = "_label", "_scored"
-_LABEL_AT, _FITTED_AT, _SCORED_AT = -3, -2, -1
+_TARGET_AT, _FITTED_AT, _SCORED_AT = -3, -2, -1
 
 
 @dataclass(frozen=True)
@@ -51,14 +48,13 @@ class LogisticSettings:
 
 @dataclass(frozen=True)
 class LogisticLearner:
-    """Predicts whether ``label`` is 1. Any other value, null included, counts as class 0."""
+    """Predicts whether ``label`` is 1 or true. Any other value, null included, counts as class 0."""
 
     features: FeatureSpec
     label: str
-    dense_features: int = DENSE_FEATURES
 
     def fit(self, rows: DataFrame, candidate: LogisticSettings = LogisticSettings()) -> LinearModel:
-        return self._run(rows, [Division("true")], [candidate], evaluate=False)[0][0].model
+        return self._run(rows, [Division("true")], [candidate], evaluate=False)[0].model
 
     def try_out(
         self,
@@ -69,7 +65,8 @@ class LogisticLearner:
     ) -> list[list[Trial]]:
         """Trials always have their model and their fitted rows' result, which cost nothing more."""
         batches = itertools.batched(divisions, MAX_SUBSETS)
-        return [trials for some in batches for trials in self._run(rows, some, candidates, True)]
+        trials = (t for some in batches for t in self._run(rows, some, candidates, evaluate=True))
+        return [list(of_division) for of_division in itertools.batched(trials, len(candidates))]
 
     def _run(
         self,
@@ -77,154 +74,116 @@ class LogisticLearner:
         divisions: Sequence[Division],
         candidates: Sequence[LogisticSettings],
         evaluate: bool,
-    ) -> list[list[Trial]]:
+    ) -> list[Trial]:
         self.features.check(rows, self.label)
-        marked = rows.selectExpr(
-            *all_quoted(self.features.columns),
-            f"int({quoted(self.label)} <=> 1) AS {_LABEL}",
-            f"{membership_mask([division.fit for division in divisions])} AS {MEMBERSHIP}",
-            f"{membership_mask([division.score for division in divisions])} AS {_SCORED}",
-        )
-        with cached(marked):
+        target = binary_label(self.label)
+        with cached(marked_rows(rows, self.features.columns, target, divisions)) as marked:
             encoders = self.features.fit_subsets(marked, len(divisions))
-            problems = [
-                _Problem(subset, dataclasses.replace(e, scaling=one.scaling or e.scaling), one.c)
-                for subset, e in enumerate(encoders)
-                for one in candidates
-            ]
-            dense = max(len(encoder.feature_names) for encoder in encoders) <= self.dense_features
-            trials = (_solve_together if dense else _solve_with_mllib)(marked, problems, evaluate)
-        return [list(of_division) for of_division in itertools.batched(trials, len(candidates))]
-
-
-@dataclass(frozen=True)
-class _Problem:
+            source, inputs, fits = _prepare_fits(marked, encoders, candidates)
+            counts = np.zeros((len(fits), 2, 4), dtype=int)
+            with cached_blocks(source, [*inputs, TARGET, MEMBERSHIP, SCORED]) as blocks:
+                _converge(blocks, fits)
+                if evaluate:
+                    counts = blocks.total(functools.partial(_confusion_counts, _families(fits)))
+        return [
+            Trial(Confusion(*scored), Confusion(*fitted), fit.model())
+            for fit, (fitted, scored) in zip(fits, counts.tolist(), strict=True)
+        ]
+
+
+class _Fit(NamedTuple):
     subset: int
     encoder: FeatureEncoder
-    c: float
+    design: Design
+    search: NewtonSearch
 
+    def model(self) -> LinearModel:
+        return self.design.model(self.encoder, self.search.coefficients, logistic=True)
 
-class _Newton:
-    """One model's search. A step that raises the objective is halved in the next pass."""
 
-    def __init__(self, subset: int, design: Design, c: float) -> None:
-        self.subset, self.design = subset, design
-        self.penalty = np.r_[np.full(design.width - 1, 1 / c), 0.0]
-        self.weights = self.accepted = np.zeros(design.width)
-        self.objective = np.inf
-        self.done = False
+class _Family(NamedTuple):
+    """What a task needs of models that share their rows and features."""
 
-    def advance(self, derivatives: np.ndarray) -> None:
-        width = len(self.weights)
-        objective = derivatives[0] + self.penalty @ self.weights**2 / 2
-        if objective > self.objective * (1 + 1e-12):
-            self.weights = (self.weights + self.accepted) / 2
-            return
-        gradient = derivatives[1 : width + 1] + self.penalty * self.weights
-        hessian = derivatives[width + 1 :].reshape(width, width) + np.diag(self.penalty + 1e-12)
-        unit = np.sqrt(np.diag(hessian))
-        step = np.linalg.solve(hessian / np.outer(unit, unit), gradient / unit) / unit
-        self.done = step @ gradient < _FINAL_STEP
-        if np.isinf(self.objective) and not self.done:
-            # The step from zero is a least-squares fit. Divided by its unexplained share, it is the
-            # linear discriminant (Haggstrom 1983), which lies much nearer to the optimum.
-            rows = objective / np.log(2)
-            step /= max(1 - step @ gradient / rows, _LEAST_UNEXPLAINED)
-        self.accepted, self.objective = self.weights, objective
-        self.weights = self.weights - step
-
-
-def _solve_together(marked: DataFrame, problems: Sequence[_Problem], evaluate: bool) -> list[Trial]:
-    encoders = {(p.subset, p.encoder.scaling): p.encoder for p in problems}
-    source, inputs, designs = shared_inputs(marked, list(encoders.values()))
-    design_of = dict(zip(encoders, designs, strict=True))
-    searches = [_Newton(p.subset, design_of[p.subset, p.encoder.scaling], p.c) for p in problems]
-    counts = np.zeros((len(searches), 2, 4), dtype=int)
-    with cached_blocks(source, [*inputs, _LABEL, MEMBERSHIP, _SCORED]) as blocks:
-        _converge(blocks, searches)
-        if evaluate:
-            counts = blocks.total(functools.partial(_confusion_counts, _shipped(searches)))
-    trials = []
-    for problem, search, (fitted, scored) in zip(problems, searches, counts.tolist(), strict=True):
-        *weights, intercept = search.weights.tolist()
-        model = LinearModel(problem.encoder, weights, intercept, logistic=True)
-        trials.append(Trial(Confusion(*scored), Confusion(*fitted), model))
-    return trials
-
-
-def _converge(blocks: RowBlocks, searches: Sequence[_Newton]) -> None:
+    subset: int
+    design: Design
+    coefficients: np.ndarray
+
+    def members(self, block: np.ndarray, mask_at: int) -> np.ndarray:
+        inside = block[:, mask_at].astype(np.int64) >> self.subset & 1
+        return block.T.compress(inside, axis=1).T
+
+    def margins(self, x: np.ndarray, rows: np.ndarray, slots: np.ndarray) -> Iterator[np.ndarray]:
+        for own in self.coefficients:
+            yield x @ own[: self.design.dense] + np.bincount(rows, own[slots], len(x))
+
+
+def _prepare_fits(
+    marked: DataFrame, encoders: Sequence[FeatureEncoder], candidates: Sequence[LogisticSettings]
+) -> tuple[DataFrame, list[str], list[_Fit]]:
+    """The rows and columns of the blocks, and one fit per encoder and candidate."""
+    variants = {
+        (subset, one.scaling): dataclasses.replace(encoder, scaling=one.scaling or encoder.scaling)
+        for subset, encoder in enumerate(encoders)
+        for one in candidates
+    }
+    source, inputs, designs = shared_inputs(marked, list(variants.values()))
+    design_of, fits = dict(zip(variants, designs, strict=True)), []
+    for subset, one in itertools.product(range(len(encoders)), candidates):
+        design = design_of[subset, one.scaling]
+        search = NewtonSearch(design.dense, design.width, one.c)
+        fits.append(_Fit(subset, variants[subset, one.scaling], design, search))
+    return source, inputs, fits
+
+
+def _converge(blocks: RowBlocks, fits: Sequence[_Fit]) -> None:
+    per_pass = max(_NUMBERS_PER_PASS // max(fit.search.derivatives_size for fit in fits), 1)
     for _ in range(MAX_PASSES):
-        searches = [search for search in searches if not search.done]
-        if not searches:
+        fits = [fit for fit in fits if not fit.search.done]
+        if not fits:
             return
-        totals = blocks.total(functools.partial(_derivatives, _shipped(searches)))
-        ends = np.cumsum([1 + s.design.width + s.design.width**2 for s in searches])
-        for search, derivatives in zip(searches, np.split(totals, ends[:-1]), strict=True):
-            search.advance(derivatives)
+        for some in itertools.batched(fits, per_pass):
+            totals = blocks.total(functools.partial(_derivatives, _families(some)))
+            ends = np.cumsum([fit.search.derivatives_size for fit in some])
+            for fit, derivatives in zip(some, np.split(totals, ends[:-1]), strict=True):
+                fit.search.advance(derivatives)
     raise RuntimeError(f"The logistic model did not converge in {MAX_PASSES} passes")
 
 
-_Shipped = list[tuple[int, Design, np.ndarray]]
-
-
-def _shipped(searches: Sequence[_Newton]) -> _Shipped:
-    """What tasks need: the weights, grouped so that each design matrix is built only once."""
-    groups = itertools.groupby(searches, lambda search: (search.subset, search.design))
-    return [(*shared, np.array([search.weights for search in group])) for shared, group in groups]
-
+def _families(fits: Sequence[_Fit]) -> list[_Family]:
+    return [
+        _Family(subset, design, np.array([fit.search.coefficients for fit in family]))
+        for (subset, design), family in itertools.groupby(fits, lambda f: (f.subset, f.design))
+    ]
 
-def _members(block: np.ndarray, mask_at: int, subset: int) -> np.ndarray:
-    return block.T.compress(block[:, mask_at].astype(np.int64) >> subset & 1 == 1, axis=1).T
 
-
-def _derivatives(models: _Shipped, block: np.ndarray) -> np.ndarray:
+def _derivatives(families: Sequence[_Family], block: np.ndarray) -> np.ndarray:
     """Each model's log loss, gradient and Hessian over a block, end to end."""
     parts = []
-    for subset, design, weights in models:
-        members = _members(block, _FITTED_AT, subset)
-        x, y = design.matrix(members), members[:, _LABEL_AT]
-        for margins in weights @ x.T:
+    for family in families:
+        design, members = family.design, family.members(block, _FITTED_AT)
+        x, y = design.matrix(members), members[:, _TARGET_AT]
+        rows, slots = design.wide_entries(members)
+        for margins in family.margins(x, rows, slots):
             odds = np.exp(-np.abs(margins))
             loss = np.sum(np.log1p(odds) + np.maximum(margins, 0) - y * margins)
-            scores = np.where(margins > 0, 1, odds) / (1 + odds)
-            weighted = x * (np.sqrt(odds) / (1 + odds))[:, None]
-            parts += [[loss], (scores - y) @ x, (weighted.T @ weighted).ravel()]
+            errors = np.where(margins > 0, 1, odds) / (1 + odds) - y
+            variances = odds / (1 + odds) ** 2
+            weighted = x * np.sqrt(variances)[:, None]
+            wide = (np.bincount(slots, values[rows], design.width) for values in (errors, variances))
+            parts += [[loss], errors @ x, *(sums[design.dense :] for sums in wide)]
+            parts.append((weighted.T @ weighted).ravel())
     return np.concatenate(parts)
 
 
-def _confusion_counts(models: _Shipped, block: np.ndarray) -> np.ndarray:
+def _confusion_counts(families: Sequence[_Family], block: np.ndarray) -> np.ndarray:
     """Per model, the four confusion counts of its fitted and of its scored rows."""
-    counts = []
-    for subset, design, weights in models:
-        sides = []
-        for mask_at in (_FITTED_AT, _SCORED_AT):
-            members = _members(block, mask_at, subset)
-            cells = 2 * members[:, _LABEL_AT].astype(int) + (weights @ design.matrix(members).T > 0)
-            sides.append([np.bincount(of_model, minlength=4) for of_model in cells])
-        counts.append(np.stack(sides, axis=1))
-    return np.concatenate(counts)
-
-
-def _solve_with_mllib(marked: DataFrame, problems: Sequence[_Problem], evaluate: bool) -> list[Trial]:
-    def confusion(model: LinearModel, rows: DataFrame) -> Confusion:
-        if not evaluate:
-            return Confusion()
-        scored = model.transform(rows).selectExpr(f"{_LABEL} AS label", "score")
-        return Confusion(**only_row(classification_metrics(scored).select(*Confusion._fields)))
-
-    def solve(problem: _Problem) -> Trial:
-        training = marked.where(f"getbit({MEMBERSHIP}, {problem.subset}) = 1")
-        fitted = LogisticRegression(
-            featuresCol="_features",
-            labelCol=_LABEL,
-            regParam=1 / (problem.c * training.count()),
-            standardization=False,
-            maxIter=1000,
-            tol=1e-10,
-        ).fit(problem.encoder.with_vector(training, "_features").select("_features", _LABEL))
-        weights = fitted.coefficients.toArray().tolist()
-        model = LinearModel(problem.encoder, weights, fitted.intercept, logistic=True)
-        held_out = marked.where(f"getbit({_SCORED}, {problem.subset}) = 1")
-        return Trial(confusion(model, held_out), confusion(model, training), model)
-
-    return in_parallel(marked.sparkSession, *(functools.partial(solve, p) for p in problems))
+
+    def count(family: _Family, mask_at: int) -> list[np.ndarray]:
+        design, members = family.design, family.members(block, mask_at)
+        margins = family.margins(design.matrix(members), *design.wide_entries(members))
+        labels = members[:, _TARGET_AT].astype(int)
+        return [np.bincount(2 * labels + (own > 0), minlength=4) for own in margins]
+
+    return np.concatenate(
+        [np.stack([count(f, _FITTED_AT), count(f, _SCORED_AT)], axis=1) for f in families]
+    )

@@ -1,11 +1,11 @@
 """Least squares, ridge, lasso and elastic net.
 
 Squared error depends on the rows only through their Gram matrix. One scan sums it, and any number
-of penalties are then solved from it. Models too wide for a Gram matrix go to MLlib.
+of penalties are then solved from it. Models with too many indicators for that go to MLlib.
 """
 
 import functools
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from cohortkit.functions.expressions import all_quoted, literal, named, number, quoted
 from cohortkit.models.features import FeatureEncoder, FeatureSpec
-from cohortkit.models.linear import DENSE_FEATURES, LinearModel, shared_inputs
+from cohortkit.models.linear import Design, LinearModel, shared_inputs
 from cohortkit.operators.blocks import reduce_rows
 from cohortkit.operators.cleaning import complete_rows
 from cohortkit.operators.metrics import regression_metrics
@@ -56,20 +56,23 @@ def elastic_net(alpha: float = 0.01, l1_ratio: float = 0.5) -> Penalty:
 
 
 def fit_regressions(
-    rows: DataFrame,
-    features: FeatureSpec,
-    target: str,
-    penalties: Mapping[str, Penalty],
-    dense_features: int = DENSE_FEATURES,
+    rows: DataFrame, features: FeatureSpec, target: str, penalties: Mapping[str, Penalty]
 ) -> dict[str, LinearModel]:
     """One model per named penalty, all on the same features of the rows that have a target."""
     features.check(rows, target)
     needed = complete_rows(rows, [target]).selectExpr(*all_quoted([*features.columns, target]))
     with cached(needed) as training:
         encoder = features.fit(training)
-        solve = _from_gram if len(encoder.feature_names) <= dense_features else _with_mllib
-        models = solve(training, encoder, target, list(penalties.values()))
-    return dict(zip(penalties, models, strict=True))
+        source, inputs, (design,) = shared_inputs(training, [encoder])
+        if design.wide:
+            return dict(zip(penalties, _with_mllib(training, encoder, target, penalties.values())))
+        gram = reduce_rows(source, [*inputs, quoted(target)], functools.partial(_gram, design))
+    if gram[-1, -1] == 0:
+        raise ValueError(f"There are no rows to learn {target} from")
+    return {
+        name: design.model(encoder, _solve(gram, penalty), logistic=False)
+        for name, penalty in penalties.items()
+    }
 
 
 def compare_regressors(rows: DataFrame, target: str, models: Mapping[str, LinearModel]) -> DataFrame:
@@ -84,30 +87,23 @@ def compare_regressors(rows: DataFrame, target: str, models: Mapping[str, Linear
     return regression_metrics(stacked, ["model"])
 
 
-def _from_gram(
-    rows: DataFrame, encoder: FeatureEncoder, target: str, penalties: list[Penalty]
-) -> list[LinearModel]:
-    source, inputs, (design,) = shared_inputs(rows, [encoder])
+def _gram(design: Design, block: np.ndarray) -> np.ndarray:
+    """The products of target, features and a column of ones, in that order."""
+    columns = np.column_stack([block[:, -1], design.matrix(block)])
+    return columns.T @ columns
 
-    def gram_of(block: np.ndarray) -> np.ndarray:
-        columns = np.column_stack([block[:, -1], design.matrix(block)])
-        return columns.T @ columns
 
-    gram = reduce_rows(source, [*inputs, quoted(target)], gram_of)
+def _solve(gram: np.ndarray, penalty: Penalty) -> np.ndarray:
+    """The weights, followed by the intercept."""
     n = gram[-1, -1]
-    if n == 0:
-        raise ValueError(f"There are no rows to learn {target} from")
     means = gram[-1, :-1] / n
     covariance = gram[:-1, :-1] / n - np.outer(means, means)
-    models = []
-    for penalty in penalties:
-        curvature = covariance[1:, 1:] + penalty.l2_for(n) * np.eye(len(means) - 1)
-        if penalty.l1:
-            weights = _coordinate_descent(curvature, covariance[0, 1:], penalty.l1)
-        else:
-            weights = _shortest_solution(curvature, covariance[0, 1:])
-        models.append(LinearModel(encoder, weights.tolist(), float(means[0] - weights @ means[1:])))
-    return models
+    curvature = covariance[1:, 1:] + penalty.l2_for(n) * np.eye(len(means) - 1)
+    if penalty.l1:
+        weights = _coordinate_descent(curvature, covariance[0, 1:], penalty.l1)
+    else:
+        weights = _shortest_solution(curvature, covariance[0, 1:])
+    return np.append(weights, means[0] - weights @ means[1:])
 
 
 def _shortest_solution(curvature: np.ndarray, pull: np.ndarray) -> np.ndarray:
@@ -138,7 +134,7 @@ def _coordinate_descent(curvature: np.ndarray, pull: np.ndarray, l1: float) -> n
 
 
 def _with_mllib(
-    rows: DataFrame, encoder: FeatureEncoder, target: str, penalties: list[Penalty]
+    rows: DataFrame, encoder: FeatureEncoder, target: str, penalties: Iterable[Penalty]
 ) -> list[LinearModel]:
     """Where least squares has no unique solution, MLlib returns one of them, not the shortest."""
     vectors = encoder.with_vector(rows, "_features").selectExpr(

@@ -5,6 +5,12 @@ from typing import Any, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
+from cohortkit.functions.expressions import all_quoted
+from cohortkit.operators.subsets import MEMBERSHIP, membership_mask
+
+TARGET = "_target"
+SCORED = "_scored"
+
 
 class Model(Protocol):
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -18,6 +24,18 @@ class Division(NamedTuple):
     score: str = "false"
 
 
+def marked_rows(
+    rows: DataFrame, columns: Sequence[str], target: str, divisions: Sequence[Division]
+) -> DataFrame:
+    """The columns, the target, and masks of the divisions that fit on and that score each row."""
+    return rows.selectExpr(
+        *all_quoted(columns),
+        f"{target} AS {TARGET}",
+        f"{membership_mask([division.fit for division in divisions])} AS {MEMBERSHIP}",
+        f"{membership_mask([division.score for division in divisions])} AS {SCORED}",
+    )
+
+
 class Confusion(NamedTuple):
     """Counts of the four outcomes. Ratios are those of class 1, and 0 where they are undefined."""
 

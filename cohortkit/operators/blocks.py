@@ -23,7 +23,7 @@ Measure = Callable[[np.ndarray], np.ndarray]
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 BLOCK_ROWS = 2048
-FAN_IN = 64
+FAN_IN = 32
 
 _PARTIAL_SCHEMA = "part int, partial binary"
 

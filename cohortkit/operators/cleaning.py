@@ -9,8 +9,8 @@ from cohortkit.functions.expressions import (
     all_quoted,
     filled_number,
     literal,
-    literal_array,
     named,
+    number_array,
     quoted,
     wide_constant,
 )
@@ -94,8 +94,8 @@ def duplicate_count(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def cell_in_range(columns: Sequence[str], rules: Rules, value: str = "value") -> str:
     """Whether a row of ``numeric_cells`` obeys its column's rule; null for a missing value."""
     ranges = [rules.get(name, ValidRange()) for name in columns]
-    lows = literal_array([float(valid.low) for valid in ranges], "double")
-    highs = literal_array([float(valid.high) for valid in ranges], "double")
+    lows = number_array(valid.low for valid in ranges)
+    highs = number_array(valid.high for valid in ranges)
     return f"({value} >= {lows}[column_index] AND {value} <= {highs}[column_index])"
 
 
@@ -201,7 +201,7 @@ class Cleaner:
 
     def _gaps_by_step(self, counted: DataFrame) -> DataFrame:
         columns = list(self.fill_values)
-        prefills = literal_array([self.prefill_values.get(name) for name in columns], "double")
+        prefills = number_array([self.prefill_values.get(name) for name in columns])
         return (
             numeric_cells(counted, columns, [COPIES])
             .selectExpr("*", f"coalesce(value, {prefills}[column_index]) AS prefilled_value")

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StringType
 
-from cohortkit.functions.expressions import all_quoted, array, literal_array, number, quoted
+from cohortkit.functions.expressions import all_quoted, array, number, quoted, text_array
 
 
 class ColumnKinds(NamedTuple):
@@ -91,4 +91,4 @@ def text_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
 
 def column_name(columns: Sequence[str], index: str = "column_index") -> str:
     """The name that belongs to a cell's column index."""
-    return f"{literal_array(columns, 'string')}[{index}]"
+    return f"{text_array(columns)}[{index}]"

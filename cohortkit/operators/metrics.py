@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cohortkit.functions.expressions import all_quoted, array, literal, named, ratio_or_zero
+from cohortkit.functions.expressions import all_quoted, array, literal, named, quoted, ratio_or_zero
 
 CUTOFF = 0.5
 PREDICTION = f"int(score > {CUTOFF}D)"
@@ -24,6 +24,11 @@ CONFUSION_COUNTS = {
 _SMALLEST_PROBABILITY = 2.0**-52
 
 
+def binary_label(column: str) -> str:
+    """1 where the column is 1 or true, and 0 for anything else, null included."""
+    return f"int(double({quoted(column)}) <=> 1)"
+
+
 def residuals(estimates: DataFrame) -> DataFrame:
     """Add ``residual``, actual minus estimate."""
     return estimates.selectExpr("*", "actual - estimate AS residual")

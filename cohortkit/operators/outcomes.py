@@ -12,10 +12,10 @@ from cohortkit.functions.expressions import (
     all_quoted,
     array,
     literal,
-    literal_array,
     named,
     number,
     quoted,
+    text_array,
 )
 
 
@@ -70,7 +70,7 @@ def rate_by_band(rows: DataFrame, column: str, edges: Sequence[float], outcome:
 
 def search_rows(rows: DataFrame, column: str, texts: Sequence[str]) -> DataFrame:
     """The rows whose column contains each ``search_text`` literally, whatever the case."""
-    return rows.selectExpr(f"explode({literal_array(texts, 'string')}) AS search_text", "*").where(
+    return rows.selectExpr(f"explode({text_array(texts)}) AS search_text", "*").where(
         f"contains(lower(coalesce({quoted(column)}, '')), lower(search_text))"
     )
 

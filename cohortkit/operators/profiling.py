@@ -8,11 +8,11 @@ from pyspark.sql.types import DoubleType, FloatType
 from cohortkit.functions.expressions import (
     all_quoted,
     array,
-    literal_array,
     named,
     number,
     quoted,
     rounded_ratio,
+    text_array,
 )
 from cohortkit.operators.columns import (
     column_kinds,
@@ -50,8 +50,8 @@ def overview(rows: DataFrame) -> DataFrame:
         .selectExpr(
             f"{column_name(rows.columns)} AS column_name",
             "column_index + 1 AS position",
-            f"{literal_array([kind for _, kind in rows.dtypes], 'string')}[column_index] AS data_type",
-            f"{literal_array(kinds, 'string')}[column_index] AS kind",
+            f"{text_array([kind for _, kind in rows.dtypes])}[column_index] AS data_type",
+            f"{text_array(kinds)}[column_index] AS kind",
             "n_rows",
             "n_values",
         )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from cohortkit.functions.expressions import all_quoted, array, literal, named
 from cohortkit.operators.columns import numeric_cells
 from cohortkit.operators.groups import attach, window
-from cohortkit.operators.subsets import MEMBERSHIP, count_per_subset
+from cohortkit.operators.subsets import MEMBERSHIP, count_per_subset, in_subset
 from cohortkit.runtime import settled
 
 MEDIAN = {"median": 0.5}
@@ -52,7 +52,7 @@ def quantiles(
         needed = [index for (index,) in wide.select("column_index").distinct().take(len(columns))]
         candidates = attach(numeric_cells(rows, columns, kept, only=needed), wide, groups)
         if subsets:
-            candidates = candidates.where(f"getbit({MEMBERSHIP}, subset) = 1")
+            candidates = candidates.where(in_subset("subset"))
         narrowed = brackets.where(f"NOT ({too_wide})").unionByName(_narrow(candidates, keys))
         found = _gather(narrowed, keys, too_wide)
     interpolated = {name: _interpolated(p) for name, p in probabilities.items()}

@@ -16,7 +16,7 @@ from cohortkit.functions.csv_text import (
     trimmed_matches,
     unless_missing,
 )
-from cohortkit.functions.expressions import array, literal, literal_array, named, quoted
+from cohortkit.functions.expressions import array, literal, named, quoted, text_array
 
 # A file's lines are dealt in runs of this length into at most this many chunks.
 LINES_PER_RUN = 1_000
@@ -44,8 +44,8 @@ def check_files(lines: DataFrame, expected: UploadFormat) -> DataFrame:
 
     Headings match whatever their case, spaces and underscores, and the first match wins.
     """
-    wanted = literal_array(expected.columns, "string")
-    required = literal_array(expected.required, "string")
+    wanted = text_array(expected.columns)
+    required = text_array(expected.required)
     position = f"int(array_position(headings, {_plain('name')})) - 1"
     absent = f"filter({required}, name -> {position} < 0)"
     fault = f"""CASE

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.models.features import FeatureSpec
 from cohortkit.operators.cleaning import ValidRange
+from cohortkit.operators.metrics import binary_label
 from cohortkit.operators.splits import assign_folds, holdout
 from cohortkit.sources.tables import load
 
@@ -61,4 +62,4 @@ def folded_training_rows(spark: SparkSession, data_dir: str, folds: int) -> Data
 
 def labelled(scored: DataFrame) -> DataFrame:
     """The two columns that the metric operators read."""
-    return scored.selectExpr(f"int({LABEL} <=> 1) AS label", "score")
+    return scored.selectExpr(f"{binary_label(LABEL)} AS label", "score")

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cohortkit.models import regression
+from cohortkit.models import linear, regression
 from cohortkit.models.features import FeatureSpec
 from cohortkit.models.lines import fit_lines, line_moments
 from cohortkit.models.logistic import LogisticLearner, LogisticSettings
@@ -16,7 +16,12 @@ from cohortkit.sources.outputs import OutputFolder
 from tests import brute_force
 
 SPEC = FeatureSpec(["x", "noise"], ["kind"])
-WAYS = pytest.mark.parametrize("dense_features", [512, 0], ids=["matrix", "mllib"])
+
+
+@pytest.fixture(params=["narrow", "wide"])
+def vocabulary(request, monkeypatch):
+    if request.param == "wide":
+        monkeypatch.setattr(linear, "DENSE_VALUES", 0)
 
 
 @pytest.fixture(scope="module")
@@ -35,8 +40,7 @@ def design(examples):
     return np.column_stack([scaled, pd.get_dummies(examples.kind)])
 
 
-@WAYS
-def test_each_penalty_meets_its_optimality_conditions(spark, examples, design, dense_features):
+def test_each_penalty_meets_its_optimality_conditions(spark, examples, design, vocabulary):
     penalties = {
         "plain": regression.ols(),
         "ridge": regression.ridge(50),
@@ -44,7 +48,7 @@ def test_each_penalty_meets_its_optimality_conditions(spark, examples, design, d
         "net": regression.elastic_net(0.3, 0.5),
     }
     rows = spark.createDataFrame(examples)
-    models = regression.fit_regressions(rows, SPEC, "amount", penalties, dense_features)
+    models = regression.fit_regressions(rows, SPEC, "amount", penalties)
     for name, penalty in penalties.items():
         weights = np.array(models[name].weights)
         errors = examples.amount.to_numpy() - design @ weights - models[name].intercept
@@ -55,9 +59,8 @@ def test_each_penalty_meets_its_optimality_conditions(spark, examples, design, d
     assert models["lasso"].weights[1] == 0
 
 
-@WAYS
-def test_the_logistic_model_reaches_its_optimum(spark, examples, design, dense_features):
-    learner, rows = LogisticLearner(SPEC, "won", dense_features), spark.createDataFrame(examples)
+def test_the_logistic_model_reaches_its_optimum(spark, examples, design, vocabulary):
+    learner, rows = LogisticLearner(SPEC, "won"), spark.createDataFrame(examples)
     ((trial,),) = learner.try_out(rows, [Division("true", "kind = 'a'")], [LogisticSettings(0.1)])
     expected = brute_force.logistic(design, examples.won.to_numpy(), design, 0.1)
     assert trial.model.transform(rows).toPandas().score.to_numpy() == pytest.approx(expected, abs=1e-4)
@@ -65,6 +68,21 @@ def test_the_logistic_model_reaches_its_optimum(spark, examples, design, dense_f
     assert trial.scored.n == (examples.kind == "a").sum()
 
 
+def test_hundreds_of_rare_values_in_two_related_columns(spark, examples):
+    rng = np.random.default_rng(9)
+    frame = examples.sample(3000, replace=True, random_state=rng).reset_index(drop=True)
+    frame["won"] ^= rng.random(3000) < 0.2
+    frame["college"] = [f"c{number}" for number in rng.zipf(1.2, 3000) % 700]
+    frame["town"] = frame.kind + frame.college.str[-2:]
+    train, spec = frame[:2500], FeatureSpec(["x"], ["college", "kind", "town"])
+    known = pd.get_dummies(train[spec.one_hot]).columns
+    indicators = pd.get_dummies(frame[spec.one_hot])[known]
+    x = np.column_stack([brute_force.z_scores(train, frame, ["x"]), indicators])
+    model = LogisticLearner(spec, "won").fit(spark.createDataFrame(train))
+    scores = model.transform(spark.createDataFrame(frame)).toPandas().score.to_numpy()
+    assert scores == pytest.approx(brute_force.logistic(x[:2500], train.won.to_numpy(), x), abs=2e-4)
+
+
 @pytest.mark.parametrize("rule", ["x > 5", "x > 10", "x > -99"], ids=["separable", "rare", "all"])
 def test_newton_steps_survive_degenerate_labels(spark, examples, rule):
     rows = spark.createDataFrame(examples).selectExpr("* EXCEPT (won)", f"int({rule}) AS won")
