@@ -38,5 +38,5 @@ def unless_missing(field: str) -> str:
 
 
 def trimmed_matches(text: str, *patterns: str) -> str:
-    """Whether the text is one match of each pattern, joined by semicolons, spaces around them aside."""
+    """Whether the text is a match of each pattern, joined by semicolons, with any spaces around."""
     return rf"({text} RLIKE r'\A *+{' *+; *+'.join(patterns)} *+\z')"

@@ -68,7 +68,7 @@ def filled_number(name: str, fill: float | None) -> str:
 
 
 def balanced_sum(terms: Sequence[str]) -> str:
-    """A sum nested as a shallow tree. Spark resolves one level per analyzer pass, and caps those."""
+    """A sum nested as a shallow tree, since Spark's analyzer gives up on a deep one."""
     if len(terms) == 1:
         return f"({terms[0]})"
     middle = len(terms) // 2
@@ -85,6 +85,11 @@ def wide_constant(constant: float, any_column: str) -> str:
     return f"aggregate(array({any_column}), {literal(constant)}, (kept, _) -> kept)"
 
 
+def clamped(value: str, low: float, high: float) -> str:
+    """A value that is not null, moved into ``low..high``."""
+    return f"least(greatest({value}, {literal(low)}), {literal(high)})"
+
+
 def ratio_or_zero(numerator: str, denominator: str) -> str:
     return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
 

@@ -13,8 +13,8 @@ from cohortkit.models.features import FeatureEncoder, FeatureSpec
 from cohortkit.operators.metrics import PREDICTION, binary_label
 from cohortkit.runtime import cached, shared_folder
 
-# Boosting runs hundreds of short jobs, so small partitions cost more to schedule than to compute.
-_ROWS_PER_PARTITION = 20_000
+# Scheduling one more task costs about as much as working through this many rows.
+_SCHEDULING_ROWS = 7_500
 _MOST_ROWS_PER_PARTITION = 500_000
 _TREES_PER_CHECKPOINT = 20
 
@@ -49,20 +49,15 @@ def fit_boosted(
     first, so that the model does not depend on how the input was stored.
     """
     features.check(rows, label)
-    spark = rows.sparkSession
     # MLlib cuts the lineage of its running predictions only if a checkpoint folder is set.
-    shared_folder(spark)
+    shared_folder(rows.sparkSession)
     needed = rows.selectExpr(
         *all_quoted([key, *features.columns]), f"{binary_label(label)} AS _label"
     )
     with cached(needed) as training:
-        encoder, n = features.fit(training), training.count()
-        partitions = max(
-            min(math.ceil(n / _ROWS_PER_PARTITION), spark.sparkContext.defaultParallelism),
-            math.ceil(n / _MOST_ROWS_PER_PARTITION),
-            2,
-        )
+        encoder, partitions = features.fit(training), _partitions(training.count())
         arranged = training.repartition(partitions, quoted(key)).sortWithinPartitions(quoted(key))
+        vectors = encoder.with_vector(arranged, "_features").select("_features", "_label")
         booster = GBTClassifier(
             featuresCol="_features",
             labelCol="_label",
@@ -73,5 +68,11 @@ def fit_boosted(
             seed=seed,
             checkpointInterval=_TREES_PER_CHECKPOINT,
         )
-        fitted = booster.fit(encoder.with_vector(arranged, "_features").select("_features", "_label"))
+        fitted = booster.fit(vectors)
     return BoostedModel(encoder, fitted.setRawPredictionCol("").setProbabilityCol("_probability"))
+
+
+def _partitions(rows: int) -> int:
+    """Boosting runs hundreds of short jobs, so a task's work is weighed against its scheduling."""
+    balanced = math.sqrt(rows / _SCHEDULING_ROWS)
+    return math.ceil(max(balanced, rows / _MOST_ROWS_PER_PARTITION, 2))

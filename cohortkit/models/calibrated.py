@@ -39,7 +39,8 @@ class CalibratedModel:
             rows = model.transform(rows).drop("prediction").withColumnRenamed("score", f"_s{fold}")
             scores.append(f"{fold}, _s{fold}")
         stacked = f"stack({len(scores)}, {', '.join(scores)}) AS (fold, score)"
-        scored = apply_sigmoids(rows.selectExpr(*all_quoted(keep), stacked), self.sigmoids, ["fold"])
+        by_fold = rows.selectExpr(*all_quoted(keep), stacked)
+        scored = apply_sigmoids(by_fold, self.sigmoids, ["fold"])
         means = {"platt": f"least(avg(platt), {_ALMOST_CERTAIN}D)"}
         if self.blocks is not None:
             scored = apply_isotonic(scored, self.blocks, ["fold"])
@@ -50,15 +51,13 @@ class CalibratedModel:
 def calibrate(
     models: Sequence[Model], rows: DataFrame, label: str, isotonic: bool = True
 ) -> CalibratedModel:
-    """Calibrate each model on its ``fold`` of the rows. Model i must have been fitted without fold i.
+    """Calibrate model i on the rows of ``fold`` i, without which it must have been fitted.
 
     A fold whose scores say nothing (one class or one score) gets a flat sigmoid at its smoothed
     share of positives.
     """
-    held_out = functools.reduce(
-        DataFrame.unionByName,
-        (model.transform(rows.where(f"fold = {fold}")) for fold, model in enumerate(models, start=1)),
-    )
+    folds = (model.transform(rows.where(f"fold = {i}")) for i, model in enumerate(models, start=1))
+    held_out = functools.reduce(DataFrame.unionByName, folds)
     with cached(held_out.selectExpr("fold", f"{binary_label(label)} AS label", "score")) as scored:
         sigmoids, blocks = in_parallel(
             rows.sparkSession,

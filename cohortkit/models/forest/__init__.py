@@ -1,0 +1,20 @@
+"""Random forests of any depth, grown with a single shuffle.
+
+MLlib's forest has no minimum split size, stops at depth 30, scans the table for every few nodes and
+must hold all trees in one process. Here Spark cuts the work into cells that fit one task:
+
+* Rows are dealt by a hash of their key into up to 16 *groves*, and each grove grows its share of
+  the trees on bootstrap draws of its rows (Chawla et al. 2004). Every row is in exactly one grove.
+* A grove too large for one task first gets a *trunk*: a few upper splits, chosen on a sample and
+  shared by its trees. All its rows go down the trunk, and each leaf is a *cell* in which the trees
+  grow on (Gieseke and Igel 2018). A leaf that is still too large, say a mass of identical rows, is
+  divided into several cells by key.
+* The trees of a cell are its *crown*. A forest that proves small is broadcast for scoring. A large
+  one stays a table, and rows are shuffled to its crowns.
+"""
+
+from cohortkit.models.forest.learner import ForestLearner
+from cohortkit.models.forest.model import ForestModel
+from cohortkit.models.forest.settings import ForestSettings
+
+__all__ = ["ForestLearner", "ForestModel", "ForestSettings"]

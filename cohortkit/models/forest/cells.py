@@ -1,0 +1,125 @@
+"""How rows find their cell, and how rows and trees travel between Spark and a task."""
+
+import functools
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortkit.functions.expressions import all_quoted
+from cohortkit.functions.hashing import key_hash
+from cohortkit.models.features import FeatureEncoder
+from cohortkit.models.forest.trees import LEAF, NODE, SplitRule, Trees
+from cohortkit.operators.blocks import as_matrix
+
+INPUTS = "_inputs"
+HASH = "_hash"
+CROWN_SCHEMA = "cell int, roots array<int>, nodes binary"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """One trunk per grove, and how many cells each trunk node has: none, unless it is a leaf."""
+
+    rule: SplitRule
+    trunks: Trees
+    cell_counts: np.ndarray
+
+    @classmethod
+    def without_splits(cls, rule: SplitRule, groves: int) -> "Layout":
+        """Each grove is a single cell."""
+        leaves = np.zeros(groves, dtype=NODE)
+        leaves["feature"] = LEAF
+        return cls(rule, Trees(np.arange(groves), leaves), np.ones(groves, dtype=int))
+
+    @classmethod
+    def from_trunks(cls, rule: SplitRule, trunks: Sequence[Trees], per_cell: float) -> "Layout":
+        """Give each leaf a cell for every ``per_cell`` rows of the sample that reached it."""
+        sizes = [len(trunk.nodes) for trunk in trunks]
+        roots, nodes = np.cumsum(sizes) - sizes, np.concatenate([trunk.nodes for trunk in trunks])
+        is_leaf = nodes["feature"] == LEAF
+        nodes["left"] += np.where(is_leaf, 0, np.repeat(roots, sizes))
+        cells = np.where(is_leaf, np.ceil(nodes["size"] / per_cell), 0)
+        return cls(rule, Trees(roots, nodes), cells.astype(int))
+
+    @property
+    def groves(self) -> int:
+        return len(self.trunks.roots)
+
+    @property
+    def cells(self) -> int:
+        return int(self._cell_ends[-1])
+
+    @functools.cached_property
+    def _cell_ends(self) -> np.ndarray:
+        return np.cumsum(self.cell_counts)
+
+    def cells_of(self, grove: int, x: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        trunk = Trees(self.trunks.roots[grove : grove + 1], self.trunks.nodes)
+        (leaves,) = trunk.leaves(x, self.rule)
+        return self._cell_ends[leaves] - 1 - hashes // self.groves % self.cell_counts[leaves]
+
+    def with_cells(self, rows: DataFrame) -> DataFrame:
+        """Add the ``cell`` that each row reaches in its ``grove``."""
+        if self.cells == self.groves:
+            return rows.selectExpr("*", "grove AS cell")
+
+        @F.arrow_udf("int")
+        def cell(groves: pa.Array, inputs: pa.Array, hashes: pa.Array) -> pa.Array:
+            x, cells = input_matrix(inputs), np.empty(len(inputs), dtype=np.int32)
+            for grove in range(self.groves):
+                inside = groves.to_numpy() == grove
+                cells[inside] = self.cells_of(grove, x[inside], hashes.to_numpy()[inside])
+            return pa.array(cells)
+
+        return rows.withColumn("cell", cell("grove", INPUTS, HASH))
+
+    def locate(self, cell: int) -> tuple[int, list[float]]:
+        """A cell's grove, and the values of the trunk nodes above it, from the root down."""
+        node = np.searchsorted(self._cell_ends, cell, side="right")
+        grove = int(np.searchsorted(self.trunks.roots, node, side="right")) - 1
+        nodes, above = self.trunks.nodes, []
+        while node != self.trunks.roots[grove]:
+            node = np.argmax(np.isin(nodes["left"], [node, node - 1]) & (nodes["feature"] != LEAF))
+            above.insert(0, float(nodes["value"][node]))
+        return grove, above
+
+
+def split_rule(encoder: FeatureEncoder, regression: bool) -> SplitRule:
+    """A classifier tries the square root of the columns at each split, a regression all of them."""
+    one_hot, width = {feature.name for feature in encoder.one_hot}, len(encoder.columns)
+    categorical = np.array([name in one_hot for name in encoder.columns])
+    return SplitRule(categorical, width if regression else math.ceil(math.sqrt(width)))
+
+
+def with_inputs(rows: DataFrame, encoder: FeatureEncoder, key: str, seed: int) -> DataFrame:
+    """Add the encoded features as one struct, and a non-negative hash of the key."""
+    source, encoded = encoder.expressions(rows)
+    inputs = ", ".join(f"float(coalesce({value}, 0))" for value in encoded.values())
+    row_hash = f"shiftrightunsigned({key_hash(key, 'forest', seed)}, 1)"
+    return source.selectExpr(
+        *all_quoted(rows.columns), f"struct({inputs}) AS {INPUTS}", f"{row_hash} AS {HASH}"
+    )
+
+
+def input_matrix(inputs: pa.StructArray | pa.ChunkedArray) -> np.ndarray:
+    return np.ascontiguousarray(as_matrix(pa.Table.from_struct_array(inputs)))
+
+
+def crown_row(cell: int, trees: Trees) -> pa.Table:
+    return pa.table(
+        {
+            "cell": pa.array([cell], pa.int32()),
+            "roots": pa.array([trees.roots.tolist()], pa.list_(pa.int32())),
+            "nodes": [trees.nodes.tobytes()],
+        }
+    )
+
+
+def crown_trees(row: Mapping[str, Any]) -> Trees:
+    return Trees(np.array(row["roots"]), np.frombuffer(row["nodes"], dtype=NODE))

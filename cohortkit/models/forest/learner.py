@@ -1,0 +1,196 @@
+"""Growing forests on Spark, for one training set or for all folds of a search."""
+
+import functools
+import itertools
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from cohortkit.functions.expressions import literal, named, number
+from cohortkit.functions.hashing import DEFAULT_SEED, random_words, uniform
+from cohortkit.models.features import FeatureEncoder, FeatureSpec
+from cohortkit.models.forest.cells import (
+    CROWN_SCHEMA,
+    HASH,
+    INPUTS,
+    Layout,
+    crown_row,
+    crown_trees,
+    input_matrix,
+    split_rule,
+    with_inputs,
+)
+from cohortkit.models.forest.model import ForestModel
+from cohortkit.models.forest.settings import ForestSettings
+from cohortkit.models.forest.trees import NODE, Limits, SplitRule, grow
+from cohortkit.models.trials import SCORED, TARGET, Confusion, Division, Trial, marked_rows
+from cohortkit.operators.columns import require_columns
+from cohortkit.operators.metrics import binary_label, classification_metrics
+from cohortkit.operators.subsets import in_subset
+from cohortkit.runtime import cached, checkpointed, in_parallel, only_row, shuffle_partitions
+
+_GROVE_COUNTS = (16, 8, 4)
+_FEWEST_GROVE_ROWS = 5_000
+_FEWEST_ROWS_TO_DIVIDE = 256
+_TASKS_PER_PARTITION = 4
+
+
+@dataclass(frozen=True)
+class ForestLearner:
+    """Forests for a 0/1 ``label`` or, with ``regression``, for a number.
+
+    ``cell_rows`` is what one task holds, and ``broadcast_bytes`` the size of a small forest.
+    """
+
+    features: FeatureSpec
+    label: str
+    key: str
+    regression: bool = False
+    seed: int = DEFAULT_SEED
+    cell_rows: int = 100_000
+    broadcast_bytes: int = 256 << 20
+
+    def fit(self, rows: DataFrame, candidate: ForestSettings = ForestSettings()) -> ForestModel:
+        return self.fit_each(rows, ["true"], candidate)[0]
+
+    def fit_each(
+        self, rows: DataFrame, conditions: Sequence[str], settings: ForestSettings
+    ) -> list[ForestModel]:
+        """One forest, with features of its own, for the rows of each condition."""
+        with cached(self._marked(rows, [Division(test) for test in conditions])) as marked:
+            steps = (
+                functools.partial(self._grow, marked.where(in_subset(subset)), encoder, settings)
+                for subset, encoder in enumerate(self.features.fit_subsets(marked, len(conditions)))
+            )
+            return in_parallel(rows.sparkSession, *steps)
+
+    def try_out(
+        self,
+        rows: DataFrame,
+        divisions: Sequence[Division],
+        candidates: Sequence[ForestSettings],
+        score_fitted: bool = False,
+    ) -> list[list[Trial]]:
+        """Candidates that share a ``min_leaf`` are read off one forest per division by pruning."""
+
+        def try_family(subset: int, min_leaf: int) -> dict[tuple[int, ForestSettings], Trial]:
+            family = [candidate for candidate in candidates if candidate.min_leaf == min_leaf]
+            training = marked.where(in_subset(subset))
+            forest = self._grow(training, encoders[subset], ForestSettings.covering(family))
+            scored = _confusions(forest, marked.where(in_subset(subset, SCORED)), family)
+            fitted = _confusions(forest, training, family) if score_fitted else {}
+            return {(subset, one): Trial(scored[one], fitted.get(one)) for one in family}
+
+        subsets, trials = range(len(divisions)), {}
+        families = itertools.product(subsets, {candidate.min_leaf for candidate in candidates})
+        with cached(self._marked(rows, divisions)) as marked:
+            encoders = self.features.fit_subsets(marked, len(divisions))
+            steps = (functools.partial(try_family, *family) for family in families)
+            for found in in_parallel(rows.sparkSession, *steps):
+                trials |= found
+        return [[trials[subset, candidate] for candidate in candidates] for subset in subsets]
+
+    def _marked(self, rows: DataFrame, divisions: Sequence[Division]) -> DataFrame:
+        self.features.check(rows, self.label)
+        require_columns(rows, [self.key])
+        target = number(self.label) if self.regression else binary_label(self.label)
+        marked = marked_rows(rows, [self.key, *self.features.columns], target, divisions)
+        return marked.where(f"{TARGET} IS NOT NULL")
+
+    def _grow(
+        self, rows: DataFrame, encoder: FeatureEncoder, settings: ForestSettings
+    ) -> ForestModel:
+        extent = named(n="count(*)", low=f"min({TARGET})", high=f"max({TARGET})")
+        n, *label_range = only_row(rows.agg(*extent)).values()
+        if n == 0:
+            raise ValueError(f"There are no rows to learn {self.label} from")
+        groves = min(_grove_count(n), settings.trees)
+        training = with_inputs(rows, encoder, self.key, self.seed).selectExpr(
+            INPUTS, HASH, TARGET, f"int(pmod({HASH}, {groves})) AS grove"
+        )
+        layout = self._layout(training, n, groves, split_rule(encoder, self.regression), settings)
+        crowns = self._crowns(training, layout, settings)
+        # A tree has fewer than two nodes per leaf, which bounds the size before anything is grown.
+        most_leaves = math.ceil(settings.trees / groves) * (n / settings.min_leaf + layout.cells)
+        small = 2 * most_leaves * NODE.itemsize <= self.broadcast_bytes
+        return ForestModel(
+            encoder=encoder,
+            key=self.key,
+            settings=settings,
+            regression=self.regression,
+            label_range=label_range,
+            seed=self.seed,
+            layout=layout,
+            crowns=crowns.toArrow() if small else checkpointed(crowns),
+            cell_rows=self.cell_rows,
+        )
+
+    def _layout(
+        self, training: DataFrame, n: int, groves: int, rule: SplitRule, settings: ForestSettings
+    ) -> Layout:
+        """Grow each grove's trunk on as many rows as fit a task, until its leaves fit one too."""
+        sampled, seed = self.cell_rows * groves / n, self.seed
+        if sampled >= 1:
+            return Layout.without_splits(rule, groves)
+        min_split = max(math.ceil(self.cell_rows * sampled), _FEWEST_ROWS_TO_DIVIDE)
+        limits = Limits(settings.limits().max_depth, min_split, min_leaf=min_split // 8)
+
+        def grow_trunk(sample: pa.Table) -> pa.Table:
+            grove = sample["grove"][0].as_py()
+            seeds = _tree_seeds(seed, -1 - grove, 1)
+            return crown_row(grove, grow(*_examples(sample), rule, limits, seeds, bootstrap=False))
+
+        sample = training.where(f"{uniform(f'xxhash64({HASH})')} < {literal(sampled)}")
+        by_grove = sample.repartitionById(groves, "grove").groupBy("grove")
+        grown = by_grove.applyInArrow(grow_trunk, CROWN_SCHEMA).toArrow().sort_by("cell")
+        trunks = [crown_trees(trunk) for trunk in grown.to_pylist()]
+        return Layout.from_trunks(rule, trunks, per_cell=self.cell_rows * sampled)
+
+    def _crowns(self, training: DataFrame, layout: Layout, settings: ForestSettings) -> DataFrame:
+        seed = self.seed
+
+        def grow_crown(rows: pa.Table) -> pa.Table:
+            cell = rows["cell"][0].as_py()
+            grove, above = layout.locate(cell)
+            seeds = _tree_seeds(seed, cell, settings.trees_in(grove, layout.groves))
+            trees = grow(*_examples(rows), layout.rule, settings.limits(len(above)), seeds)
+            return crown_row(cell, trees)
+
+        # Cells are small but slow to grow, so they are dealt out evenly and never coalesced.
+        tasks = min(layout.cells, _TASKS_PER_PARTITION * shuffle_partitions(training.sparkSession))
+        by_cell = layout.with_cells(training).repartitionById(tasks, "cell").groupBy("cell")
+        return by_cell.applyInArrow(grow_crown, CROWN_SCHEMA)
+
+
+def _grove_count(n: int) -> int:
+    """As many groves as leave each enough rows to learn from; a handful of rows stay together."""
+    roomy = (count for count in _GROVE_COUNTS if n >= count * _FEWEST_GROVE_ROWS)
+    return next(roomy, 2 if n >= _FEWEST_ROWS_TO_DIVIDE else 1)
+
+
+def _tree_seeds(seed: int, cell: int, trees: int) -> np.ndarray:
+    (cell_seed,) = random_words(np.array([(seed << 32) + cell]), 1)
+    return random_words(cell_seed, trees)[0]
+
+
+def _examples(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels in key order, so that the draws do not depend on arrival order."""
+    rows = rows.sort_by(HASH)
+    return input_matrix(rows[INPUTS]), rows[TARGET].to_numpy().astype(float)
+
+
+def _confusions(
+    forest: ForestModel, rows: DataFrame, prunings: Sequence[ForestSettings]
+) -> dict[ForestSettings, Confusion]:
+    # An inner explode would make the optimizer score every row twice, once for a size filter.
+    scored = forest.with_pruned_means(rows, prunings).selectExpr(
+        f"{TARGET} AS label", "posexplode_outer(means) AS (pruning, score)"
+    )
+    found = dict.fromkeys(prunings, Confusion())
+    for row in classification_metrics(scored, ["pruning"]).take(len(prunings)):
+        found[prunings[row.pruning]] = Confusion(row.tn, row.fp, row.fn, row.tp)
+    return found

@@ -1,0 +1,138 @@
+"""Scoring rows with a fitted forest, or with any pruning of it."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortkit.functions.expressions import all_quoted, array, clamped, named, quoted
+from cohortkit.models.features import FeatureEncoder
+from cohortkit.models.forest.cells import (
+    HASH,
+    INPUTS,
+    Layout,
+    crown_trees,
+    input_matrix,
+    with_inputs,
+)
+from cohortkit.models.forest.settings import ForestSettings
+from cohortkit.operators.columns import require_columns
+from cohortkit.operators.groups import attach
+from cohortkit.operators.metrics import PREDICTION
+from cohortkit.runtime import settled
+
+
+@dataclass(frozen=True)
+class ForestModel:
+    """A fitted forest. Rows to score need the ``key`` column, with no value twice.
+
+    ``crowns`` is held in memory only if the forest has proved small enough to broadcast.
+    """
+
+    encoder: FeatureEncoder
+    key: str
+    settings: ForestSettings
+    regression: bool
+    label_range: Sequence[float]
+    seed: int
+    layout: Layout
+    crowns: pa.Table | DataFrame
+    cell_rows: int
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the trees' mean: ``estimate`` for a regression, else ``score`` and ``prediction``."""
+        # Trees store single precision, whose rounding must not carry a mean out of range.
+        mean = clamped("means[0]", *self.label_range)
+        averaged = self.with_pruned_means(rows, [self.settings])
+        if self.regression:
+            return averaged.selectExpr("* EXCEPT (means)", f"{mean} AS estimate")
+        scored = averaged.selectExpr("* EXCEPT (means)", f"{mean} AS score")
+        return scored.selectExpr("*", f"{PREDICTION} AS prediction")
+
+    def with_pruned_means(self, rows: DataFrame, prunings: Sequence[ForestSettings]) -> DataFrame:
+        """Add the array ``means``: what a forest grown with each pruning's settings would give."""
+        if ForestSettings.covering([self.settings, *prunings]) != self.settings:
+            raise ValueError(f"A forest with {self.settings} cannot be pruned to {prunings}")
+        require_columns(rows, [self.key])
+        add_up = self._by_shuffle if isinstance(self.crowns, DataFrame) else self._by_broadcast
+        summed = add_up(with_inputs(rows, self.encoder, self.key, self.seed), list(prunings))
+        means = array(f"_sums[{index}] / {pruning.trees}" for index, pruning in enumerate(prunings))
+        return summed.selectExpr(*all_quoted(rows.columns), f"{means} AS means")
+
+    def _by_broadcast(self, rows: DataFrame, prunings: list[ForestSettings]) -> DataFrame:
+        by_cell = {crown["cell"]: crown for crown in self.crowns.to_pylist()}
+        layout, crowns = self.layout, rows.sparkSession.sparkContext.broadcast(by_cell)
+
+        @F.arrow_udf("array<double>")
+        def sums(inputs: pa.Array, hashes: pa.Array) -> pa.Array:
+            x, totals = input_matrix(inputs), np.zeros((len(inputs), len(prunings)))
+            for grove in range(layout.groves):
+                cells = layout.cells_of(grove, x, hashes.to_numpy())
+                for cell in np.unique(cells):
+                    inside = cells == cell
+                    totals[inside] += _crown_sums(layout, crowns.value[cell], x[inside], prunings)
+            return _as_lists(totals)
+
+        return rows.withColumn("_sums", sums(INPUTS, HASH))
+
+    def _by_shuffle(self, rows: DataFrame, prunings: list[ForestSettings]) -> DataFrame:
+        layout = self.layout
+
+        def sums_of_slice(visits: pa.Table, crowns: pa.Table) -> pa.Table:
+            sums = np.empty((0, len(prunings)))
+            if visits.num_rows:
+                (crown,) = crowns.to_pylist()
+                sums = _crown_sums(layout, crown, input_matrix(visits[INPUTS]), prunings)
+            return pa.table({"key": visits["key"], "sums": _as_lists(sums)})
+
+        visits, crowns = (side.groupBy("cell", "slice") for side in self._sliced(rows))
+        schema = f"key {rows.schema[self.key].dataType.simpleString()}, sums array<double>"
+        totals = (
+            visits.cogroup(crowns)
+            .applyInArrow(sums_of_slice, schema)
+            .groupBy(*named(**{self.key: "key"}))
+            .agg(*named(_sums=array(f"sum(sums[{index}])" for index in range(len(prunings)))))
+        )
+        return rows.join(totals, self.key)
+
+    def _sliced(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Every row in every grove, and the crowns, with cells cut into slices that fit a task."""
+        every_grove = f"explode(sequence(0, {self.layout.groves - 1})) AS grove"
+        visits = self.layout.with_cells(
+            rows.selectExpr(f"{quoted(self.key)} AS key", INPUTS, HASH, every_grove)
+        )
+        slices = named(slices=f"ceil(count(*) / {self.cell_rows})")
+        loads = settled(visits.groupBy("cell").agg(*slices))
+        own_slice = f"pmod(xxhash64({HASH}), slices) AS slice"
+        every_slice = "explode(sequence(0, slices - 1)) AS slice"
+        return (
+            attach(visits, loads, ["cell"]).selectExpr("cell", own_slice, "key", INPUTS),
+            attach(self.crowns, loads, ["cell"]).selectExpr("*", every_slice),
+        )
+
+
+def _crown_sums(
+    layout: Layout, crown: Mapping[str, Any], x: np.ndarray, prunings: Sequence[ForestSettings]
+) -> np.ndarray:
+    """What one crown adds to the sum over all trees, per row and pruning."""
+    trees, (grove, above) = crown_trees(crown), layout.locate(crown["cell"])
+    leaves = trees.leaves(x, layout.rule)
+    limits = [pruning.limits(len(above)) for pruning in prunings]
+    values = {limit: trees.pruned_values(limit)[leaves] for limit in set(limits)}
+    sums = np.empty((len(x), len(prunings)))
+    for index, (pruning, limit) in enumerate(zip(prunings, limits, strict=True)):
+        kept = pruning.trees_in(grove, layout.groves)
+        if limit.max_depth < 0:
+            sums[:, index] = kept * above[pruning.max_depth]
+        else:
+            sums[:, index] = values[limit][:kept].sum(axis=0)
+    return sums
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())

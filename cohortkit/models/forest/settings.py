@@ -1,0 +1,43 @@
+"""The size of a forest, and which smaller forests can be read off it."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from cohortkit.models.forest.trees import Limits
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """``min_split`` and ``min_leaf`` count distinct rows. A ``max_depth`` of None is unlimited."""
+
+    trees: int = 100
+    max_depth: int | None = None
+    min_split: int = 2
+    min_leaf: int = 1
+
+    def __post_init__(self) -> None:
+        if self.trees < 1 or self.min_split < 2 or self.min_leaf < 1 or self.limits().max_depth < 0:
+            raise ValueError(f"Impossible forest settings: {self}")
+
+    @classmethod
+    def covering(cls, candidates: Sequence["ForestSettings"]) -> "ForestSettings":
+        """The smallest forest of which each candidate is a pruning."""
+        if len({candidate.min_leaf for candidate in candidates}) > 1:
+            raise ValueError("A forest cannot be pruned to another min_leaf")
+        depths = [candidate.max_depth for candidate in candidates]
+        return cls(
+            trees=max(candidate.trees for candidate in candidates),
+            max_depth=None if None in depths else max(depths),
+            min_split=min(candidate.min_split for candidate in candidates),
+            min_leaf=candidates[0].min_leaf,
+        )
+
+    def limits(self, below: int = 0) -> Limits:
+        """The limits of a crown that starts at depth ``below``."""
+        depth = math.inf if self.max_depth is None else self.max_depth
+        return Limits(depth - below, self.min_split, self.min_leaf)
+
+    def trees_in(self, grove: int, groves: int) -> int:
+        """Trees are dealt to the groves in turn."""
+        return len(range(grove, self.trees, groves))

@@ -24,7 +24,7 @@ _STEPS_BETWEEN_CHECKS = 4
 
 
 class Limits(NamedTuple):
-    """A node splits only above ``max_depth`` and with ``min_split`` rows, into leaves of ``min_leaf``."""
+    """The greatest depth of a leaf, and the fewest rows in a node that splits and in a leaf."""
 
     max_depth: float = math.inf
     min_split: int = 2
@@ -93,7 +93,8 @@ def grow(
     """One tree per seed, each on its own draw of the rows with replacement."""
     levels, thresholds = _quantise(x, rule.categorical)
     roots, layers = [], []
-    for some in np.array_split(seeds, min(len(seeds), math.ceil(len(seeds) * len(y) / _ROWS_AT_ONCE))):
+    trees_at_once = max(_ROWS_AT_ONCE // len(y), 1)
+    for some in np.split(seeds, range(trees_at_once, len(seeds), trees_at_once)):
         draws = np.ones((len(some), len(y)))
         if bootstrap:
             picks = (np.random.default_rng(seed).integers(len(y), size=len(y)) for seed in some)
@@ -181,7 +182,7 @@ def _best_splits(
     rule: SplitRule,
     min_leaf: int,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the best of its tried columns and the level to split at; ``LEAF`` if there is none."""
+    """Per node, the best of its tried columns (``LEAF`` if none will do) and the level there."""
     weighted = weight * y[row]
     totals = _sums(node, weight, weighted)
     earlier = np.cumsum(totals, axis=1) - totals

@@ -1,7 +1,7 @@
 """K-means with restarts, for several k at once.
 
 MLlib runs one start at a time, so a sweep of nine k with ten starts each would scan the table a few
-thousand times. Here one pass moves the centres of all runs, and a sweep takes about ten.
+thousand times. Here one pass moves the centres of all runs, and a sweep takes about twenty.
 """
 
 import functools
@@ -35,6 +35,7 @@ MAX_PASSES = 300
 # A run ends when moving its centres would lower the inertia by less than this share.
 TOLERANCE = 1e-4
 
+_ROUNDING_NOISE = 1e-20
 _CANDIDATES = 2048
 _CANDIDATE_PASSES = 30
 
@@ -57,9 +58,9 @@ class Clustering:
         pull = self.sums - self.sizes[:, None] * self.centres
         return self.centres + pull / np.maximum(self.sizes + earlier_sizes, 1)[:, None]
 
-    def has_converged(self) -> bool:
-        gain = self.sizes @ ((self.moved() - self.centres) ** 2).sum(axis=1)
-        return gain <= TOLERANCE * self.inertia + 1e-20 * self.sizes.sum()
+    def has_converged(self, earlier_sizes: np.ndarray | float = 0) -> bool:
+        gain = self.sizes @ ((self.moved(earlier_sizes) - self.centres) ** 2).sum(axis=1)
+        return gain <= TOLERANCE * self.inertia + _ROUNDING_NOISE * self.sizes.sum()
 
 
 @dataclass(frozen=True)
@@ -125,8 +126,8 @@ def kmeans_runs(
 ) -> dict[int, list[Clustering]]:
     """Per k, ``restarts`` converged runs of Lloyd's algorithm over all points."""
     draw = {"spread": spread_starts, "random": random_starts}[init]
-    sizes = [k for k in ks for _ in range(restarts)]
-    moving = dict(enumerate(draw(points.rows, points.key, points.columns, sizes, seed)))
+    k_of_run = [k for k in ks for _ in range(restarts)]
+    moving = dict(enumerate(draw(points.rows, points.key, points.columns, k_of_run, seed)))
     runs: dict[int, Clustering] = {}
     for _ in range(MAX_PASSES):
         runs.update(zip(moving, points.measure(list(moving.values())), strict=True))
@@ -159,28 +160,27 @@ def fit_minibatch_kmeans(
     """
     pool = sample_rows(points.rows, points.key, batch * max_batches, seed)
     runs = spread_starts(points.rows, points.key, points.columns, [k] * restarts, seed)
-    seen = [np.zeros(k) for _ in runs]
+    won = np.zeros((restarts, k))
     with cached_blocks(pool, [*all_quoted(points.columns), "position - 1"]) as blocks:
         pooled = blocks.count()
         for step in range(max_batches):
             sums = functools.partial(_batch_sums, runs, step * batch, batch, pooled)
-            measured = _clusterings(runs, blocks.total(sums))
-            runs = [run.moved(earlier) for run, earlier in zip(measured, seen, strict=True)]
-            seen = [earlier + run.sizes for run, earlier in zip(measured, seen, strict=True)]
-            shifts = (m.sizes @ ((to - m.centres) ** 2).sum(axis=1) for m, to in zip(measured, runs))
-            if all(shift <= TOLERANCE * m.inertia for shift, m in zip(shifts, measured)):
+            measured = list(zip(_clusterings(runs, blocks.total(sums)), won, strict=True))
+            runs = [run.moved(earlier) for run, earlier in measured]
+            if all(run.has_converged(earlier) for run, earlier in measured):
                 break
+            won = [earlier + run.sizes for run, earlier in measured]
     return min(points.measure(runs), key=lambda run: run.inertia)
 
 
 def spread_starts(
-    rows: DataFrame, key: str, columns: Sequence[str], sizes: Sequence[int], seed: int = DEFAULT_SEED
+    rows: DataFrame, key: str, columns: Sequence[str], ks: Sequence[int], seed: int = DEFAULT_SEED
 ) -> list[np.ndarray]:
-    """Starting centres for one run per size, by parallel k-means++ (Bahmani et al. 2012).
+    """Starting centres for one run per k, by parallel k-means++ (Bahmani et al. 2012).
 
-    One scan oversamples a fixed number of candidates, favouring points far from the mean, and weighs
-    each by the points that it stands for. Every run then clusters the candidates from its own
-    k-means++ draw.
+    One scan oversamples a fixed number of candidates, favouring points far from the mean, and
+    weighs each by the points that it stands for. Every run then clusters the candidates from its
+    own k-means++ draw.
     """
     squares = balanced_sum([f"{name} * {name}" for name in all_quoted(columns)])
     drawn, importance, clock = _draw(rows, key, columns, f"1 + {squares} / {len(columns)}", seed)
@@ -188,7 +188,7 @@ def spread_starts(
     if len(drawn) == _CANDIDATES:
         weights = -1 / np.expm1(-importance * clock.max())
     starts = []
-    for run, k in enumerate(sizes):
+    for run, k in enumerate(ks):
         centres = _kmeans_plus_plus(drawn, weights, k, np.random.default_rng([seed, run]))
         for _ in range(_CANDIDATE_PASSES):
             (fit,) = _clusterings([centres], _cluster_sums([centres], drawn, weights))
@@ -200,16 +200,16 @@ def spread_starts(
 
 
 def random_starts(
-    rows: DataFrame, key: str, columns: Sequence[str], sizes: Sequence[int], seed: int = DEFAULT_SEED
+    rows: DataFrame, key: str, columns: Sequence[str], ks: Sequence[int], seed: int = DEFAULT_SEED
 ) -> list[np.ndarray]:
-    """Starting centres for one run per size: points drawn evenly."""
+    """Starting centres for one run per k: points drawn evenly."""
     drawn, _, _ = _draw(rows, key, columns, "1D", seed)
     rng = np.random.default_rng(seed)
-    return [rng.choice(drawn, k, replace=len(drawn) < k) for k in sizes]
+    return [rng.choice(drawn, k, replace=len(drawn) < k) for k in ks]
 
 
 def elbow(inertias: Mapping[int, float], centred: bool = False) -> int:
-    """The k that ends the sharpest bend of the inertia curve; with ``centred``, the k at the bend."""
+    """The k that ends the sharpest bend of the inertia curve, or with ``centred`` the k at it."""
     ks = sorted(inertias)
     if len(ks) < 3:
         raise ValueError("An elbow needs at least three values of k")

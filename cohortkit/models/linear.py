@@ -105,7 +105,9 @@ class Design:
             first += size
         return tuple(np.hstack(entries))
 
-    def model(self, encoder: FeatureEncoder, coefficients: np.ndarray, logistic: bool) -> LinearModel:
+    def model(
+        self, encoder: FeatureEncoder, coefficients: np.ndarray, *, logistic: bool
+    ) -> LinearModel:
         """Put coefficients back into the encoder's order of features."""
         dense, wide = (iter(part.tolist()) for part in np.split(coefficients, [self.dense]))
         weights = [next(dense) for _ in encoder.numeric]

@@ -48,7 +48,7 @@ class LogisticSettings:
 
 @dataclass(frozen=True)
 class LogisticLearner:
-    """Predicts whether ``label`` is 1 or true. Any other value, null included, counts as class 0."""
+    """Predicts whether ``label`` is 1 or true. Anything else, null included, is class 0."""
 
     features: FeatureSpec
     label: str
@@ -169,8 +169,9 @@ def _derivatives(families: Sequence[_Family], block: np.ndarray) -> np.ndarray:
             errors = np.where(margins > 0, 1, odds) / (1 + odds) - y
             variances = odds / (1 + odds) ** 2
             weighted = x * np.sqrt(variances)[:, None]
-            wide = (np.bincount(slots, values[rows], design.width) for values in (errors, variances))
-            parts += [[loss], errors @ x, *(sums[design.dense :] for sums in wide)]
+            parts += [[loss], errors @ x]
+            for values in (errors, variances):
+                parts.append(np.bincount(slots, values[rows], design.width)[design.dense :])
             parts.append((weighted.T @ weighted).ravel())
     return np.concatenate(parts)
 

@@ -12,7 +12,7 @@ _REMEMBERED_STEPS = 30
 
 
 class NewtonSearch:
-    """Minimises ``summed log loss + |weights|^2 / 2c``. A step that fails is halved in the next pass.
+    """Minimises ``summed log loss + |weights|^2 / 2c``, halving any step that fails.
 
     The Hessian is known in full for the first ``dense`` coefficients, of which the last is the
     unpenalised intercept. Of any others only its diagonal is known, and earlier steps make up for

@@ -75,7 +75,9 @@ def fit_regressions(
     }
 
 
-def compare_regressors(rows: DataFrame, target: str, models: Mapping[str, LinearModel]) -> DataFrame:
+def compare_regressors(
+    rows: DataFrame, target: str, models: Mapping[str, LinearModel]
+) -> DataFrame:
     """The errors of each named ``model`` on the rows, from one scan."""
     rows = complete_rows(rows, [target])
     for index, model in enumerate(models.values()):

@@ -15,16 +15,19 @@ from pyspark.sql import SparkSession
 
 from cohortkit.models.boosting import BoostedModel
 from cohortkit.models.features import FeatureEncoder
-from cohortkit.models.forest import CROWN_SCHEMA, ForestModel, ForestSettings, Layout, split_rule
+from cohortkit.models.forest import ForestModel, ForestSettings
+from cohortkit.models.forest.cells import CROWN_SCHEMA, Layout, split_rule
+from cohortkit.models.forest.trees import NODE, Trees
 from cohortkit.models.kmeans import KMeansModel
 from cohortkit.models.linear import LinearModel
 from cohortkit.models.pca import PcaModel
-from cohortkit.models.trees import NODE, Trees
 from cohortkit.models.trials import Model
 from cohortkit.sources import files
 from cohortkit.sources.outputs import OutputFolder
 
-_PLAIN_KINDS = {kind.__name__: kind for kind in (FeatureEncoder, LinearModel, KMeansModel, PcaModel)}
+_PLAIN_KINDS = {
+    kind.__name__: kind for kind in (FeatureEncoder, LinearModel, KMeansModel, PcaModel)
+}
 _FOREST_FIELDS = ("key", "regression", "label_range", "seed", "cell_rows")
 
 
@@ -84,6 +87,7 @@ def _save_forest(spark: SparkSession, forest: ForestModel, path: str) -> dict[st
 
 def _load_forest(spark: SparkSession, state: dict[str, Any], path: str) -> ForestModel:
     encoder = FeatureEncoder.from_dict(state["encoder"])
+    rule = split_rule(encoder, state["regression"])
     nodes = np.array([tuple(node) for node in state["trunk_nodes"]], dtype=NODE)
     trunks = Trees(np.array(state["trunk_roots"]), nodes)
     crowns = files.read_table(spark, f"{path}/crowns", schema=CROWN_SCHEMA)
@@ -91,6 +95,6 @@ def _load_forest(spark: SparkSession, state: dict[str, Any], path: str) -> Fores
         **{name: state[name] for name in _FOREST_FIELDS},
         encoder=encoder,
         settings=ForestSettings(**state["settings"]),
-        layout=Layout(split_rule(encoder, state["regression"]), trunks, np.array(state["cell_counts"])),
+        layout=Layout(rule, trunks, np.array(state["cell_counts"])),
         crowns=crowns.toArrow() if state["small"] else crowns,
     )

@@ -70,7 +70,7 @@ class Confusion(NamedTuple):
 
 
 class Trial(NamedTuple):
-    """One candidate on one division: its results on the scored rows and on those it was fitted to."""
+    """One candidate on one division: its results on the scored and on the fitted rows."""
 
     scored: Confusion
     fitted: Confusion | None = None

@@ -116,7 +116,7 @@ def _measure_partitions(
 
 
 def _merge_partials(partials: DataFrame, partitions: int, merge: Merge) -> np.ndarray | None:
-    """Merge in partition order, so that rounding repeats from run to run. None if there are none."""
+    """Merge any partial results in partition order, so that rounding repeats from run to run."""
 
     def merged(some: pa.Table) -> np.ndarray:
         ordered = some.sort_by("part")["partial"]

@@ -11,15 +11,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortkit.functions.expressions import all_quoted, literal, named, quoted
+from cohortkit.functions.expressions import all_quoted, clamped, literal, named, quoted
 from cohortkit.functions.probability import sigmoid
 from cohortkit.operators.groups import apply_to_summaries, attach, window
 from cohortkit.operators.metrics import probability_losses
 from cohortkit.runtime import settled
 
+# Scores are binned by their margin on a line, at first one steeper than most fitted ones.
+_FIRST_LINE = {"slope": "16D", "intercept": "-8D"}
 _BINS_PER_MARGIN = 256
 _SATURATED_MARGIN = 40
+# A fit is final if no bin spans more than this much margin where the sigmoid still bends.
 _WIDEST_BIN = 1 / 32
+_CURVED_MARGIN = 30
 _MAX_BINNINGS = 12
 _MAX_NEWTON_STEPS = 200
 _SEGMENT_CELLS = 256
@@ -41,7 +45,8 @@ def fit_sigmoids(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     good as quadratic, and the line is fitted to those. One scan is the rule. If the fitted sigmoid
     proves too steep for its bins, that group is binned again along the new line.
     """
-    pending = scored.selectExpr(*all_quoted(by), "label", "score", "16D AS slope", "-8D AS intercept")
+    scored = scored.select(*all_quoted(by), "label", "score")
+    pending = scored.select("*", *named(**_FIRST_LINE))
     fits = []
     for _ in range(_MAX_BINNINGS):
         fit = settled(apply_to_summaries(_margin_bins(pending, by), by, _fit_line, _SIGMOID_SCHEMA))
@@ -50,7 +55,7 @@ def fit_sigmoids(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         if too_steep.isEmpty():
             break
         lines = too_steep.select(*all_quoted(by), "slope", "intercept")
-        pending = attach(scored.select(*all_quoted(by), "label", "score"), lines, by)
+        pending = attach(scored, lines, by)
     else:
         fits.append(too_steep)
     return functools.reduce(DataFrame.unionByName, fits).drop("resolved")
@@ -140,7 +145,9 @@ def cross_calibrate(halved: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return apply_isotonic(with_platt, blocks.selectExpr(*other_half), halves)
 
 
-def stack_variants(calibrated: DataFrame, variants: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def stack_variants(
+    calibrated: DataFrame, variants: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """One row per ``variant``: 'raw' for the ``score`` itself, then each calibrated column."""
     pairs = ", ".join(f"{literal(name)}, {quoted(name)}" for name in variants)
     stacked = f"stack({len(variants) + 1}, 'raw', score, {pairs}) AS (variant, score)"
@@ -160,9 +167,10 @@ def _cell(score: str) -> str:
 
 
 def _margin_bins(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    margin = f"greatest(least(slope * score + intercept, {_SATURATED_MARGIN}), -{_SATURATED_MARGIN})"
+    margin = clamped("slope * score + intercept", -_SATURATED_MARGIN, _SATURATED_MARGIN)
+    margin_bin = named(bin=f"floor({margin} * {_BINS_PER_MARGIN})")
     return (
-        scored.groupBy(*all_quoted(by), "label", *named(bin=f"floor({margin} * {_BINS_PER_MARGIN})"))
+        scored.groupBy(*all_quoted(by), "label", *margin_bin)
         .agg(
             *named(
                 n="count(*)",
@@ -196,8 +204,7 @@ def _fit_line(
         steepness, level = _minimise_cross_entropy((scores - centre) / width, targets, weights)
         slope, intercept = steepness / width, level - steepness * centre / width
         brier = weights @ (sigmoid(slope * scores + intercept) - labels) ** 2
-        curved = _SATURATED_MARGIN * 0.75
-        ends = np.clip(slope * np.stack([low, high]) + intercept, -curved, curved)
+        ends = np.clip(slope * np.stack([low, high]) + intercept, -_CURVED_MARGIN, _CURVED_MARGIN)
         resolved = bool(np.ptp(ends, axis=0).max() <= _WIDEST_BIN)
     return {
         "positives": [positives],

@@ -174,7 +174,7 @@ class Cleaner:
     def fit(
         cls, rows: DataFrame, prefill: Sequence[str], rules: Rules, fill: Sequence[str]
     ) -> "Cleaner":
-        """Learn both sets of medians. This scans ``rows`` twice, so cache them if they are costly."""
+        """Learn both sets of medians. This scans ``rows`` twice, so cache costly ones."""
         require_columns(rows, [*prefill, *rules, *fill])
         prefill_values = column_medians(rows, prefill)
         blanked = nullify_out_of_range(fill_gaps(rows, prefill_values), rules)
@@ -185,7 +185,7 @@ class Cleaner:
         return fill_gaps(blanked, self.fill_values)
 
     def audit(self, counted: DataFrame) -> DataFrame:
-        """What each step finds and changes per filled column, given the rows of ``count_copies``."""
+        """What each step finds and changes per filled column, in the rows of ``count_copies``."""
         spark = counted.sparkSession
         steps, distinct_after = in_parallel(
             spark,
@@ -202,6 +202,7 @@ class Cleaner:
     def _gaps_by_step(self, counted: DataFrame) -> DataFrame:
         columns = list(self.fill_values)
         prefills = number_array([self.prefill_values.get(name) for name in columns])
+        in_range = cell_in_range(columns, self.rules, "prefilled_value")
         return (
             numeric_cells(counted, columns, [COPIES])
             .selectExpr("*", f"coalesce(value, {prefills}[column_index]) AS prefilled_value")
@@ -214,7 +215,7 @@ class Cleaner:
                     missing_raw=f"sum(if(value IS NULL, {COPIES}, 0))",
                     prefilled="count(prefilled_value) - count(value)",
                     still_missing="count(*) - count(prefilled_value)",
-                    blanked=f"count_if(NOT {cell_in_range(columns, self.rules, 'prefilled_value')})",
+                    blanked=f"count_if(NOT {in_range})",
                 )
             )
         )

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from cohortkit.functions.csv_text import trimmed_matches
-from cohortkit.functions.expressions import all_quoted, array, literal, named, quoted
+from cohortkit.functions.expressions import all_quoted, array, clamped, literal, named, quoted
 from cohortkit.operators.columns import replace_columns, require_columns
 
 _WHOLE_NUMBER = "-?[0-9]{1,9}"
@@ -91,10 +91,10 @@ class Scorecard:
         """Add ``chance``, and ``verdict``, which is true from the cutoff up."""
         require_columns(rows, self.weights)
         rounded = f"rint(({_weighted_terms(self.weights, {})}) / {literal(float(self.divisor))})"
-        clamped = f"int(least(greatest(_rounded, {self.lowest}), {self.highest}))"
+        chance = clamped("_rounded", self.lowest, self.highest)
         return (
             rows.select("*", *named(_rounded=rounded))
-            .selectExpr("* EXCEPT (_rounded)", f"nvl2(_rounded, {clamped}, NULL) AS chance")
+            .selectExpr("* EXCEPT (_rounded)", f"nvl2(_rounded, int({chance}), NULL) AS chance")
             .select("*", *named(verdict=f"chance >= {self.cutoff}"))
         )
 
@@ -125,13 +125,19 @@ class AmountRule:
 def profile_axes(forms: DataFrame, factors: Mapping[str, int], top: int = 100) -> DataFrame:
     """Put fields on a common scale: times their factor, and at most ``top``.
 
-    Multiplied fields get 1 decimal. Their text is read as a decimal, so that 7.125 times 10 is a
-    true half and goes to the even digit.
+    Multiplied fields get 1 decimal. They count as the decimals that were typed, so that 7.125 times
+    10 is a true half and goes to the even digit.
     """
     require_columns(forms, factors)
-    axes = {}
-    for name, factor in factors.items():
-        value = f"try_cast({quoted(name)} AS decimal(34, 25))"
-        scaled = value if factor == 1 else f"bround({value} * {factor}, 1)"
-        axes[name] = f"least(double({scaled}), {top})"
+    axes = {name: f"least({_times(quoted(name), by)} + 0D, {top})" for name, by in factors.items()}
     return replace_columns(forms, axes)
+
+
+def _times(text: str, factor: int) -> str:
+    """Short texts are whole numbers of billionths. Only long ones need slow decimal arithmetic."""
+    value = f"try_cast({text} AS double)"
+    if factor == 1:
+        return value
+    short = f"rint(rint({value} * 1e9) * {factor} / 1e8) / 10"
+    long = f"double(bround(try_cast({text} AS decimal(34, 25)) * {factor}, 1))"
+    return f"if(octet_length({text}) <= 11, {short}, {long})"

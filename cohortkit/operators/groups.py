@@ -44,7 +44,8 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
 def _with_constants(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Write the few rows of a whole-table summary into the plan, which needs no join."""
     structs = array(f"struct({', '.join(map(literal, row))})" for row in summary.collect())
-    return rows.selectExpr("*", f"inline(CAST({structs} AS array<{summary.schema.simpleString()}>))")
+    row_type = summary.schema.simpleString()
+    return rows.selectExpr("*", f"inline(CAST({structs} AS array<{row_type}>))")
 
 
 def running_totals(

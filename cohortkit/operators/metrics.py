@@ -8,7 +8,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cohortkit.functions.expressions import all_quoted, array, literal, named, quoted, ratio_or_zero
+from cohortkit.functions.expressions import (
+    all_quoted,
+    array,
+    clamped,
+    literal,
+    named,
+    quoted,
+    ratio_or_zero,
+)
 
 CUTOFF = 0.5
 PREDICTION = f"int(score > {CUTOFF}D)"
@@ -21,7 +29,7 @@ CONFUSION_COUNTS = {
     for name, (label, prediction) in OUTCOMES.items()
 }
 
-_SMALLEST_PROBABILITY = 2.0**-52
+_EPSILON = 2.0**-52
 
 
 def binary_label(column: str) -> str:
@@ -74,8 +82,7 @@ def classification_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFra
 
 def probability_losses(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n``, ``brier`` and ``log_loss``. Probabilities are clipped, so that the loss is finite."""
-    low, high = literal(_SMALLEST_PROBABILITY), literal(1 - _SMALLEST_PROBABILITY)
-    of_true_class = f"least(greatest(if(label = 1, score, 1 - score), {low}), {high})"
+    of_true_class = clamped("if(label = 1, score, 1 - score)", _EPSILON, 1 - _EPSILON)
     return scored.groupBy(*all_quoted(by)).agg(
         *named(n="count(*)", brier=f"avg({SQUARED_ERROR})", log_loss=f"avg(-ln({of_true_class}))")
     )

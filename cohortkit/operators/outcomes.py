@@ -89,7 +89,8 @@ def _bands(column: str, edges: Sequence[float], closed_end: bool) -> dict[str, s
     value, bands = number(column), {}
     for low, high in itertools.pairwise(edges):
         below = "<=" if closed_end and high == edges[-1] else "<"
-        bands[f"{low:g}-{high:g}"] = f"{value} >= {literal(low)} AND {value} {below} {literal(high)}"
+        inside = f"{value} >= {literal(low)} AND {value} {below} {literal(high)}"
+        bands[f"{low:g}-{high:g}"] = inside
     return bands
 
 

@@ -86,8 +86,8 @@ def paired_bootstrap(
 ) -> DataFrame:
     """Add both F1 scores, their ``gap``, and its mean and percentile interval over resamples.
 
-    Drawing n rows with replacement is exactly a multinomial draw over the eight cells. The resampled
-    differences themselves are returned in ``gaps``.
+    Drawing n rows with replacement is exactly a multinomial draw over the eight cells. The
+    resampled differences themselves are returned in ``gaps``.
     """
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
 
@@ -99,10 +99,10 @@ def paired_bootstrap(
             columns=["mean_gap", "ci_low", "ci_high", "gaps"],
         )
 
-    f1 = {
-        f"f1_{side}": ratio_or_zero(f"2 * {_sum(hits)}", f"2 * {_sum(hits)} + {_sum(_ERRORS[side])}")
-        for side, hits in _HITS.items()
-    }
+    f1 = {}
+    for side in ("a", "b"):
+        hits, errors = _sum(_HITS[side]), _sum(_ERRORS[side])
+        f1[f"f1_{side}"] = ratio_or_zero(f"2 * {hits}", f"2 * {hits} + {errors}")
     return cells.select("*", *named(**f1), resampled("cells").alias("_resampled")).selectExpr(
         "* EXCEPT (_resampled)", "f1_a - f1_b AS gap", "_resampled.*"
     )

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, FloatType
 
 from cohortkit.functions.expressions import (
     all_quoted,
@@ -17,6 +16,7 @@ from cohortkit.functions.expressions import (
 from cohortkit.operators.columns import (
     column_kinds,
     column_name,
+    nan_to_null,
     numeric_cells,
     require_columns,
     text_cells,
@@ -31,21 +31,14 @@ FENCE_TOLERANCE = 1e-9
 _FIVE_NUMBERS = {"min": 0.0, **QUARTILES, "max": 1.0}
 
 
-def _values(rows: DataFrame) -> list[str]:
-    """Every column in its own type, with NaN as null."""
-    return [
-        number(field.name) if isinstance(field.dataType, FloatType | DoubleType) else quoted(field.name)
-        for field in rows.schema
-    ]
-
-
 def overview(rows: DataFrame) -> DataFrame:
     """Per column: its position, type and kind, the table's rows and the column's values."""
     numeric = column_kinds(rows).numeric
     kinds = ["numeric" if name in numeric else "categorical" for name in rows.columns]
-    counts = array(f"count({value})" for value in _values(rows))
+    counts = array(f"count({value})" for value in all_quoted(rows.columns))
     return (
-        rows.agg(*named(n_rows="count(*)", counts=counts))
+        nan_to_null(rows)
+        .agg(*named(n_rows="count(*)", counts=counts))
         .selectExpr("n_rows", "posexplode(counts) AS (column_index, n_values)")
         .selectExpr(
             f"{column_name(rows.columns)} AS column_name",
@@ -67,10 +60,11 @@ def missing_values(rows: DataFrame) -> DataFrame:
     """The columns that have gaps, ranked in ``position`` by ``n_missing``, then by table order."""
     tallies = array(
         f"struct(count({value}) AS n_values, {index} AS column_index)"
-        for index, value in enumerate(_values(rows))
+        for index, value in enumerate(all_quoted(rows.columns))
     )
     return (
-        rows.agg(*named(n_rows="count(*)", tallies=f"sort_array({tallies})"))
+        nan_to_null(rows)
+        .agg(*named(n_rows="count(*)", tallies=f"sort_array({tallies})"))
         .selectExpr("n_rows", "posexplode(tallies) AS (rank, tally)")
         .selectExpr(
             f"{column_name(rows.columns, 'tally.column_index')} AS column_name",
@@ -83,10 +77,11 @@ def missing_values(rows: DataFrame) -> DataFrame:
 
 def approx_distinct(rows: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Per column: its values and a HyperLogLog estimate of the distinct ones (0.8% by default)."""
-    hashes = array(f"if({value} IS NULL, NULL, xxhash64({value}))" for value in _values(rows))
+    hashes = array(f"nvl2({value}, xxhash64({value}), NULL)" for value in all_quoted(rows.columns))
     estimate = f"hll_sketch_estimate(hll_sketch_agg(hashed, {precision_bits}))"
     return (
-        rows.selectExpr(f"posexplode({hashes}) AS (column_index, hashed)")
+        nan_to_null(rows)
+        .selectExpr(f"posexplode({hashes}) AS (column_index, hashed)")
         .groupBy("column_index")
         .agg(*named(n_values="count(hashed)", n_distinct=f"least({estimate}, count(hashed))"))
         .selectExpr(f"{column_name(rows.columns)} AS column_name", "n_values", "n_distinct")

@@ -30,7 +30,8 @@ def silhouette_by_group(sample: DataFrame, columns: Sequence[str], group: str) -
     sizes = np.bincount(group_of)
     records = [{group: name, "n": n} for name, n in zip(groups.dictionary.to_pylist(), sizes)]
     if len(sizes) > 1:
-        (sums,) = _score_sums(sample.sparkSession, as_matrix(table.select(columns)).astype(float), [group_of])
+        points = as_matrix(table.select(columns)).astype(float)
+        (sums,) = _score_sums(sample.sparkSession, points, [group_of])
         for record, mean in zip(records, sums / sizes, strict=True):
             record |= {"silhouette": mean, "overall_silhouette": sums.sum() / sizes.sum()}
     key = f"{quoted(group)} {sample.schema[group].dataType.simpleString()}"

@@ -5,7 +5,7 @@ Rows that agree in the first two are copies.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +32,13 @@ class UploadFormat:
 
     ``columns`` maps each name to 'string', 'double' or 'bigint' (an identifier of up to 18 digits).
     A file needs a heading for every ``required`` column, and a line needs a value for ``key``.
+    ``other_headings`` gives a column a second name that it may go by.
     """
 
     columns: Mapping[str, str]
     required: Sequence[str]
     key: str
+    other_headings: Mapping[str, str] = field(default_factory=dict)
 
 
 def check_files(lines: DataFrame, expected: UploadFormat) -> DataFrame:
@@ -44,22 +46,23 @@ def check_files(lines: DataFrame, expected: UploadFormat) -> DataFrame:
 
     Headings match whatever their case, spaces and underscores, and the first match wins.
     """
-    wanted = text_array(expected.columns)
-    required = text_array(expected.required)
-    position = f"int(array_position(headings, {_plain('name')})) - 1"
-    absent = f"filter({required}, name -> {position} < 0)"
+    wanted = array(
+        text_array([name, expected.other_headings.get(name, name)]) for name in expected.columns
+    )
+    found = f"transform(names, name -> nullif(array_position(headings, {_plain('name')}), 0))"
+    index_of = {name: index for index, name in enumerate(expected.columns)}
+    lacking = (f"nvl2(positions[{index_of[n]}], NULL, {literal(n)})" for n in expected.required)
     fault = f"""CASE
         WHEN header_text IS NULL THEN 'no header'
         WHEN header IS NULL THEN 'broken quoting in the header'
-        WHEN array_size({absent}) > 0 THEN 'header lacks ' || array_join({absent}, ', ')
+        ELSE 'header lacks ' || nullif(concat_ws(', ', {array(lacking)}), '')
     END"""
-    layout = named(
-        width="array_size(header)",
-        positions=f"transform({wanted}, name -> {position})",
-        file_fault=fault,
+    return (
+        _files(lines)
+        .selectExpr("*", f"transform(header, heading -> {_plain('heading')}) AS headings")
+        .selectExpr("*", f"transform({wanted}, names -> int(array_min({found})) - 1) AS positions")
+        .selectExpr("upload_id", "chunks", "width", "positions", f"{fault} AS file_fault")
     )
-    headings = named(headings=f"transform(header, heading -> {_plain('heading')})")
-    return _files(lines).select("*", *headings).select("upload_id", "chunks", *layout)
 
 
 def parse_lines(lines: DataFrame, checked_files: DataFrame, expected: UploadFormat) -> DataFrame:
@@ -117,7 +120,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         ELSE 2
     END"""
     observed = (
-        _data_lines(lines, headed.selectExpr("upload_id", "chunks", "array_size(header) AS width"))
+        _data_lines(lines, headed.select("upload_id", "chunks", "width"))
         .selectExpr("upload_id", "posexplode(if(array_size(fields) = width, fields, NULL))")
         .selectExpr("upload_id", "pos", f"{unless_missing('col')} AS value")
         .groupBy("upload_id", "pos")
@@ -156,6 +159,7 @@ def _files(lines: DataFrame) -> DataFrame:
             )
         )
         .withColumn("header", split_fields(F.col("header_text")))
+        .selectExpr("*", "array_size(header) AS width")
     )
 
 

@@ -25,8 +25,8 @@ def clean_student_records(
 ) -> DataFrame:
     """Drop repeated rows, blank impossible values and fill numeric gaps with medians.
 
-    Delivers the table as ``cleaned`` (Parquet) and ``cleaned_csv``, and in ``audit.csv`` the missing
-    values and repeated rows before and after. Rows that become equal through filling all stay.
+    Rows that become equal through filling all stay. Delivers the table as ``cleaned`` (Parquet) and
+    ``cleaned_csv``, and in ``audit.csv`` the missing values and repeated rows before and after.
     """
     out = OutputFolder.for_job(spark, out_dir, "clean_student_records")
     with fitted_cleaner(load(spark, data_dir, "student_records")) as (cleaner, counted):

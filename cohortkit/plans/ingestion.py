@@ -1,13 +1,29 @@
-"""Jobs on the CSV files that colleges upload."""
+"""Jobs on the CSV files that colleges upload.
+
+``data_dir`` holds either the table ``upload_lines`` or the CSV files themselves.
+"""
+
+import dataclasses
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortkit.functions.expressions import named
 from cohortkit.operators import uploads
-from cohortkit.plans.students import CATEGORIES, LABEL, MEASURES, SALARY, STUDENT
+from cohortkit.operators.cleaning import nullify_out_of_range
+from cohortkit.operators.splits import shuffled_ranks
+from cohortkit.plans.students import (
+    CATEGORIES,
+    LABEL,
+    MEASURES,
+    RECORD,
+    SALARY,
+    STUDENT,
+    VALID_RANGES,
+)
 from cohortkit.runtime import cached, in_parallel
 from cohortkit.sources import files
 from cohortkit.sources.outputs import OutputFolder
-from cohortkit.sources.tables import SCHEMAS, table_path
+from cohortkit.sources.tables import SCHEMAS, in_declared_schema, load, table_path
 from cohortkit.sources.upload_files import read_upload_folder
 
 STUDENT_UPLOAD = uploads.UploadFormat(
@@ -24,17 +40,52 @@ STUDENT_UPLOAD = uploads.UploadFormat(
 def ingest_student_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read all uploads into one typed student table, setting aside what cannot be used.
 
-    ``data_dir`` holds the table ``upload_lines`` or the CSV files themselves. Delivers ``students``,
-    and ``rejected_files`` and ``rejected_lines`` with a reason each. Ranges are left to cleaning.
+    Delivers ``students``, and ``rejected_files`` and ``rejected_lines`` with a reason each. Ranges
+    are left to cleaning.
     """
     out = OutputFolder.for_job(spark, out_dir, "ingest_student_csv")
-    lines = _upload_lines(spark, data_dir)
+    return _ingest(_upload_lines(spark, data_dir), STUDENT_UPLOAD, out)
+
+
+def build_modelling_file(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Turn uploads into input tables for the other jobs, and return the modelling file among them.
+
+    The current version of ``tables`` serves as a data folder. Its ``student_records`` are all
+    accepted lines. Its ``graduates`` are the distinct ones whose outcome is known, numbered, with
+    impossible values blanked; their gaps are left for each model to fill from its training rows.
+    """
+    out = OutputFolder.for_job(spark, out_dir, "build_modelling_file")
+    expected = dataclasses.replace(STUDENT_UPLOAD, other_headings={"branch": "stream"})
+    students = _ingest(_upload_lines(spark, data_dir), expected, out)
+    examples = (
+        students.where(f"{LABEL} IN (0, 1) AND {SALARY} IS NOT NULL")
+        .groupBy(*expected.columns)
+        .agg(*named(line="min(upload_id || ':' || line_no)"))
+    )
+    blanked = nullify_out_of_range(examples, VALID_RANGES)
+    numbered = shuffled_ranks(blanked, "line", "record", among={RECORD: "true"})
+
+    def write(folder: str) -> None:
+        for name, rows in {"student_records": students, "graduates": numbered}.items():
+            files.write_table(in_declared_schema(rows, name), table_path(folder, name))
+
+    return load(spark, out.publish("tables", write), "graduates")
+
+
+def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer the type of every column of every upload, to see what colleges really send."""
+    return uploads.infer_column_types(_upload_lines(spark, data_dir))
+
+
+def _ingest(lines: DataFrame, expected: uploads.UploadFormat, out: OutputFolder) -> DataFrame:
     with (
-        cached(uploads.check_files(lines, STUDENT_UPLOAD)) as checked,
-        cached(uploads.parse_lines(lines, checked, STUDENT_UPLOAD)) as parsed,
+        cached(uploads.check_files(lines, expected)) as checked,
+        cached(uploads.parse_lines(lines, checked, expected)) as parsed,
     ):
         students, _, _ = in_parallel(
-            spark,
+            out.spark,
             lambda: out.table("students", uploads.accepted_lines(parsed)),
             lambda: out.table("rejected_lines", uploads.rejected_lines(parsed)),
             lambda: out.table("rejected_files", uploads.rejected_files(checked)),
@@ -42,11 +93,6 @@ def ingest_student_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     return students
 
 
-def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the type of every column of every upload, to see what colleges really send."""
-    return uploads.infer_column_types(_upload_lines(spark, data_dir))
-
-
 def _upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "upload_lines")
     if files.exists(spark, path):

@@ -3,7 +3,8 @@ WITH split_rows AS (
     SELECT
         *,
         if(
-            row_number() OVER (ORDER BY md5('42:split:' || record_id)) <= ceil(count(*) OVER () / 5),
+            row_number() OVER (ORDER BY md5('42:split:' || record_id))
+                <= ceil(count(*) OVER () / 5),
             'test', 'train'
         ) AS split
     FROM graduates

@@ -60,6 +60,7 @@ verdicts AS (
     ) = 1
 )
 SELECT actual, predicted, count(prob_placed) AS n, avg(prob_placed) AS mean_prob_placed
-FROM (VALUES (false, false), (false, true), (true, false), (true, true)) AS cells (actual, predicted)
+FROM (VALUES (false, false), (false, true), (true, false), (true, true))
+    AS cells (actual, predicted)
 LEFT JOIN verdicts USING (actual, predicted)
 GROUP BY ALL

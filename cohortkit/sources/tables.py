@@ -1,6 +1,7 @@
 """The input tables: their columns, and reading them in one batch or as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cohortkit.sources import files
 
@@ -49,6 +50,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def in_declared_schema(rows: DataFrame, name: str) -> DataFrame:
+    """Rows in a table's layout. Absent columns are null, as are values that don't fit a type."""
+    columns = []
+    for field in StructType.fromDDL(SCHEMAS[name]):
+        value = field.name if field.name in rows.columns else "NULL"
+        typed = f"try_cast({value} AS {field.dataType.simpleString()})"
+        columns.append(f"if({typed} = {value}, {typed}, NULL) AS {field.name}")
+    return rows.selectExpr(*columns)
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns its files really have, so that a job notices a missing one."""
     return files.read_table(spark, table_path(data_dir, name))

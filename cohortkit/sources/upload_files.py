@@ -13,8 +13,9 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     and lines are numbered from the sizes of the pieces before them.
     """
     number_in_name = r"regexp_extract(_metadata.file_name, r'^(0|[1-9][0-9]*)\.csv$')"
+    upload_id = f"coalesce(try_cast({number_in_name} AS bigint), xxhash64(_metadata.file_name))"
     lines = spark.read.text(folder, pathGlobFilter="*.csv").selectExpr(
-        f"coalesce(try_cast({number_in_name} AS bigint), xxhash64(_metadata.file_name)) AS upload_id",
+        f"{upload_id} AS upload_id",
         "_metadata.file_name AS file_name",
         "_metadata.file_block_start AS piece",
         "monotonically_increasing_id() AS read_order",

@@ -12,7 +12,9 @@ WITH raw AS (
         ])::DOUBLE, 'NaN') AS "\0"
     FROM student_records
 ),
-versions AS MATERIALIZED (SELECT *, row_number() OVER () AS version FROM (SELECT DISTINCT * FROM raw)),
+versions AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS version FROM (SELECT DISTINCT * FROM raw)
+),
 cells AS (
     SELECT version, student_id, column_name, nullif(value::DOUBLE, 'NaN') AS value
     FROM (FROM versions UNION ALL BY NAME FROM graduates)

@@ -1,4 +1,4 @@
-"""Damaging a copy of the tables as far as their guarantees allow. All damage is made up for tests."""
+"""Damaging a copy of the tables as far as their guarantees allow. All damage is made up."""
 
 from pathlib import Path
 

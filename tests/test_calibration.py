@@ -51,7 +51,7 @@ def test_the_isotonic_map_is_linear_between_blocks_and_flat_beyond(table):
 
 
 def test_the_logged_models_are_calibrated_as_by_hand(spark, data_dir):
-    sigmoids = {row.model_name: row for row in evaluation.platt_fit_scores(spark, data_dir).collect()}
+    sigmoids = {row[0]: row for row in evaluation.platt_fit_scores(spark, data_dir).collect()}
     blocks = evaluation.isotonic_fit_scores(spark, data_dir).orderBy("block").collect()
     for model, own in brute_force.usable_scores(data_dir).groupby("model_name"):
         labels, scores = own.label.to_numpy(), own.score.to_numpy()

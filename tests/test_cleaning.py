@@ -32,7 +32,7 @@ def test_bounds_are_valid_and_nothing_is_clipped(table):
 
 def test_the_first_median_includes_impossible_values_and_the_second_does_not(table):
     values = [(1, -9), (2, -9), (3, -9), (4, 1), (5, 4), (6, None), (6, -5), (6, -5)]
-    counted = cleaning.count_copies(table("id int, x int", values).selectExpr("*", "int(NULL) AS y"))
+    counted = cleaning.count_copies(table("id int, x int, y int", [(*v, None) for v in values]))
     cleaner = Cleaner.fit(counted, ["x"], {"x": ValidRange(0)}, ["x", "y"])
     assert (cleaner.prefill_values, cleaner.fill_values) == ({"x": -7}, {"x": 2.5, "y": None})
     assert cleaner.audit(counted).collect() == [
@@ -41,7 +41,7 @@ def test_the_first_median_includes_impossible_values_and_the_second_does_not(tab
     ]
 
 
-def test_the_cleaned_csv_is_replaced_by_a_rerun_and_reads_back(spark, data_dir, messy_dir, tmp_path):
+def test_the_cleaned_csv_of_the_last_run_reads_back(spark, data_dir, messy_dir, tmp_path):
     clean_student_records(spark, data_dir, str(tmp_path))
     cleaned = clean_student_records(spark, messy_dir, str(tmp_path))
     written = OutputFolder(spark, str(tmp_path)).read("cleaned_csv", "csv", cleaned.schema)

@@ -38,8 +38,9 @@ def test_a_tiny_far_cluster_is_found_among_many_points(spark):
 
 
 def test_fewer_distinct_points_than_centres(spark):
-    with kmeans.cached_points(spark.range(9).selectExpr("id", "id % 2 * 0.1 AS a"), "id", ["a"]) as p:
-        fit = kmeans.fit_kmeans(p, [4])[4]
+    rows = spark.range(9).selectExpr("id", "id % 2 * 0.1 AS a")
+    with kmeans.cached_points(rows, "id", ["a"]) as points:
+        fit = kmeans.fit_kmeans(points, [4])[4]
     assert (sorted(fit.sizes), fit.inertia) == ([0, 0, 4, 5], pytest.approx(0))
 
 
@@ -51,7 +52,8 @@ def test_the_elbow_ends_the_sharpest_bend():
 def test_lone_equal_and_ungrouped_points(table):
     rows = table("g string, x double", [("a", 0.1), ("a", 0.1), ("b", 0.1), ("c", 5), ("c", 7)])
     means = silhouette_by_group(rows, ["x"], "g").select("g", "silhouette")
-    assert dict(means.collect()) == {"a": 0, "b": 0, "c": pytest.approx((2.9 / 4.9 + 4.9 / 6.9) / 2)}
+    expected = {"a": 0, "b": 0, "c": (2.9 / 4.9 + 4.9 / 6.9) / 2}
+    assert dict(means.collect()) == pytest.approx(expected)
     assert silhouette_by_group(rows.limit(2), ["x"], "g").collect() == [("a", 2, None, None)]
 
 
@@ -76,7 +78,8 @@ def test_assignments_and_their_profiles_agree(spark, messy_dir, students, x, tmp
     centres = load_model(spark, OutputFolder(spark, str(tmp_path)).current("model")).centres
     assert centres[0][NUMERIC_FEATURES.index("cgpa")] < centres[1][NUMERIC_FEATURES.index("cgpa")]
     assert list(assigned.cluster) == list(squared_distances(x, centres).argmin(axis=1))
-    assert assigned.squared_distance.sum() == pytest.approx(brute_force.best_inertia(x, 2), rel=1e-3)
+    best = brute_force.best_inertia(x, 2)
+    assert assigned.squared_distance.sum() == pytest.approx(best, rel=1e-3)
     profiles = clustering.cluster_outcome_profiles(spark, messy_dir).collect()
     assert len(profiles) == 46
     for row in profiles:

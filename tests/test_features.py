@@ -17,10 +17,8 @@ NUMERIC = ["a b.c", "flat", "empty"]
 
 @pytest.fixture(scope="module")
 def train(table):
-    return table(
-        SCHEMA,
-        [(0, 0.1, None, "Civil", "low"), (4, 0.1, None, "CSE", "high"), (None, 0.1, None, None, None)],
-    )
+    varying = [(0, "Civil", "low"), (4, "CSE", "high"), (None, None, None)]
+    return table(SCHEMA, [(number, 0.1, None, branch, tier) for number, branch, tier in varying])
 
 
 @pytest.fixture(scope="module")
@@ -93,4 +91,5 @@ def test_features_and_labels_are_delivered_by_record(spark, messy_dir, messy_gra
     preparation.separate_features_and_target(spark, messy_dir, str(tmp_path))
     out = OutputFolder(spark, str(tmp_path))
     assert "salary_package" not in out.read("features").columns
-    assert out.read("features").join(out.read("labels"), "record_id").count() == len(messy_graduates)
+    aligned = out.read("features").join(out.read("labels"), "record_id")
+    assert aligned.count() == len(messy_graduates)

@@ -41,11 +41,13 @@ def test_the_scorecard_clamps_and_floors(submitted):
         (True, 98, 2),
         (False, 2, 98),
     ]
-    assert [row.salary for row in answers.collect()] == pytest.approx([2.5, 13.3, 7.315], abs=0.0051)
+    salaries = [row.salary for row in answers.collect()]
+    assert salaries == pytest.approx([2.5, 13.3, 7.315], abs=0.0051)
 
 
 def test_halves_go_to_the_even_digit(submitted):
-    requests = submitted({"soft_skills": "1.8", "cgpa": "0"}, {"cgpa": "7.125"}, {"cgpa": "7.135"})
+    grades = ["7.125", "7.135", "7.1250000000000", "7.12500000000000000001"]
+    requests = submitted({"soft_skills": "1.8"}, *({"cgpa": grade} for grade in grades))
     assert with_answers(requests).first().chance == 2
     axes = forms.profile_axes(requests, AXIS_FACTORS)
-    assert [row.cgpa for row in axes.collect()] == [0, 71.2, 71.4]
+    assert [row.cgpa for row in axes.collect()] == [0, 71.2, 71.4, 71.2, 71.3]

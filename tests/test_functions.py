@@ -10,9 +10,9 @@ from cohortkit.functions.probability import chi_square_tail, normal_distribution
 
 
 def test_literals_survive_the_sql_parser(spark):
-    values = ["", "it's", "a\\nb", "${env:HOME}", "é\n\U0001f393", -(2**63), 0.1, 1e-320, True, None]
-    row = spark.range(1).selectExpr(*(f"{literal(v)} AS c{i}" for i, v in enumerate(values))).first()
-    assert list(row) == values
+    texts = ["", "it's", "a\\nb", "${env:HOME}", "é\n\U0001f393"]
+    values = [*texts, -(2**63), 0.1, 1e-320, True, None]
+    assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
 
 
 def test_any_column_name_can_be_quoted(spark):
@@ -38,4 +38,5 @@ def test_random_words_are_those_of_splitmix64():
 
 def test_distribution_functions_give_textbook_values():
     assert chi_square_tail(np.array([0.0, 3.841458820694124])) == pytest.approx([1, 0.05])
-    assert normal_distribution(np.array([-math.inf, 1.959963984540054])) == pytest.approx([0, 0.975])
+    quantiles = np.array([-math.inf, 1.959963984540054])
+    assert normal_distribution(quantiles) == pytest.approx([0, 0.975])

@@ -54,7 +54,8 @@ def test_each_penalty_meets_its_optimality_conditions(spark, examples, design, v
         errors = examples.amount.to_numpy() - design @ weights - models[name].intercept
         pull = errors @ design / len(design) - penalty.l2_for(len(design)) * weights
         assert errors.mean() == pytest.approx(0, abs=1e-4)
-        assert pull[weights != 0] == pytest.approx(penalty.l1 * np.sign(weights[weights != 0]), abs=1e-3)
+        used = weights != 0
+        assert pull[used] == pytest.approx(penalty.l1 * np.sign(weights[used]), abs=1e-3)
         assert (np.abs(pull) <= penalty.l1 + 1e-3).all()
     assert models["lasso"].weights[1] == 0
 
@@ -63,7 +64,7 @@ def test_the_logistic_model_reaches_its_optimum(spark, examples, design, vocabul
     learner, rows = LogisticLearner(SPEC, "won"), spark.createDataFrame(examples)
     ((trial,),) = learner.try_out(rows, [Division("true", "kind = 'a'")], [LogisticSettings(0.1)])
     expected = brute_force.logistic(design, examples.won.to_numpy(), design, 0.1)
-    assert trial.model.transform(rows).toPandas().score.to_numpy() == pytest.approx(expected, abs=1e-4)
+    assert list(trial.model.transform(rows).toPandas().score) == pytest.approx(expected, abs=1e-4)
     assert trial.fitted.f1 == pytest.approx(brute_force.f1(examples.won, expected))
     assert trial.scored.n == (examples.kind == "a").sum()
 
@@ -80,7 +81,8 @@ def test_hundreds_of_rare_values_in_two_related_columns(spark, examples):
     x = np.column_stack([brute_force.z_scores(train, frame, ["x"]), indicators])
     model = LogisticLearner(spec, "won").fit(spark.createDataFrame(train))
     scores = model.transform(spark.createDataFrame(frame)).toPandas().score.to_numpy()
-    assert scores == pytest.approx(brute_force.logistic(x[:2500], train.won.to_numpy(), x), abs=2e-4)
+    expected = brute_force.logistic(x[:2500], train.won.to_numpy(), x)
+    assert scores == pytest.approx(expected, abs=2e-4)
 
 
 @pytest.mark.parametrize("rule", ["x > 5", "x > 10", "x > -99"], ids=["separable", "rare", "all"])

@@ -19,7 +19,8 @@ def test_ratios_are_those_of_class_one(table):
 
 def test_certain_mistakes_have_a_finite_loss_and_edges_close_on_the_right(table):
     rows = table(SCORED, [(1, 0.0), (0, 1.0), (0, 0.1), (1, 0.3), (1, 0.1 + 0.2)])
-    assert metrics.probability_losses(rows.limit(2)).first().log_loss == pytest.approx(52 * np.log(2))
+    losses = metrics.probability_losses(rows.limit(2)).first()
+    assert losses.log_loss == pytest.approx(52 * np.log(2))
     bins = metrics.reliability_curve(rows).select("bin", "n")
     assert dict(bins.collect()) == {0: 2, 2: 1, 3: 1, 9: 1}
 
@@ -41,6 +42,10 @@ def test_an_empty_table_has_no_areas(table):
     assert (summary.positives, summary.negatives, summary.roc_auc) == (0, 0, None)
 
 
+def exact_areas(labels, scores):
+    return brute_force.roc_area(labels, scores), brute_force.average_precision(labels, scores)
+
+
 def test_estimated_areas_hold_however_the_scores_crowd(spark):
     rng = np.random.default_rng(5)
     chance = rng.random(3000)
@@ -56,8 +61,7 @@ def test_estimated_areas_hold_however_the_scores_crowd(spark):
     areas = {row.model: tuple(row)[3:] for row in curves.approx_areas(rows, ["model"]).collect()}
     assert areas.pop("one class") == (None, None)
     for model, scored in models.items():
-        exact = (brute_force.roc_area(*scored), brute_force.average_precision(*scored))
-        assert areas[model] == pytest.approx(exact, abs=0.004)
+        assert areas[model] == pytest.approx(exact_areas(*scored), abs=0.004)
 
 
 def test_estimated_areas_of_the_logged_models(spark, data_dir):
@@ -66,7 +70,7 @@ def test_estimated_areas_of_the_logged_models(spark, data_dir):
         own = log[log.model_name == row.model_name]
         assert (row.positives, row.negatives) == (own.label.sum(), (1 - own.label).sum())
         if row.negatives:
-            assert row.roc_auc == pytest.approx(brute_force.roc_area(own.label, own.score), abs=0.004)
+            assert row[3:] == pytest.approx(exact_areas(own.label, own.score), abs=0.004)
 
 
 def test_mcnemar_on_known_counts(table):
@@ -82,7 +86,8 @@ def test_mcnemar_on_known_counts(table):
 def shared_students(data_dir):
     log = brute_force.usable_scores(data_dir)
     pairs = log.merge(log, on=["student_id", "label"], suffixes=("_a", "_b"))
-    return dict(list(pairs.query("model_name_a < model_name_b").groupby(["model_name_a", "model_name_b"])))
+    ordered = pairs.query("model_name_a < model_name_b")
+    return dict(list(ordered.groupby(["model_name_a", "model_name_b"])))
 
 
 def test_model_pairs_are_tested_on_their_shared_students(spark, messy_dir):

@@ -55,7 +55,8 @@ def test_roc_report(spark, messy_dir, held_out, tmp_path):
     report = placement.holdout_roc_report(spark, messy_dir, str(tmp_path)).first()
     rates = {t: (held_out.score >= t).groupby(held_out[LABEL]).mean() for t in held_out.score}
     best = max(rates, key=lambda threshold: (rates[threshold][1] - rates[threshold][0], threshold))
-    assert (report.threshold, report.fpr, report.tpr) == pytest.approx((best, *rates[best]), abs=1e-4)
+    cutoff = (report.threshold, report.fpr, report.tpr)
+    assert cutoff == pytest.approx((best, *rates[best]), abs=1e-4)
     assert report.tp == ((held_out.score > 0.5) & (held_out[LABEL] == 1)).sum()
     curve = OutputFolder(spark, str(tmp_path)).read("roc_curve").orderBy("tp", "fp").toPandas()
     assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(report.roc_auc)
@@ -137,7 +138,8 @@ def test_nested_cross_validation(spark, messy_dir, messy_graduates):
 def test_learning_curve(spark, messy_dir, train):
     folds = brute_force.folds(train, 5)
     result = validation.placement_learning_curve(spark, messy_dir).collect()
-    assert [row.n_fit for row in result] == [len(folds[0][0]) * k // 40 for k in (4, 13, 22, 31, 40)]
+    sizes = [len(folds[0][0]) * fortieths // 40 for fortieths in (4, 13, 22, 31, 40)]
+    assert [row.n_fit for row in result] == sizes
     for row in result:
         nested = [(brute_force.shuffled(rest, "curve").head(row.n_fit), own) for rest, own in folds]
         assert row[2:] == curve_point(nested)

@@ -57,8 +57,8 @@ def test_empty_bands_and_tables_keep_their_rows(table):
 
 def test_search_is_literal_and_ignores_only_case(table):
     names = table("name string", [("R. Élan",), ("Rx Elan",), ("Élan",), (None,)])
-    found = outcomes.search_rows(names, "name", ["r. ", "é", "%", ""]).groupBy("search_text").count()
-    assert dict(found.collect()) == {"r. ": 1, "é": 1, "": 4}
+    found = outcomes.search_rows(names, "name", ["r. ", "é", "%", ""])
+    assert dict(found.groupBy("search_text").count().collect()) == {"r. ": 1, "é": 1, "": 4}
 
 
 def test_estimated_quartiles_keep_their_rank_error(spark, data_dir, records):

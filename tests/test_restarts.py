@@ -35,7 +35,7 @@ def stopped_at(part_of_path: str, after_commit: bool = False):
         yield
 
 
-def run_in_portions(spark, job, source, messy_dir, folder: Path, stop: str, after_commit: bool):
+def run_in_portions(spark, job, source, messy_dir, folder: Path, stop: str, after_commit=False):
     """Deliver the source in two portions, and stop the job once while it is on the second."""
     arrivals, out_dir = folder / f"{source}.parquet", str(folder / "out")
     arrivals.mkdir()
@@ -73,16 +73,17 @@ def test_a_resumed_stream_loses_and_repeats_nothing(
 
 def test_each_request_is_answered_or_rejected_once(spark, messy_dir, tmp_path):
     job = "stream_score_requests"
-    days = run_in_portions(spark, job, "form_requests", messy_dir, tmp_path, "/scores/", False)
+    days = run_in_portions(spark, job, "form_requests", messy_dir, tmp_path, "/scores/")
     assert_same_rows(days.toArrow(), stated_result(job, messy_dir))
-    for name, batch_job in {"scores": "score_form_requests", "rejected": "validate_form_requests"}.items():
+    batch_jobs = {"scores": "score_form_requests", "rejected": "validate_form_requests"}
+    for name, batch_job in batch_jobs.items():
         expected = stated_result(batch_job, messy_dir)["request_id"].to_pylist()
         assert sorted(complete_rows(tmp_path / "out" / name).request_id) == sorted(expected)
 
 
 def test_each_record_is_scored_once(spark, messy_dir, tmp_path):
     job, expected = "stream_score_with_saved_model", brute_force.scored_records(messy_dir)
-    years = run_in_portions(spark, job, "student_records", messy_dir, tmp_path, "/year_totals/", False)
+    years = run_in_portions(spark, job, "student_records", messy_dir, tmp_path, "/year_totals/")
     assert len(complete_rows(tmp_path / "out" / "scores")) == len(expected)
     assert {row.batch_year: row[1:] for row in years.collect()} == {
         year: pytest.approx((len(scores), scores.mean(), (scores > 0.5).mean()), abs=1e-4)
@@ -92,7 +93,8 @@ def test_each_record_is_scored_once(spark, messy_dir, tmp_path):
 
 def test_centres_learn_from_each_batch_once(spark, messy_dir, messy_graduates, tmp_path):
     job, n = "stream_kmeans_centres", len(messy_graduates)
-    result = run_in_portions(spark, job, "graduates", messy_dir, tmp_path, "/centres/", True).toPandas()
+    clusters = run_in_portions(spark, job, "graduates", messy_dir, tmp_path, "/centres/", True)
+    result = clusters.toPandas()
     x = brute_force.z_scores(messy_graduates[: n // 2], messy_graduates, NUMERIC_FEATURES)
     assert result.inertia.sum() == pytest.approx(brute_force.inertia(x, result.centre))
     assert result.inertia.sum() < 1.02 * brute_force.best_inertia(x, 2)
@@ -123,7 +125,8 @@ def test_the_study_resumes_without_redoing_finished_stages(spark, messy_dir, tmp
     train, test = cleaned[~held_out], cleaned[held_out]
     x, scored = (brute_force.z_scores(train, rows, NUMERIC_FEATURES) for rows in (train, test))
     outcome = test[LABEL], brute_force.logistic(x, train[LABEL].to_numpy(), scored)
-    quality = [metric(*outcome) for metric in (brute_force.accuracy, brute_force.f1, brute_force.roc_area)]
+    metrics = (brute_force.accuracy, brute_force.f1, brute_force.roc_area)
+    quality = [metric(*outcome) for metric in metrics]
     assert result[1:] == pytest.approx((len(cleaned), len(train), len(test), *quality))
 
 

@@ -36,7 +36,8 @@ def test_csv_can_have_fixed_decimals(table, out):
     rows = table("id int, x double", [(1, 0.12345678), (2, -3e-9), (3, 2.0), (4, 1e-6)])
     out.table("fixed", rows.coalesce(1), "csv", decimals=6)
     (written,) = Path(out.current("fixed")).glob("*.csv")
-    assert written.read_text().split()[1:] == ["1,0.123457", "2,0.000000", "3,2.000000", "4,0.000001"]
+    _, *lines = written.read_text().split()
+    assert lines == ["1,0.123457", "2,0.000000", "3,2.000000", "4,0.000001"]
 
 
 def test_a_rerun_replaces_a_table_only_once_it_is_complete(spark, out):

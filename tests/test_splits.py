@@ -94,6 +94,7 @@ def test_replicates_ignore_partitioning_and_skip_gaps(spark):
 
 
 def test_bootstrap_weights_are_poisson(spark):
-    weights = dict(bootstrap_weights(spark.range(2000), "id", 50).groupBy("weight").count().collect())
+    drawn = bootstrap_weights(spark.range(2000), "id", 50)
+    weights = dict(drawn.groupBy("weight").count().collect())
     shares = [weights[weight] / 100_000 for weight in (1, 2, 3)]
     assert shares == pytest.approx(np.exp(-1) / np.array([1, 2, 6]), abs=0.005)

@@ -62,7 +62,8 @@ def test_sigmoids_keep_the_forest_calibrated(spark, data_dir, forest_scores, tmp
     assert scores.platt_score.between(0, 1, inclusive="neither").all()
     assert scores.platt_score.mean() == pytest.approx(scores[LABEL].mean(), abs=0.02)
     losses = {row["variant"]: row for row in json.loads((tmp_path / "losses.json").read_text())}
-    assert losses["platt"]["brier"] == pytest.approx(np.mean((scores.platt_score - scores[LABEL]) ** 2))
+    brier = np.mean((scores.platt_score - scores[LABEL]) ** 2)
+    assert losses["platt"]["brier"] == pytest.approx(brier)
     assert losses["platt"]["reduction_percent"] > -5
     assert pd.read_csv(tmp_path / "reliability.csv").n.sum() == 2 * len(scores)
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from cohortkit.models.boosting import fit_boosted
 from cohortkit.models.features import FeatureSpec
 from cohortkit.models.forest import ForestLearner, ForestSettings
+from cohortkit.models.forest.trees import LEAF, Limits, SplitRule, grow
 from cohortkit.models.store import load_model, save_model
-from cohortkit.models.trees import LEAF, Limits, SplitRule, grow
 
 SPEC = FeatureSpec(["x", "z"], ["kind"])
 SEEDS = np.arange(4, dtype=np.uint64)
@@ -80,7 +80,8 @@ def test_a_forest_too_large_for_any_task_or_broadcast(spark, examples, tmp_path)
 
     shuffled = scores(forest, test)
     assert (shuffled.prediction == shuffled.y)[1000:].mean() > 0.97
-    assert list(scores(small.fit(train, settings), test).score) == pytest.approx(list(shuffled.score))
+    broadcast = scores(small.fit(train, settings), test)
+    assert list(broadcast.score) == pytest.approx(list(shuffled.score))
     save_model(spark, forest, f"{tmp_path}/forest")
     loaded = scores(load_model(spark, f"{tmp_path}/forest"), test)
     assert list(loaded.score) == pytest.approx(list(shuffled.score))
@@ -90,7 +91,8 @@ def test_a_pruned_forest_scores_like_one_grown_that_way(examples):
     learner, pruning = ForestLearner(SPEC, "y", "id"), ForestSettings(5, max_depth=3, min_split=40)
     forest = learner.fit(examples, ForestSettings(trees=12))
     pruned = forest.with_pruned_means(examples, [pruning]).orderBy("id").toPandas().means.str[0]
-    assert list(pruned) == pytest.approx(list(scores(learner.fit(examples, pruning), examples).score))
+    grown = scores(learner.fit(examples, pruning), examples)
+    assert list(pruned) == pytest.approx(list(grown.score))
     with pytest.raises(ValueError, match="cannot be pruned"):
         forest.with_pruned_means(examples, [ForestSettings(trees=13)])
 
@@ -104,6 +106,7 @@ def test_a_forest_learns_from_a_handful_of_rows(examples):
 
 def test_boosting_ignores_partitioning_and_survives_saving(spark, examples, tmp_path):
     first = fit_boosted(examples, SPEC, "y", "id", trees=3)
-    save_model(spark, fit_boosted(examples.repartition(3), SPEC, "y", "id", trees=3), f"{tmp_path}/m")
+    second = fit_boosted(examples.repartition(3), SPEC, "y", "id", trees=3)
+    save_model(spark, second, f"{tmp_path}/m")
     loaded = scores(load_model(spark, f"{tmp_path}/m"), examples)
     assert list(loaded.score) == pytest.approx(list(scores(first, examples).score))

@@ -1,12 +1,15 @@
 """All uploads here, the damaged ones too, are made up for the tests."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortkit.functions.csv_text import split_fields
 from cohortkit.operators import uploads
-from cohortkit.plans.ingestion import ingest_student_csv
+from cohortkit.plans.ingestion import build_modelling_file, ingest_student_csv
 from cohortkit.sources.outputs import OutputFolder
+from cohortkit.sources.tables import SCHEMAS, load
 from cohortkit.sources.upload_files import read_upload_folder
 
 HEADER = "Student ID,CGPA,placement_status,Salary Package,City,cgpa,Notes"
@@ -22,7 +25,7 @@ def test_fields_are_split_strictly(table):
         '"a"b,c': None,
     }
     lines = table("line string", [(line,) for line in cases])
-    assert [row[0] for row in lines.select(split_fields(F.col("line"))).collect()] == [*cases.values()]
+    assert dict(lines.select("line", split_fields(F.col("line"))).collect()) == cases
 
 
 def test_a_folder_of_files_is_typed_and_the_rest_set_aside(spark, tmp_path):
@@ -62,6 +65,21 @@ def test_a_folder_of_files_is_typed_and_the_rest_set_aside(spark, tmp_path):
     }
 
 
+def test_a_csv_file_becomes_the_tables_of_the_other_jobs(spark, graduates, tmp_path):
+    sent = graduates[:200].drop(columns=["record_id", "college_id", "batch_year"])
+    odd = sent[:2].assign(student_id=[1, 2], placement_status=[1, None], cgpa=85, projects=1.5)
+    rows = pd.concat([sent, sent[:9], odd]).rename(columns={"branch": "Stream"})
+    rows.to_csv(tmp_path / "students.csv", index=False)
+    built = build_modelling_file(spark, str(tmp_path), f"{tmp_path}/out")
+    assert built.schema == StructType.fromDDL(SCHEMAS["graduates"])
+    result = built.orderBy("student_id").toPandas()
+    assert sorted(result.record_id) == list(range(len(sent.drop_duplicates()) + 1))
+    assert result.loc[0, ["cgpa", "projects"]].isna().all()
+    assert list(result.branch[1:]) == list(sent.drop_duplicates().sort_values("student_id").branch)
+    data_dir = OutputFolder(spark, f"{tmp_path}/out").current("tables")
+    assert load(spark, data_dir, "student_records").count() == len(rows)
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, tmp_path):
     (tmp_path / "big college.csv").write_text("".join(f"{n}\n" for n in range(1, 5001)))
     session = spark.newSession()
@@ -75,7 +93,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, tmp_path)
 @pytest.mark.parametrize("lines_per_run", [1, 10_000])
 def test_types_come_from_all_values(table, monkeypatch, lines_per_run):
     monkeypatch.setattr(uploads, "LINES_PER_RUN", lines_per_run)
-    texts = ["whole,gap,point,long,word,none", " -1,1,1,1,1,", f"2,NA,2.0,{'9' * 19},1e3,N/A", "x,y"]
+    texts = ["whole,gap,point,long,word,none", " -1,1,1,1,1,", f"2,NA,2.0,{'9' * 19},1e3,N/A", "x"]
     rows = [(1, number, text) for number, text in enumerate(texts, start=1)]
     lines = table("upload_id bigint, line_no bigint, line_text string", [*rows, *rows, (2, 1, "a")])
     types = uploads.infer_column_types(lines).orderBy("upload_id", "position")
