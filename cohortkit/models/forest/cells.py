@@ -2,7 +2,7 @@
 
 import functools
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.expressions import all_quoted
+from cohortkit.functions.expressions import all_quoted, quoted
 from cohortkit.functions.hashing import key_hash
 from cohortkit.models.features import FeatureEncoder
 from cohortkit.models.forest.trees import LEAF, NODE, SplitRule, Trees
@@ -79,6 +79,26 @@ class Layout:
 
         return rows.withColumn("cell", cell("grove", INPUTS, HASH))
 
+    def visits(self, rows: DataFrame, key: str) -> DataFrame:
+        """Each row once per grove: its ``key``, ``cell`` and ``inputs``, as compact bytes."""
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                x, hashes = input_matrix(batch[INPUTS]), batch[HASH].to_numpy()
+                cells = [self.cells_of(grove, x, hashes) for grove in range(self.groves)]
+                yield pa.record_batch(
+                    {
+                        "key": batch["key"],
+                        "cells": as_lists(np.column_stack(cells).astype(np.int32)),
+                        "inputs": pa.array(map(bytes, x), pa.binary()),
+                    }
+                )
+
+        needed = rows.selectExpr(f"{quoted(key)} AS key", INPUTS, HASH)
+        schema = f"key {dict(needed.dtypes)['key']}, cells array<int>, inputs binary"
+        routed = needed.mapInArrow(route, schema)
+        return routed.selectExpr("key", "explode(cells) AS cell", "inputs")
+
     def locate(self, cell: int) -> tuple[int, list[float]]:
         """A cell's grove, and the values of the trunk nodes above it, from the root down."""
         node = np.searchsorted(self._cell_ends, cell, side="right")
@@ -111,6 +131,11 @@ def input_matrix(inputs: pa.StructArray | pa.ChunkedArray) -> np.ndarray:
     return np.ascontiguousarray(as_matrix(pa.Table.from_struct_array(inputs)))
 
 
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
 def crown_row(cell: int, trees: Trees) -> pa.Table:
     return pa.table(
         {

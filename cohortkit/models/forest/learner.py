@@ -52,7 +52,7 @@ class ForestLearner:
     regression: bool = False
     seed: int = DEFAULT_SEED
     cell_rows: int = 100_000
-    broadcast_bytes: int = 256 << 20
+    broadcast_bytes: int = 128 << 20
 
     def fit(self, rows: DataFrame, candidate: ForestSettings = ForestSettings()) -> ForestModel:
         return self.fit_each(rows, ["true"], candidate)[0]
@@ -113,10 +113,9 @@ class ForestLearner:
             INPUTS, HASH, TARGET, f"int(pmod({HASH}, {groves})) AS grove"
         )
         layout = self._layout(training, n, groves, split_rule(encoder, self.regression), settings)
-        crowns = self._crowns(training, layout, settings)
         # A tree has fewer than two nodes per leaf, which bounds the size before anything is grown.
         most_leaves = math.ceil(settings.trees / groves) * (n / settings.min_leaf + layout.cells)
-        small = 2 * most_leaves * NODE.itemsize <= self.broadcast_bytes
+        crowns = self._computed(self._crowns(training, layout, settings), 2 * most_leaves)
         return ForestModel(
             encoder=encoder,
             key=self.key,
@@ -125,10 +124,18 @@ class ForestLearner:
             label_range=label_range,
             seed=self.seed,
             layout=layout,
-            crowns=crowns.toArrow() if small else checkpointed(crowns),
+            crowns=crowns,
             cell_rows=self.cell_rows,
         )
 
+    def _computed(self, crowns: DataFrame, most_nodes: float) -> pa.Table | DataFrame:
+        """The crowns in memory if their bound or their measured size is small, else as a table."""
+        size = most_nodes * NODE.itemsize
+        if size > self.broadcast_bytes:
+            crowns = checkpointed(crowns)
+            size = only_row(crowns.agg(*named(size="sum(length(nodes))")))["size"]
+        return crowns if size > self.broadcast_bytes else crowns.toArrow()
+
     def _layout(
         self, training: DataFrame, n: int, groves: int, rule: SplitRule, settings: ForestSettings
     ) -> Layout:

@@ -9,12 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.expressions import all_quoted, array, clamped, named, quoted
+from cohortkit.functions.expressions import all_quoted, array, clamped, named
 from cohortkit.models.features import FeatureEncoder
 from cohortkit.models.forest.cells import (
     HASH,
     INPUTS,
     Layout,
+    as_lists,
     crown_trees,
     input_matrix,
     with_inputs,
@@ -75,7 +76,7 @@ class ForestModel:
                 for cell in np.unique(cells):
                     inside = cells == cell
                     totals[inside] += _crown_sums(layout, crowns.value[cell], x[inside], prunings)
-            return _as_lists(totals)
+            return as_lists(totals)
 
         return rows.withColumn("_sums", sums(INPUTS, HASH))
 
@@ -86,8 +87,9 @@ class ForestModel:
             sums = np.empty((0, len(prunings)))
             if visits.num_rows:
                 (crown,) = crowns.to_pylist()
-                sums = _crown_sums(layout, crown, input_matrix(visits[INPUTS]), prunings)
-            return pa.table({"key": visits["key"], "sums": _as_lists(sums)})
+                x = np.frombuffer(b"".join(visits["inputs"].to_numpy()), dtype=np.float32)
+                sums = _crown_sums(layout, crown, x.reshape(visits.num_rows, -1), prunings)
+            return pa.table({"key": visits["key"], "sums": as_lists(sums)})
 
         visits, crowns = (side.groupBy("cell", "slice") for side in self._sliced(rows))
         schema = f"key {rows.schema[self.key].dataType.simpleString()}, sums array<double>"
@@ -101,16 +103,13 @@ class ForestModel:
 
     def _sliced(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every row in every grove, and the crowns, with cells cut into slices that fit a task."""
-        every_grove = f"explode(sequence(0, {self.layout.groves - 1})) AS grove"
-        visits = self.layout.with_cells(
-            rows.selectExpr(f"{quoted(self.key)} AS key", INPUTS, HASH, every_grove)
-        )
+        visits = self.layout.visits(rows, self.key)
         slices = named(slices=f"ceil(count(*) / {self.cell_rows})")
         loads = settled(visits.groupBy("cell").agg(*slices))
-        own_slice = f"pmod(xxhash64({HASH}), slices) AS slice"
+        own_slice = "pmod(xxhash64(key), slices) AS slice"
         every_slice = "explode(sequence(0, slices - 1)) AS slice"
         return (
-            attach(visits, loads, ["cell"]).selectExpr("cell", own_slice, "key", INPUTS),
+            attach(visits, loads, ["cell"]).selectExpr("cell", own_slice, "key", "inputs"),
             attach(self.crowns, loads, ["cell"]).selectExpr("*", every_slice),
         )
 
@@ -131,8 +130,3 @@ def _crown_sums(
         else:
             sums[:, index] = values[limit][:kept].sum(axis=0)
     return sums
-
-
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())

@@ -76,14 +76,17 @@ def missing_values(rows: DataFrame) -> DataFrame:
 
 
 def approx_distinct(rows: DataFrame, precision_bits: int = 14) -> DataFrame:
-    """Per column: its values and a HyperLogLog estimate of the distinct ones (0.8% by default)."""
+    """Per column: its values, and an estimate of the distinct ones that repeats cannot change.
+
+    By default the estimate is exact up to 16,384 and has a standard error of 0.8% beyond.
+    """
     hashes = array(f"nvl2({value}, xxhash64({value}), NULL)" for value in all_quoted(rows.columns))
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(hashed, {precision_bits}))"
+    estimate = f"theta_sketch_estimate(theta_sketch_agg(hashed, {precision_bits}))"
     return (
         nan_to_null(rows)
         .selectExpr(f"posexplode({hashes}) AS (column_index, hashed)")
         .groupBy("column_index")
-        .agg(*named(n_values="count(hashed)", n_distinct=f"least({estimate}, count(hashed))"))
+        .agg(*named(n_values="count(hashed)", n_distinct=estimate))
         .selectExpr(f"{column_name(rows.columns)} AS column_name", "n_values", "n_distinct")
     )
 

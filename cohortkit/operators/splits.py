@@ -20,6 +20,7 @@ from cohortkit.operators.groups import running_totals
 from cohortkit.runtime import collect_bounded, shuffle_partitions
 
 _DIGEST_DIGITS = 32
+_FIRST_DIGITS = 2
 _DIGITS_PER_SCAN = 3
 _LISTED_DIGESTS = 20_000
 _BUCKETS_PER_PARTITION = 16
@@ -181,10 +182,10 @@ def _split(
 def _part_ends(digests: DataFrame, shares: Mapping[str, float]) -> dict[str, dict[Any, str]]:
     """Per part and class, the last digest that belongs to the part.
 
-    Each scan counts three more digits of the prefixes that hold a cut. Two scans settle 80 million
-    keys, and each further scan 4,096 times as many.
+    Each scan counts longer prefixes of the digests around a cut. Two scans settle 5 million keys,
+    and each further scan 4,096 times as many.
     """
-    counts = _prefix_counts(digests, _DIGITS_PER_SCAN)
+    counts = _prefix_counts(digests, _FIRST_DIGITS)
     sizes: Counter[Any] = Counter()
     for bucket in counts:
         sizes[bucket["stratum"]] += bucket["size"]

@@ -77,6 +77,12 @@ def test_distinct_values_are_estimated_closely(spark, data_dir, records):
         assert row.n_distinct == pytest.approx(records[row.column_name].nunique(), rel=0.03)
 
 
+def test_repeats_and_order_do_not_change_distinct_estimates(spark):
+    once = spark.range(30_000)
+    twice = spark.range(60_000, 0, -1, numPartitions=3).selectExpr("id % 30000 AS id")
+    assert len({profiling.approx_distinct(rows).first().n_distinct for rows in (once, twice)}) == 1
+
+
 def test_the_study_delivers_every_report(spark, messy_dir, tmp_path):
     jobs.profile_student_records(spark, messy_dir, str(tmp_path))
     reports = {path.stem: pd.read_csv(path) for path in tmp_path.glob("*.csv")}
