@@ -185,6 +185,7 @@ class FeatureEncoder:
             ),
             *(quoted(feature.name) for feature in self.ordinal),
         ]
+        # Times one, which changes nothing but the way in which this wide projection is compiled.
         features[0] += f" * int({wide_constant(1, features[0])})"
         table = self.transform(rows).selectExpr(*all_quoted(before), *features, *all_quoted(after))
         return table.toDF(*before, *self.feature_names, *after)

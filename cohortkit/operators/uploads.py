@@ -150,14 +150,12 @@ def _chunk() -> str:
 
 def _files(lines: DataFrame) -> DataFrame:
     """Per file: its header, as text and as fields, and which chunks of lines it has."""
+    header = "if(line_no = 1 AND line_text != '', line_text, NULL)"
     return (
-        lines.groupBy("upload_id")
-        .agg(
-            *named(
-                header_text="max(if(line_no = 1 AND line_text != '', line_text, NULL))",
-                chunks=f"collect_set({_chunk()})",
-            )
-        )
+        lines.select("upload_id", *named(chunk=_chunk(), header_text=header))
+        .distinct()
+        .groupBy("upload_id")
+        .agg(*named(header_text="max(header_text)", chunks="collect_set(chunk)"))
         .withColumn("header", split_fields(F.col("header_text")))
         .selectExpr("*", "array_size(header) AS width")
     )
