@@ -3,7 +3,9 @@
 import functools
 import itertools
 import math
-from collections.abc import Sequence
+from collections import ChainMap, defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +29,16 @@ from cohortkit.models.forest.cells import (
 from cohortkit.models.forest.model import ForestModel
 from cohortkit.models.forest.settings import ForestSettings
 from cohortkit.models.forest.trees import NODE, Limits, SplitRule, grow
-from cohortkit.models.trials import SCORED, TARGET, Confusion, Division, Trial, marked_rows
+from cohortkit.models.trials import (
+    SCORED,
+    TARGET,
+    Confusion,
+    Division,
+    Learner,
+    Trial,
+    TryCandidates,
+    marked_rows,
+)
 from cohortkit.operators.columns import require_columns
 from cohortkit.operators.metrics import binary_label, classification_metrics
 from cohortkit.operators.subsets import in_subset
@@ -40,7 +51,7 @@ _TASKS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
-class ForestLearner:
+class ForestLearner(Learner):
     """Forests for a 0/1 ``label`` or, with ``regression``, for a number.
 
     ``cell_rows`` is what one task holds, and ``broadcast_bytes`` the size of a small forest.
@@ -68,31 +79,33 @@ class ForestLearner:
             )
             return in_parallel(rows.sparkSession, *steps)
 
-    def try_out(
-        self,
-        rows: DataFrame,
-        divisions: Sequence[Division],
-        candidates: Sequence[ForestSettings],
-        score_fitted: bool = False,
-    ) -> list[list[Trial]]:
+    @contextmanager
+    def prepared(
+        self, rows: DataFrame, divisions: Sequence[Division], score_fitted: bool = False
+    ) -> Iterator[TryCandidates]:
         """Candidates that share a ``min_leaf`` are read off one forest per division by pruning."""
+        if self.regression:
+            raise ValueError("Trials count right and wrong classes, so they need a classifier")
 
-        def try_family(subset: int, min_leaf: int) -> dict[tuple[int, ForestSettings], Trial]:
-            family = [candidate for candidate in candidates if candidate.min_leaf == min_leaf]
+        def try_family(subset: int, family: Sequence[ForestSettings]) -> dict[tuple, Trial]:
             training = marked.where(in_subset(subset))
             forest = self._grow(training, encoders[subset], ForestSettings.covering(family))
             scored = _confusions(forest, marked.where(in_subset(subset, SCORED)), family)
             fitted = _confusions(forest, training, family) if score_fitted else {}
             return {(subset, one): Trial(scored[one], fitted.get(one)) for one in family}
 
-        subsets, trials = range(len(divisions)), {}
-        families = itertools.product(subsets, {candidate.min_leaf for candidate in candidates})
+        def try_candidates(candidates: Sequence[ForestSettings]) -> list[list[Trial]]:
+            subsets, families = range(len(divisions)), defaultdict(list)
+            for candidate in candidates:
+                families[candidate.min_leaf].append(candidate)
+            pairs = itertools.product(subsets, families.values())
+            steps = (functools.partial(try_family, *pair) for pair in pairs)
+            trials = ChainMap(*in_parallel(rows.sparkSession, *steps))
+            return [[trials[subset, candidate] for candidate in candidates] for subset in subsets]
+
         with cached(self._marked(rows, divisions)) as marked:
             encoders = self.features.fit_subsets(marked, len(divisions))
-            steps = (functools.partial(try_family, *family) for family in families)
-            for found in in_parallel(rows.sparkSession, *steps):
-                trials |= found
-        return [[trials[subset, candidate] for candidate in candidates] for subset in subsets]
+            yield try_candidates
 
     def _marked(self, rows: DataFrame, divisions: Sequence[Division]) -> DataFrame:
         self.features.check(rows, self.label)

@@ -38,6 +38,8 @@ TOLERANCE = 1e-4
 _ROUNDING_NOISE = 1e-20
 _CANDIDATES = 2048
 _CANDIDATE_PASSES = 30
+# Runs take turns: few draws give varied starts, and many draws find small, far clusters.
+_DRAWS_PER_CENTRE = (2, 4, 8, 32, 128)
 
 
 @dataclass(frozen=True)
@@ -188,8 +190,8 @@ def spread_starts(
     if len(drawn) == _CANDIDATES:
         weights = -1 / np.expm1(-importance * clock.max())
     starts = []
-    for run, k in enumerate(ks):
-        centres = _kmeans_plus_plus(drawn, weights, k, np.random.default_rng([seed, run]))
+    for run, (k, draws) in enumerate(zip(ks, itertools.cycle(_DRAWS_PER_CENTRE))):
+        centres = _kmeans_plus_plus(drawn, weights, k, draws, np.random.default_rng([seed, run]))
         for _ in range(_CANDIDATE_PASSES):
             (fit,) = _clusterings([centres], _cluster_sums([centres], drawn, weights))
             centres = fit.moved()
@@ -237,13 +239,19 @@ def _draw(
 
 
 def _kmeans_plus_plus(
-    points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
+    points: np.ndarray, weights: np.ndarray, k: int, draws: int, rng: np.random.Generator
 ) -> np.ndarray:
-    centres, odds, nearest = [], weights, np.inf
-    for _ in range(k):
-        centres.append(rng.choice(points, p=odds / odds.sum()))
-        nearest = np.minimum(nearest, ((points - centres[-1]) ** 2).sum(axis=1))
+    """Each further centre is the best of some points drawn by their squared distance."""
+    centres = [rng.choice(points, p=weights / weights.sum())]
+    nearest, lengths = ((points - centres[0]) ** 2).sum(axis=1), np.vecdot(points, points)
+    while len(centres) < k:
         odds = weights * nearest if nearest.any() else weights
+        drawn = rng.choice(len(points), draws, p=odds / odds.sum())
+        distances = lengths[drawn, None] - 2 * points[drawn] @ points.T + lengths
+        with_each = np.clip(distances, 0, nearest)
+        best = (with_each @ weights).argmin()
+        centres.append(points[drawn[best]])
+        nearest = with_each[best]
     return np.array(centres)
 
 

@@ -11,6 +11,7 @@ import dataclasses
 import functools
 import itertools
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,10 +21,19 @@ from pyspark.sql import DataFrame
 from cohortkit.models.features import FeatureEncoder, FeatureSpec, Scaling
 from cohortkit.models.linear import Design, LinearModel, shared_inputs
 from cohortkit.models.newton import NewtonSearch
-from cohortkit.models.trials import SCORED, TARGET, Confusion, Division, Trial, marked_rows
+from cohortkit.models.trials import (
+    SCORED,
+    TARGET,
+    Confusion,
+    Division,
+    Learner,
+    Trial,
+    TryCandidates,
+    marked_rows,
+)
 from cohortkit.operators.blocks import RowBlocks, cached_blocks
 from cohortkit.operators.metrics import binary_label
-from cohortkit.operators.subsets import MAX_SUBSETS, MEMBERSHIP
+from cohortkit.operators.subsets import MEMBERSHIP
 from cohortkit.runtime import cached
 
 MAX_PASSES = 500
@@ -47,48 +57,40 @@ class LogisticSettings:
 
 
 @dataclass(frozen=True)
-class LogisticLearner:
+class LogisticLearner(Learner):
     """Predicts whether ``label`` is 1 or true. Anything else, null included, is class 0."""
 
     features: FeatureSpec
     label: str
 
     def fit(self, rows: DataFrame, candidate: LogisticSettings = LogisticSettings()) -> LinearModel:
-        return self._run(rows, [Division("true")], [candidate], evaluate=False)[0].model
-
-    def try_out(
-        self,
-        rows: DataFrame,
-        divisions: Sequence[Division],
-        candidates: Sequence[LogisticSettings],
-        score_fitted: bool = True,
-    ) -> list[list[Trial]]:
-        """Trials always have their model and their fitted rows' result, which cost nothing more."""
-        batches = itertools.batched(divisions, MAX_SUBSETS)
-        trials = (t for some in batches for t in self._run(rows, some, candidates, evaluate=True))
-        return [list(of_division) for of_division in itertools.batched(trials, len(candidates))]
-
-    def _run(
-        self,
-        rows: DataFrame,
-        divisions: Sequence[Division],
-        candidates: Sequence[LogisticSettings],
-        evaluate: bool,
-    ) -> list[Trial]:
-        self.features.check(rows, self.label)
-        target = binary_label(self.label)
-        with cached(marked_rows(rows, self.features.columns, target, divisions)) as marked:
+        with cached(self._marked(rows, [Division("true")])) as marked:
+            encoders = self.features.fit_subsets(marked, 1)
+            with _fitted(marked, encoders, [candidate]) as (_, (fit,)):
+                return fit.model()
+
+    @contextmanager
+    def prepared(
+        self, rows: DataFrame, divisions: Sequence[Division], score_fitted: bool = False
+    ) -> Iterator[TryCandidates]:
+        """Trials always have their model and their fitted rows' result, which cost little more."""
+
+        def try_candidates(candidates: Sequence[LogisticSettings]) -> list[list[Trial]]:
+            with _fitted(marked, encoders, candidates) as (blocks, fits):
+                counts = blocks.total(functools.partial(_confusion_counts, _families(fits)))
+            trials = (
+                Trial(Confusion(*scored), Confusion(*fitted), fit.model())
+                for fit, (fitted, scored) in zip(fits, counts.tolist(), strict=True)
+            )
+            return [list(of_division) for of_division in itertools.batched(trials, len(candidates))]
+
+        with cached(self._marked(rows, divisions)) as marked:
             encoders = self.features.fit_subsets(marked, len(divisions))
-            source, inputs, fits = _prepare_fits(marked, encoders, candidates)
-            counts = np.zeros((len(fits), 2, 4), dtype=int)
-            with cached_blocks(source, [*inputs, TARGET, MEMBERSHIP, SCORED]) as blocks:
-                _converge(blocks, fits)
-                if evaluate:
-                    counts = blocks.total(functools.partial(_confusion_counts, _families(fits)))
-        return [
-            Trial(Confusion(*scored), Confusion(*fitted), fit.model())
-            for fit, (fitted, scored) in zip(fits, counts.tolist(), strict=True)
-        ]
+            yield try_candidates
+
+    def _marked(self, rows: DataFrame, divisions: Sequence[Division]) -> DataFrame:
+        self.features.check(rows, self.label)
+        return marked_rows(rows, self.features.columns, binary_label(self.label), divisions)
 
 
 class _Fit(NamedTuple):
@@ -117,10 +119,11 @@ class _Family(NamedTuple):
             yield x @ own[: self.design.dense] + np.bincount(rows, own[slots], len(x))
 
 
-def _prepare_fits(
+@contextmanager
+def _fitted(
     marked: DataFrame, encoders: Sequence[FeatureEncoder], candidates: Sequence[LogisticSettings]
-) -> tuple[DataFrame, list[str], list[_Fit]]:
-    """The rows and columns of the blocks, and one fit per encoder and candidate."""
+) -> Iterator[tuple[RowBlocks, list[_Fit]]]:
+    """One converged fit per encoder and candidate, and the blocks of rows, still cached."""
     variants = {
         (subset, one.scaling): dataclasses.replace(encoder, scaling=one.scaling or encoder.scaling)
         for subset, encoder in enumerate(encoders)
@@ -132,7 +135,9 @@ def _prepare_fits(
         design = design_of[subset, one.scaling]
         search = NewtonSearch(design.dense, design.width, one.c)
         fits.append(_Fit(subset, variants[subset, one.scaling], design, search))
-    return source, inputs, fits
+    with cached_blocks(source, [*inputs, TARGET, MEMBERSHIP, SCORED]) as blocks:
+        _converge(blocks, fits)
+        yield blocks, fits
 
 
 def _converge(blocks: RowBlocks, fits: Sequence[_Fit]) -> None:
@@ -163,6 +168,7 @@ def _derivatives(families: Sequence[_Family], block: np.ndarray) -> np.ndarray:
         design, members = family.design, family.members(block, _FITTED_AT)
         x, y = design.matrix(members), members[:, _TARGET_AT]
         rows, slots = design.wide_entries(members)
+        lower_triangle = np.tri(design.dense, dtype=bool)
         for margins in family.margins(x, rows, slots):
             odds = np.exp(-np.abs(margins))
             loss = np.sum(np.log1p(odds) + np.maximum(margins, 0) - y * margins)
@@ -172,7 +178,7 @@ def _derivatives(families: Sequence[_Family], block: np.ndarray) -> np.ndarray:
             parts += [[loss], errors @ x]
             for values in (errors, variances):
                 parts.append(np.bincount(slots, values[rows], design.width)[design.dense :])
-            parts.append((weighted.T @ weighted).ravel())
+            parts.append((weighted.T @ weighted)[lower_triangle])
     return np.concatenate(parts)
 
 

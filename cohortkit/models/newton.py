@@ -7,6 +7,8 @@ import numpy as np
 # Newton's method squares its error with each step. After a step that promises to lower the summed
 # loss by less than this, the weights lie within a thousandth of a standard error of the optimum.
 _FINAL_STEP = 1e-3
+# With only part of the Hessian, errors merely shrink by a factor, so the search goes on for longer.
+_FINAL_WIDE_STEP = 1e-9
 _LEAST_UNEXPLAINED = 0.4
 _REMEMBERED_STEPS = 30
 
@@ -29,11 +31,12 @@ class NewtonSearch:
 
     @property
     def derivatives_size(self) -> int:
-        """The length of: loss, gradient, the Hessian's diagonal part, and its dense part."""
-        return 1 + self.width + (self.width - self.dense) + self.dense**2
+        """The length of: loss, gradient, the Hessian's diagonal part, its dense lower triangle."""
+        return 1 + self.width + (self.width - self.dense) + self.dense * (self.dense + 1) // 2
 
     def advance(self, derivatives: np.ndarray) -> None:
-        (loss,), slope, diagonal, dense = np.split(derivatives, [1, 1 + self.width, -self.dense**2])
+        ends = np.cumsum([1, self.width, self.width - self.dense])
+        (loss,), slope, diagonal, triangle = np.split(derivatives, ends)
         objective = loss + self.penalty @ self.coefficients**2 / 2
         if objective > self._objective * (1 + 1e-12):
             self.coefficients = (self.coefficients + self._accepted) / 2
@@ -41,9 +44,10 @@ class NewtonSearch:
         gradient = slope + self.penalty * self.coefficients
         if self._gradient is not None:
             self._history.append((self.coefficients - self._accepted, gradient - self._gradient))
-        step = self._step(gradient, dense.reshape(self.dense, self.dense), diagonal)
+        step = self._step(gradient, triangle, diagonal)
         exact = self.width == self.dense
-        self.done = step @ gradient < (_FINAL_STEP if exact else _FINAL_STEP**3 * max(loss**0.5, 1))
+        final_step = _FINAL_STEP if exact else _FINAL_WIDE_STEP * np.sqrt(1 + loss)
+        self.done = step @ gradient < final_step
         if exact and self._gradient is None and not self.done:
             # The step from zero is a least-squares fit. Divided by its unexplained share, it is the
             # linear discriminant (Haggstrom 1983), which lies much nearer to the optimum.
@@ -52,14 +56,16 @@ class NewtonSearch:
         self._accepted, self._objective, self._gradient = self.coefficients, objective, gradient
         self.coefficients = self.coefficients - step
 
-    def _step(self, gradient: np.ndarray, dense: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    def _step(self, gradient: np.ndarray, triangle: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
         rest, shares = gradient.copy(), []
         for move, change in reversed(self._history):
             shares.append(move @ rest / (move @ change))
             rest -= shares[-1] * change
 
         dense_penalty, other_penalty = np.split(self.penalty + 1e-12, [self.dense])
-        hessian = dense + np.diag(dense_penalty)
+        hessian = np.diag(dense_penalty)
+        hessian[np.tril_indices(self.dense)] += triangle
+        hessian += np.tril(hessian, -1).T
         unit = np.sqrt(np.diag(hessian))
         solved = np.linalg.solve(hessian / np.outer(unit, unit), rest[: self.dense] / unit) / unit
         step = np.append(solved, rest[self.dense :] / (diagonal + other_penalty))

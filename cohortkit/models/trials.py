@@ -1,12 +1,15 @@
 """The terms in which model selection talks to any kind of classifier."""
 
-from collections.abc import Sequence
+import itertools
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from typing import Any, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
 from cohortkit.functions.expressions import all_quoted
-from cohortkit.operators.subsets import MEMBERSHIP, membership_mask
+from cohortkit.operators.subsets import MAX_SUBSETS, MEMBERSHIP, membership_mask
 
 TARGET = "_target"
 SCORED = "_scored"
@@ -77,12 +80,25 @@ class Trial(NamedTuple):
     model: Model | None = None
 
 
-class Learner(Protocol):
+TryCandidates = Callable[[Sequence[Any]], list[list[Trial]]]
+
+
+class Learner(ABC):
     """Feature preparation and a kind of model, which are always fitted together."""
 
+    @abstractmethod
     def fit(self, rows: DataFrame, candidate: Any) -> Model:
         """Learn from all rows with the given settings."""
 
+    @abstractmethod
+    def prepared(
+        self, rows: DataFrame, divisions: Sequence[Division], score_fitted: bool = False
+    ) -> AbstractContextManager[TryCandidates]:
+        """Learn each division's features once, and give a function that tries candidates on them.
+
+        It returns a trial per division and candidate. ``score_fitted`` asks for ``Trial.fitted``.
+        """
+
     def try_out(
         self,
         rows: DataFrame,
@@ -90,4 +106,9 @@ class Learner(Protocol):
         candidates: Sequence[Any],
         score_fitted: bool = False,
     ) -> list[list[Trial]]:
-        """A trial per division and candidate. ``score_fitted`` asks for ``Trial.fitted`` too."""
+        """A trial per division and candidate, for any number of divisions."""
+        trials = []
+        for some in itertools.batched(divisions, MAX_SUBSETS):
+            with self.prepared(rows, some, score_fitted) as try_candidates:
+                trials += try_candidates(candidates)
+        return trials

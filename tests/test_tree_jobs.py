@@ -122,6 +122,13 @@ def test_expected_improvement_is_the_mean_positive_excess():
     assert surrogate.expected_improvement([14])[0] == pytest.approx(expected, rel=0.05)
 
 
+def test_the_surrogate_suggests_a_depth_near_the_peak():
+    scores = [0.880, 0.925, 0.938, 0.945, 0.941, 0.939]
+    depths = np.linspace(1, 25, 200)
+    gains = GaussianProcess.fit(forests.PROBED_DEPTHS, scores).expected_improvement(depths)
+    assert depths[gains.argmax()] == pytest.approx(14.387, abs=0.001)
+
+
 def test_the_depth_search_never_repeats_a_depth(spark, messy_dir, tmp_path):
     trials = forests.bayesian_depth_search(spark, messy_dir, str(tmp_path)).toPandas()
     assert trials.max_depth.is_unique and list(trials.suggested) == [False] * 3 + [True] * 3
