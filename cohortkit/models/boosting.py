@@ -14,8 +14,8 @@ from cohortkit.operators.metrics import PREDICTION, binary_label
 from cohortkit.runtime import cached, shared_folder
 
 # Scheduling one more task costs about as much as working through this many rows.
-_SCHEDULING_ROWS = 7_500
-_MOST_ROWS_PER_PARTITION = 500_000
+_SCHEDULING_ROWS = 5_000
+_FULL_PARTITION_ROWS = 500_000
 _TREES_PER_CHECKPOINT = 20
 
 
@@ -73,6 +73,9 @@ def fit_boosted(
 
 
 def _partitions(rows: int) -> int:
-    """Boosting runs hundreds of short jobs, so a task's work is weighed against its scheduling."""
-    balanced = math.sqrt(rows / _SCHEDULING_ROWS)
-    return math.ceil(max(balanced, rows / _MOST_ROWS_PER_PARTITION, 2))
+    """Boosting runs hundreds of short jobs, so a task's work is weighed against its scheduling.
+
+    A power of two fills the cores evenly without making the model depend on their number.
+    """
+    balanced = max(math.sqrt(rows / _SCHEDULING_ROWS), rows / _FULL_PARTITION_ROWS, 2)
+    return 2 ** round(math.log2(balanced))

@@ -12,7 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from hashlib import sha256
-from typing import Any, Literal
+from typing import Any, Literal, get_args
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
@@ -218,6 +218,9 @@ class FeatureSpec:
     Numeric gaps get the exact median unless ``fill_numeric`` is off. Text gaps get the commonest
     value (the lowest on ties); with ``fill_text`` off, null is a one-hot value of its own and has
     ordinal code -1. Values are coded in code-point order, or as listed in ``ordinal_orders``.
+
+    Every training value is kept. For a column of free text, whose values never stop coming, raise
+    ``min_count``: rarer values then count as unseen and are never collected.
     """
 
     numeric: Sequence[str] = ()
@@ -227,11 +230,14 @@ class FeatureSpec:
     fill_numeric: bool = True
     fill_text: bool = True
     ordinal_orders: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    min_count: int = 1
 
     def __post_init__(self) -> None:
         if not self.columns:
             raise ValueError("There are no feature columns")
-        if self.scaling not in Scaling.__args__:
+        if self.min_count < 1:
+            raise ValueError("min_count must be at least 1")
+        if self.scaling not in get_args(Scaling):
             raise ValueError(f"Unknown scaling {self.scaling!r}")
 
     @classmethod
@@ -259,7 +265,7 @@ class FeatureSpec:
             rows.sparkSession,
             lambda: _medians(rows, self.numeric if self.fill_numeric else (), subsets),
             lambda: _moments(rows, self.numeric),
-            lambda: _value_counts(rows, [*self.one_hot, *self.ordinal], subsets),
+            lambda: _value_counts(rows, [*self.one_hot, *self.ordinal], subsets, self.min_count),
         )
         return [
             FeatureEncoder(
@@ -274,7 +280,7 @@ class FeatureSpec:
     def _category(
         self, name: str, subset: int, counts: Mapping[str | None, Sequence[int]]
     ) -> CategoryFeature:
-        seen = {value: sizes[subset] for value, sizes in counts.items() if sizes[subset]}
+        seen = {value: n[subset] for value, n in counts.items() if n[subset] >= self.min_count}
         values = sorted(value for value in seen if value is not None)
         fill = max(values, key=seen.get, default=None) if self.fill_text else None
         if None in seen and not self.fill_text and name in self.one_hot:
@@ -316,14 +322,15 @@ def _moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[dict[str
 
 
 def _value_counts(
-    rows: DataFrame, columns: Sequence[str], subsets: int
+    rows: DataFrame, columns: Sequence[str], subsets: int, min_count: int
 ) -> dict[str, dict[str | None, list[int]]]:
     counts = defaultdict(dict)
     if columns:
         values = text_cells(rows, columns, [MEMBERSHIP]).groupBy("column_index", "value")
         sizes = values.agg(*named(sizes=count_per_subset(subsets)))
-        what = f"distinct values to encode in {', '.join(columns)}"
-        for value in collect_bounded(sizes, what, MAX_VOCABULARY):
+        frequent = sizes.where(f"array_max(sizes) >= {min_count}")
+        what = f"values in {', '.join(columns)} to encode without a higher min_count"
+        for value in collect_bounded(frequent, what, MAX_VOCABULARY):
             counts[columns[value["column_index"]]][value["value"]] = value["sizes"]
     return counts
 

@@ -276,7 +276,7 @@ def _cluster_sums(
 def _batch_sums(
     runs: Sequence[np.ndarray], start: int, size: int, pooled: int, block: np.ndarray
 ) -> np.ndarray:
-    """The sums of one batch of a numbered pool, going round again if the pool runs out."""
+    """The sums of one batch of a numbered pool, starting over if the pool runs out."""
     return _cluster_sums(runs, block[(block[:, -1] - start) % pooled < size, :-1])
 
 

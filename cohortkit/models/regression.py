@@ -111,7 +111,7 @@ def _solve(gram: np.ndarray, penalty: Penalty) -> np.ndarray:
 def _shortest_solution(curvature: np.ndarray, pull: np.ndarray) -> np.ndarray:
     """Solve the normal equations, which full sets of indicators always make singular.
 
-    Rank is judged at unit diagonal, so that a very rare value is not mistaken for a redundant one.
+    Rank is decided at unit diagonal, so that a very rare value is not mistaken for a redundant one.
     """
     unit = np.sqrt(np.where(np.diag(curvature) > 0, np.diag(curvature), 1))
     values, vectors = np.linalg.eigh(curvature / np.outer(unit, unit))

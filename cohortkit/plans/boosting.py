@@ -1,6 +1,6 @@
 """Jobs that train boosted trees for placement and test them against the logistic model.
 
-All of them learn from the 60% training part, judge on the validation fifth and leave the test fifth
+All of them learn from the 60% training part, score the validation fifth and leave the test fifth
 untouched.
 """
 

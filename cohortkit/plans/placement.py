@@ -1,4 +1,4 @@
-"""Jobs that train the logistic placement model and judge it on held-out students."""
+"""Jobs that train the logistic placement model and evaluate it on held-out students."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -5,7 +5,8 @@ from pyspark.sql.types import StructType
 
 from cohortkit.sources import files
 
-MAX_BYTES_PER_BATCH = 64 << 30
+BATCH_BYTES_SETTING = "spark.cohortkit.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 64 << 30
 
 _STUDENT_COLUMNS = """
     student_id bigint, college_id bigint, batch_year bigint,
@@ -71,5 +72,5 @@ def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not files.is_folder(spark, path):
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
         path = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    return spark.readStream.load(path, "parquet", SCHEMAS[name], maxBytesPerTrigger=batch_bytes)

@@ -42,7 +42,7 @@ def table(spark: SparkSession) -> Callable[..., DataFrame]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    """Tables that are large enough to judge a model's quality."""
+    """Tables that are large enough to measure a model's quality."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

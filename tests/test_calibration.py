@@ -66,7 +66,7 @@ def test_the_logged_models_are_calibrated_as_by_hand(spark, data_dir):
         assert tuple(sigmoids[model])[3:] == pytest.approx((*line, brier), rel=1e-8)
 
 
-def test_calibrations_are_judged_on_the_other_half(spark, messy_dir):
+def test_calibrations_are_measured_on_the_other_half(spark, messy_dir):
     expected = {}
     for model, own in brute_force.usable_scores(messy_dir).groupby("model_name"):
         own = brute_force.shuffled(own, "fold", ["label"], key="student_id")

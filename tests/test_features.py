@@ -58,7 +58,15 @@ def test_indicator_names_differ_by_more_than_case(table):
     assert encoder.feature_names == ["hostel_YES", "hostel_Yes#2", "hostel_null", "hostel_null#2"]
 
 
-def test_mistakes_are_named(train, monkeypatch):
+def test_free_text_is_refused_until_rare_values_are_given_up(spark, monkeypatch):
+    monkeypatch.setattr(features, "MAX_VOCABULARY", 10)
+    rows = spark.range(100).selectExpr("if(id < 50, 'usual', string(id)) AS text")
+    with pytest.raises(ValueError, match="min_count"):
+        FeatureSpec(one_hot=["text"]).fit(rows)
+    assert FeatureSpec(one_hot=["text"], min_count=2).fit(rows).feature_names == ["text_usual"]
+
+
+def test_mistakes_are_named(train):
     with pytest.raises(ValueError, match="among the features"):
         FeatureSpec.by_type(train, exclude=[]).check(train, "flat")
     with pytest.raises(ValueError, match="Missing required columns: flat"):

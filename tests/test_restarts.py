@@ -14,6 +14,7 @@ from cohortkit.plans.outcomes import merge_outcome_reports
 from cohortkit.plans.students import LABEL, NUMERIC_FEATURES
 from cohortkit.plans.study import run_study_from_raw
 from cohortkit.sources import files
+from cohortkit.sources.tables import BATCH_BYTES_SETTING
 from tests import brute_force
 from tests.comparing import assert_same_rows, stated_result
 
@@ -71,6 +72,16 @@ def test_a_resumed_stream_loses_and_repeats_nothing(
     assert_same_rows(result.toArrow(), stated_result(job, messy_dir))
 
 
+def test_corrections_are_withdrawn_across_many_small_batches(spark, messy_dir, tmp_path):
+    job, reports = "stream_college_placements", tmp_path / "outcome_reports.parquet"
+    spark.read.parquet(f"{messy_dir}/{reports.name}").repartition(4).write.parquet(str(reports))
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, 1)
+    result = all_jobs()[job](session, str(tmp_path), f"{tmp_path}/out")
+    assert len(list(tmp_path.glob("out/college_totals/batch-*"))) == 4
+    assert_same_rows(result.toArrow(), stated_result(job, messy_dir))
+
+
 def test_each_request_is_answered_or_rejected_once(spark, messy_dir, tmp_path):
     job = "stream_score_requests"
     days = run_in_portions(spark, job, "form_requests", messy_dir, tmp_path, "/scores/")

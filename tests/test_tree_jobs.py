@@ -1,4 +1,4 @@
-"""Tree models are judged by their held-out quality, with linear models as the yardstick."""
+"""Tree models are measured by their held-out quality, with linear models as the yardstick."""
 
 import json
 
