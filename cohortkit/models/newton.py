@@ -37,6 +37,8 @@ class NewtonSearch:
     def advance(self, derivatives: np.ndarray) -> None:
         ends = np.cumsum([1, self.width, self.width - self.dense])
         (loss,), slope, diagonal, triangle = np.split(derivatives, ends)
+        if loss == 0 and self._gradient is None:
+            raise ValueError("There are no rows to learn a logistic model from")
         objective = loss + self.penalty @ self.coefficients**2 / 2
         if objective > self._objective * (1 + 1e-12):
             self.coefficients = (self.coefficients + self._accepted) / 2

@@ -1,5 +1,6 @@
 """Principal components of filled, z-scored columns, by MLlib."""
 
+import bisect
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -31,9 +32,9 @@ class PcaModel:
     def cumulative(self) -> list[float]:
         return np.minimum(np.cumsum(self.explained), 1).tolist()
 
-    def components_for(self, level: float) -> int | None:
-        """The fewest components that keep at least this share; None if nothing varies."""
-        return next((k for k, kept in enumerate(self.cumulative, start=1) if kept >= level), None)
+    def components_for(self, level: float) -> int:
+        """The fewest components that keep at least this share of the variance."""
+        return min(bisect.bisect_left(self.cumulative, level) + 1, len(self.explained))
 
     def transform(self, rows: DataFrame, components: int = 2) -> DataFrame:
         """Add to raw rows their coordinates ``pc1``, ``pc2`` and so on."""
@@ -55,6 +56,8 @@ def fit_pca(rows: DataFrame, encoder: FeatureEncoder) -> PcaModel:
     """
     if encoder.scaling != "zscore" or encoder.categories:
         raise ValueError("Principal components need z-scored numeric features")
+    if not any(feature.deviation for feature in encoder.numeric):
+        raise ValueError("Principal components need a feature that varies")
     vectors = encoder.with_vector(rows, "_features").select("_features")
     fitted = PCA(k=len(encoder.numeric), inputCol="_features").fit(vectors)
     directions = fitted.pc.toArray().T

@@ -46,6 +46,8 @@ def run_study_from_raw(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     raw = load(spark, data_dir, "student_records")
     require_columns(raw, [STUDENT, *MEASURES])
+    if raw.isEmpty():
+        raise ValueError("There are no student records to study")
     out = OutputFolder.for_job(spark, out_dir, "run_study_from_raw")
 
     def stage(name: str, write: Callable[[DataFrame, str], None], source: DataFrame) -> DataFrame:

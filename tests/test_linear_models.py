@@ -92,6 +92,14 @@ def test_newton_steps_survive_degenerate_labels(spark, examples, rule):
     assert scored.where("prediction != won").count() <= 1
 
 
+def test_nothing_is_learned_from_no_rows(spark, examples):
+    empty = spark.createDataFrame(examples).limit(0)
+    with pytest.raises(ValueError, match="no rows"):
+        LogisticLearner(SPEC, "won").fit(empty)
+    with pytest.raises(ValueError, match="no rows"):
+        regression.fit_regressions(empty, SPEC, "amount", {"plain": regression.ols()})
+
+
 def test_descent_from_moments_equals_descent_over_the_rows(spark, examples):
     x, y = brute_force.z_scores(examples, examples, ["x"])[:, 0], examples.amount.to_numpy()
     theta = np.zeros(2)
