@@ -91,17 +91,18 @@ def grow(
     bootstrap: bool = True,
 ) -> Trees:
     """One tree per seed, each on its own draw of the rows with replacement."""
-    levels, thresholds = _quantise(x, rule.categorical)
+    grower = _Grower(*_quantise(x, rule.categorical), rule, limits)
     roots, layers = [], []
     trees_at_once = max(_ROWS_AT_ONCE // len(y), 1)
     for some in np.split(seeds, range(trees_at_once, len(seeds), trees_at_once)):
-        draws = np.ones((len(some), len(y)))
+        times = np.ones((len(some), len(y)))
         if bootstrap:
             picks = (np.random.default_rng(seed).integers(len(y), size=len(y)) for seed in some)
-            draws = np.array([np.bincount(pick, minlength=len(y)) for pick in picks], dtype=float)
+            times = np.array([np.bincount(pick, minlength=len(y)) for pick in picks], dtype=float)
+        tree, row = np.nonzero(times)
         first = sum(map(len, layers))
         roots.append(first + np.arange(len(some)))
-        layers += _grow_layers(levels, thresholds, y, draws, rule, limits, some, first)
+        layers += grower.layers(_Drawn(tree, row, times[tree, row], y[row]), some, first)
     return Trees(np.concatenate(roots), np.concatenate(layers))
 
 
@@ -126,101 +127,105 @@ def _quantise(x: np.ndarray, categorical: np.ndarray) -> tuple[np.ndarray, np.nd
     return levels, thresholds
 
 
-def _grow_layers(
-    levels: np.ndarray,
-    thresholds: np.ndarray,
-    y: np.ndarray,
-    draws: np.ndarray,
-    rule: SplitRule,
-    limits: Limits,
-    seeds: np.ndarray,
-    first: int,
-) -> list[np.ndarray]:
-    """Grow trees one depth at a time, handling all nodes of a depth in whole-array operations."""
-    node, row = np.nonzero(draws)
-    weight, layers = draws[node, row], []
-    while len(seeds):
-        labels = y[row]
-        totals = _sums(node, weight, weight * labels)
-        layer = np.zeros(len(seeds), dtype=NODE)
-        layer["feature"], layer["size"], layer["value"] = LEAF, totals[0], totals[2] / totals[1]
-        layers.append(layer)
-        first += len(layer)
-
-        some_label = np.empty(len(layer))
-        some_label[node] = labels
-        may_split = np.bincount(node, labels != some_label[node]) > 0
-        may_split &= totals[0] >= max(limits.min_split, 2 * limits.min_leaf)
-        if len(layers) > limits.max_depth or not may_split.any():
-            break
-        node, row, weight = _restrict(may_split, node, row, weight)
-        words = random_words(seeds[may_split], levels.shape[1] + 2)
-        tried = np.argsort(words[:, 2:], axis=1)[:, : rule.tried]
-        feature, level = _best_splits(
-            levels, thresholds, tried, node, row, weight, y, rule, limits.min_leaf
-        )
-
-        splits = feature != LEAF
-        feature, level, parents = feature[splits], level[splits], np.flatnonzero(may_split)[splits]
-        layer["feature"][parents], layer["threshold"][parents] = feature, thresholds[feature, level]
-        layer["left"][parents] = first + 2 * np.arange(len(parents))
-        node, row, weight = _restrict(splits, node, row, weight)
-        beyond = levels[row, feature[node]] - level[node]
-        node = 2 * node + np.where(rule.categorical[feature][node], beyond != 0, beyond > 0)
-        seeds = words[splits, :2].ravel()
-    return layers
-
-
-def _best_splits(
-    levels: np.ndarray,
-    thresholds: np.ndarray,
-    tried: np.ndarray,
-    node: np.ndarray,
-    row: np.ndarray,
-    weight: np.ndarray,
-    y: np.ndarray,
-    rule: SplitRule,
-    min_leaf: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the best of its tried columns (``LEAF`` if none will do) and the level there."""
-    weighted = weight * y[row]
-    totals = _sums(node, weight, weighted)
-    earlier = np.cumsum(totals, axis=1) - totals
-    node_start, row_start = node * _LEVELS, row * levels.shape[1]
-    best_feature, best_level = np.full(len(tried), LEAF), np.zeros(len(tried), dtype=int)
-    best_gain = np.full(len(tried), -1.0)
-    bin_of_slot = np.empty(len(tried) * _LEVELS, dtype=np.intp)
-    for feature in np.ascontiguousarray(tried.T):
-        slot = node_start + levels.take(row_start + feature.take(node))
-        occupied = np.zeros(len(bin_of_slot), dtype=bool)
-        occupied[slot] = True
-        slots = np.flatnonzero(occupied)
-        bin_of_slot[slots] = np.arange(len(slots))
-        owner, level = slots // _LEVELS, slots & (_LEVELS - 1)
-        column = feature.take(owner)
-
-        own = _sums(bin_of_slot.take(slot), weight, weighted)
-        up_to = np.cumsum(own, axis=1) - earlier.take(owner, axis=1)
-        left = np.where(rule.categorical.take(column), own, up_to)
-        right = totals.take(owner, axis=1) - left
-        gain = left[2] ** 2 / left[1] + right[2] ** 2 / np.maximum(right[1], 1)
-        no_threshold = np.isnan(thresholds.take(column * _LEVELS + level))
-        gain[no_threshold | (np.minimum(left[0], right[0]) < min_leaf)] = -2
-
-        np.maximum.at(best_gain, owner, gain)
-        winners = np.flatnonzero(gain == best_gain.take(owner))
-        best_feature[owner[winners]], best_level[owner[winners]] = column[winners], level[winners]
-    return best_feature, best_level
-
-
-def _sums(group: np.ndarray, weight: np.ndarray, weighted: np.ndarray) -> np.ndarray:
-    """Per group: distinct rows, draws, and the sum of the drawn labels."""
-    return np.stack([np.bincount(group), np.bincount(group, weight), np.bincount(group, weighted)])
-
-
-def _restrict(
-    kept: np.ndarray, node: np.ndarray, row: np.ndarray, weight: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keep the rows of the kept nodes, and number those nodes from 0 again."""
-    inside = np.flatnonzero(kept[node])
-    return (np.cumsum(kept) - 1)[node[inside]], row[inside], weight[inside]
+class _Drawn(NamedTuple):
+    """The rows in the nodes of one depth: which node, which row, how often drawn, and its label."""
+
+    node: np.ndarray
+    row: np.ndarray
+    times: np.ndarray
+    label: np.ndarray
+
+    def sums(self, group: np.ndarray) -> np.ndarray:
+        """Per group: distinct rows, draws, and the sum of the drawn labels."""
+        weights = (None, self.times, self.times * self.label)
+        return np.stack([np.bincount(group, weight) for weight in weights])
+
+    def labels_differ(self) -> np.ndarray:
+        any_label = np.empty(self.node.max() + 1)
+        any_label[self.node] = self.label
+        return np.bincount(self.node, self.label != any_label[self.node]) > 0
+
+    def within(self, kept: np.ndarray) -> "_Drawn":
+        """The rows of the kept nodes, with those nodes numbered from 0 again."""
+        inside = np.flatnonzero(kept[self.node])
+        node, *others = (values[inside] for values in self)
+        return _Drawn((np.cumsum(kept) - 1)[node], *others)
+
+
+@dataclass(frozen=True)
+class _Grower:
+    """Grows trees one depth at a time, handling all nodes of a depth in whole-array operations."""
+
+    levels: np.ndarray
+    thresholds: np.ndarray
+    rule: SplitRule
+    limits: Limits
+
+    def layers(self, drawn: _Drawn, seeds: np.ndarray, first: int) -> list[np.ndarray]:
+        """The nodes of each depth, from one root per seed, numbered from ``first``."""
+        layers = []
+        while len(seeds):
+            rows, draws, labels = drawn.sums(drawn.node)
+            layer = np.zeros(len(seeds), dtype=NODE)
+            layer["feature"], layer["size"], layer["value"] = LEAF, rows, labels / draws
+            layers.append(layer)
+            first += len(layer)
+
+            enough_rows = rows >= max(self.limits.min_split, 2 * self.limits.min_leaf)
+            may_split = enough_rows & drawn.labels_differ()
+            if len(layers) > self.limits.max_depth or not may_split.any():
+                break
+            # A node's seed yields the seeds of its two children and a random order of the columns.
+            words = random_words(seeds[may_split], 2 + self.levels.shape[1])
+            drawn, tried = drawn.within(may_split), np.argsort(words[:, 2:])[:, : self.rule.tried]
+            column, level = self._best_splits(drawn, tried)
+
+            splits = column != LEAF
+            parents = np.flatnonzero(may_split)[splits]
+            column, level = column[splits], level[splits]
+            layer["feature"][parents] = column
+            layer["threshold"][parents] = self.thresholds[column, level]
+            layer["left"][parents] = first + 2 * np.arange(len(parents))
+            drawn = self._in_children(drawn.within(splits), column, level)
+            seeds = words[splits, :2].ravel()
+        return layers
+
+    def _in_children(self, drawn: _Drawn, column: np.ndarray, level: np.ndarray) -> _Drawn:
+        beyond = self.levels[drawn.row, column[drawn.node]] - level[drawn.node]
+        goes_right = np.where(self.rule.categorical[column][drawn.node], beyond != 0, beyond > 0)
+        return drawn._replace(node=2 * drawn.node + goes_right)
+
+    def _best_splits(self, drawn: _Drawn, tried: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per node, the best of its tried columns (``LEAF`` if none will do) and the level."""
+        totals = drawn.sums(drawn.node)
+        in_earlier_nodes = np.cumsum(totals, axis=1) - totals
+        best_column, best_level = np.full(len(tried), LEAF), np.zeros(len(tried), dtype=int)
+        best_gain = np.full(len(tried), -1.0)
+        for column_of_node in np.ascontiguousarray(tried.T):
+            node, level, at_level = self._histogram(drawn, column_of_node)
+            column = column_of_node.take(node)
+            up_to_level = np.cumsum(at_level, axis=1) - in_earlier_nodes.take(node, axis=1)
+            left = np.where(self.rule.categorical.take(column), at_level, up_to_level)
+            gain = self._explained(left) + self._explained(totals.take(node, axis=1) - left)
+            gain[np.isnan(self.thresholds.take(column * _LEVELS + level))] = -np.inf
+
+            np.maximum.at(best_gain, node, gain)
+            best = np.flatnonzero(gain == best_gain.take(node))
+            best_column[node[best]], best_level[node[best]] = column[best], level[best]
+        return best_column, best_level
+
+    def _histogram(self, drawn: _Drawn, column_of_node: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The pairs of node and level that have rows, in order, and the sums of each."""
+        positions = drawn.row * self.levels.shape[1] + column_of_node.take(drawn.node)
+        pair = drawn.node * _LEVELS + self.levels.take(positions)
+        occupied = np.zeros(len(column_of_node) * _LEVELS, dtype=bool)
+        occupied[pair] = True
+        pairs, number = np.flatnonzero(occupied), np.empty(len(occupied), dtype=np.intp)
+        number[pairs] = np.arange(len(pairs))
+        node = pairs // _LEVELS
+        return node, pairs - node * _LEVELS, drawn.sums(number.take(pair))
+
+    def _explained(self, side: np.ndarray) -> np.ndarray:
+        """The squares that the mean of a split's side explains; -inf if it is too small a leaf."""
+        rows, draws, labels = side
+        return np.where(rows >= self.limits.min_leaf, labels**2 / np.maximum(draws, 1), -np.inf)

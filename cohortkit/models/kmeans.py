@@ -26,7 +26,7 @@ from cohortkit.functions.hashing import DEFAULT_SEED, key_hash, uniform
 from cohortkit.models.features import FeatureEncoder
 from cohortkit.models.linear import with_scaled_axes
 from cohortkit.operators.blocks import RowBlocks, as_doubles, as_matrix, cached_blocks, reduce_rows
-from cohortkit.operators.splits import sample_rows
+from cohortkit.operators.splits import shuffled_ranks
 
 Init = Literal["spread", "random"]
 
@@ -99,7 +99,6 @@ class Points:
     blocks: RowBlocks
 
     def count(self) -> int:
-        """The number of points. Counting also fills the cache, which keeps that out of timings."""
         return self.blocks.count()
 
     def measure(self, runs: Sequence[np.ndarray]) -> list[Clustering]:
@@ -157,13 +156,15 @@ def fit_minibatch_kmeans(
 ) -> Clustering:
     """Move centres by random batches (Sculley 2010), and keep the run that is best on all points.
 
-    One scan draws all batches. A step then touches only its own batch, and steps end once the
-    centres have come to rest.
+    One scan draws all batches. The steps read only those, and end once the centres have come to
+    rest.
     """
-    pool = sample_rows(points.rows, points.key, batch * max_batches, seed)
+    share = literal(batch * max_batches / max(points.count(), 1))
+    drawn = points.rows.where(f"{uniform(key_hash(points.key, 'batches', seed))} < {share}")
+    pool = shuffled_ranks(drawn, points.key, "batches", {"_position": "true"}, seed=seed)
     runs = spread_starts(points.rows, points.key, points.columns, [k] * restarts, seed)
     won = np.zeros((restarts, k))
-    with cached_blocks(pool, [*all_quoted(points.columns), "position - 1"]) as blocks:
+    with cached_blocks(pool, [*all_quoted(points.columns), "_position"]) as blocks:
         pooled = blocks.count()
         for step in range(max_batches):
             sums = functools.partial(_batch_sums, runs, step * batch, batch, pooled)

@@ -1 +1,5 @@
-"""Table operators: functions from DataFrames to DataFrames that work on any schema."""
+"""Table operators: functions from DataFrames to DataFrames that are told which columns to use.
+
+Names that begin with an underscore are reserved for working columns. A column to group ``by`` must
+not be named like one that the operator computes, such as ``n``, ``value``, ``size`` or ``rank``.
+"""

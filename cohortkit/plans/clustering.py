@@ -5,8 +5,7 @@ A student is a point of 21 coordinates: gaps get the median, and every column is
 
 import statistics
 import time
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from cohortkit.operators.profiling import group_means, pooled_moments
 from cohortkit.operators.silhouette import silhouette_by_group, silhouette_of_centres
 from cohortkit.operators.splits import sample_rows
 from cohortkit.plans.students import MEASURES, NUMERIC_FEATURES, RECORD, STUDENT
-from cohortkit.runtime import cached, in_parallel, local_frame, only_row
+from cohortkit.runtime import in_parallel, local_frame, only_row
 from cohortkit.sources.outputs import OutputFolder
 from cohortkit.sources.spreading import spread
 from cohortkit.sources.tables import load
@@ -127,7 +126,6 @@ def kmeans_compare_starts(
     out = OutputFolder.for_job(spark, out_dir, "kmeans_compare_starts")
     runs, summaries = {}, {}
     with _cached_points(*graduates_with_scaling(spark, data_dir)) as points:
-        points.count()
         for init in ("spread", "random"):
             started = time.perf_counter()
             runs[init] = kmeans.kmeans_runs(points, [CLUSTERS], COMPARED_RESTARTS, init)[CLUSTERS]
@@ -199,13 +197,8 @@ def silhouette_by_cgpa_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return silhouette_by_group(encoder.transform(sample), NUMERIC_FEATURES, "cgpa_tier")
 
 
-@contextmanager
-def _cached_points(graduates: DataFrame, encoder: FeatureEncoder) -> Iterator[Points]:
-    with (
-        cached(as_points(graduates, encoder)) as rows,
-        kmeans.cached_points(rows, RECORD, NUMERIC_FEATURES) as points,
-    ):
-        yield points
+def _cached_points(graduates: DataFrame, encoder: FeatureEncoder) -> AbstractContextManager[Points]:
+    return kmeans.cached_points(as_points(graduates, encoder), RECORD, NUMERIC_FEATURES)
 
 
 def _two_clusters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, KMeansModel]:

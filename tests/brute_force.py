@@ -42,10 +42,11 @@ def folds(
 
 
 def z_scores(train: pd.DataFrame, rows: pd.DataFrame, columns: Sequence[str]) -> np.ndarray:
-    train, rows = train[list(columns)].astype(float), rows[list(columns)].astype(float)
-    filled = train.fillna(train.median())
-    scaled = (rows.fillna(train.median()) - filled.mean()) / filled.std(ddof=0).replace(0, 1)
-    return scaled.to_numpy()
+    learned, given = (frame[list(columns)].to_numpy(float) for frame in (train, rows))
+    medians = np.nanmedian(learned, axis=0)
+    learned, given = (np.where(np.isnan(values), medians, values) for values in (learned, given))
+    deviations = np.where(np.ptp(learned, axis=0) > 0, learned.std(axis=0), 1)
+    return (given - learned.mean(axis=0)) / deviations
 
 
 def points(rows: pd.DataFrame) -> np.ndarray:
@@ -53,11 +54,10 @@ def points(rows: pd.DataFrame) -> np.ndarray:
 
 
 def model_features(train: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
-    indicators = [
-        rows[column].fillna(min(train[column].mode())) == value
-        for column in MODEL_FEATURES.one_hot
-        for value in sorted(train[column].dropna().unique())
-    ]
+    indicators = []
+    for column in MODEL_FEATURES.one_hot:
+        known, counts = np.unique(train[column].dropna(), return_counts=True)
+        indicators.append(rows[column].fillna(known[counts.argmax()]).to_numpy()[:, None] == known)
     return np.column_stack([z_scores(train, rows, MODEL_FEATURES.numeric), *indicators])
 
 
