@@ -141,19 +141,27 @@ def _fitted(
 
 
 def _converge(blocks: RowBlocks, fits: Sequence[_Fit]) -> None:
-    per_pass = max(_NUMBERS_PER_PASS // max(fit.search.derivatives_size for fit in fits), 1)
+    # All models start from zero, so those that share a design share their first derivatives.
+    leaders = {fit.design: fit for fit in fits}
+    at_zero = dict(zip(leaders, _summed_derivatives(blocks, list(leaders.values())), strict=True))
+    for fit in fits:
+        fit.search.advance(at_zero[fit.design])
     for _ in range(MAX_PASSES):
         fits = [fit for fit in fits if not fit.search.done]
         if not fits:
             return
-        for some in itertools.batched(fits, per_pass):
-            totals = blocks.total(functools.partial(_derivatives, _families(some)))
-            ends = np.cumsum([fit.search.derivatives_size for fit in some])
-            for fit, derivatives in zip(some, np.split(totals, ends[:-1]), strict=True):
-                fit.search.advance(derivatives)
+        for fit, derivatives in zip(fits, _summed_derivatives(blocks, fits), strict=True):
+            fit.search.advance(derivatives)
     raise RuntimeError(f"The logistic model did not converge in {MAX_PASSES} passes")
 
 
+def _summed_derivatives(blocks: RowBlocks, fits: Sequence[_Fit]) -> Iterator[np.ndarray]:
+    per_pass = max(_NUMBERS_PER_PASS // max(fit.search.derivatives_size for fit in fits), 1)
+    for some in itertools.batched(fits, per_pass):
+        totals = blocks.total(functools.partial(_derivatives, _families(some)))
+        yield from np.split(totals, np.cumsum([fit.search.derivatives_size for fit in some])[:-1])
+
+
 def _families(fits: Sequence[_Fit]) -> list[_Family]:
     return [
         _Family(subset, design, np.array([fit.search.coefficients for fit in family]))

@@ -156,9 +156,16 @@ def stack_variants(
 
 def compare_variants(stacked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each variant's losses, and the percent by which its Brier score lies below the raw one."""
-    raw_brier = f"max(if(variant = 'raw', brier, NULL)) {window(by)}"
-    return probability_losses(stacked, [*by, "variant"]).select(
-        "*", *named(reduction_percent=f"try_divide(100 * ({raw_brier} - brier), {raw_brier})")
+    side_by_side = named(
+        raw="max(if(variant = 'raw', brier, NULL))",
+        variants="collect_list(struct(variant, n, brier, log_loss))",
+    )
+    return (
+        probability_losses(stacked, [*by, "variant"])
+        .groupBy(*all_quoted(by))
+        .agg(*side_by_side)
+        .selectExpr(*all_quoted(by), "raw", "inline(variants)")
+        .selectExpr("* EXCEPT (raw)", "try_divide(100 * (raw - brier), raw) AS reduction_percent")
     )
 
 

@@ -41,11 +41,11 @@ class ValidRange:
     low: float = float("-inf")
     high: float = float("inf")
 
-    def or_null(self, column: str) -> str:
+    def valid_or(self, column: str, otherwise: float | None) -> str:
         """The column as a double where it is valid. NaN, which Spark sorts last, never is."""
         value = f"double({quoted(column)})"
         low, high = literal(float(self.low)), literal(float(self.high))
-        return f"if({value} >= {low} AND {value} <= {high}, {value}, NULL)"
+        return f"if({value} >= {low} AND {value} <= {high}, {value}, {literal(otherwise)})"
 
 
 Rules = Mapping[str, ValidRange]
@@ -137,7 +137,7 @@ def value_quality(rows: DataFrame, columns: Sequence[str], rules: Rules) -> Data
 def nullify_out_of_range(rows: DataFrame, rules: Rules) -> DataFrame:
     """Blank the values that break their column's rule. Nothing is clipped and no row is lost."""
     require_columns(rows, rules)
-    return replace_columns(rows, {name: rule.or_null(name) for name, rule in rules.items()})
+    return replace_columns(rows, {name: rule.valid_or(name, None) for name, rule in rules.items()})
 
 
 def fill_gaps(rows: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
@@ -181,8 +181,11 @@ class Cleaner:
         return cls(prefill_values, rules, column_medians(blanked, fill))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        blanked = nullify_out_of_range(fill_gaps(rows, self.prefill_values), self.rules)
-        return fill_gaps(blanked, self.fill_values)
+        require_columns(rows, [*self.rules, *self.fill_values])
+        cleaned = {name: filled_number(name, fill) for name, fill in self.fill_values.items()}
+        for name, rule in self.rules.items():
+            cleaned[name] = rule.valid_or(name, self.fill_values.get(name))
+        return replace_columns(fill_gaps(rows, self.prefill_values), cleaned)
 
     def audit(self, counted: DataFrame) -> DataFrame:
         """What each step finds and changes per filled column, in the rows of ``count_copies``."""

@@ -29,20 +29,16 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def target_correlations(rows: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """Each feature's signed ``r`` with the target, ranked in ``position`` by its strength."""
     spread = "sqrt(regr_sxx(_target, value)) * sqrt(regr_syy(_target, value))"
+    r = f"try_divide(regr_sxy(_target, value), {spread})"
+    ranking = "struct(coalesce(-abs(r), 1) AS weakness, column_index, n, r)"
     return (
         numeric_cells(rows.select("*", *named(_target=number(target))), columns, ["_target"])
         .groupBy("column_index")
-        .agg(
-            *named(
-                n="regr_count(_target, value)", r=f"try_divide(regr_sxy(_target, value), {spread})"
-            )
-        )
-        .selectExpr(
-            f"{column_name(columns)} AS feature",
-            "n",
-            "r",
-            "row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, column_index) AS position",
-        )
+        .agg(*named(n="regr_count(_target, value)", r=r))
+        .agg(*named(ranked=f"sort_array(collect_list({ranking}))"))
+        .selectExpr("posexplode(ranked) AS (rank, entry)")
+        .selectExpr("rank", "entry.*")
+        .selectExpr(f"{column_name(columns)} AS feature", "n", "r", "rank + 1 AS position")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortkit.functions.expressions import all_quoted, array, literal, named, quoted
-from cohortkit.runtime import settled
+from cohortkit.runtime import collect_bounded, local_frame, settled
 
 JOIN_SALTS = 64
 
@@ -49,47 +49,72 @@ def _with_constants(rows: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], bucket: str, order: str, amounts: Sequence[str]
+    rows: DataFrame,
+    by: Sequence[str],
+    bucket: str,
+    order: str,
+    amounts: Sequence[str],
+    previous: bool = False,
 ) -> DataFrame:
-    """Running sums along ``order`` within each group, without sorting a group in one task.
+    """Running counts along ``order`` within each group, without sorting a group in one task.
 
     ``bucket`` must cut each group into stretches that follow one another, and ``order`` must be
     unique within a bucket. For each amount ``x`` the result gains ``x_before`` (the sum over all
-    earlier rows), ``x_total`` (the group's sum) and ``x_previous`` (the preceding row's amount).
+    earlier rows), ``x_total`` (the group's sum) and, if asked for, ``x_previous`` (the amount
+    of the preceding row).
 
     Only the buckets' totals are summed per group. Each bucket then gets an opening row that carries
     what came before it, and is finished on its own.
     """
-    keys = [*by, bucket]
-    across = window(by, quoted(bucket))
-    within = window(keys, f"_opens DESC, {quoted(order)}")
-    per_bucket, carried, results = {}, {}, {}
+    within = window([*by, bucket], f"_opens DESC, {quoted(order)}")
+    per_bucket, results = {}, {}
     for x in amounts:
-        per_bucket |= {f"_sum_{x}": f"sum({x})", f"_last_{x}": f"max_by({x}, {quoted(order)})"}
-        carried |= {
-            f"_before_{x}": f"sum(_sum_{x}) {across} - _sum_{x}",
-            f"_total_{x}": f"sum(_sum_{x}) {window(by)}",
-            f"_previous_{x}": f"lag(_last_{x}) {across}",
-        }
-        results |= {
-            f"{x}_before": f"sum(coalesce({x}, _before_{x})) {within} - {x}",
-            f"{x}_total": f"max(_total_{x}) {within}",
-            f"{x}_previous": f"lag(coalesce({x}, _previous_{x})) {within}",
-        }
-    openers = (
-        rows.groupBy(*all_quoted(keys))
-        .agg(*named(**per_bucket))
-        .select(*all_quoted(keys), *named(_opens="true", **carried))
-    )
+        per_bucket[f"_sum_{x}"] = f"sum({x})"
+        per_bucket[f"_last_{x}"] = f"max_by({x}, {quoted(order)})" if previous else "0L"
+        results[f"{x}_before"] = f"sum(coalesce({x}, _before_{x})) {within} - {x}"
+        results[f"{x}_total"] = f"max(_total_{x}) {within}"
+        if previous:
+            results[f"{x}_previous"] = f"lag(coalesce({x}, _previous_{x})) {within}"
+    totals = rows.groupBy(*all_quoted([*by, bucket])).agg(*named(**per_bucket))
+    if by:
+        openers = _openers_per_group(totals, by, bucket, amounts)
+    else:
+        openers = _openers_of_table(totals, bucket, amounts)
     return (
         rows.selectExpr("*", "false AS _opens")
-        .unionByName(openers, allowMissingColumns=True)
+        .unionByName(openers.selectExpr("*", "true AS _opens"), allowMissingColumns=True)
         .select("*", *named(**results))
         .where("NOT _opens")
-        .drop("_opens", *carried)
+        .selectExpr(*all_quoted([*rows.columns, *results]))
     )
 
 
+def _openers_per_group(
+    totals: DataFrame, by: Sequence[str], bucket: str, amounts: Sequence[str]
+) -> DataFrame:
+    across, carried = window(by, quoted(bucket)), {}
+    for x in amounts:
+        carried |= {
+            f"_before_{x}": f"sum(_sum_{x}) {across} - _sum_{x}",
+            f"_total_{x}": f"sum(_sum_{x}) {window(by)}",
+            f"_previous_{x}": f"lag(_last_{x}) {across}",
+        }
+    return totals.select(*all_quoted([*by, bucket]), *named(**carried))
+
+
+def _openers_of_table(totals: DataFrame, bucket: str, amounts: Sequence[str]) -> DataFrame:
+    """Without groups there is only one total per bucket, so those are collected and added up."""
+    buckets = collect_bounded(totals.orderBy(quoted(bucket)), "buckets")
+    schema = totals.select(quoted(bucket)).schema.toDDL()
+    for x in amounts:
+        schema += f", _before_{x} bigint, _total_{x} bigint, _previous_{x} bigint"
+        before, total, last = 0, sum(row[f"_sum_{x}"] for row in buckets), None
+        for row in buckets:
+            row |= {f"_before_{x}": before, f"_total_{x}": total, f"_previous_{x}": last}
+            before, last = before + row[f"_sum_{x}"], row[f"_last_{x}"]
+    return local_frame(totals.sparkSession, buckets, schema)
+
+
 def apply_to_summaries(
     summaries: DataFrame, by: Sequence[str], solve: Callable[..., Mapping[str, Any]], schema: str
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from cohortkit.operators.columns import (
     require_columns,
     text_cells,
 )
-from cohortkit.operators.groups import attach, window
+from cohortkit.operators.groups import attach
 from cohortkit.operators.quantiles import QUARTILES, quantiles
 from cohortkit.runtime import in_parallel, local_frame, settled
 
@@ -96,7 +96,8 @@ def class_distribution(rows: DataFrame, label: str) -> DataFrame:
     classes = rows.where(f"{quoted(label)} IS NOT NULL").groupBy(quoted(label))
     return (
         classes.agg(*named(n="count(*)"))
-        .select("*", *named(total=f"sum(n) {window([])}"))
+        .agg(*named(total="sum(n)", classes=f"collect_list(struct({quoted(label)}, n))"))
+        .selectExpr("total", "inline(sort_array(classes))")
         .select(quoted(label), "n", *named(percent=rounded_ratio("100 * n", "total", 2)))
     )
 

@@ -6,7 +6,7 @@ and no row is copied.
 
 from collections.abc import Sequence
 
-from cohortkit.functions.expressions import array, balanced_sum
+from cohortkit.functions.expressions import array
 
 MEMBERSHIP = "_membership"
 
@@ -18,7 +18,7 @@ def membership_mask(conditions: Sequence[str]) -> str:
     """A mask whose bit ``i`` is set where condition ``i`` holds."""
     if not 0 < len(conditions) <= MAX_SUBSETS:
         raise ValueError(f"A mask holds 1 to {MAX_SUBSETS} subsets, not {len(conditions)}")
-    return balanced_sum([f"if({test}, {1 << bit}L, 0L)" for bit, test in enumerate(conditions)])
+    return " | ".join(f"if({test}, {1 << bit}L, 0L)" for bit, test in enumerate(conditions))
 
 
 def in_subset(subset: int | str, mask: str = MEMBERSHIP) -> str:

@@ -2,13 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.operators.cleaning import (
-    FINGERPRINT,
-    fill_gaps,
-    nullify_out_of_range,
-    value_quality,
-    with_fingerprint,
-)
+from cohortkit.operators.cleaning import FINGERPRINT, Cleaner, value_quality, with_fingerprint
 from cohortkit.operators.quantiles import column_medians
 from cohortkit.plans.serving import placement_model, score_records
 from cohortkit.plans.students import MEASURES, NUMERIC_FEATURES, STUDENT, VALID_RANGES
@@ -52,7 +46,7 @@ def stream_clean_new_records(
     medians = files.read_json(spark, f"{out.publish_once('medians', save_medians)}/medians.json")
     records = with_fingerprint(load_stream(spark, data_dir, "student_records"))
     numbers = _without_repeats(records.selectExpr(STUDENT, *NUMERIC_FEATURES, *FINGERPRINT))
-    cleaned = fill_gaps(nullify_out_of_range(numbers, VALID_RANGES), medians)
+    cleaned = Cleaner(prefill_values={}, rules=VALID_RANGES, fill_values=medians).transform(numbers)
     table = AppendTable(out.child("cleaned"), cleaned.schema.toDDL())
     run_available(cleaned, out, lambda batch, number: table.add(number, batch))
     return table.read()

@@ -40,12 +40,14 @@ def test_rows_meet_their_summary_whatever_its_size(table, summary_size, capsys):
     assert ("_salt" in capsys.readouterr().out) == (summary_size == "shuffled")
 
 
-def test_running_totals_carry_across_buckets(table):
-    rows = [(group, x // 4, x, x * x) for group in ("a", None) for x in (0, 1, 2, 9, 10, 17)]
+@pytest.mark.parametrize(("groups", "by"), [(["a", None], ["g"]), (["a"], [])])
+def test_running_totals_carry_across_buckets(table, groups, by):
+    rows = [(group, x // 4, x, x * x) for group in groups for x in (0, 1, 2, 9, 10, 17)]
     source = table("g string, bucket int, x int, v bigint", rows).repartition(4)
-    totals = running_totals(source, ["g"], "bucket", "x", ["v"]).orderBy("g", "x").collect()
-    assert [row.v_before for row in totals] == [0, 0, 1, 5, 86, 186] * 2
-    assert [row.v_previous for row in totals] == [None, 0, 1, 4, 81, 100] * 2
+    result = running_totals(source, by, "bucket", "x", ["v"], previous=True)
+    totals = result.orderBy("g", "x").collect()
+    assert [row.v_before for row in totals] == [0, 0, 1, 5, 86, 186] * len(groups)
+    assert [row.v_previous for row in totals] == [None, 0, 1, 4, 81, 100] * len(groups)
     assert {row.v_total for row in totals} == {475}
 
 

@@ -92,6 +92,13 @@ def test_newton_steps_survive_degenerate_labels(spark, examples, rule):
     assert scored.where("prediction != won").count() <= 1
 
 
+def test_more_divisions_than_one_mask_holds(spark, examples):
+    rows = spark.createDataFrame(examples.reset_index())
+    divisions = [Division(f"index < {200 + i}", f"index >= {399 - i}") for i in range(55)]
+    trials = LogisticLearner(SPEC, "won").try_out(rows, divisions, [LogisticSettings()])
+    assert [(t.fitted.n, t.scored.n) for (t,) in trials] == [(200 + i, 1 + i) for i in range(55)]
+
+
 def test_nothing_is_learned_from_no_rows(spark, examples):
     empty = spark.createDataFrame(examples).limit(0)
     with pytest.raises(ValueError, match="no rows"):
