@@ -128,5 +128,8 @@ def test_projections_have_fixed_signs(spark, messy_dir, x, tmp_path):
     result = components.pca_project_graduates(spark, messy_dir, str(tmp_path))
     projected = result.orderBy("record_id").toPandas().iloc[:, 2:]
     np.testing.assert_allclose(projected, x @ directions.T, atol=1e-9)
-    plane = OutputFolder(spark, str(tmp_path)).read("projection_2d", "csv").orderBy("record_id")
+    out = OutputFolder(spark, str(tmp_path))
+    saved = load_model(spark, out.current("model"))
+    np.testing.assert_allclose(saved.directions[:10], directions, atol=1e-9)
+    plane = out.read("projection_2d", "csv").orderBy("record_id")
     np.testing.assert_allclose(plane.toPandas().iloc[:, 2:], projected.iloc[:, :2], atol=5e-7)

@@ -5,6 +5,7 @@ import pytest
 from cohortkit.models import features
 from cohortkit.models.features import FeatureSpec
 from cohortkit.models.store import load_model
+from cohortkit.operators.subsets import MEMBERSHIP
 from cohortkit.operators.vocabulary import column_modes, vocabulary_table
 from cohortkit.plans import preparation
 from cohortkit.sources.outputs import OutputFolder
@@ -52,6 +53,14 @@ def test_without_filling_null_is_a_value_and_ranges_are_not_clipped(train, later
     ]
 
 
+def test_rows_outside_a_subset_never_affect_its_encoder(train, later):
+    spec = FeatureSpec(NUMERIC, ["branch"], ["tier"])
+    in_both = train.selectExpr("*", f"{0b11} AS {MEMBERSHIP}")
+    in_second = later.selectExpr("*", f"{0b10} AS {MEMBERSHIP}")
+    alone, together = spec.fit_subsets(in_both.union(in_second), 2)
+    assert alone == spec.fit(train) != together
+
+
 def test_indicator_names_differ_by_more_than_case(table):
     rows = table("hostel string", [("Yes",), ("YES",), ("null",), (None,)])
     encoder = FeatureSpec(one_hot=["hostel"], fill_text=False).fit(rows)

@@ -37,6 +37,14 @@ def test_tied_cutoffs_go_high_for_youden_and_low_for_f1(table):
     assert curves.precision_recall_summary(curves.threshold_table(outer)).first().threshold == 0.3
 
 
+def test_a_rising_map_of_the_scores_changes_only_the_threshold(spark):
+    scored = spark.range(500).selectExpr("int(id % 7 < id / 70) label", "id div 3 / 200 score")
+    plain = curves.roc_summary(curves.threshold_table(scored)).first().asDict()
+    mapped = curves.threshold_table(scored.selectExpr("label", "score * score AS score"))
+    expected = plain | {"threshold": plain["threshold"] ** 2}
+    assert curves.roc_summary(mapped).first().asDict() == pytest.approx(expected)
+
+
 def test_an_empty_table_has_no_areas(table):
     summary = curves.roc_summary(curves.threshold_table(table(SCORED, []))).first()
     assert (summary.positives, summary.negatives, summary.roc_auc) == (0, 0, None)
@@ -83,6 +91,16 @@ def test_mcnemar_on_known_counts(table):
     ]
 
 
+def test_swapping_the_models_mirrors_the_interval(spark):
+    rows = spark.range(4000).selectExpr("id % 2 y", "int(id % 9 > 0) * y a", "id div 3 % 2 b")
+    forward, backward = (
+        paired.paired_bootstrap(paired.outcome_cells(rows, "y", *order)).first()
+        for order in ("ab", "ba")
+    )
+    assert forward.gap == -backward.gap > 0
+    assert forward.ci_low == pytest.approx(-backward.ci_high, abs=0.003)
+
+
 def shared_students(data_dir):
     log = brute_force.usable_scores(data_dir)
     pairs = log.merge(log, on=["student_id", "label"], suffixes=("_a", "_b"))

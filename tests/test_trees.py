@@ -10,6 +10,7 @@ from cohortkit.models.boosting import fit_boosted
 from cohortkit.models.features import FeatureSpec
 from cohortkit.models.forest import ForestLearner, ForestSettings
 from cohortkit.models.forest.trees import LEAF, Limits, SplitRule, grow
+from cohortkit.models.selection import accuracy, cross_validate
 from cohortkit.models.store import load_model, save_model
 
 SPEC = FeatureSpec(["x", "z"], ["kind"])
@@ -97,6 +98,24 @@ def test_a_pruned_forest_scores_like_one_grown_that_way(examples):
         forest.with_pruned_means(examples, [ForestSettings(trees=13)])
 
 
+def test_a_forest_can_be_pruned_into_its_trunks(examples):
+    forest = ForestLearner(SPEC, "y", "id", cell_rows=1000).fit(examples, ForestSettings(trees=4))
+    prunings = [ForestSettings(4, max_depth=depth) for depth in (0, 2, None)]
+    pruned = forest.with_pruned_means(examples, prunings).toPandas()
+    roots, shallow, deep = np.stack(pruned.means).T
+    assert roots == pytest.approx(pruned.y.mean(), abs=0.04)
+    errors = [np.mean((means - pruned.y) ** 2) for means in (roots, shallow, deep)]
+    assert errors[0] > errors[1] > errors[2]
+
+
+def test_a_validation_curve_shows_that_deeper_forests_fit_better(examples):
+    folded = examples.selectExpr("*", "id % 2 + 1 AS fold")
+    depths = [ForestSettings(6, max_depth=1), ForestSettings(6, max_depth=9, min_leaf=2)]
+    curve = cross_validate(ForestLearner(SPEC, "y", "id"), folded, 2, depths, score_fitted=True)
+    shallow, deep = (point.summary(accuracy) for point in curve)
+    assert shallow["cv_mean"] < 0.95 < deep["cv_mean"] <= deep["train_mean"]
+
+
 def test_a_forest_learns_from_a_handful_of_rows(examples):
     learner = ForestLearner(FeatureSpec(["z"]), "x", "id", regression=True)
     one = examples.where("id = 1")
