@@ -53,12 +53,9 @@ def fit_sigmoids(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         fits.append(fit.where("resolved"))
         too_steep = fit.where("NOT resolved")
         if too_steep.isEmpty():
-            break
-        lines = too_steep.select(*all_quoted(by), "slope", "intercept")
-        pending = attach(scored, lines, by)
-    else:
-        fits.append(too_steep)
-    return functools.reduce(DataFrame.unionByName, fits).drop("resolved")
+            return functools.reduce(DataFrame.unionByName, fits).drop("resolved")
+        pending = attach(scored, too_steep.select(*all_quoted(by), "slope", "intercept"), by)
+    raise RuntimeError(f"A sigmoid was still too steep for its bins after {_MAX_BINNINGS} scans")
 
 
 def apply_sigmoids(

@@ -82,7 +82,7 @@ def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each column's distinct values, to tell identifiers from categories."""
-    return profiling.approx_distinct(_records(spark, data_dir))
+    return profiling.approx_distinct(spread(_records(spark, data_dir)))
 
 
 def box_stats_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
