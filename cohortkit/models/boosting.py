@@ -1,21 +1,20 @@
 """Gradient-boosted trees for a 0/1 label, by MLlib."""
 
-import math
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from cohortkit.functions.expressions import all_quoted, quoted
+from cohortkit.functions.expressions import all_quoted
 from cohortkit.functions.hashing import DEFAULT_SEED
 from cohortkit.models.features import FeatureEncoder, FeatureSpec
+from cohortkit.models.trials import TARGET
+from cohortkit.models.vectors import FEATURES, training_vectors
 from cohortkit.operators.metrics import PREDICTION, binary_label
-from cohortkit.runtime import cached, shared_folder
+from cohortkit.runtime import persisted
 
-# Scheduling one more task costs about as much as working through this many rows.
-_SCHEDULING_ROWS = 5_000
-_FULL_PARTITION_ROWS = 500_000
 _TREES_PER_CHECKPOINT = 20
 
 
@@ -26,7 +25,7 @@ class BoostedModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the probability of 1, and ``prediction``."""
-        scored = self.trees.transform(self.encoder.with_vector(rows, "_features"))
+        scored = self.trees.transform(self.encoder.with_vector(rows, FEATURES))
         return scored.withColumn("score", vector_to_array("_probability")[1]).selectExpr(
             *all_quoted(rows.columns), "score", f"{PREDICTION} AS prediction"
         )
@@ -43,39 +42,22 @@ def fit_boosted(
     rate: float = 0.1,
     seed: int = DEFAULT_SEED,
 ) -> BoostedModel:
-    """Learn features and trees under log loss.
-
-    MLlib samples its split points by partition and position. Rows are therefore arranged by key
-    first, so that the model does not depend on how the input was stored.
-    """
+    """Learn features and trees under log loss. The model depends on ``key``, not on row order."""
     features.check(rows, label)
-    # MLlib cuts the lineage of its running predictions only if a checkpoint folder is set.
-    shared_folder(rows.sparkSession)
-    needed = rows.selectExpr(
-        *all_quoted([key, *features.columns]), f"{binary_label(label)} AS _label"
+    needed = rows.selectExpr(*all_quoted([key, *features.columns]), f"{binary_label(label)} AS {TARGET}")
+    booster = GBTClassifier(
+        featuresCol=FEATURES,
+        labelCol=TARGET,
+        predictionCol="",
+        maxIter=trees,
+        maxDepth=depth,
+        stepSize=rate,
+        seed=seed,
+        checkpointInterval=_TREES_PER_CHECKPOINT,
     )
-    with cached(needed) as training:
-        encoder, partitions = features.fit(training), _partitions(training.count())
-        arranged = training.repartition(partitions, quoted(key)).sortWithinPartitions(quoted(key))
-        vectors = encoder.with_vector(arranged, "_features").select("_features", "_label")
-        booster = GBTClassifier(
-            featuresCol="_features",
-            labelCol="_label",
-            predictionCol="",
-            maxIter=trees,
-            maxDepth=depth,
-            stepSize=rate,
-            seed=seed,
-            checkpointInterval=_TREES_PER_CHECKPOINT,
-        )
+    with ExitStack() as held:
+        with persisted(needed) as training:
+            n, encoder = training.count(), features.fit(training)
+            vectors = held.enter_context(training_vectors(training, n, encoder, key))
         fitted = booster.fit(vectors)
     return BoostedModel(encoder, fitted.setRawPredictionCol("").setProbabilityCol("_probability"))
-
-
-def _partitions(rows: int) -> int:
-    """Boosting runs hundreds of short jobs, so a task's work is weighed against its scheduling.
-
-    A power of two fills the cores evenly without making the model depend on their number.
-    """
-    balanced = max(math.sqrt(rows / _SCHEDULING_ROWS), rows / _FULL_PARTITION_ROWS, 2)
-    return 2 ** round(math.log2(balanced))

@@ -9,9 +9,8 @@ import dataclasses
 import itertools
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from hashlib import sha256
 from typing import Any, Literal, get_args
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -24,27 +23,16 @@ from cohortkit.functions.expressions import (
     literal,
     named,
     quoted,
-    text_array,
     wide_constant,
 )
-from cohortkit.operators.columns import (
-    column_kinds,
-    numeric_cells,
-    replace_columns,
-    require_columns,
-    text_cells,
-)
+from cohortkit.models.categories import CategoryFeature, CategoryRule, learn_categories, with_codes
+from cohortkit.operators.columns import column_kinds, numeric_cells, replace_columns, require_columns
 from cohortkit.operators.quantiles import MEDIAN, quantiles
-from cohortkit.operators.subsets import MEMBERSHIP, count_per_subset
-from cohortkit.runtime import collect_bounded, in_parallel, local_frame
+from cohortkit.operators.subsets import MEMBERSHIP
+from cohortkit.runtime import collect_bounded, in_parallel
 
 Scaling = Literal["unscaled", "zscore", "minmax"]
 
-# A model has a weight or an indicator per value, so its vocabulary has to fit in memory.
-MAX_VOCABULARY = 200_000
-# Vocabularies up to this size are written into the plan; larger ones are looked up by a join.
-INLINE_VOCABULARY = 128
-
 
 @dataclass(frozen=True)
 class NumericFeature:
@@ -76,47 +64,6 @@ class NumericFeature:
         return f"(({filled_number(self.name, self.fill)} - {literal(shift)}) / {literal(divisor)})"
 
 
-@dataclass(frozen=True)
-class CategoryFeature:
-    """A column's known values in code order. None, if it is among them, stands for null."""
-
-    name: str
-    values: Sequence[str | None]
-    fill: str | None = None
-
-    def filled(self) -> str:
-        return f"coalesce(string({quoted(self.name)}), {literal(self.fill)})"
-
-    def codes_of(self, values: Iterable[str | None]) -> list[int]:
-        """The code that each raw value gets, -1 if it is unseen."""
-        codes = {value: code for code, value in enumerate(self.values)}
-        return [codes.get(self.fill if value is None else value, -1) for value in values]
-
-
-def with_codes(rows: DataFrame, features: Sequence[CategoryFeature]) -> tuple[DataFrame, list[str]]:
-    """An expression for each feature's code, and the rows on which to evaluate them."""
-    expressions = []
-    for index, feature in enumerate(features):
-        if len(feature.values) <= INLINE_VOCABULARY:
-            position = f"int(array_position({text_array(feature.values)}, {feature.filled()})) - 1"
-            expressions.append(f"coalesce({position}, {feature.codes_of([None])[0]})")
-        else:
-            rows = _with_looked_up_code(rows, feature, f"_code_{index}")
-            expressions.append(f"coalesce(_code_{index}, -1)")
-    return rows, expressions
-
-
-def _with_looked_up_code(rows: DataFrame, feature: CategoryFeature, output: str) -> DataFrame:
-    """Join by digest, which bounds the broadcast however long the values are."""
-    entries = (
-        {"_digest": None if value is None else sha256(value.encode()).hexdigest(), output: code}
-        for code, value in enumerate(feature.values)
-    )
-    lookup = local_frame(rows.sparkSession, entries, f"_digest string, {output} int")
-    match = F.expr(f"sha2({feature.filled()}, 256) <=> _digest")
-    return rows.join(F.broadcast(lookup), match, "left").drop("_digest")
-
-
 @dataclass(frozen=True)
 class FeatureEncoder:
     """What was learned from the training rows. Features go: numeric, indicators, ordinal codes."""
@@ -135,6 +82,12 @@ class FeatureEncoder:
             [CategoryFeature(**feature) for feature in saved["ordinal"]],
         )
 
+    def with_values(self, change: Callable[[int, Any], Any]) -> "FeatureEncoder":
+        """A copy in which each category has ``change(its position, its values)`` as its values."""
+        changed = [dataclasses.replace(f, values=change(i, f.values)) for i, f in enumerate(self.categories)]
+        one_hot = len(self.one_hot)
+        return dataclasses.replace(self, one_hot=changed[:one_hot], ordinal=changed[one_hot:])
+
     @property
     def categories(self) -> list[CategoryFeature]:
         return [*self.one_hot, *self.ordinal]
@@ -219,8 +172,8 @@ class FeatureSpec:
     value (the lowest on ties); with ``fill_text`` off, null is a one-hot value of its own and has
     ordinal code -1. Values are coded in code-point order, or as listed in ``ordinal_orders``.
 
-    Every training value is kept. For a column of free text, whose values never stop coming, raise
-    ``min_count``: rarer values then count as unseen and are never collected.
+    Every training value is kept, however many there are, unless ``min_count`` is raised: rarer
+    values then count as unseen.
     """
 
     numeric: Sequence[str] = ()
@@ -243,7 +196,9 @@ class FeatureSpec:
     @classmethod
     def by_type(cls, rows: DataFrame, exclude: Iterable[str]) -> "FeatureSpec":
         """Scale every numeric column and one-hot encode every other, apart from the excluded."""
-        return cls(*column_kinds(rows, exclude))
+        columns = rows.drop(*exclude)
+        numeric = column_kinds(columns).numeric
+        return cls(numeric, tuple(name for name in columns.columns if name not in numeric))
 
     @property
     def columns(self) -> list[str]:
@@ -261,31 +216,33 @@ class FeatureSpec:
     def fit_subsets(self, rows: DataFrame, subsets: int) -> list[FeatureEncoder]:
         """One encoder per subset of rows that carry a membership mask, each from its rows alone."""
         require_columns(rows, self.columns)
-        medians, moments, counts = in_parallel(
+        medians, moments, categories = in_parallel(
             rows.sparkSession,
             lambda: _medians(rows, self.numeric if self.fill_numeric else (), subsets),
             lambda: _moments(rows, self.numeric),
-            lambda: _value_counts(rows, [*self.one_hot, *self.ordinal], subsets, self.min_count),
+            lambda: learn_categories(rows, self._category_rules(), subsets),
         )
         return [
             FeatureEncoder(
                 self.scaling,
                 [_numeric(n, subset, moments[n], medians.get((n, subset))) for n in self.numeric],
-                [self._category(name, subset, counts[name]) for name in self.one_hot],
-                [self._category(name, subset, counts[name]) for name in self.ordinal],
+                [categories[name][subset] for name in self.one_hot],
+                [categories[name][subset] for name in self.ordinal],
             )
             for subset in range(subsets)
         ]
 
-    def _category(
-        self, name: str, subset: int, counts: Mapping[str | None, Sequence[int]]
-    ) -> CategoryFeature:
-        seen = {value: n[subset] for value, n in counts.items() if n[subset] >= self.min_count}
-        values = sorted(value for value in seen if value is not None)
-        fill = max(values, key=seen.get, default=None) if self.fill_text else None
-        if None in seen and not self.fill_text and name in self.one_hot:
-            values.append(None)
-        return CategoryFeature(name, list(self.ordinal_orders.get(name, values)), fill)
+    def _category_rules(self) -> list[CategoryRule]:
+        return [
+            CategoryRule(
+                name,
+                fills=self.fill_text,
+                keeps_null=not self.fill_text and name in self.one_hot,
+                order=self.ordinal_orders.get(name),
+                min_count=self.min_count,
+            )
+            for name in (*self.one_hot, *self.ordinal)
+        ]
 
 
 def _medians(rows: DataFrame, columns: Sequence[str], subsets: int) -> dict[tuple[str, int], float]:
@@ -321,20 +278,6 @@ def _moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[dict[str
     return parts
 
 
-def _value_counts(
-    rows: DataFrame, columns: Sequence[str], subsets: int, min_count: int
-) -> dict[str, dict[str | None, list[int]]]:
-    counts = defaultdict(dict)
-    if columns:
-        values = text_cells(rows, columns, [MEMBERSHIP]).groupBy("column_index", "value")
-        sizes = values.agg(*named(sizes=count_per_subset(subsets)))
-        frequent = sizes.where(f"array_max(sizes) >= {min_count}")
-        what = f"values in {', '.join(columns)} to encode without a higher min_count"
-        for value in collect_bounded(frequent, what, MAX_VOCABULARY):
-            counts[columns[value["column_index"]]][value["value"]] = value["sizes"]
-    return counts
-
-
 def _numeric(
     name: str, subset: int, parts: Sequence[Mapping[str, Any]], fill: float | None
 ) -> NumericFeature:

@@ -1,7 +1,7 @@
 """K-means with restarts, for several k at once.
 
 MLlib runs one start at a time, so a sweep of nine k with ten starts each would scan the table a few
-thousand times. Here one pass moves the centres of all runs, and a sweep takes about twenty.
+thousand times. Here one pass moves the centres of all runs, and a sweep takes a few dozen.
 """
 
 import functools
@@ -9,24 +9,16 @@ import itertools
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any, Literal
+from typing import Literal
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cohortkit.functions.expressions import (
-    all_quoted,
-    array,
-    balanced_sum,
-    literal,
-    quoted,
-    wide_constant,
-)
-from cohortkit.functions.hashing import DEFAULT_SEED, key_hash, uniform
+from cohortkit.functions.expressions import all_quoted, array, balanced_sum, literal, wide_constant
+from cohortkit.functions.hashing import DEFAULT_SEED, key_hash, random_words
 from cohortkit.models.features import FeatureEncoder
 from cohortkit.models.linear import with_scaled_axes
-from cohortkit.operators.blocks import RowBlocks, as_doubles, as_matrix, cached_blocks, reduce_rows
-from cohortkit.operators.splits import shuffled_ranks
+from cohortkit.operators.blocks import RowBlocks, cached_blocks, reduce_rows
 
 Init = Literal["spread", "random"]
 
@@ -36,10 +28,10 @@ MAX_PASSES = 300
 TOLERANCE = 1e-4
 
 _ROUNDING_NOISE = 1e-20
-_CANDIDATES = 2048
-_CANDIDATE_PASSES = 30
-# Runs take turns: few draws give varied starts, and many draws find small, far clusters.
-_DRAWS_PER_CENTRE = (2, 4, 8, 32, 128)
+_CANDIDATES_PER_CENTRE = 8
+_MAX_SUMMARY_STEPS = 1_000
+_BATCHES_PER_PASS = 8
+_RESTING_BATCHES = 3
 
 
 @dataclass(frozen=True)
@@ -70,10 +62,6 @@ class KMeansModel:
     encoder: FeatureEncoder
     centres: Sequence[Sequence[float]]
 
-    @classmethod
-    def from_dict(cls, saved: Mapping[str, Any]) -> "KMeansModel":
-        return cls(FeatureEncoder.from_dict(saved["encoder"]), saved["centres"])
-
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add to raw rows the nearest ``cluster`` (the lower on ties) and ``squared_distance``."""
         scaled, axes = with_scaled_axes(rows, self.encoder)
@@ -91,25 +79,60 @@ class KMeansModel:
 
 @dataclass(frozen=True)
 class Points:
-    """Complete, z-scored ``columns`` of rows that ``key`` identifies, cached for many passes."""
+    """Complete, z-scored points, cached for many passes. A block's last column seeds its draws."""
 
     rows: DataFrame
-    key: str
-    columns: Sequence[str]
     blocks: RowBlocks
 
-    def count(self) -> int:
+    @functools.cached_property
+    def size(self) -> int:
         return self.blocks.count()
 
     def measure(self, runs: Sequence[np.ndarray]) -> list[Clustering]:
         """Assign all points to each run's centres, in one pass."""
-        return _clusterings(runs, self.blocks.total(functools.partial(_cluster_sums, runs)))
+        return _clusterings(runs, self.blocks.total(lambda block: _cluster_sums(runs, block[:, :-1])))
+
+    def draw(
+        self, sizes: Sequence[int], rng: np.random.Generator, away_from: Sequence[np.ndarray] = ()
+    ) -> list[np.ndarray]:
+        """One independent sample of all points per size, without replacement, in one pass.
+
+        Points are drawn evenly, or by their squared distance to each sample's ``away_from`` points.
+        Every point gets an exponential clock per sample, and those that ring first are drawn.
+        """
+        wanted, offset = np.array(sizes), int(rng.integers(1 << 62))
+        # By this time more than enough even clocks have rung, so that later ones need not travel.
+        deadlines = np.inf if away_from else _deadlines(wanted, self.size)
+
+        def earliest(block: np.ndarray) -> np.ndarray:
+            points, seeds = block[:, :-1], block[:, -1].astype(np.int64) + offset
+            clocks = -np.log(((random_words(seeds, len(wanted)) >> 12) + 0.5) / 2**52)
+            for sample, centres in enumerate(away_from):
+                clocks[:, sample] /= np.maximum(_nearest_squares(points, centres), _ROUNDING_NOISE)
+            due = clocks <= deadlines
+            if away_from and len(points) > wanted.max():
+                due &= clocks <= np.partition(clocks, wanted.max(), axis=0)[wanted.max()]
+            rows, samples = np.nonzero(due)
+            return np.column_stack([samples, clocks[rows, samples], points[rows]])
+
+        def first_of(*parts: np.ndarray) -> np.ndarray:
+            drawn = np.concatenate(parts)
+            order = np.lexsort((drawn[:, 1], drawn[:, 0]))
+            samples = drawn[order, 0].astype(int)
+            return drawn[order[np.arange(len(order)) - np.searchsorted(samples, samples) < wanted[samples]]]
+
+        drawn = first_of(self.blocks.total(earliest, first_of))
+        if len(drawn) == 0:
+            raise ValueError("There are no points to cluster")
+        return np.split(drawn[:, 2:], np.searchsorted(drawn[:, 0], range(1, len(wanted))))
 
 
 @contextmanager
 def cached_points(rows: DataFrame, key: str, columns: Sequence[str]) -> Iterator[Points]:
-    with cached_blocks(rows, all_quoted(columns)) as blocks:
-        yield Points(rows, key, columns, blocks)
+    """The ``columns`` of rows that ``key`` identifies, as points."""
+    row_seed = f"shiftrightunsigned({key_hash(key, 'kmeans')}, 11)"
+    with cached_blocks(rows, [*all_quoted(columns), row_seed]) as blocks:
+        yield Points(rows, blocks)
 
 
 def measure_once(rows: DataFrame, columns: Sequence[str], *runs: np.ndarray) -> Clustering:
@@ -128,14 +151,14 @@ def kmeans_runs(
     """Per k, ``restarts`` converged runs of Lloyd's algorithm over all points."""
     draw = {"spread": spread_starts, "random": random_starts}[init]
     k_of_run = [k for k in ks for _ in range(restarts)]
-    moving = dict(enumerate(draw(points.rows, points.key, points.columns, k_of_run, seed)))
+    moving = dict(enumerate(draw(points, k_of_run, np.random.default_rng(seed))))
     runs: dict[int, Clustering] = {}
     for _ in range(MAX_PASSES):
         runs.update(zip(moving, points.measure(list(moving.values())), strict=True))
         moving = {run: runs[run].moved() for run in moving if not runs[run].has_converged()}
         if not moving:
-            break
-    return dict(zip(ks, map(list, itertools.batched(runs.values(), restarts)), strict=True))
+            return dict(zip(ks, map(list, itertools.batched(runs.values(), restarts)), strict=True))
+    raise RuntimeError(f"K-means did not converge in {MAX_PASSES} passes")
 
 
 def fit_kmeans(
@@ -147,68 +170,70 @@ def fit_kmeans(
 
 
 def fit_minibatch_kmeans(
-    points: Points,
-    k: int,
-    batch: int = 1024,
-    restarts: int = RESTARTS,
-    max_batches: int = 32,
-    seed: int = DEFAULT_SEED,
+    points: Points, k: int, batch: int = 1024, restarts: int = RESTARTS, seed: int = DEFAULT_SEED
 ) -> Clustering:
     """Move centres by random batches (Sculley 2010), and keep the run that is best on all points.
 
-    One scan draws all batches. The steps read only those, and end once the centres have come to
-    rest.
+    Every run gets fresh batches of its own, drawn from all points, until its centres have rested
+    for several batches in a row. One pass draws the next few batches of all runs that still move.
     """
-    share = literal(batch * max_batches / max(points.count(), 1))
-    drawn = points.rows.where(f"{uniform(key_hash(points.key, 'batches', seed))} < {share}")
-    pool = shuffled_ranks(drawn, points.key, "batches", {"_position": "true"}, seed=seed)
-    runs = spread_starts(points.rows, points.key, points.columns, [k] * restarts, seed)
-    won = np.zeros((restarts, k))
-    with cached_blocks(pool, [*all_quoted(points.columns), "_position"]) as blocks:
-        pooled = blocks.count()
-        for step in range(max_batches):
-            sums = functools.partial(_batch_sums, runs, step * batch, batch, pooled)
-            measured = list(zip(_clusterings(runs, blocks.total(sums)), won, strict=True))
-            runs = [run.moved(earlier) for run, earlier in measured]
-            if all(run.has_converged(earlier) for run, earlier in measured):
-                break
-            won = [earlier + run.sizes for run, earlier in measured]
-    return min(points.measure(runs), key=lambda run: run.inertia)
-
-
-def spread_starts(
-    rows: DataFrame, key: str, columns: Sequence[str], ks: Sequence[int], seed: int = DEFAULT_SEED
-) -> list[np.ndarray]:
+    rng = np.random.default_rng(seed)
+    runs = spread_starts(points, [k] * restarts, rng)
+    won, rested = np.zeros((restarts, k)), np.zeros(restarts, int)
+    for _ in range(MAX_PASSES):
+        turns = np.repeat(np.flatnonzero(rested < _RESTING_BATCHES), _BATCHES_PER_PASS)
+        if len(turns) == 0:
+            return min(points.measure(runs), key=lambda run: run.inertia)
+        for run, drawn in zip(turns, points.draw([batch] * len(turns), rng), strict=True):
+            step = _assigned(runs[run], drawn)
+            rested[run] = rested[run] + 1 if step.has_converged(won[run]) else 0
+            runs[run] = step.moved(won[run])
+            won[run] += step.sizes
+    raise RuntimeError(f"Mini-batch k-means did not converge in {MAX_PASSES} passes")
+
+
+def spread_starts(points: Points, ks: Sequence[int], rng: np.random.Generator) -> list[np.ndarray]:
     """Starting centres for one run per k, by parallel k-means++ (Bahmani et al. 2012).
 
-    One scan oversamples a fixed number of candidates, favouring points far from the mean, and
-    weighs each by the points that it stands for. Every run then clusters the candidates from its
-    own k-means++ draw.
+    Each run has candidates of its own, which it clusters by the number of points they stand for.
     """
-    squares = balanced_sum([f"{name} * {name}" for name in all_quoted(columns)])
-    drawn, importance, clock = _draw(rows, key, columns, f"1 + {squares} / {len(columns)}", seed)
-    weights = np.ones(len(drawn))
-    if len(drawn) == _CANDIDATES:
-        weights = -1 / np.expm1(-importance * clock.max())
-    starts = []
-    for run, (k, draws) in enumerate(zip(ks, itertools.cycle(_DRAWS_PER_CENTRE))):
-        centres = _kmeans_plus_plus(drawn, weights, k, draws, np.random.default_rng([seed, run]))
-        for _ in range(_CANDIDATE_PASSES):
-            (fit,) = _clusterings([centres], _cluster_sums([centres], drawn, weights))
-            centres = fit.moved()
-            if fit.has_converged():
-                break
-        starts.append(centres)
-    return starts
-
-
-def random_starts(
-    rows: DataFrame, key: str, columns: Sequence[str], ks: Sequence[int], seed: int = DEFAULT_SEED
-) -> list[np.ndarray]:
-    """Starting centres for one run per k: points drawn evenly."""
-    drawn, _, _ = _draw(rows, key, columns, "1D", seed)
-    rng = np.random.default_rng(seed)
-    return [rng.choice(drawn, k, replace=len(drawn) < k) for k in ks]
+    summaries = micro_clusters(points, [_CANDIDATES_PER_CENTRE * k for k in ks], rng)
+    return [
+        cluster_weighted(summary.moved(), summary.sizes, k, rng).moved()
+        for summary, k in zip(summaries, ks, strict=True)
+    ]
+
+
+def random_starts(points: Points, ks: Sequence[int], rng: np.random.Generator) -> list[np.ndarray]:
+    """Starting centres for one run per k: points drawn evenly, and again if there are too few."""
+    samples = zip(points.draw(ks, rng), ks, strict=True)
+    return [drawn.take(range(k), axis=0, mode="wrap") for drawn, k in samples]
+
+
+def micro_clusters(points: Points, sizes: Sequence[int], rng: np.random.Generator) -> list[Clustering]:
+    """Independent summaries of all points, each by about ``size`` well-spread small clusters.
+
+    After one even draw, two passes draw points that are far from those drawn before, and a last
+    pass assigns every point to the nearest.
+    """
+    candidates = points.draw([1] * len(sizes), rng)
+    for _ in range(2):
+        further = points.draw([size // 2 for size in sizes], rng, candidates)
+        candidates = [np.concatenate(pair) for pair in zip(candidates, further, strict=True)]
+    return points.measure(candidates)
+
+
+def cluster_weighted(
+    centres: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
+) -> Clustering:
+    """Merge small clusters, given by their centres and sizes, into k by k-means++ and Lloyd's steps."""
+    merged = _kmeans_plus_plus(centres, weights, k, 2 + int(np.log(k)), rng)
+    for _ in range(_MAX_SUMMARY_STEPS):
+        fit = _assigned(merged, centres, weights)
+        if fit.has_converged():
+            return fit
+        merged = fit.moved()
+    raise RuntimeError(f"Merging clusters did not converge in {_MAX_SUMMARY_STEPS} steps")
 
 
 def elbow(inertias: Mapping[int, float], centred: bool = False) -> int:
@@ -225,18 +250,19 @@ def in_rising_order(centres: np.ndarray, axis: int) -> np.ndarray:
     return centres[np.argsort(centres[:, axis], kind="stable")]
 
 
-def _draw(
-    rows: DataFrame, key: str, columns: Sequence[str], importance: str, seed: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Weighted sampling without replacement: the points whose exponential clocks ring first."""
-    clock = f"-ln({uniform(key_hash(key, 'kmeans', seed))}) / _importance"
-    weighed = rows.selectExpr(quoted(key), *all_quoted(columns), f"{importance} AS _importance")
-    timed = as_doubles(weighed, [*all_quoted(columns), "_importance", clock])
-    drawn = timed.orderBy(timed.columns[-1]).limit(_CANDIDATES).toArrow()
-    if drawn.num_rows == 0:
-        raise ValueError("There are no points to cluster")
-    values = as_matrix(drawn)
-    return np.ascontiguousarray(values[:, :-2]), values[:, -2], values[:, -1]
+def _deadlines(wanted: np.ndarray, points: int) -> np.ndarray:
+    """The time by which ten deviations more clocks than are wanted should have rung."""
+    share = (wanted + 10 * np.sqrt(wanted) + 50) / max(points, 1)
+    return np.where(share < 1, -np.log1p(-np.where(share < 1, share, 0)), np.inf)
+
+
+def _nearest_squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    closeness = centres @ points.T - np.vecdot(centres, centres)[:, None] / 2
+    return np.vecdot(points, points) - 2 * closeness.max(axis=0)
+
+
+def _assigned(centres: np.ndarray, points: np.ndarray, weights: np.ndarray | None = None) -> Clustering:
+    return _clusterings([centres], _cluster_sums([centres], points, weights))[0]
 
 
 def _kmeans_plus_plus(
@@ -274,13 +300,6 @@ def _cluster_sums(
     return np.concatenate(sums)
 
 
-def _batch_sums(
-    runs: Sequence[np.ndarray], start: int, size: int, pooled: int, block: np.ndarray
-) -> np.ndarray:
-    """The sums of one batch of a numbered pool, starting over if the pool runs out."""
-    return _cluster_sums(runs, block[(block[:, -1] - start) % pooled < size, :-1])
-
-
 def _clusterings(runs: Sequence[np.ndarray], totals: np.ndarray) -> list[Clustering]:
     clusterings = []
     for centres, own in zip(runs, np.split(totals, np.cumsum([len(run) for run in runs]))):

@@ -1,12 +1,12 @@
 """What logistic and least-squares models share: their design matrix, and scoring in plain SQL."""
 
 import itertools
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.functions.expressions import (
     all_quoted,
@@ -17,11 +17,14 @@ from cohortkit.functions.expressions import (
     quoted,
     wide_constant,
 )
-from cohortkit.models.features import CategoryFeature, FeatureEncoder, with_codes
+from cohortkit.models.categories import CategoryFeature, looked_up, with_codes
+from cohortkit.models.features import FeatureEncoder
 from cohortkit.operators.metrics import PREDICTION
 
 # A column with more values than this is wide: its indicators stay out of the design matrix.
 DENSE_VALUES = 128
+# A column with more weights than this gets them by a join instead of from the plan.
+INLINE_WEIGHTS = 10_000
 
 
 @dataclass(frozen=True)
@@ -33,22 +36,27 @@ class LinearModel:
     intercept: float
     logistic: bool = False
 
-    @classmethod
-    def from_dict(cls, saved: Mapping[str, Any]) -> "LinearModel":
-        return cls(**{**saved, "encoder": FeatureEncoder.from_dict(saved["encoder"])})
+    def weights_by_column(self) -> dict[str, list[float]]:
+        """A one-hot column's weights in code order, and any other column's single weight."""
+        sizes = {feature.name: len(feature.values) for feature in self.encoder.one_hot}
+        weights = iter(self.weights)
+        return {name: list(itertools.islice(weights, sizes.get(name, 1))) for name in self.encoder.columns}
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``score`` and ``prediction`` for a logistic model, and ``estimate`` for any other."""
         source, encoded = self.encoder.expressions(rows)
-        one_hot = {feature.name: len(feature.values) for feature in self.encoder.one_hot}
-        weights = iter(self.weights)
+        one_hot, weights = {feature.name for feature in self.encoder.one_hot}, self.weights_by_column()
         terms = [wide_constant(self.intercept, quoted(self.encoder.columns[0]))]
-        for name, value in encoded.items():
-            if name in one_hot:
-                by_code = [0.0, *itertools.islice(weights, one_hot[name])]
-                terms.append(f"{number_array(by_code)}[{value} + 1]")
+        for index, (name, value) in enumerate(encoded.items()):
+            own = weights[name]
+            if name not in one_hot:
+                terms.append(f"{literal(own[0])} * coalesce({value}, 0)")
+            elif len(own) <= INLINE_WEIGHTS:
+                terms.append(f"{number_array([0.0, *own])}[{value} + 1]")
             else:
-                terms.append(f"{literal(next(weights))} * coalesce({value}, 0)")
+                by_code = weight_table(rows.sparkSession, own)
+                source = looked_up(source, value, by_code, len(own), f"_weight_{index}")
+                terms.append(f"coalesce(_weight_{index}, 0)")
         margin, kept = balanced_sum(terms), all_quoted(rows.columns)
         if not self.logistic:
             return source.selectExpr(*kept, f"{margin} AS estimate")
@@ -56,6 +64,12 @@ class LinearModel:
         return scored.selectExpr("*", f"{PREDICTION} AS prediction")
 
 
+def weight_table(spark: SparkSession, weights: Sequence[float]) -> DataFrame:
+    """Each ``code`` with its ``weight``."""
+    columns = {"code": np.arange(len(weights), dtype=np.int32), "weight": np.array(weights, float)}
+    return spark.createDataFrame(pa.table(columns))
+
+
 def with_scaled_axes(rows: DataFrame, encoder: FeatureEncoder) -> tuple[DataFrame, list[str]]:
     """Rows with their scaled features as extra columns, and the names of those."""
     source, scaled = encoder.expressions(rows)
@@ -78,7 +92,7 @@ class Design:
         self.shifts, self.factors = scales[:, :1], learned / scales[:, 1:]
         self.scaled_fills = np.nan_to_num((fills - self.shifts) * self.factors)
         self.own_codes = [
-            np.array([*feature.codes_of(common.values), -1])
+            np.append(feature.codes_of(common), -1)
             for feature, common in zip(encoder.categories, shared, strict=True)
         ]
         sizes = dict(enumerate(len(feature.values) for feature in encoder.one_hot))
@@ -124,10 +138,8 @@ def shared_inputs(
     rows: DataFrame, encoders: Sequence[FeatureEncoder]
 ) -> tuple[DataFrame, list[str], list[Design]]:
     """Rows, block columns and designs with which encoders of the same columns share one block."""
-    shared = [
-        CategoryFeature(same[0].name, [*sorted({v for f in same for v in f.values} - {None}), None])
-        for same in zip(*(encoder.categories for encoder in encoders), strict=True)
-    ]
+    by_column = zip(*(encoder.categories for encoder in encoders), strict=True)
+    shared = [CategoryFeature.common_to(same) for same in by_column]
     source, codes = with_codes(rows, shared)
     numbers = [number(feature.name) for feature in encoders[0].numeric]
     return source, [*numbers, *codes], [Design(encoder, shared) for encoder in encoders]

@@ -1,11 +1,12 @@
 """Least squares, ridge, lasso and elastic net.
 
 Squared error depends on the rows only through their Gram matrix. One scan sums it, and any number
-of penalties are then solved from it. Models with too many indicators for that go to MLlib.
+of penalties are then solved from it. With too many indicators for that matrix, the same optimum is
+reached in passes over the rows: by conjugate gradients, or by MLlib if there is an L1 penalty.
 """
 
 import functools
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,12 +16,16 @@ from pyspark.sql import DataFrame
 from cohortkit.functions.expressions import all_quoted, literal, named, number, quoted
 from cohortkit.models.features import FeatureEncoder, FeatureSpec
 from cohortkit.models.linear import Design, LinearModel, shared_inputs
-from cohortkit.operators.blocks import reduce_rows
+from cohortkit.operators.blocks import RowBlocks, cached_blocks, reduce_rows
 from cohortkit.operators.cleaning import complete_rows
 from cohortkit.operators.metrics import regression_metrics
 from cohortkit.runtime import cached, in_parallel, only_row
 
-_MAX_SWEEPS = 100_000
+MAX_SWEEPS = 100_000
+MAX_PASSES = 10_000
+
+# Conjugate gradients end once the residual has shrunk to this share of its first length.
+_RESIDUAL_SHARE = 1e-10
 
 
 @dataclass(frozen=True)
@@ -65,7 +70,13 @@ def fit_regressions(
         encoder = features.fit(training)
         source, inputs, (design,) = shared_inputs(training, [encoder])
         if design.wide:
-            return dict(zip(penalties, _with_mllib(training, encoder, target, penalties.values())))
+            smooth = {name: penalty for name, penalty in penalties.items() if not penalty.l1}
+            sparse = {name: penalty for name, penalty in penalties.items() if penalty.l1}
+            models = _with_mllib(training, encoder, target, sparse) if sparse else {}
+            with cached_blocks(source, [*inputs, quoted(target)]) as blocks:
+                for name, solved in _conjugate_gradients(blocks, design, smooth).items():
+                    models[name] = design.model(encoder, solved, logistic=False)
+            return {name: models[name] for name in penalties}
         gram = reduce_rows(source, [*inputs, quoted(target)], functools.partial(_gram, design))
     if gram[-1, -1] == 0:
         raise ValueError(f"There are no rows to learn {target} from")
@@ -125,20 +136,72 @@ def _shortest_solution(curvature: np.ndarray, pull: np.ndarray) -> np.ndarray:
 def _coordinate_descent(curvature: np.ndarray, pull: np.ndarray, l1: float) -> np.ndarray:
     """Soft-threshold one weight at a time (Friedman, Hastie and Tibshirani 2010)."""
     weights, diagonal = np.zeros(len(pull)), np.diag(curvature)
-    for _ in range(_MAX_SWEEPS):
+    for _ in range(MAX_SWEEPS):
         before = weights.copy()
         for j in np.flatnonzero(diagonal > 0):
             free = pull[j] - curvature[j] @ weights + diagonal[j] * weights[j]
             weights[j] = (max(free - l1, 0) + min(free + l1, 0)) / diagonal[j]
         if np.allclose(weights, before, rtol=1e-10, atol=1e-12):
-            break
-    return weights
+            return weights
+    raise RuntimeError(f"Coordinate descent did not converge in {MAX_SWEEPS} sweeps")
+
+
+def _conjugate_gradients(
+    blocks: RowBlocks, design: Design, penalties: Mapping[str, Penalty]
+) -> dict[str, np.ndarray]:
+    """Solve the normal equations of centred features, for all penalties in the same passes.
+
+    Without preconditioning, steps from zero never leave the span of the rows. So where several
+    weights fit equally well, the shortest are found.
+    """
+    at = design.dense - 1
+    sums, with_target = blocks.total(functools.partial(_column_sums, design))
+    n, means = sums[at], sums / sums[at]
+    l2 = np.array([penalty.l2_for(n) for penalty in penalties.values()])[:, None]
+    residuals = np.tile((with_target - means * with_target[at]) / n, (len(penalties), 1))
+    weights, directions = np.zeros_like(residuals), residuals.copy()
+    squares = np.vecdot(residuals, residuals)
+    enough = _RESIDUAL_SHARE**2 * (squares + (with_target[at] / n) ** 2)
+    for _ in range(MAX_PASSES):
+        if not (moving := squares > enough).any():
+            weights[:, at] = with_target[at] / n - weights @ means
+            return dict(zip(penalties, weights, strict=True))
+        steps = directions[moving]
+        centred = steps.copy()
+        centred[:, at] = -steps @ means
+        products = blocks.total(functools.partial(_normal_products, design, centred))
+        bent = (products - products[:, [at]] * means) / n + l2[moving] * steps
+        lengths = (squares[moving] / np.vecdot(steps, bent))[:, None]
+        weights[moving] += lengths * steps
+        residuals[moving] -= lengths * bent
+        before, squares = squares[moving], np.vecdot(residuals, residuals)
+        directions[moving] = residuals[moving] + (squares[moving] / before)[:, None] * steps
+    raise RuntimeError(f"Least squares did not converge in {MAX_PASSES} passes")
+
+
+def _column_sums(design: Design, block: np.ndarray) -> np.ndarray:
+    """Each feature's sum, and the sum of its products with the target."""
+    x, entries = design.matrix(block), design.wide_entries(block)
+    return np.array([_weighted_sums(design, x, entries, by) for by in (x[:, -1], block[:, -1])])
+
+
+def _normal_products(design: Design, coefficients: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """For each set of coefficients, the features' products with the estimates that it gives."""
+    x, (rows, slots) = design.matrix(block), design.wide_entries(block)
+    estimates = (x @ own[: design.dense] + np.bincount(rows, own[slots], len(x)) for own in coefficients)
+    return np.array([_weighted_sums(design, x, (rows, slots), by) for by in estimates])
+
+
+def _weighted_sums(
+    design: Design, x: np.ndarray, entries: tuple[np.ndarray, np.ndarray], by: np.ndarray
+) -> np.ndarray:
+    rows, slots = entries
+    return np.append(by @ x, np.bincount(slots, by[rows], design.width)[design.dense :])
 
 
 def _with_mllib(
-    rows: DataFrame, encoder: FeatureEncoder, target: str, penalties: Iterable[Penalty]
-) -> list[LinearModel]:
-    """Where least squares has no unique solution, MLlib returns one of them, not the shortest."""
+    rows: DataFrame, encoder: FeatureEncoder, target: str, penalties: Mapping[str, Penalty]
+) -> dict[str, LinearModel]:
     vectors = encoder.with_vector(rows, "_features").selectExpr(
         "_features AS features", f"{number(target)} AS label"
     )
@@ -149,11 +212,14 @@ def _with_mllib(
         strength = penalty.l1 + penalty.l2_for(labels["n"]) * labels["deviation"]
         fitted = LinearRegression(
             regParam=strength,
-            elasticNetParam=penalty.l1 / strength if strength else 0.0,
+            elasticNetParam=penalty.l1 / strength,
             standardization=False,
-            maxIter=1000,
-            tol=1e-10,
+            maxIter=MAX_PASSES,
+            tol=1e-12,
         ).fit(vectors)
+        if fitted.summary.totalIterations >= MAX_PASSES:
+            raise RuntimeError(f"The penalised fit did not converge in {MAX_PASSES} passes")
         return LinearModel(encoder, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
-    return in_parallel(rows.sparkSession, *(functools.partial(solve, p) for p in penalties))
+    steps = (functools.partial(solve, penalty) for penalty in penalties.values())
+    return dict(zip(penalties, in_parallel(rows.sparkSession, *steps), strict=True))

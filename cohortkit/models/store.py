@@ -1,62 +1,76 @@
 """Saving fitted models with their feature preparation, and loading them for later scoring.
 
-A saved model is a folder with a readable ``model.json``. Trees lie beside it as Parquet. Nothing is
-pickled, so loading a model runs no code.
+A saved model is a folder with a readable ``model.json``. Trees and large vocabularies lie beside it
+as Parquet. Nothing is pickled, so loading a model runs no code.
 """
 
 import dataclasses
+import functools
 from collections.abc import Callable
 from typing import Any
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import SparkSession
 
 from cohortkit.models.boosting import BoostedModel
+from cohortkit.models.categories import ValueTable
 from cohortkit.models.features import FeatureEncoder
 from cohortkit.models.forest import ForestModel, ForestSettings
-from cohortkit.models.forest.cells import CROWN_SCHEMA, Layout, split_rule
-from cohortkit.models.forest.trees import NODE, Trees
 from cohortkit.models.kmeans import KMeansModel
 from cohortkit.models.linear import LinearModel
 from cohortkit.models.pca import PcaModel
+from cohortkit.models.segmentation import Segmentation
 from cohortkit.models.trials import Model
+from cohortkit.runtime import in_parallel
 from cohortkit.sources import files
 from cohortkit.sources.outputs import OutputFolder
 
-_PLAIN_KINDS = {
-    kind.__name__: kind for kind in (FeatureEncoder, LinearModel, KMeansModel, PcaModel)
+_KINDS = {
+    kind.__name__: kind
+    for kind in (FeatureEncoder, LinearModel, KMeansModel, PcaModel, Segmentation, ForestModel, BoostedModel)
 }
-_FOREST_FIELDS = ("key", "regression", "label_range", "seed", "cell_rows")
 
 
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
     """Write an encoder or a model into a new folder."""
     kind = type(model).__name__
-    if isinstance(model, ForestModel):
-        state = _save_forest(spark, model, path)
-    elif isinstance(model, BoostedModel):
-        model.trees.save(f"{path}/trees")
-        state = {"encoder": dataclasses.asdict(model.encoder)}
-    elif kind in _PLAIN_KINDS:
-        state = dataclasses.asdict(model)
-    else:
+    if kind not in _KINDS:
         raise TypeError(f"Cannot save a {kind}")
     encoder = model if isinstance(model, FeatureEncoder) else model.encoder
-    saved = {"kind": kind, "feature_order": encoder.feature_names, "state": state}
+    state = _save_encoder(encoder, path)
+    if model is not encoder:
+        state = vars(model) | {"encoder": state}
+    if isinstance(model, ForestModel):
+        batches = enumerate(state.pop("batches"))
+        in_parallel(spark, *(functools.partial(one.save, f"{path}/trees/{i:04d}") for i, one in batches))
+        state["settings"] = dataclasses.asdict(model.settings)
+    elif isinstance(model, BoostedModel):
+        state.pop("trees").save(f"{path}/trees")
+    listed = not any(isinstance(feature.values, ValueTable) for feature in encoder.categories)
+    saved = {
+        "kind": kind,
+        "numeric_features": [feature.name for feature in encoder.numeric],
+        "categorical_features": [feature.name for feature in encoder.categories],
+        "feature_order": encoder.feature_names if listed else encoder.columns,
+        "state": state,
+    }
     files.write_json(spark, f"{path}/model.json", saved)
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
     saved = files.read_json(spark, f"{path}/model.json")
-    kind, state = saved["kind"], saved["state"]
-    if kind == ForestModel.__name__:
-        return _load_forest(spark, state, path)
-    if kind == BoostedModel.__name__:
-        encoder = FeatureEncoder.from_dict(state["encoder"])
-        return BoostedModel(encoder, GBTClassificationModel.load(f"{path}/trees"))
-    return _PLAIN_KINDS[kind].from_dict(state)
+    kind, state = _KINDS[saved["kind"]], saved["state"]
+    if kind is FeatureEncoder:
+        return _load_encoder(spark, state, path)
+    state["encoder"] = _load_encoder(spark, state["encoder"], path)
+    if kind is ForestModel:
+        folders = (f"{path}/trees/{name}" for name in files.child_names(spark, f"{path}/trees"))
+        loads = (functools.partial(RandomForestRegressionModel.load, folder) for folder in folders)
+        state |= {"settings": ForestSettings(**state["settings"]), "batches": in_parallel(spark, *loads)}
+    elif kind is BoostedModel:
+        state["trees"] = GBTClassificationModel.load(f"{path}/trees")
+    return kind(**state)
 
 
 def publish_model(out: OutputFolder, name: str, model: Model) -> str:
@@ -70,31 +84,20 @@ def saved_model(out: OutputFolder, name: str, fit: Callable[[], Model]) -> Model
     return load_model(out.spark, path)
 
 
-def _save_forest(spark: SparkSession, forest: ForestModel, path: str) -> dict[str, Any]:
-    small = isinstance(forest.crowns, pa.Table)
-    crowns = spark.createDataFrame(forest.crowns, CROWN_SCHEMA) if small else forest.crowns
-    files.write_table(crowns, f"{path}/crowns")
-    return {
-        **{name: getattr(forest, name) for name in _FOREST_FIELDS},
-        "encoder": dataclasses.asdict(forest.encoder),
-        "settings": dataclasses.asdict(forest.settings),
-        "small": small,
-        "trunk_roots": forest.layout.trunks.roots,
-        "trunk_nodes": forest.layout.trunks.nodes,
-        "cell_counts": forest.layout.cell_counts,
-    }
+def _save_encoder(encoder: FeatureEncoder, path: str) -> dict[str, Any]:
+    def plain(index: int, values: Any) -> Any:
+        if not isinstance(values, ValueTable):
+            return values
+        files.write_table(values.rows, f"{path}/values/{index}")
+        return {"size": values.size, "null_code": values.null_code}
+
+    return dataclasses.asdict(encoder.with_values(plain))
+
 
+def _load_encoder(spark: SparkSession, state: dict[str, Any], path: str) -> FeatureEncoder:
+    def restored(index: int, values: Any) -> Any:
+        if not isinstance(values, dict):
+            return values
+        return ValueTable(files.read_table(spark, f"{path}/values/{index}"), **values)
 
-def _load_forest(spark: SparkSession, state: dict[str, Any], path: str) -> ForestModel:
-    encoder = FeatureEncoder.from_dict(state["encoder"])
-    rule = split_rule(encoder, state["regression"])
-    nodes = np.array([tuple(node) for node in state["trunk_nodes"]], dtype=NODE)
-    trunks = Trees(np.array(state["trunk_roots"]), nodes)
-    crowns = files.read_table(spark, f"{path}/crowns", schema=CROWN_SCHEMA)
-    return ForestModel(
-        **{name: state[name] for name in _FOREST_FIELDS},
-        encoder=encoder,
-        settings=ForestSettings(**state["settings"]),
-        layout=Layout(rule, trunks, np.array(state["cell_counts"])),
-        crowns=crowns.toArrow() if state["small"] else crowns,
-    )
+    return FeatureEncoder.from_dict(state).with_values(restored)

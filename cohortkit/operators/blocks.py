@@ -58,10 +58,10 @@ class RowBlocks:
     partitions: int
     width: int
 
-    def total(self, measure: Measure) -> np.ndarray:
-        """Sum ``measure`` over all blocks: one pass."""
-        partials = _measure_partitions(self.packed, _unpack, measure, np.add)
-        total = _merge_partials(partials, self.partitions, np.add)
+    def total(self, measure: Measure, merge: Merge = np.add) -> np.ndarray:
+        """Merge ``measure`` over all blocks: one pass."""
+        partials = _measure_partitions(self.packed, _unpack, measure, merge)
+        total = _merge_partials(partials, self.partitions, merge)
         return measure(np.empty((0, self.width))) if total is None else total
 
     def count(self) -> int:

@@ -238,8 +238,10 @@ def _minimise_cross_entropy(x: np.ndarray, targets: np.ndarray, weights: np.ndar
             return line - step
         while loss(line - step) > loss(line):
             step /= 2
+        if np.array_equal(line - step, line):
+            return line
         line = line - step
-    return line
+    raise RuntimeError(f"The sigmoid did not converge in {_MAX_NEWTON_STEPS} steps")
 
 
 def _pool(

@@ -6,15 +6,16 @@ A student is a point of 21 coordinates: gaps get the median, and every column is
 import statistics
 import time
 from contextlib import AbstractContextManager
+from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.models import kmeans
 from cohortkit.models.features import FeatureEncoder, FeatureSpec
-from cohortkit.models.kmeans import KMeansModel, Points
+from cohortkit.models.kmeans import Clustering, KMeansModel, Points
 from cohortkit.models.store import publish_model
-from cohortkit.operators.profiling import group_means, pooled_moments
+from cohortkit.operators.profiling import FENCE_TOLERANCE, WHISKER_REACH, group_means, pooled_moments
 from cohortkit.operators.silhouette import silhouette_by_group, silhouette_of_centres
 from cohortkit.operators.splits import sample_rows
 from cohortkit.plans.students import MEASURES, NUMERIC_FEATURES, RECORD, STUDENT
@@ -61,13 +62,13 @@ def kmeans_select_k(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = OutputFolder.for_job(spark, out_dir, "kmeans_select_k")
     graduates, encoder = graduates_with_scaling(spark, data_dir)
     with _cached_points(graduates, encoder) as points:
-        fits, _ = in_parallel(
+        fits, sample, _ = in_parallel(
             spark,
             lambda: kmeans.fit_kmeans(points, SWEPT_K),
+            lambda: sample_rows(points.rows, RECORD, SILHOUETTE_SAMPLE),
             lambda: report_scaling(out, graduates, encoder),
         )
         centres = {k: by_rising_grade(fit.centres) for k, fit in fits.items()}
-        sample = sample_rows(points.rows, RECORD, SILHOUETTE_SAMPLE)
         silhouettes = silhouette_of_centres(sample, NUMERIC_FEATURES, list(centres.values()))
     sweep = [
         {"k": k, "inertia": fits[k].inertia, "silhouette": silhouette}
@@ -116,37 +117,54 @@ def cluster_outcome_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def kmeans_compare_starts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Compare spread-out with purely random starts, over twenty single runs each.
+def compared_starts(
+    out: OutputFolder, graduates: DataFrame, encoder: FeatureEncoder
+) -> tuple[dict[str, list[Clustering]], dict[str, dict[str, Any]]]:
+    """Twenty independent runs per kind of start, and each kind's summary.
 
-    Delivers ``restarts.csv``, and in ``starts.json`` each kind's inertias and mean fit time.
+    Delivers ``restarts.csv``, and the summaries in ``starts.json``: the moments and the box plot of
+    the inertias, and the time. The runs of a kind share their passes, so ``mean_fit_seconds`` is
+    a twentieth of ``joint_fit_seconds`` and not the time that one run would take alone.
     """
-    out = OutputFolder.for_job(spark, out_dir, "kmeans_compare_starts")
     runs, summaries = {}, {}
-    with _cached_points(*graduates_with_scaling(spark, data_dir)) as points:
+    with _cached_points(graduates, encoder) as points:
         for init in ("spread", "random"):
             started = time.perf_counter()
             runs[init] = kmeans.kmeans_runs(points, [CLUSTERS], COMPARED_RESTARTS, init)[CLUSTERS]
-            inertias = [run.inertia for run in runs[init]]
+            seconds, inertias = time.perf_counter() - started, [run.inertia for run in runs[init]]
             summaries[init] = {
-                "mean_fit_seconds": (time.perf_counter() - started) / COMPARED_RESTARTS,
+                "joint_fit_seconds": seconds,
+                "mean_fit_seconds": seconds / COMPARED_RESTARTS,
                 "mean_inertia": statistics.mean(inertias),
                 "std_inertia": statistics.pstdev(inertias),
                 "min_inertia": min(inertias),
                 "max_inertia": max(inertias),
+                "box": _box(inertias),
             }
     restarts = [
-        ({"init": init, "restart": restart, "inertia": run.inertia}, run)
+        {"init": init, "restart": restart, "inertia": run.inertia}
         for init, of_init in runs.items()
         for restart, run in enumerate(of_init)
     ]
-    out.csv("restarts", [row for row, _ in restarts])
+    out.csv("restarts", restarts)
     out.json("starts", summaries)
+    return runs, summaries
+
+
+def kmeans_compare_starts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Compare spread-out with purely random starts, over twenty single runs each.
+
+    Delivers ``restarts.csv``, and in ``starts.json`` each kind's inertias and fit time.
+    """
+    out = OutputFolder.for_job(spark, out_dir, "kmeans_compare_starts")
+    runs, summaries = compared_starts(out, *graduates_with_scaling(spark, data_dir))
     described = (
-        row | summaries[row["init"]] | {"centres": by_rising_grade(run.centres).tolist()}
-        for row, run in restarts
+        {"init": init, "restart": restart, "inertia": run.inertia, **summaries[init]}
+        | {"centres": by_rising_grade(run.centres).tolist()}
+        for init, of_init in runs.items()
+        for restart, run in enumerate(of_init)
     )
     schema = """
         init string, restart int, centres array<array<double>>, inertia double,
@@ -164,7 +182,7 @@ def kmeans_compare_minibatch(
     """
     out = OutputFolder.for_job(spark, out_dir, "kmeans_compare_minibatch")
     with _cached_points(*graduates_with_scaling(spark, data_dir)) as points:
-        n, started = points.count(), time.perf_counter()
+        n, started = points.size, time.perf_counter()
         full = kmeans.fit_kmeans(points, [CLUSTERS])[CLUSTERS]
         between = time.perf_counter()
         minibatch = kmeans.fit_minibatch_kmeans(points, CLUSTERS)
@@ -201,6 +219,20 @@ def _cached_points(graduates: DataFrame, encoder: FeatureEncoder) -> AbstractCon
     return kmeans.cached_points(as_points(graduates, encoder), RECORD, NUMERIC_FEATURES)
 
 
+def _box(values: list[float]) -> dict[str, Any]:
+    q1, median, q3 = statistics.quantiles(values, method="inclusive")
+    reach = WHISKER_REACH * (q3 - q1) + FENCE_TOLERANCE
+    inside = [value for value in values if q1 - reach <= value <= q3 + reach]
+    return {
+        "q1": q1,
+        "median": median,
+        "q3": q3,
+        "low_whisker": min(q1, *inside),
+        "high_whisker": max(q3, *inside),
+        "outliers": sorted(value for value in values if value not in inside),
+    }
+
+
 def _two_clusters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, KMeansModel]:
     graduates, encoder = graduates_with_scaling(spark, data_dir)
     with _cached_points(graduates, encoder) as points:

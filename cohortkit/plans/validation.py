@@ -136,15 +136,14 @@ def nested_cross_validation(
     Delivers ``results.json``.
     """
     out = OutputFolder.for_job(spark, out_dir, "nested_cross_validation")
-    rows = assign_folds(load(spark, data_dir, "graduates"), RECORD, FOLDS, stratify=LABEL)
+    graduates = load(spark, data_dir, "graduates").select(RECORD, LABEL, *LOGISTIC.features.columns)
+    rows = assign_folds(graduates, RECORD, FOLDS, stratify=LABEL)
     outer_folds = selection.nested_cross_validate(
         LOGISTIC, rows, RECORD, LABEL, SEARCHED_PENALTIES, FOLDS, SEARCH_FOLDS
     )
     scores = [outer.outcome.f1 for outer in outer_folds]
-    out.json(
-        "results",
-        {"outer_f1": scores, "mean": statistics.fmean(scores), "std": statistics.pstdev(scores)},
-    )
+    mean, deviation = statistics.fmean(scores), statistics.pstdev(scores)
+    out.json("results", {"outer_f1": scores, "mean": mean, "std": deviation, "two_std": 2 * deviation})
     candidates = (
         {
             "outer_fold": fold,

@@ -10,9 +10,12 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+
+from cohortkit.functions.expressions import array, quoted
 
 LOCAL_ROWS = 100_000
+LOCAL_BYTES = 32 << 20
 PARALLEL_JOBS = 8
 
 
@@ -39,30 +42,41 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached inside the block. A cache that the caller made is left alone.
-
-    The cache is filled at once, so that concurrent jobs do not each compute the same partitions.
-    """
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` from their first use in the block. A cache that the caller made is left alone."""
     level = rows.storageLevel
     if level.useMemory or level.useDisk:
         yield rows
         return
     try:
-        rows.persist().count()
-        yield rows
+        yield rows.persist()
     finally:
         rows.unpersist()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``persisted``, but filled at once, so that concurrent jobs do not each compute it."""
+    with persisted(rows):
+        rows.count()
+        yield rows
+
+
 def settled(summary: DataFrame) -> DataFrame:
-    """Compute a summary once: as a local relation if it proves small, else as a checkpoint."""
+    """Compute a summary once: as a local relation if it proves small, else as a checkpoint.
+
+    Small is at most ``LOCAL_ROWS`` rows, whose texts and arrays take at most ``LOCAL_BYTES``.
+    """
     if summary.isLocal():
         return summary
-    head = summary.limit(LOCAL_ROWS + 1).toArrow()
-    if head.num_rows > LOCAL_ROWS:
-        return checkpointed(summary)
-    return summary.sparkSession.createDataFrame(head, summary.schema)
+    varying = StringType | BinaryType | ArrayType | MapType | StructType
+    texts = (f"string({quoted(f.name)})" for f in summary.schema if isinstance(f.dataType, varying))
+    row_bytes = f"octet_length(concat_ws('', CAST({array(texts)} AS array<string>)))"
+    with persisted(summary):
+        sizes = summary.selectExpr(row_bytes).limit(LOCAL_ROWS + 1).toArrow()[0].to_numpy()
+        if len(sizes) > LOCAL_ROWS or sizes.sum() > LOCAL_BYTES:
+            return checkpointed(summary.select("*"))
+        return summary.sparkSession.createDataFrame(summary.select("*").toArrow(), summary.schema)
 
 
 def collect_bounded(summary: DataFrame, what: str, limit: int = 1_000_000) -> list[dict[str, Any]]:

@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortkit.functions.hashing import DEFAULT_SEED
 from cohortkit.models import kmeans
 from cohortkit.models.store import saved_model
 from cohortkit.plans.clustering import CLUSTERS, as_points, by_rising_grade, graduates_with_scaling
@@ -15,6 +16,8 @@ from cohortkit.sources.spreading import spread
 from cohortkit.sources.tables import load, load_stream
 from cohortkit.streaming.batches import run_available
 
+MICRO_CLUSTERS = 128
+
 _RESULT_SCHEMA = "cluster int, centre array<double>, n bigint, inertia double"
 
 
@@ -23,8 +26,9 @@ def stream_kmeans_centres(
 ) -> DataFrame:
     """Move two centres batch by batch, never revisiting earlier points, then measure them on all.
 
-    The ``scaling`` is learned and saved beforehand. The first batch that has points gives the
-    starting centres. From then on each centre is the running mean of the points that it has won.
+    The ``scaling`` is learned and saved beforehand. All points so far are remembered as a fixed
+    number of small clusters. Each batch is merged into those, and the two centres are then found
+    among them afresh, so that an untypical first batch or sorted input cannot mislead them.
     ``centres`` holds the state after every batch, and a batch starts from that of the one before.
     """
     out = OutputFolder.for_job(spark, out_dir, "stream_kmeans_centres")
@@ -38,7 +42,7 @@ def stream_kmeans_centres(
 
     def handle(batch: DataFrame, number: int) -> None:
         def save(path: str) -> None:
-            files.write_json(spark, f"{path}/centres.json", _learn(batch, state_after(number - 1)))
+            files.write_json(spark, f"{path}/centres.json", _learn(batch, number, state_after(number - 1)))
 
         states.publish_once(batch_name(number), save)
 
@@ -55,14 +59,18 @@ def stream_kmeans_centres(
     return local_frame(spark, clusters, _RESULT_SCHEMA)
 
 
-def _learn(batch: DataFrame, state: dict | None) -> dict | None:
-    """The centres and the points each has won after this batch; None while there were no points."""
-    if state is None:
-        if batch.isEmpty():
-            return None
-        starts = kmeans.spread_starts(batch, RECORD, NUMERIC_FEATURES, [CLUSTERS] * kmeans.RESTARTS)
-        earlier = np.zeros(CLUSTERS)
-    else:
-        starts, earlier = [np.array(state["centres"])], np.array(state["sizes"])
-    fit = kmeans.measure_once(batch, NUMERIC_FEATURES, *starts)
-    return {"centres": fit.moved(earlier), "sizes": earlier + fit.sizes}
+def _learn(batch: DataFrame, number: int, state: dict | None) -> dict | None:
+    """The centres and the small clusters after this batch; None while there were no points."""
+    if batch.isEmpty():
+        return state
+    rng = np.random.default_rng([DEFAULT_SEED, number])
+    with kmeans.cached_points(batch, RECORD, NUMERIC_FEATURES) as points:
+        (summary,) = kmeans.micro_clusters(points, [MICRO_CLUSTERS], rng)
+    if state is not None:
+        centres = np.concatenate([state["micro_centres"], summary.moved()])
+        sizes = np.concatenate([state["micro_sizes"], summary.sizes])
+        summary = kmeans.cluster_weighted(centres, sizes, MICRO_CLUSTERS, rng)
+    centres, sizes = summary.moved(), summary.sizes
+    runs = (kmeans.cluster_weighted(centres, sizes, CLUSTERS, rng) for _ in range(kmeans.RESTARTS))
+    best = min(runs, key=lambda run: run.inertia)
+    return {"centres": best.moved(), "sizes": best.sizes, "micro_centres": centres, "micro_sizes": sizes}

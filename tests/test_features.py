@@ -2,9 +2,9 @@ import json
 
 import pytest
 
-from cohortkit.models import features
+from cohortkit.models import categories
 from cohortkit.models.features import FeatureSpec
-from cohortkit.models.store import load_model
+from cohortkit.models.store import load_model, save_model
 from cohortkit.operators.subsets import MEMBERSHIP
 from cohortkit.operators.vocabulary import column_modes, vocabulary_table
 from cohortkit.plans import preparation
@@ -27,17 +27,25 @@ def later(table):
     return table(SCHEMA, [(8, 1.1, 5.0, "cse", "mid"), (None, float("nan"), None, None, None)])
 
 
-@pytest.mark.parametrize("inline_limit", [128, 0])
-def test_gaps_are_filled_and_unseen_values_give_zeros(train, later, monkeypatch, inline_limit):
-    monkeypatch.setattr(features, "INLINE_VOCABULARY", inline_limit)
+@pytest.fixture(params=["", "INLINE_VALUES", "LISTED_BYTES", "LISTED_VALUES BROADCAST_VALUES"])
+def any_vocabulary(request, monkeypatch):
+    """Treat even a few values as too many for the plan, for memory or for a broadcast."""
+    for limit in request.param.split():
+        monkeypatch.setattr(categories, limit, 0)
+
+
+def test_gaps_are_filled_and_unseen_values_give_zeros(train, later, any_vocabulary):
     encoder = FeatureSpec(NUMERIC, ["branch"], ["tier"]).fit(train)
     assert encoder.feature_names == [*NUMERIC, "branch_CSE", "branch_Civil", "tier"]
     expected = [pytest.approx((6 / (8 / 3) ** 0.5, 1, 0, 0, 0, -1)), (0, 0, 0, 1, 0, 0)]
-    assert [tuple(row) for row in encoder.feature_table(later).collect()] == expected
-    assert [tuple(row.features) for row in encoder.with_vector(later).collect()] == expected
+    assert sorted(map(tuple, encoder.feature_table(later).collect()), reverse=True) == expected
+    vectors = [tuple(row.features) for row in encoder.with_vector(later).collect()]
+    assert sorted(vectors, reverse=True) == expected
 
 
-def test_without_filling_null_is_a_value_and_ranges_are_not_clipped(train, later):
+def test_without_filling_null_is_a_value_and_ranges_are_not_clipped(
+    spark, train, later, any_vocabulary, tmp_path
+):
     spec = FeatureSpec(
         NUMERIC,
         ["branch"],
@@ -47,7 +55,8 @@ def test_without_filling_null_is_a_value_and_ranges_are_not_clipped(train, later
         fill_text=False,
         ordinal_orders={"tier": ["low", "mid", "high"]},
     )
-    assert spec.fit(train).feature_table(later).collect() == [
+    save_model(spark, spec.fit(train), str(tmp_path))
+    assert load_model(spark, str(tmp_path)).feature_table(later).orderBy("branch_null").collect() == [
         (2, 1, None, 0, 0, 0, 1),
         (None, None, None, 0, 0, 1, -1),
     ]
@@ -67,11 +76,9 @@ def test_indicator_names_differ_by_more_than_case(table):
     assert encoder.feature_names == ["hostel_YES", "hostel_Yes#2", "hostel_null", "hostel_null#2"]
 
 
-def test_free_text_is_refused_until_rare_values_are_given_up(spark, monkeypatch):
-    monkeypatch.setattr(features, "MAX_VOCABULARY", 10)
+def test_rare_values_are_given_up_only_on_request(spark):
     rows = spark.range(100).selectExpr("if(id < 50, 'usual', string(id)) AS text")
-    with pytest.raises(ValueError, match="min_count"):
-        FeatureSpec(one_hot=["text"]).fit(rows)
+    assert len(FeatureSpec(one_hot=["text"]).fit(rows).feature_names) == 51
     assert FeatureSpec(one_hot=["text"], min_count=2).fit(rows).feature_names == ["text_usual"]
 
 

@@ -4,11 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cohortkit.models import linear, regression
+from cohortkit.models import categories, linear, regression
 from cohortkit.models.features import FeatureSpec
 from cohortkit.models.lines import fit_lines, line_moments
 from cohortkit.models.logistic import LogisticLearner, LogisticSettings
-from cohortkit.models.store import load_model
+from cohortkit.models.store import load_model, save_model
 from cohortkit.models.trials import Division
 from cohortkit.plans import salary
 from cohortkit.plans.students import MODEL_FEATURES, NOMINAL, ORDINAL, SALARY
@@ -60,6 +60,48 @@ def test_each_penalty_meets_its_optimality_conditions(spark, examples, design, v
     assert models["lasso"].weights[1] == 0
 
 
+def test_least_squares_is_the_shortest_solution_at_any_width(spark, examples):
+    rng = np.random.default_rng(2)
+    frame = examples.sample(1500, replace=True, random_state=rng).reset_index(drop=True)
+    frame["college"] = [f"c{number}" for number in rng.zipf(1.1, 1500) % 330]
+    train, spec = frame[:1000], FeatureSpec(["x"], ["college", "kind"])
+    known = pd.get_dummies(train[spec.one_hot]).columns
+    assert 250 < train.college.nunique() < frame.college.nunique()
+    indicators = pd.get_dummies(frame[spec.one_hot])[known]
+    x = np.column_stack([brute_force.z_scores(train, frame, ["x"]), indicators])
+    penalties = {"plain": regression.ols(), "ridge": regression.ridge(1)}
+    models = regression.fit_regressions(spark.createDataFrame(train).coalesce(1), spec, "amount", penalties)
+    for name, penalty in penalties.items():
+        estimates = models[name].transform(spark.createDataFrame(frame)).toPandas().estimate
+        expected = brute_force.least_squares(x[:1000], train.amount, x, penalty.ridge)
+        assert list(estimates) == pytest.approx(expected, abs=1e-5)
+
+
+def test_an_unconverged_fit_is_an_error(spark, examples, monkeypatch):
+    monkeypatch.setattr(regression, "MAX_SWEEPS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        regression.fit_regressions(spark.createDataFrame(examples), SPEC, "amount", {"": regression.lasso()})
+
+
+def test_a_quarter_million_values_each_get_a_weight(spark, tmp_path):
+    rows = spark.range(250_000).selectExpr("md5(string(id)) AS note", "id % 2 AS won")
+    save_model(spark, LogisticLearner(FeatureSpec(one_hot=["note"]), "won").fit(rows), str(tmp_path))
+    model = load_model(spark, str(tmp_path))
+    assert isinstance(model.encoder.one_hot[0].values, categories.ValueTable)
+    assert len(model.weights) == model.transform(rows).where("prediction = won").count() == 250_000
+
+
+def test_folds_learn_the_same_from_values_that_stay_a_table(spark, examples, monkeypatch):
+    rows = spark.createDataFrame(examples).selectExpr("* EXCEPT (kind)", "if(noise > .1, kind, NULL) AS kind")
+    divisions = [Division("kind != 'a'", "true"), Division("noise < 0.5", "true")]
+    listed = LogisticLearner(SPEC, "won").try_out(rows, divisions, [LogisticSettings()])
+    monkeypatch.setattr(categories, "LISTED_VALUES", 0)
+    tabled = LogisticLearner(SPEC, "won").try_out(rows, divisions, [LogisticSettings()])
+    for (first,), (second,) in zip(listed, tabled, strict=True):
+        assert first.scored == second.scored
+        assert first.model.weights == pytest.approx(second.model.weights)
+
+
 def test_the_logistic_model_reaches_its_optimum(spark, examples, design, vocabulary):
     learner, rows = LogisticLearner(SPEC, "won"), spark.createDataFrame(examples)
     ((trial,),) = learner.try_out(rows, [Division("true", "kind = 'a'")], [LogisticSettings(0.1)])

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortkit import runtime
 from cohortkit.__main__ import main
@@ -31,6 +32,14 @@ def test_only_small_summaries_become_local(spark, monkeypatch):
     assert (small.isLocal(), large.isLocal(), large.count()) == (True, False, 11)
 
 
+def test_a_few_long_rows_are_not_small_and_are_computed_once(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "LOCAL_BYTES", 1000)
+    calls = spark.sparkContext.accumulator(0)
+    long_text = F.udf(lambda _: calls.add(1) or "x" * 400)
+    summary = runtime.settled(spark.range(3).select(long_text("id").alias("text")))
+    assert (summary.isLocal(), len(summary.collect()), calls.value) == (False, 3, 3)
+
+
 def test_collecting_too_much_fails_instead_of_cutting_short(spark):
     with pytest.raises(ValueError, match="Too many things"):
         runtime.collect_bounded(spark.range(4), "things", limit=3)

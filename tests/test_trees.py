@@ -1,28 +1,17 @@
-import dataclasses
-import itertools
-
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import DataFrame
 
+from cohortkit.models import forest
 from cohortkit.models.boosting import fit_boosted
 from cohortkit.models.features import FeatureSpec
 from cohortkit.models.forest import ForestLearner, ForestSettings
-from cohortkit.models.forest.trees import LEAF, Limits, SplitRule, grow
 from cohortkit.models.selection import accuracy, cross_validate
 from cohortkit.models.store import load_model, save_model
+from tests.brute_force import roc_area
 
 SPEC = FeatureSpec(["x", "z"], ["kind"])
-SEEDS = np.arange(4, dtype=np.uint64)
-RULE = SplitRule(categorical=np.array([False, False, True]), tried=3)
-
-
-@pytest.fixture(scope="module")
-def cell():
-    rng = np.random.default_rng(6)
-    x = rng.integers(0, 12, (300, 3)).astype(np.float32)
-    return x, ((x[:, 0] > 4) ^ (x[:, 2] == 7) ^ (rng.random(300) < 0.2)).astype(float)
+LEARNER = ForestLearner(SPEC, "y", "id")
 
 
 @pytest.fixture(scope="module")
@@ -35,77 +24,44 @@ def examples(spark):
     return spark.createDataFrame(frame.assign(id=range(n)))
 
 
-def squared_error(y, goes_left):
-    return sum(side.var() * len(side) for side in (y[goes_left], y[~goes_left]) if len(side))
-
-
-def test_a_node_takes_the_best_of_all_splits(cell):
-    x, y = cell
-    for labels in (y, x[:, 1] ** 2, 1.0 * (x[:, 2] == 5)):
-        stump = grow(x, labels, RULE, Limits(max_depth=1), SEEDS[:1], bootstrap=False)
-        splits = [[x[:, 0] <= at, x[:, 1] <= at, x[:, 2] == at] for at in range(12)]
-        best = min(squared_error(labels, split) for split in itertools.chain(*splits))
-        assert squared_error(labels, stump.leaves(x, RULE)[0] == 1) == pytest.approx(best)
-
+def scores(model, rows):
+    return model.transform(rows).orderBy("id").toPandas()
 
-def test_leaves_hold_the_rows_that_they_were_grown_from(cell):
-    x, y = cell
-    wide = np.column_stack([np.random.default_rng(0).random((300, 2)), np.arange(300) % 100])
-    for features in (x, wide.astype(np.float32)):
-        tree = grow(features, y, RULE, Limits(min_leaf=3), SEEDS[:1], bootstrap=False)
-        reached = pd.Series(y).groupby(tree.leaves(features, RULE)[0])
-        leaves = tree.nodes[tree.nodes["feature"] == LEAF]
-        assert list(leaves["size"]) == list(reached.size()) and min(leaves["size"]) >= 3
-        assert list(leaves["value"]) == pytest.approx(list(reached.mean()))
 
+def test_every_tree_is_its_own_and_draws_from_all_rows(spark, examples, tmp_path, monkeypatch):
+    monkeypatch.setattr(forest, "TREES_PER_BATCH", 4)
+    settings = ForestSettings(trees=9, max_depth=8)
+    save_model(spark, LEARNER.fit(examples.repartition(3), settings), f"{tmp_path}/forest")
+    nodes = spark.read.parquet(f"{tmp_path}/forest/trees/*/data").select("nodeData.*")
+    roots = nodes.where("id = 0").toPandas()
+    assert list(roots.rawCount) == pytest.approx([9000] * 9, rel=0.05) and roots.prediction.is_unique
 
-@pytest.mark.parametrize("limits", [Limits(0), Limits(3), Limits(min_split=20), Limits(5, 9)])
-def test_pruning_equals_growing_within_the_limits(cell, limits):
-    (x, y), rule = cell, RULE._replace(tried=2)
-    full, small = grow(x, y, rule, Limits(), SEEDS), grow(x, y, rule, limits, SEEDS[:2])
-    pruned = full.pruned_values(limits)[full.leaves(x, rule)]
-    assert np.array_equal(pruned[:2], small.nodes["value"][small.leaves(x, rule)])
+    loaded = scores(load_model(spark, f"{tmp_path}/forest"), examples)
+    assert (loaded.prediction == loaded.y).mean() > 0.97
+    assert loaded.score[::3].nunique() == 1
+    assert list(loaded.score) == list(scores(LEARNER.fit(examples, settings), examples).score)
 
 
-def scores(model, rows):
-    return model.transform(rows).orderBy("id").toPandas()
+def test_no_category_value_is_merged_with_another(spark):
+    rows = spark.range(2000).selectExpr("id", "string(id % 200) AS kind", "id % 2 AS y")
+    scored = scores(ForestLearner(FeatureSpec(one_hot=["kind"]), "y", "id").fit(rows), rows)
+    assert roc_area(scored.y, scored.score) > 0.99
 
 
-def test_a_forest_too_large_for_any_task_or_broadcast(spark, examples, tmp_path):
-    train, test = examples.where("id < 8000"), examples.where("id >= 7000")
-    small = ForestLearner(SPEC, "y", "id", cell_rows=600)
-    settings = ForestSettings(trees=9)
-    forest = dataclasses.replace(small, broadcast_bytes=0).fit(train.repartition(3), settings)
-    assert isinstance(forest.crowns, DataFrame)
-    assert forest.crowns.count() > 8000 / 600 and forest.layout.cell_counts.max() > 1
-
-    shuffled = scores(forest, test)
-    assert (shuffled.prediction == shuffled.y)[1000:].mean() > 0.97
-    broadcast = scores(small.fit(train, settings), test)
-    assert list(broadcast.score) == pytest.approx(list(shuffled.score))
-    save_model(spark, forest, f"{tmp_path}/forest")
-    loaded = scores(load_model(spark, f"{tmp_path}/forest"), test)
-    assert list(loaded.score) == pytest.approx(list(shuffled.score))
-
-
-def test_a_pruned_forest_scores_like_one_grown_that_way(examples):
-    learner, pruning = ForestLearner(SPEC, "y", "id"), ForestSettings(5, max_depth=3, min_split=40)
-    forest = learner.fit(examples, ForestSettings(trees=12))
-    pruned = forest.with_pruned_means(examples, [pruning]).orderBy("id").toPandas().means.str[0]
-    grown = scores(learner.fit(examples, pruning), examples)
-    assert list(pruned) == pytest.approx(list(grown.score))
+def test_pruning_gives_the_forest_grown_within_those_limits(examples, monkeypatch):
+    monkeypatch.setattr(forest, "TREES_PER_BATCH", 3)
+    prunings = [ForestSettings(3, max_depth=0), ForestSettings(6, 3), ForestSettings(6, 5, min_split=900)]
+    whole = LEARNER.fit(examples, ForestSettings(trees=8, max_depth=7))
+    pruned = np.stack(whole.pruned_means(examples, ["id"], prunings).orderBy("id").toPandas().means)
+    for means, pruning in zip(pruned.T, prunings, strict=True):
+        assert means == pytest.approx(list(scores(LEARNER.fit(examples, pruning), examples).score), abs=1e-9)
     with pytest.raises(ValueError, match="cannot be pruned"):
-        forest.with_pruned_means(examples, [ForestSettings(trees=13)])
+        whole.pruned_means(examples, ["id"], [ForestSettings(trees=8)])
 
 
-def test_a_forest_can_be_pruned_into_its_trunks(examples):
-    forest = ForestLearner(SPEC, "y", "id", cell_rows=1000).fit(examples, ForestSettings(trees=4))
-    prunings = [ForestSettings(4, max_depth=depth) for depth in (0, 2, None)]
-    pruned = forest.with_pruned_means(examples, prunings).toPandas()
-    roots, shallow, deep = np.stack(pruned.means).T
-    assert roots == pytest.approx(pruned.y.mean(), abs=0.04)
-    errors = [np.mean((means - pruned.y) ** 2) for means in (roots, shallow, deep)]
-    assert errors[0] > errors[1] > errors[2]
+def test_a_node_with_too_few_rows_is_not_split(examples):
+    stumps = LEARNER.fit(examples, ForestSettings(2, max_depth=4, min_split=20_000))
+    assert scores(stumps, examples).score.nunique() == 1
 
 
 def test_a_validation_curve_shows_that_deeper_forests_fit_better(examples):
