@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.functions.expressions import named
 from cohortkit.operators.outcomes import newest_rows
 from cohortkit.runtime import only_row
+from cohortkit.sources import files
 from cohortkit.sources.batch_tables import MergeTable, last_batch
 from cohortkit.sources.outputs import OutputFolder
 from cohortkit.sources.tables import load
@@ -22,8 +23,7 @@ _STORED_SCHEMA = """
     report struct<
         reported_at timestamp_ntz, report_id bigint, college_id bigint,
         placed boolean, salary double
-    >,
-    last_received timestamp_ntz
+    >
 """
 
 
@@ -35,7 +35,7 @@ def newest_reports(reports: DataFrame) -> DataFrame:
 
 def student_list(out: OutputFolder) -> MergeTable:
     """The stored list. Its rows combine by maxima, so neither order nor repeats can matter."""
-    newest = {name: f"max({name})" for name in ("listed", "report", "last_received")}
+    newest = {name: f"max({name})" for name in ("listed", "report")}
     return MergeTable(
         out.child("student_list"),
         _STORED_SCHEMA,
@@ -46,7 +46,7 @@ def student_list(out: OutputFolder) -> MergeTable:
 def merge_reports(table: MergeTable, reports: DataFrame) -> None:
     """Merge one batch of reports. The work is that of the batch, however large the list is."""
     report = f"struct({', '.join(_REPORT_FACTS)})"
-    changes = reports.select("student_id", *named(report=report, last_received="received_at"))
+    changes = reports.select("student_id", *named(report=report))
     table.merge(last_batch(table.folder) + 1, changes)
 
 
@@ -56,20 +56,23 @@ def merge_outcome_reports(
     """Upsert late and corrected reports into the student list, and return its final state.
 
     The first run stores the roster. Reports are then merged in ``batches`` spans of their time of
-    receipt. A later run with the same ``out_dir``, after a stop or with new reports, starts from
-    the last receipt that the list has seen.
+    receipt, and their files are noted in ``merged_files`` once that is done. A later run with the
+    same ``out_dir``, after a stop or with new reports, merges every file that is not noted there or
+    has changed since, however long ago its reports were received.
     """
-    table = student_list(OutputFolder.for_job(spark, out_dir, "merge_outcome_reports"))
-    reports = load(spark, data_dir, "outcome_reports")
+    out = OutputFolder.for_job(spark, out_dir, "merge_outcome_reports")
+    table, reports = student_list(out), load(spark, data_dir, "outcome_reports")
     if last_batch(table.folder) < 0:
         listed = "struct(full_name, college_id, placed, salary) AS listed"
         table.merge(0, load(spark, data_dir, "student_roster").selectExpr("student_id", listed))
-    else:
-        stored = table.stored_rows(last_batch(table.folder))
-        seen = only_row(stored.agg(*named(seen="max(last_received)")))["seen"]
-        reports = reports.where(f"received_at >= {_moment(seen or datetime.min)}")
-    for span in _receipt_spans(reports, batches):
-        merge_reports(table, reports.where(span))
+    present = {path: [*files.size_and_time(spark, path)] for path in files.input_paths(reports)}
+    noted = out.current("merged_files")
+    merged = files.read_json(spark, f"{noted}/files.json") if noted else {}
+    if new := [path for path, state in present.items() if merged.get(path) != state]:
+        reports = spark.read.schema(reports.schema).parquet(*new)
+        for span in _receipt_spans(reports, batches):
+            merge_reports(table, reports.where(span))
+        out.publish("merged_files", lambda path: files.write_json(spark, f"{path}/files.json", present))
     return table.read().selectExpr(
         "student_id",
         "listed.full_name",

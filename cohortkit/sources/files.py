@@ -5,6 +5,7 @@ import io
 import json
 from collections.abc import Mapping, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import FractionalType, StructType
@@ -20,7 +21,7 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # With a null marker that never occurs, only an unquoted empty field is null and "" stays text.
-_CSV_READING = {**_CSV_DIALECT, "multiLine": True, "nullValue": "\0null\0", "mode": "FAILFAST"}
+_CSV_READING = {**_CSV_DIALECT, "nullValue": "\0null\0", "mode": "FAILFAST"}
 
 
 def read_table(
@@ -37,10 +38,15 @@ def read_table(
     reader = spark.read.format(file_format)
     if file_format != "csv":
         return reader.load(path, schema=schema)
-    rows = reader.options(**_CSV_READING).load(path, schema=schema)
+    rows = reader.options(**_CSV_READING).load(path, schema=schema, multiLine=_spans_lines(spark, path))
     return _with_inferred_types(rows) if schema is None else rows
 
 
+def _spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a line ends inside quotes. Only then must each file be read by a single task."""
+    return not spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""").isEmpty()
+
+
 def _with_inferred_types(texts: DataFrame) -> DataFrame:
     values = [unless_missing(quoted(name)) for name in texts.columns]
     kinds = (
@@ -105,6 +111,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
+    """A file's bytes and the moment of its last change, in milliseconds."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
+
+
+def input_paths(rows: DataFrame) -> list[str]:
+    """The sorted paths of the files that rows are read from."""
+    return sorted(map(unquote, rows.inputFiles()))
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)

@@ -1,10 +1,8 @@
 """Keeping all cores busy on inputs that are too small to be read in parallel."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 
-from cohortkit.sources.files import parquet_row_groups
+from cohortkit.sources.files import input_paths, parquet_row_groups, size_and_time
 
 _SMALL_BYTES_PER_CORE = 128 << 20
 _BYTES_PER_SCAN_TASK = 4 << 20
@@ -18,11 +16,12 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())
+    paths = input_paths(rows)
+    if 2 * len(paths) > cores:
+        return rows
+    size, tasks = sum(size_and_time(spark, path)[0] for path in paths), len(paths)
     if size >= cores * _SMALL_BYTES_PER_CORE:
         return rows
-    paths = rows.inputFiles()
-    tasks = len(paths)
-    if 2 * tasks <= cores < 2 * size / _BYTES_PER_SCAN_TASK:
-        tasks = sum(parquet_row_groups(spark, unquote(path)) for path in paths)
+    if cores < 2 * size / _BYTES_PER_SCAN_TASK:
+        tasks = sum(parquet_row_groups(spark, path) for path in paths)
     return rows if 2 * tasks > cores else rows.repartition(cores)

@@ -1,20 +1,20 @@
 """The streaming job that keeps each college's figures in step with reports and corrections."""
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortkit.functions.expressions import named, number
 from cohortkit.operators.outcomes import percent
-from cohortkit.plans.outcomes import newest_reports
-from cohortkit.runtime import cached, in_parallel
-from cohortkit.sources.batch_tables import MergeTable
 from cohortkit.sources.outputs import OutputFolder
 from cohortkit.sources.tables import load_stream
 from cohortkit.streaming.batches import run_available, totals_table
 
-_REPORT_SCHEMA = """
-    student_id bigint, reported_at timestamp_ntz, report_id bigint, college_id bigint,
-    placed boolean, salary double
-"""
+_FACTS = "college_id bigint, placed boolean, salary double"
 _COLLEGE_SCHEMA = """
     college_id bigint, n bigint, n_placed bigint,
     n_salaries bigint, salary_sum decimal(38, 12), outsized_sum double
@@ -26,24 +26,14 @@ def stream_college_placements(
 ) -> DataFrame:
     """Count each student once, by their newest report, in that report's college.
 
-    A batch looks up only its own students in ``newest_reports``. It withdraws what they counted for
-    so far from ``college_totals`` and adds what they count for now.
+    Each student's newest report is kept in the stream's state, so a batch touches only its own
+    students. It withdraws what they counted for so far from ``college_totals`` and adds what they
+    count for now.
     """
     out = OutputFolder.for_job(spark, out_dir, "stream_college_placements")
-    newest = MergeTable(out.child("newest_reports"), _REPORT_SCHEMA, newest_reports)
     colleges = totals_table(out.child("college_totals"), ["college_id"], _COLLEGE_SCHEMA)
-
-    def handle(batch: DataFrame, number: int) -> None:
-        students = batch.select("student_id").distinct()
-        stored = newest.stored_rows(number - 1).join(students, "student_id", "left_semi")
-        with cached(newest_reports(stored)) as before:
-            after = newest_reports(before.unionByName(batch))
-            changes = _contributions(after, 1).unionByName(_contributions(before, -1))
-            in_parallel(
-                spark, lambda: colleges.merge(number, changes), lambda: newest.merge(number, batch)
-            )
-
-    run_available(load_stream(spark, data_dir, "outcome_reports").drop("received_at"), out, handle)
+    changes = _contributions(_revisions(load_stream(spark, data_dir, "outcome_reports")))
+    run_available(changes, out, lambda batch, number: colleges.merge(number, batch))
     return (
         colleges.read()
         .where("n > 0")
@@ -57,22 +47,60 @@ def stream_college_placements(
     )
 
 
-def _contributions(reports: DataFrame, sign: int) -> DataFrame:
-    """What reports add to their colleges' totals, or with sign -1 take away.
+def _revisions(reports: DataFrame) -> DataFrame:
+    """Each report that becomes a student's newest with ``sign`` 1, and the one it replaces with -1.
+
+    The facts travel as JSON, since pandas would round a 64-bit id in a column that has nulls.
+    """
+    facts = f"to_json(struct(college_id, placed, {number('salary')} AS salary))"
+    held = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', reported_at)"
+    ordered = reports.select("student_id", *named(held=held), "report_id", *named(facts=facts))
+    return (
+        ordered.mapInArrow(_newest_of_each_batch, ordered.schema)
+        .groupBy("student_id")
+        .applyInPandasWithState(
+            _revise,
+            "sign int, facts string",
+            "held bigint, report_id bigint, facts string",
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+        .selectExpr("sign", f"inline(array(from_json(facts, '{_FACTS}')))")
+    )
+
+
+def _newest_of_each_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Combine before the shuffle, so that a much-corrected student does not fill one task."""
+    for batch in batches:
+        rows = batch.sort_by([("held", "descending"), ("report_id", "descending")])
+        yield rows.take(pc.index_in(rows["student_id"].unique(), rows["student_id"]))
+
+
+def _revise(_: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    newest = max(tuple(report) for part in parts for _, *report in part.to_numpy().tolist())
+    before = state.getOption
+    if before is None or newest > before:
+        state.update(newest)
+        withdrawn = [(-1, before[-1])] if before else []
+        yield pd.DataFrame([(1, newest[-1]), *withdrawn], columns=["sign", "facts"])
+
+
+def _contributions(reports: DataFrame) -> DataFrame:
+    """What reports add to their colleges' totals, or with ``sign`` -1 take away.
 
     Salaries are summed as decimals, so that a withdrawn one leaves no rounding residue. One too
     large for the decimal is summed apart.
     """
     return (
         reports.where("college_id IS NOT NULL")
-        .selectExpr("*", f"{sign} * if(placed, {number('salary')}, NULL) AS amount")
+        .selectExpr("*", f"sign * if(placed, {number('salary')}, NULL) AS amount")
         .selectExpr("*", "try_cast(amount AS decimal(26, 12)) AS exact")
         .select(
             "college_id",
             *named(
-                n=f"{sign}L",
-                n_placed=f"if(placed, {sign}L, 0)",
-                n_salaries=f"nvl2(amount, {sign}L, 0)",
+                n="bigint(sign)",
+                n_placed="if(placed, sign, 0L)",
+                n_salaries="nvl2(amount, sign, 0L)",
                 salary_sum="coalesce(exact, 0)",
                 outsized_sum="nvl2(exact, 0D, coalesce(amount, 0))",
             ),

@@ -1,5 +1,6 @@
 """Jobs that are stopped at awkward moments, and fed in several portions, still end up right."""
 
+import os
 import shutil
 from contextlib import contextmanager
 from pathlib import Path
@@ -62,7 +63,7 @@ def complete_rows(folder: Path) -> pd.DataFrame:
         ("stream_clean_new_records", "student_records", "/cleaned/", False),
         ("stream_model_monitor", "model_scores", "/weekly_totals/", True),
         ("stream_college_placements", "outcome_reports", "/college_totals/", False),
-        ("stream_college_placements", "outcome_reports", "/newest_reports/", False),
+        ("stream_college_placements", "outcome_reports", "/college_totals/", True),
     ],
 )
 def test_a_resumed_stream_loses_and_repeats_nothing(
@@ -113,6 +114,34 @@ def test_centres_learn_from_each_batch_once(spark, messy_dir, messy_graduates, t
     assert sum(files.read_json(spark, str(last_state))["sizes"]) == result.n.sum() == n
 
 
+@pytest.mark.parametrize(("order", "portions"), [("cgpa", 8), ("cgpa_tier", 4)])
+def test_sorted_arrivals_do_not_mislead_the_centres(spark, data_dir, graduates, tmp_path, order, portions):
+    rows = pq.read_table(f"{data_dir}/graduates.parquet").sort_by(order)
+    (tmp_path / "graduates.parquet").mkdir()
+    for number, part in enumerate(np.array_split(range(len(rows)), portions)):
+        pq.write_table(rows.take(part), path := tmp_path / "graduates.parquet" / f"{number}.parquet")
+        os.utime(path, (number, number))
+    session, job = spark.newSession(), all_jobs()["stream_kmeans_centres"]
+    session.conf.set(BATCH_BYTES_SETTING, 1)
+    with stopped_at("batch-0000000002"):
+        job(session, str(tmp_path), f"{tmp_path}/out")
+    inertia = job(session, str(tmp_path), f"{tmp_path}/out").toPandas().inertia.sum()
+    assert len(list(tmp_path.glob("out/centres/batch-*"))) == portions
+    assert inertia < 1.02 * brute_force.best_inertia(brute_force.points(graduates), 2)
+
+
+def test_a_late_file_of_old_reports_is_merged(spark, messy_dir, tmp_path):
+    shutil.copyfile(f"{messy_dir}/student_roster.parquet", tmp_path / "student_roster.parquet")
+    reports = pq.read_table(f"{messy_dir}/outcome_reports.parquet").sort_by("received_at")
+    (arrivals := tmp_path / "outcome_reports.parquet").mkdir()
+    for name, part in {"recent": reports[100:], "old one": reports[:100]}.items():
+        pq.write_table(part, arrivals / f"{name}.parquet")
+        merged = merge_outcome_reports(spark, str(tmp_path), f"{tmp_path}/out", batches=2)
+    assert_same_rows(merged.toArrow(), stated_result("merge_outcome_reports", messy_dir))
+    merge_outcome_reports(spark, str(tmp_path), f"{tmp_path}/out")
+    assert len(list(tmp_path.glob("out/student_list/batch-*"))) == 5
+
+
 def test_a_stopped_merge_resumes_and_a_replay_changes_nothing(spark, messy_dir, tmp_path):
     expected = stated_result("merge_outcome_reports", messy_dir)
     with stopped_at("batch-0000000003"):
