@@ -32,13 +32,15 @@ class UploadFormat:
 
     ``columns`` maps each name to 'string', 'double' or 'bigint' (an identifier of up to 18 digits).
     A file needs a heading for every ``required`` column, and a line needs a value for ``key``.
-    ``other_headings`` gives a column a second name that it may go by.
+    ``other_headings`` gives a column a second name that it may go by. ``carried`` lists columns of
+    the lines themselves, such as their sender, that are passed on beside the parsed ones.
     """
 
     columns: Mapping[str, str]
     required: Sequence[str]
     key: str
     other_headings: Mapping[str, str] = field(default_factory=dict)
+    carried: Sequence[str] = ()
 
 
 def check_files(lines: DataFrame, expected: UploadFormat) -> DataFrame:
@@ -82,12 +84,13 @@ def parse_lines(lines: DataFrame, checked_files: DataFrame, expected: UploadForm
     END"""
     in_order = "transform(positions, position -> get(fields, position))"
     return (
-        _data_lines(lines, checked_files)
+        _data_lines(lines, checked_files, expected.carried)
         .select("*", *named(values=f"transform({in_order}, field -> {unless_missing('field')})"))
-        .select("upload_id", "line_no", "line_text", "values", *named(reason=reason))
+        .select("upload_id", "line_no", "line_text", "values", *expected.carried, *named(reason=reason))
         .selectExpr(
             "upload_id",
             "line_no",
+            *expected.carried,
             *(f"try_cast({value[n]} AS {t}) AS {quoted(n)}" for n, t in expected.columns.items()),
             "reason",
             "nvl2(reason, line_text, NULL) AS line_text",
@@ -161,17 +164,18 @@ def _files(lines: DataFrame) -> DataFrame:
     )
 
 
-def _data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+def _data_lines(lines: DataFrame, files: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Distinct data lines with their ``fields`` and their file's columns.
 
-    The join is by chunk of lines, so that one huge file is spread over many tasks.
+    Lines are shuffled once, by chunk, for both dropping repeats and the join. So one huge file is
+    spread over many tasks.
     """
     per_chunk = files.selectExpr("* EXCEPT (chunks)", "explode(chunks) AS chunk")
     return (
-        lines.select("upload_id", "line_no", "line_text")
+        lines.select("upload_id", "line_no", "line_text", *carried, *named(chunk=_chunk()))
         .where("line_no != 1 AND line_text != ''")
+        .repartition("upload_id", "chunk")
         .distinct()
-        .selectExpr("*", f"{_chunk()} AS chunk")
         .join(per_chunk, ["upload_id", "chunk"])
         .withColumn("fields", split_fields(F.col("line_text")))
     )

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.functions.expressions import named
 from cohortkit.operators import uploads
-from cohortkit.operators.cleaning import nullify_out_of_range
+from cohortkit.operators.cleaning import nullify_out_of_range, range_violations
+from cohortkit.operators.columns import present_columns
 from cohortkit.operators.splits import shuffled_ranks
 from cohortkit.plans.students import (
     CATEGORIES,
@@ -20,10 +21,10 @@ from cohortkit.plans.students import (
     STUDENT,
     VALID_RANGES,
 )
-from cohortkit.runtime import cached, in_parallel
+from cohortkit.runtime import cached, collect_bounded, in_parallel
 from cohortkit.sources import files
 from cohortkit.sources.outputs import OutputFolder
-from cohortkit.sources.tables import SCHEMAS, in_declared_schema, load, table_path
+from cohortkit.sources.tables import SCHEMAS, in_declared_schema, load, table_path, type_misfits
 from cohortkit.sources.upload_files import read_upload_folder
 
 STUDENT_UPLOAD = uploads.UploadFormat(
@@ -55,13 +56,17 @@ def build_modelling_file(
     The current version of ``tables`` serves as a data folder. Its ``student_records`` are all
     accepted lines. Its ``graduates`` are the distinct ones whose outcome is known, numbered, with
     impossible values blanked; their gaps are left for each model to fill from its training rows.
+    A student's college is the sender of their file, where that is known. ``blanked.json`` counts the
+    cells lost for not fitting their column's type, and the graduates' cells that were out of range.
     """
     out = OutputFolder.for_job(spark, out_dir, "build_modelling_file")
-    expected = dataclasses.replace(STUDENT_UPLOAD, other_headings={"branch": "stream"})
-    students = _ingest(_upload_lines(spark, data_dir), expected, out)
+    lines = _upload_lines(spark, data_dir)
+    sender = present_columns(lines, ["college_id"])
+    expected = dataclasses.replace(STUDENT_UPLOAD, other_headings={"branch": "stream"}, carried=sender)
+    students = _ingest(lines, expected, out)
     examples = (
         students.where(f"{LABEL} IN (0, 1) AND {SALARY} IS NOT NULL")
-        .groupBy(*expected.columns)
+        .groupBy(*sender, *expected.columns)
         .agg(*named(line="min(upload_id || ':' || line_no)"))
     )
     blanked = nullify_out_of_range(examples, VALID_RANGES)
@@ -71,7 +76,15 @@ def build_modelling_file(
         for name, rows in {"student_records": students, "graduates": numbered}.items():
             files.write_table(in_declared_schema(rows, name), table_path(folder, name))
 
-    return load(spark, out.publish("tables", write), "graduates")
+    folder, misfits, violations = in_parallel(
+        spark,
+        lambda: out.publish("tables", write),
+        lambda: type_misfits(students, "student_records"),
+        lambda: collect_bounded(range_violations(examples, VALID_RANGES), "columns"),
+    )
+    out_of_range = {row["column_name"]: row["n_out_of_range"] for row in violations}
+    out.json("blanked", {"wrong_type": misfits, "out_of_range": out_of_range})
+    return load(spark, folder, "graduates")
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cohortkit.functions.expressions import named
+from cohortkit.runtime import only_row
 from cohortkit.sources import files
 
 BATCH_BYTES_SETTING = "spark.cohortkit.maxBytesPerBatch"
@@ -53,12 +55,23 @@ def table_path(data_dir: str, name: str) -> str:
 
 def in_declared_schema(rows: DataFrame, name: str) -> DataFrame:
     """Rows in a table's layout. Absent columns are null, as are values that don't fit a type."""
-    columns = []
+    return rows.select(*named(**_declared_values(rows, name)))
+
+
+def type_misfits(rows: DataFrame, name: str) -> dict[str, int]:
+    """Per column, the number of values that ``in_declared_schema`` turns into null."""
+    values = _declared_values(rows, name)
+    lost = {c: f"count({c}) - count({values[c]})" for c in rows.columns if c in values}
+    return only_row(rows.agg(*named(**lost)))
+
+
+def _declared_values(rows: DataFrame, name: str) -> dict[str, str]:
+    values = {}
     for field in StructType.fromDDL(SCHEMAS[name]):
         value = field.name if field.name in rows.columns else "NULL"
         typed = f"try_cast({value} AS {field.dataType.simpleString()})"
-        columns.append(f"if({typed} = {value}, {typed}, NULL) AS {field.name}")
-    return rows.selectExpr(*columns)
+        values[field.name] = f"if({typed} = {value}, {typed}, NULL)"
+    return values
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from cohortkit.operators.blocks import RowBlocks
 from cohortkit.operators.curves import threshold_table
 from cohortkit.operators.splits import assign_folds
 from cohortkit.operators.uploads import UploadFormat, check_files, parse_lines
+from cohortkit.sources.files import read_table
 
 
 @pytest.fixture
@@ -66,6 +67,20 @@ def test_one_huge_upload_is_parsed_by_many_tasks(large):
     assert busiest_share(parse_lines(lines, check_files(lines, expected), expected)) < 0.3
 
 
+def test_line_text_is_shuffled_once(large, capsys):
+    lines = large.range(9).selectExpr("id % 2 AS upload_id", "id AS line_no", "string(id) AS line_text")
+    expected = UploadFormat({"x": "bigint"}, required=["x"], key="x")
+    files = large.createDataFrame([], check_files(lines, expected).schema)
+    parse_lines(lines, files, expected).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
+def test_a_csv_file_without_inner_line_breaks_is_read_by_many_tasks(large, tmp_path):
+    (tmp_path / "rows.csv").write_text("id,text\n" + "".join(f'{n},"a, ""b"""\n' for n in range(5000)))
+    large.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    assert busiest_share(read_table(large, str(tmp_path), "csv")) < 0.3
+
+
 def test_all_fits_of_a_search_share_a_few_passes(spark, monkeypatch):
     passes, total = [], RowBlocks.total
     monkeypatch.setattr(RowBlocks, "total", lambda *given: passes.append(1) or total(*given))

@@ -1,5 +1,7 @@
 """All uploads here, the damaged ones too, are made up for the tests."""
 
+import json
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql.types import StructType
 from cohortkit.functions.csv_text import split_fields
 from cohortkit.operators import uploads
 from cohortkit.plans.ingestion import build_modelling_file, ingest_student_csv
+from cohortkit.plans.salary import college_salary_lines
 from cohortkit.sources.outputs import OutputFolder
 from cohortkit.sources.tables import SCHEMAS, load
 from cohortkit.sources.upload_files import read_upload_folder
@@ -78,6 +81,16 @@ def test_a_csv_file_becomes_the_tables_of_the_other_jobs(spark, graduates, tmp_p
     assert list(result.branch[1:]) == list(sent.drop_duplicates().sort_values("student_id").branch)
     data_dir = OutputFolder(spark, f"{tmp_path}/out").current("tables")
     assert load(spark, data_dir, "student_records").count() == len(rows)
+    blanked = json.loads((tmp_path / "out" / "blanked.json").read_text())
+    assert (blanked["wrong_type"]["projects"], blanked["out_of_range"]["cgpa"]) == (2, 1)
+
+
+def test_built_tables_know_the_college_that_sent_each_student(spark, data_dir, tmp_path):
+    built = build_modelling_file(spark, data_dir, str(tmp_path)).toPandas()
+    senders = set(pd.read_parquet(f"{data_dir}/upload_lines.parquet").college_id.dropna())
+    assert built.college_id.notna().mean() > 0.9
+    lines = college_salary_lines(spark, OutputFolder(spark, str(tmp_path)).current("tables")).toPandas()
+    assert set() < set(lines.college_id) <= senders
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, tmp_path):
