@@ -8,10 +8,12 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortkit.functions.expressions import literal, named, number, quoted
-from cohortkit.functions.hashing import DEFAULT_SEED, key_hash, random_words, uniform
+from cohortkit.functions.expressions import number, quoted
+from cohortkit.functions.hashing import DEFAULT_SEED, key_hash, random_words
 from cohortkit.operators.blocks import reduce_rows
 from cohortkit.operators.columns import require_columns
 from cohortkit.runtime import local_frame
@@ -27,17 +29,15 @@ def bootstrap_weights(
 
     Aggregate the result by replicate instead of storing it: it then shrinks before any shuffle.
     """
-    draw = uniform(f"xxhash64({key_hash(key, 'bootstrap', seed)}, replicate)")
-    weight = " ".join(
-        f"WHEN _draw <= {literal(bound)} THEN {count}"
-        for count, bound in enumerate(_POISSON_DISTRIBUTION)
-    )
-    return (
-        rows.selectExpr("*", f"explode(sequence(1, {replicates})) AS replicate")
-        .select("*", *named(_draw=draw))
-        .selectExpr("* EXCEPT (_draw)", f"CASE {weight} ELSE 16 END AS weight")
-        .where("weight > 0")
-    )
+
+    @F.arrow_udf("array<int>")
+    def weights(seeds: pa.Array) -> pa.Array:
+        draws = _weights(seeds.to_numpy(), replicates, _draws_by_16_bits())
+        edges = np.arange(len(seeds) + 1, dtype=np.int32) * replicates
+        return pa.ListArray.from_arrays(edges, draws.ravel().astype(np.int32))
+
+    drawn = F.posexplode_outer(weights(F.expr(_row_seed(key, seed)))).alias("replicate", "weight")
+    return rows.select("*", drawn).withColumn("replicate", F.col("replicate") + 1).where("weight > 0")
 
 
 def bootstrap_means(
@@ -60,14 +60,12 @@ def bootstrap_means(
         draws_of = _draws_by_16_bits()
         for start in range(0, len(block), _ROWS_AT_ONCE):
             part = slice(start, start + _ROWS_AT_ONCE)
-            words = random_words(block[part, 0], math.ceil(replicates / 4))
-            weights = draws_of.take(words.view(np.uint16)[:, :replicates])
+            weights = _weights(block[part, 0], replicates, draws_of)
             sums[0] += (weights > 0).sum(axis=0, dtype=np.uint8)
             sums[1:] += terms[part].T @ weights.astype(float)
         return sums
 
-    row_seed = f"shiftrightunsigned({key_hash(key, 'bootstrap', seed)}, 11)"
-    sums = reduce_rows(rows, [row_seed, *map(number, columns)], weighted_sums)
+    sums = reduce_rows(rows, [_row_seed(key, seed), *map(number, columns)], weighted_sums)
     records = [
         {"replicate": replicate, "draws": int(draws), "distinct_rows": int(distinct)}
         | {
@@ -81,6 +79,16 @@ def bootstrap_means(
     return local_frame(rows.sparkSession, records, schema)
 
 
+def _row_seed(key: str, seed: int) -> str:
+    return f"shiftrightunsigned({key_hash(key, 'bootstrap', seed)}, 11)"
+
+
+def _weights(seeds: np.ndarray, replicates: int, draws_of: np.ndarray) -> np.ndarray:
+    """How often each row enters each replicate."""
+    words = random_words(seeds, math.ceil(replicates / 4))
+    return draws_of.take(words.view(np.uint16)[:, :replicates])
+
+
 def _draws_by_16_bits() -> np.ndarray:
     """The Poisson(1) quantile of every 16-bit number, rounded so that the mean is exactly 1."""
     size = 1 << 16

@@ -16,6 +16,7 @@ from cohortkit.functions.expressions import (
 )
 from cohortkit.operators.columns import (
     column_name,
+    for_every_column,
     nan_to_null,
     numeric_cells,
     replace_columns,
@@ -103,12 +104,13 @@ def range_violations(rows: DataFrame, rules: Rules) -> DataFrame:
     """Per column with a rule: how many values it has and how many of them break the rule."""
     columns = list(rules)
     broken = f"count_if(NOT {cell_in_range(columns, rules)})"
-    return (
+    counts = (
         numeric_cells(rows, columns)
         .groupBy("column_index")
         .agg(*named(n_values="count(value)", n_out_of_range=broken))
         .select(*named(column_name=column_name(columns)), "n_values", "n_out_of_range")
     )
+    return for_every_column(counts, columns)
 
 
 def value_quality(rows: DataFrame, columns: Sequence[str], rules: Rules) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StringType
 
 from cohortkit.functions.expressions import all_quoted, array, number, quoted, text_array
+from cohortkit.runtime import local_frame
 
 
 class ColumnKinds(NamedTuple):
@@ -92,3 +93,10 @@ def text_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
 def column_name(columns: Sequence[str], index: str = "column_index") -> str:
     """The name that belongs to a cell's column index."""
     return f"{text_array(columns)}[{index}]"
+
+
+def for_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Complete a summary by ``column_name``: a column without a row gets 0 for counts, else nulls."""
+    names = local_frame(summary.sparkSession, ({"column_name": c} for c in columns), "column_name string")
+    counts = [name for name, kind in summary.dtypes if kind == "bigint"]
+    return names.join(summary, "column_name", "left").fillna(0, counts)

@@ -5,9 +5,9 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cohortkit.functions.expressions import named, number
+from cohortkit.functions.expressions import named, number, text_array
 from cohortkit.operators.blocks import BLOCK_ROWS, reduce_rows
-from cohortkit.operators.columns import column_name, numeric_cells, require_columns
+from cohortkit.operators.columns import column_name, for_every_column, numeric_cells, require_columns
 from cohortkit.runtime import local_frame
 
 # Measured from one of its own rows, a block keeps at least 1 / BLOCK_ROWS of its squares.
@@ -30,15 +30,19 @@ def target_correlations(rows: DataFrame, columns: Sequence[str], target: str) ->
     """Each feature's signed ``r`` with the target, ranked in ``position`` by its strength."""
     spread = "sqrt(regr_sxx(_target, value)) * sqrt(regr_syy(_target, value))"
     r = f"try_divide(regr_sxy(_target, value), {spread})"
-    ranking = "struct(coalesce(-abs(r), 1) AS weakness, column_index, n, r)"
-    return (
+    figures = (
         numeric_cells(rows.select("*", *named(_target=number(target))), columns, ["_target"])
         .groupBy("column_index")
-        .agg(*named(n="regr_count(_target, value)", r=r))
+        .agg(*named(column_name=column_name(columns), n="regr_count(_target, value)", r=r))
+        .drop("column_index")
+    )
+    order = f"array_position({text_array(columns)}, column_name)"
+    ranking = f"struct(coalesce(-abs(r), 1) AS weakness, {order} AS tie, column_name, n, r)"
+    return (
+        for_every_column(figures, columns)
         .agg(*named(ranked=f"sort_array(collect_list({ranking}))"))
         .selectExpr("posexplode(ranked) AS (rank, entry)")
-        .selectExpr("rank", "entry.*")
-        .selectExpr(f"{column_name(columns)} AS feature", "n", "r", "rank + 1 AS position")
+        .selectExpr("entry.column_name AS feature", "entry.n", "entry.r", "rank + 1 AS position")
     )
 
 

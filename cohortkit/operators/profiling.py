@@ -16,6 +16,7 @@ from cohortkit.functions.expressions import (
 from cohortkit.operators.columns import (
     column_kinds,
     column_name,
+    for_every_column,
     nan_to_null,
     numeric_cells,
     require_columns,
@@ -82,13 +83,14 @@ def approx_distinct(rows: DataFrame, precision_bits: int = 14) -> DataFrame:
     """
     hashes = array(f"nvl2({value}, xxhash64({value}), NULL)" for value in all_quoted(rows.columns))
     estimate = f"theta_sketch_estimate(theta_sketch_agg(hashed, {precision_bits}))"
-    return (
+    estimates = (
         nan_to_null(rows)
         .selectExpr(f"posexplode({hashes}) AS (column_index, hashed)")
         .groupBy("column_index")
         .agg(*named(n_values="count(hashed)", n_distinct=estimate))
         .selectExpr(f"{column_name(rows.columns)} AS column_name", "n_values", "n_distinct")
     )
+    return for_every_column(estimates, rows.columns)
 
 
 def class_distribution(rows: DataFrame, label: str) -> DataFrame:

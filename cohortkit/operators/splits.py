@@ -117,11 +117,16 @@ def fold_balance(rows: DataFrame, label: str, fold: str = "fold") -> DataFrame:
 def sample_rows(rows: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw ``size`` rows (all, if fewer) without replacement, numbered from 1 in ``position``.
 
-    Every task keeps only its lowest digests, so no more than the sample is ever sorted together.
+    Counting finds the digest at which the sample ends. So the tasks pass on the sample and no other
+    row, however many of them there are.
     """
+    keyed = rows.select("*", *named(_digest=digest(key, "sample", seed)))
+    if 0 < size < (n := rows.count()):
+        digests = keyed.selectExpr("0L AS stratum", "_digest AS digest")
+        last = _part_ends(digests, {"sample": Fraction(size, n)})["sample"][0]
+        keyed = keyed.where(f"_digest <= '{last}'")
     return (
-        rows.select("*", *named(_digest=digest(key, "sample", seed)))
-        .orderBy("_digest")
+        keyed.orderBy("_digest")
         .limit(size)
         .selectExpr("*", "row_number() OVER (ORDER BY _digest) AS position")
         .drop("_digest")
@@ -179,7 +184,7 @@ def _split(
     return rows.select("*", *named(split=split))
 
 
-def _part_ends(digests: DataFrame, shares: Mapping[str, float]) -> dict[str, dict[Any, str]]:
+def _part_ends(digests: DataFrame, shares: Mapping[str, float | Fraction]) -> dict[str, dict[Any, str]]:
     """Per part and class, the last digest that belongs to the part.
 
     Each scan counts longer prefixes of the digests around a cut. Two scans settle 5 million keys,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.operators.cleaning import FINGERPRINT, Cleaner, value_quality, with_fingerprint
+from cohortkit.operators.columns import for_every_column
 from cohortkit.operators.quantiles import column_medians
 from cohortkit.plans.serving import placement_model, score_records
 from cohortkit.plans.students import MEASURES, NUMERIC_FEATURES, STUDENT, VALID_RANGES
@@ -26,7 +27,7 @@ def stream_record_quality(
     figures = value_quality(load_stream(spark, data_dir, "student_records"), MEASURES, VALID_RANGES)
     history = AppendTable(out.child("quality"), figures.schema.toDDL())
     run_available(figures, out, lambda batch, number: history.add(number, batch), "complete")
-    return history.read_last()
+    return for_every_column(history.read_last(), MEASURES)
 
 
 def stream_clean_new_records(

@@ -98,3 +98,11 @@ def test_bootstrap_weights_are_poisson(spark):
     weights = dict(drawn.groupBy("weight").count().collect())
     shares = [weights[weight] / 100_000 for weight in (1, 2, 3)]
     assert shares == pytest.approx(np.exp(-1) / np.array([1, 2, 6]), abs=0.005)
+
+
+def test_weights_and_means_describe_the_same_replicates(spark):
+    rows = spark.range(300).selectExpr("id", "sin(id) AS x")
+    weighted = bootstrap_weights(rows, "id", 7).selectExpr("replicate", "weight", "weight * x")
+    sums = {row[0]: row[3] / row[2] for row in weighted.groupBy("replicate").sum().collect()}
+    means = bootstrap_means(rows, "id", ["x"], 7).select("replicate", "x")
+    assert dict(means.collect()) == pytest.approx(sums)
