@@ -18,6 +18,11 @@ def write_manifest(out: OutputFolder, split_rows: DataFrame) -> DataFrame:
     return out.table("split_manifest", split_rows.select(RECORD, "split"), partition_by=["split"])
 
 
+def read_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The split manifest that a job delivered into ``out_dir``."""
+    return OutputFolder(spark, out_dir).read("split_manifest", schema=f"{RECORD} bigint, split string")
+
+
 def split_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the modelling file into exactly 80% training and 20% test rows."""
     return split_graduates(spark, data_dir, stratified=False).select(RECORD, "split")

@@ -1,4 +1,5 @@
 import json
+import shutil
 
 import numpy as np
 import pandas as pd
@@ -7,8 +8,8 @@ import pytest
 from cohortkit.models import kmeans
 from cohortkit.models.store import load_model
 from cohortkit.operators.silhouette import silhouette_by_group
-from cohortkit.plans import clustering, components
-from cohortkit.plans.students import NUMERIC_FEATURES
+from cohortkit.plans import clustering, components, segments, splitting
+from cohortkit.plans.students import NUMERIC_FEATURES, VALID_RANGES
 from cohortkit.sources.outputs import OutputFolder
 from tests import brute_force
 from tests.brute_force import inertia, lloyd_step, squared_distances
@@ -44,6 +45,23 @@ def test_fewer_distinct_points_than_centres(spark):
     assert (sorted(fit.sizes), fit.inertia) == ([0, 0, 4, 5], pytest.approx(0))
 
 
+def test_every_run_draws_its_own_points_from_the_whole_table(spark):
+    with kmeans.cached_points(spark.range(100_000).selectExpr("id", "id AS a"), "id", ["a"]) as points:
+        rng = np.random.default_rng(0)
+        batches = points.draw([1024] * 25, rng) + points.draw([1024] * 25, rng)
+        (far,) = points.draw([500], rng, away_from=[np.zeros((1, 1))])
+    assert {len(np.unique(batch)) for batch in batches} == {1024}
+    assert len(np.unique(batches)) == pytest.approx(100_000 * (1 - (1 - 0.01024) ** 50), rel=0.02)
+    assert far.mean() == pytest.approx(75_000, rel=0.05)
+
+
+def test_a_run_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    with kmeans.cached_points(spark.range(999).selectExpr("id", "id AS a"), "id", ["a"]) as points:
+        with pytest.raises(RuntimeError, match="did not converge"):
+            kmeans.kmeans_runs(points, [5], init="random")
+
+
 def test_the_elbow_ends_the_sharpest_bend():
     inertias = {2: 100, 3: 50, 4: 40, 5: 35, 6: 33}
     assert (kmeans.elbow(inertias), kmeans.elbow(inertias, centred=True)) == (4, 3)
@@ -95,6 +113,10 @@ def test_every_start_converges(spark, messy_dir, x, tmp_path):
     for run in runs:
         assert_converged(x, run)
         assert run.min_inertia <= run.mean_inertia <= run.max_inertia
+    for init, summary in json.loads((tmp_path / "starts.json").read_text()).items():
+        quartiles = np.percentile([run.inertia for run in runs if run.init == init], [25, 50, 75])
+        reported = [summary["box"][name] for name in ("q1", "median", "q3")]
+        assert reported == pytest.approx(quartiles, rel=1e-12)
 
 
 def test_mini_batches_come_close(spark, data_dir, graduates, tmp_path):
@@ -115,6 +137,37 @@ def test_silhouette_of_the_tiers(spark, messy_dir, students, x):
     assert result[0].overall_silhouette == pytest.approx(scores.mean())
 
 
+def test_a_larger_table_is_cut_to_its_lowest_digests(spark, data_dir, graduates):
+    sample = brute_force.shuffled(graduates, "sample")
+    drawn = splitting.sample_graduates(spark, data_dir).orderBy("position").toPandas()
+    assert len(graduates) > 5000 and list(drawn.record_id) == list(sample.record_id[:5000])
+    tiers = sample.cgpa_tier.dropna()[:5000]
+    scores = brute_force.silhouettes(brute_force.points(graduates)[tiers.index], pd.factorize(tiers)[0])
+    result = clustering.silhouette_by_cgpa_tier(spark, data_dir).first()
+    assert result.overall_silhouette == pytest.approx(scores.mean())
+
+
+def test_current_students_are_placed_by_what_the_graduates_taught(spark, messy_dir, students, tmp_path):
+    students = students.assign(is_anomaly=0)
+    students.to_parquet(tmp_path / "graduates.parquet")
+    shutil.copyfile(f"{messy_dir}/student_records.parquet", tmp_path / "student_records.parquet")
+    placed = segments.segment_current_students(spark, str(tmp_path), f"{tmp_path}/out").toPandas()
+
+    records = pd.read_parquet(tmp_path / "student_records.parquet").drop_duplicates().assign(is_anomaly=0)
+    for name, valid in VALID_RANGES.items():
+        records[name] = records[name].where(records[name].between(valid.low, valid.high))
+    x, at = brute_force.points(students), brute_force.z_scores(students, records, NUMERIC_FEATURES)
+    model = load_model(spark, OutputFolder(spark, f"{tmp_path}/out").current("model"))
+    restarts = pd.read_csv(tmp_path / "out" / "restarts.csv")
+    assert inertia(x, model.centres) == pytest.approx(restarts.inertia.min())
+    np.testing.assert_allclose(np.abs(model.directions), np.abs(np.linalg.svd(x, False).Vh[:2]), atol=1e-9)
+    distances = squared_distances(at, model.centres)
+    expected = np.column_stack([distances.argmin(1), distances.min(1), at @ np.transpose(model.directions)])
+    in_order = expected[np.lexsort([expected[:, 1], records.student_id])]
+    actual = placed.sort_values(["student_id", "squared_distance"]).drop(columns="student_id")
+    np.testing.assert_allclose(actual, in_order, atol=1e-8)
+
+
 def test_the_spectrum_is_that_of_the_singular_values(spark, messy_dir, x):
     shares = np.linalg.svdvals(x) ** 2 / np.sum(x**2)
     spectrum = components.pca_variance_spectrum(spark, messy_dir).toPandas()
