@@ -3,7 +3,9 @@
 import csv
 import io
 import json
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
 
@@ -101,6 +103,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+@contextmanager
+def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder inside ``parent`` for the block, and remove that folder afterwards."""
+    path = f"{parent}/working-{uuid.uuid4().hex}"
+    file_system, made = _locate(spark, path)
+    file_system.mkdirs(made)
+    try:
+        yield path
+    finally:
+        file_system.delete(made, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)

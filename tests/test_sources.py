@@ -92,3 +92,11 @@ def test_only_inputs_with_few_row_groups_are_spread(spark, tmp_path, monkeypatch
     one, many = (spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in ("one piece", "many"))
     assert spreading.spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert spreading.spread(many) is many
+
+
+def test_a_working_folder_takes_nothing_else_with_it(spark, tmp_path):
+    (tmp_path / "kept").write_text("")
+    with pytest.raises(KeyError), files.working_folder(spark, str(tmp_path)) as folder:
+        files.write_text(spark, f"{folder}/inner/note", "")
+        raise KeyError
+    assert [path.name for path in tmp_path.iterdir()] == ["kept"]
