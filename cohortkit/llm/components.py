@@ -6,27 +6,22 @@ from pyspark.sql import functions as F
 from cohortkit.llm.frames import stored
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
+def smallest_reachable(links: DataFrame, folder: str | None = None) -> DataFrame:
     """For ``links`` of two id columns, each ``node`` with the smallest id it reaches as ``root``.
 
     Nodes that are their own root have no row. Every pass hooks each node to its smallest neighbour,
     moves its other links there and halves the paths to the roots, so a chain of any length takes
     logarithmically many passes. Minima are combined before the shuffle, and the joins on a hub
-    are plain ones that adaptive execution splits.
+    are plain ones that adaptive execution splits. Each pass is stored in ``folder``.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     while True:
-        edges = stored(edges.where("node != root").distinct(), "edges")
-        ends = F.inline(
-            F.array(
-                F.struct(F.col("node").alias("id"), F.col("root").alias("parent")),
-                F.struct(F.col("root").alias("id"), F.lit(None).alias("parent")),
-            )
-        )
-        nodes = edges.select(ends).groupBy("id")
+        edges = stored(edges.where("node != root").distinct(), "edges", folder)
+        nodes = edges.selectExpr("stack(2, node, root, root, NULL) AS (id, parent)").groupBy("id")
         parents = nodes.agg(F.min("parent").alias("parent"), F.count("*").alias("degree"))
-        parents = stored(parents.where("parent IS NOT NULL"), "parents")
+        parents = stored(parents.where("parent IS NOT NULL"), "parents", folder)
+        # Only stars are left once no node with a parent has any other link.
         if parents.where("degree > 1").isEmpty():
             return edges
         edges = _hooked(edges, parents)

@@ -16,18 +16,18 @@ SALTS = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def new_shared_path(spark: SparkSession, name: str) -> str:
-    """An unused path in the folder that all executors share."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+def new_shared_path(spark: SparkSession, name: str, folder: str | None = None) -> str:
+    """An unused path in ``folder``, by default the one that all executors share."""
+    return f"{folder or shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, so that they outlive any executor.
+def stored(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Write ``rows`` to a shared folder and read them back, so that they outlive any executor.
 
     The table replaces the shuffle files that led to it, so Spark is told to release those.
     """
     spark = rows.sparkSession
-    path, before = new_shared_path(spark, name), spark.conf.get(_SHUFFLE_CLEANUP)
+    path, before = new_shared_path(spark, name, folder), spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         rows.write.parquet(path, compression="zstd")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from cohortkit.llm.components import smallest_reachable
 from cohortkit.llm.frames import draw, join_salted, salted, salts_seen, stored
 from cohortkit.llm.shingles import shared_shingles
+from cohortkit.runtime import shared_folder
+from cohortkit.sources.files import working_folder
 
 PIVOT_GROWTH = 32
 
@@ -38,19 +40,26 @@ def similar_groups(
     if not 0 < threshold <= 1 or orders < 2:
         raise ValueError("The threshold must be in (0, 1], and there must be two orders or more")
     share = Fraction(threshold).limit_denominator(10_000)
-    sets = stored(shared_shingles(docs, width, share), "shingle-sets")
-    copies = stored(_exact_copies(sets), "exact-copies")
+    spark = docs.sparkSession
+    with working_folder(spark, shared_folder(spark)) as folder:
+        sets = stored(shared_shingles(docs, width, share), "sets", folder)
+        return stored(_grouped(sets, share, orders, folder), "similar-groups")
+
+
+def _grouped(sets: DataFrame, share: Fraction, orders: int, folder: str) -> DataFrame:
+    """Merge exact copies, then compare pivots with their lists until no list spans two groups."""
+    copies = stored(_exact_copies(sets), "copies", folder)
     contenders = sets.where(F.size("shared") > 0).join(copies, ["doc_id", "fingerprint"], "anti")
-    contenders = stored(_with_prefixes(contenders, share, orders), "contenders")
+    contenders = stored(_with_prefixes(contenders, share, orders), "contenders", folder)
 
     groups = sets.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     postings = _postings(contenders)
     links = copies.select("doc_id", "original")
     for step in count():
-        merges = smallest_reachable(links)
+        merges = smallest_reachable(links, folder)
         groups = _merged(groups, merges)
         lists = _open_lists(_merged(postings, merges), PIVOT_GROWTH**step - 1, step)
-        lists = stored(lists, "open-lists")
+        lists = stored(lists, "lists", folder)
         if lists.isEmpty():
             return groups
         pairs = _passing_all_orders(_pivot_pairs(lists, share), contenders)

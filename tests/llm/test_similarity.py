@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
@@ -99,8 +100,9 @@ def test_odd_rows(table):
     assert bag(similar_groups(docs)) == expected + Counter([(None, 1, None)])
 
 
-def test_an_empty_table(table):
+def test_an_empty_table_gives_no_rows_and_leaves_no_working_tables(spark, table):
     assert similar_groups(table(TEXTS, [])).collect() == []
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("working-*"))
 
 
 def test_a_pair_must_share_a_prefix_token_under_every_order(table):
