@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortkit.llm.frames import let, stored
 
 BROADCAST_WINDOWS = 200_000
+SCREEN_WORDS = 1 << 21
 
 NAME, NUMBER, UNIT = "<name>", "<number>", "<unit>"
 
@@ -68,12 +69,14 @@ def benchmark_matches(
     other columns are ignored, and an empty table gives an empty result.
     """
     questions = stored(_question_windows(benchmark, window), "benchmark-windows")
-    if questions.count() <= BROADCAST_WINDOWS:
-        questions = F.broadcast(questions)
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("string"))
     windows = _windows(_tokenised(texts), window).select(
         "doc_id", "start", "key", F.slice("values", F.col("start") + 1, window).alias("found")
     )
+    if questions.count() <= BROADCAST_WINDOWS:
+        questions = F.broadcast(questions)
+    else:
+        windows, questions = _screened(windows, questions), questions.hint("merge")
 
     def binding(slot: Column) -> Column:
         return F.struct(slot["kind"], slot["value"], F.col("found")[slot["at"]].alias("found"))
@@ -177,6 +180,18 @@ def _question_windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _screened(windows: DataFrame, questions: DataFrame) -> DataFrame:
+    """Drop before the shuffle nearly all windows that no question has, and none that one has.
+
+    The screen is a Bloom filter of at most ``SCREEN_WORDS`` 64-bit words, whatever the benchmark.
+    """
+    word = F.pmod("key", F.lit(SCREEN_WORDS)).alias("word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {at}) & 63))" for at in (40, 46, 52, 58))
+    screen = questions.groupBy(word).agg(F.expr(f"bit_or({bits}) AS seen"))
+    probed = windows.select("*", word).join(F.broadcast(screen), "word")
+    return probed.where(f"({bits}) & ~seen = 0").select(windows.columns)
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """For each shift of an item against a document, the ``starts`` of the windows that count."""
     shift = (F.col("start") - F.col("item_start")).alias("shift")

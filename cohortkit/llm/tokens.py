@@ -113,7 +113,9 @@ class Encoder:
 
     @cached_property
     def _merger(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("bpe", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self.ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "bpe", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self.ranks, special_tokens={}
+        )
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -133,7 +135,8 @@ def _as_binary(id_lists: Iterable[list[int]]) -> pa.Array:
 
 def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
     """Each token's id by its bytes, for plain byte-level BPE whose ids follow its merges."""
-    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
+    splitter = definition["pre_tokenizer"] or {}
+    model, added = definition["model"], definition["added_tokens"]
     is_plain = (
         (definition["normalizer"], splitter.get("type"), model["type"]) == (None, "ByteLevel", "BPE")
         and splitter.get("use_regex", True)
