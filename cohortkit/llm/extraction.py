@@ -6,6 +6,7 @@ different labels, and maximum flow finds the labelling of least total cost.
 """
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -25,6 +26,14 @@ _RESOLUTION = 100
 _FAR_APART = 8
 _TYPICAL_BLOCK_CHARS = 60
 
+# The stock phrases of notices and adverts, which count in blocks of up to so many characters.
+_NOTICE = re.compile(
+    r"©|\b(?:copyright|all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)"
+    r"|subscribe|sign up|log in|advertisement|sponsored|enable javascript)\b",
+    re.IGNORECASE,
+)
+_NOTICE_CHARS = 300
+
 
 @dataclass(frozen=True)
 class BlockModel:
@@ -35,7 +44,8 @@ class BlockModel:
     it is a top heading. ``article``, ``header``, ``form`` and ``chrome`` (menus, sidebars, footers,
     adverts, notices and comments) apply inside elements marked as such. ``outside`` applies beyond
     the article where the page marks one that holds much of its prose. ``body`` weighs how much
-    prose the block's container holds, from -1 for none to 1 for the most on the page.
+    prose the block's container holds, from -1 for none to 1 for the most on the page. ``notice``
+    applies to a short block with a stock phrase, unless it is marked as part of the article.
 
     ``adjacent`` ties successive blocks, and halves with every step by which they are further apart
     in the tree than siblings. ``sibling`` ties a block to the previous one of its container.
@@ -52,6 +62,7 @@ class BlockModel:
     chrome: float = -14.0
     outside: float = -3.5
     body: float = 1.5
+    notice: float = -2.5
     adjacent: float = 1.5
     sibling: float = 0.5
 
@@ -69,6 +80,7 @@ class BlockModel:
 
         def score(block: Block) -> float:
             parts = block.element.parts
+            may_be_notice = "article" not in parts and len(block.text) <= _NOTICE_CHARS
             return (
                 self.bias
                 + self.length * max(-1, min(1, math.log(len(block.text) / _TYPICAL_BLOCK_CHARS)))
@@ -80,6 +92,7 @@ class BlockModel:
                 + self.form * ("form" in parts and not all_in_form)
                 + self.chrome * ("chrome" in parts)
                 + self.body * (2 * math.sqrt(prose[block.element.container] / most) - 1)
+                + self.notice * bool(may_be_notice and _NOTICE.search(block.text))
             )
 
         return list(map(score, blocks))

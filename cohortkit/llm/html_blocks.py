@@ -35,7 +35,8 @@ _CLOSED_BY = {
 
 # The parts of a page that tags, roles and the words of class names and ids point to.
 _PART_OF_TAG = {
-    **dict.fromkeys(("article", "main"), "article"),
+    "article": "article",
+    "main": "article",
     **dict.fromkeys("aside dialog footer menu nav search".split(), "chrome"),
     "header": "header",
     "form": "form",
@@ -54,6 +55,15 @@ _PART_OF_WORD = {
     ),
 }
 
+# Headings that open what follows an article, in English, German, French and Spanish.
+_PARTING = re.compile(
+    r"""[\d\W]*(?:
+        (?:reader\W*s?\W*)?comments? | replies | responses | leave\ a\ (?:comment|reply)
+        | related(?:\ (?:articles|links|posts|stories))? | kommentare | commentaires | comentarios
+    )[\d\W]*""",
+    re.IGNORECASE | re.VERBOSE,
+)
+
 # Class names that tell what an element has or is filed under rather than what it is.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -81,11 +91,13 @@ class Element:
     parts: frozenset[str] = frozenset()
     region: "Element | None" = None
     has_blocks: bool = False
+    has_title: bool = False
+    chars: int = 0
 
     def child(self, tag: str, parts: frozenset[str]) -> "Element":
         self.has_blocks = True
         region = self.region if self.tag in _RUNNING else self
-        return Element(tag, self, self.depth + 1, parts, region)
+        return Element(tag, self, self.depth + 1, parts, region, has_title=tag == "h1")
 
     @property
     def container(self) -> "Element":
@@ -116,6 +128,7 @@ def text_blocks(html: str) -> list[Block]:
             page.open(markup["tag"].lower(), markup["attributes"])
     page.add_text(html[position:])
     page.end_block()
+    _hand_down_parts(page.elements, page.blocks)
     return page.blocks
 
 
@@ -134,6 +147,7 @@ class _Page:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
         self.element = Element("", has_blocks=True)
+        self.elements: list[Element] = []
         self.open_tags: list[tuple[str, bool]] = []
         self.open_counts: Counter[str] = Counter()
         self.hidden = 0
@@ -165,11 +179,8 @@ class _Page:
         if tag in _BLOCKS:
             while self.element.tag in ("p", *_CLOSED_BY.get(tag, ())):
                 self.close(self.element.tag)
-            outer = self.element
-            # Whatever wraps the main element, such as a page-wide form, says nothing about it.
-            is_main = tag == "main" or attributes.get("role") == "main"
-            inherited = outer.parts - {"form"} if "article" in parts else outer.parts
-            self.element = outer.child(tag, parts if is_main else inherited | parts)
+            self.element = self.element.child(tag, parts)
+            self.elements.append(self.element)
         hides = (
             tag in _UNREAD
             or "hidden" in attributes
@@ -194,6 +205,31 @@ class _Page:
                 return
 
 
+def _hand_down_parts(elements: list[Element], blocks: list[Block]) -> None:
+    """Give each element the parts of its ancestors too, except for those of mere wrappers.
+
+    Whatever it is called, an element only wraps the page if it holds the main element, or the title
+    and most of the text. After a heading such as "Comments", the rest of its parent is chrome.
+    """
+    for block in blocks:
+        block.element.chars += len(block.text)
+    total, around_main = sum(len(block.text) for block in blocks), set()
+    for element in reversed(elements):
+        element.parent.chars += element.chars
+        element.parent.has_title |= element.has_title
+        if element in around_main or (element.has_title and 2 * element.chars > total):
+            element.parts &= {"article"}
+        if element in around_main or element.tag == "main":
+            around_main.add(element.parent)
+
+    headings = (block for block in blocks if block.element.tag in ("h2", "h3", "h4", "h5", "h6"))
+    partings, ended = {block.element for block in headings if _PARTING.fullmatch(block.text)}, set()
+    for element in elements:
+        if element in partings:
+            ended.add(element.parent)
+        element.parts |= element.parent.parts | ({"chrome"} if element.parent in ended else set())
+
+
 def _parts(tag: str, attributes: dict[str, str]) -> frozenset[str]:
     parts = {_PART_OF_TAG.get(tag)}
     if attributes and tag not in ("html", "body", "main"):

@@ -34,6 +34,9 @@ LAYOUTS = {
         <a href=/a>About</a> | <a href=/b>Terms</a></table>""",
     "a form round all": f"<form><ul>{LINKS}</ul><div>{BODY}</div><label>Name</label></form>",
     "a form within": f"<article>{BODY}<form><p>{OTHER}</p><textarea><p>x</textarea></form></article>",
+    "a misleading wrapper": f"<div class=sidebar-layout><div>{BODY}</div><aside>{OTHER}</aside></div>",
+    "unmarked comments": f"<div>{BODY}<h3>2 Comments</h3><p>{OTHER}</p><div><p>{OTHER}</div></div>",
+    "an unmarked notice": f"<div><p>We use cookies. {OTHER}</p></div><div>{BODY}</div>",
     "hidden text": f"<div>{BODY}<p hidden>{OTHER}</p><p style='display: none'>{OTHER}</p></div>",
 }
 
