@@ -2,8 +2,12 @@
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet and
 read again, so a lost executor costs only part of one stage, and a stopped run can resume.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUT_DIR``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from cohortkit.llm.packing import pack_pieces
 from cohortkit.llm.quality import apply_quality_rules
 from cohortkit.llm.queries import SEQUENCE_TOKENS, document_pieces
 from cohortkit.llm.similarity import similar_groups
+from cohortkit.session import build_session
 from cohortkit.sources.outputs import OutputFolder
 from cohortkit.sources.tables import load
 
@@ -83,3 +88,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 
 def _with_new_text(rows: DataFrame) -> DataFrame:
     return row_with(rows, {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")})
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of the tables documents and benchmark")
+    parser.add_argument("out_dir", help="the folder for the stages' tables")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.out_dir)
