@@ -49,12 +49,14 @@ class PatternRule:
     pattern: str
 
 
-# Gambling, pill and adult hosts; pages that hold no prose; downloads; session links.
+# Gambling, pill, adult, advertising and spam hosts; pages that hold no prose; downloads; session links.
 DEFAULT_PATTERNS = tuple(
     PatternRule("block", pattern)
     for pattern in r"""
         *casino*/** *poker*/** *betting*/** *-bets.*/** *-bets-*/** *jackpot*/**
-        *-pills.*/** *-pills-*/** *viagra*/** *payday-loan*/** *porn*/** *xxx*/** *.adult/**
+        *-pills.*/** *-pills-*/** *viagra*/** *payday-loan*/**
+        *porn*/** *xxx*/** *.adult/** adult-*/** *.adult-*/**
+        ads.*/** *.ads.*/** ads-*/** *.ads-*/** *adserver*/** *spam-*/** *link-farm*/**
         */wp-admin/** */wp-login.php** */cgi-bin/** */login */login\?** */cart/** */checkout/**
         */**.exe */**.apk */**.iso */**.torrent */**.zip
         **\?**sessionid=** **\?**phpsessid=**

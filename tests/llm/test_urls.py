@@ -44,7 +44,7 @@ def test_the_query_matches_a_plain_reading_of_the_rules(spark, data_dir, pages):
         host, path = re.search(r"://([^/?#]*)([^?#]*)", url).groups()
         fitting = [r for r in SITE_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
         rule = max(fitting, key=lambda rule: len(rule.name), default=None)
-        by_pattern = "block" if re.search("casino|-bets|-pills|xxx|porn", host) else "allow"
+        by_pattern = "block" if re.search("casino|-bets|-pills|adult-|ads-|spam-", host) else "allow"
         verdict = (rule.name, rule.verdict) if rule else (None, by_pattern)
         assert judged[page_id][1:5] == (host, path, *verdict)
 
