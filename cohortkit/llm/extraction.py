@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,6 +27,9 @@ _RESOLUTION = 100
 _FAR_APART = 8
 _TYPICAL_BLOCK_CHARS = 60
 
+# In finding the story, prose counts this many times where it stands with a top heading.
+_TITLE_FACTOR = 4
+
 # The stock phrases of notices and adverts, which count in blocks of up to so many characters.
 _NOTICE = re.compile(
     r"©|\b(?:copyright|all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)"
@@ -39,63 +43,45 @@ _NOTICE_CHARS = 300
 class BlockModel:
     """A logistic classifier of blocks, and the smoothness between them, all in log-odds.
 
-    ``length`` weighs the logarithm of a block's length, within a factor of e of the typical one, and
-    ``links`` the share of its text in links. ``sentence`` applies if it ends like one, ``title`` if
-    it is a top heading. ``article``, ``header``, ``form`` and ``chrome`` (menus, sidebars, footers,
-    adverts, notices and comments) apply inside elements marked as such. ``outside`` applies beyond
-    the article where the page marks one that holds much of its prose. ``body`` weighs how much
-    prose the block's container holds, from -1 for none to 1 for the most on the page. ``notice``
-    applies to a short block with a stock phrase, unless it is marked as part of the article.
+    The weights of a block's own features:
+
+    - ``length``: the logarithm of its length, within a factor of e of the typical one;
+    - ``links``: the share of its text that is in links;
+    - ``sentence``: it ends like one; ``title``: it is the top heading of the story;
+    - ``notice``: it is short, has a stock phrase and is not marked as part of the article.
+
+    The weights of its place on the page, where the story is the region with the most prose:
+
+    - ``body``: how much prose its container holds, from -1 for none to 1 for the most;
+    - ``article``, ``main``: it is in the story, and in an element marked as such;
+    - ``apart``: it is not in the story; ``outside``: nor in an article, although the story is;
+    - ``header``, ``form``, ``chrome``: it is in an element marked as such. Chrome is menus, sidebars,
+      footers, adverts, notices and comments.
 
     ``adjacent`` ties successive blocks, and halves with every step by which they are further apart
     in the tree than siblings. ``sibling`` ties a block to the previous one of its container.
     """
 
-    bias: float = 0.0
     length: float = 1.0
     links: float = -5.0
     sentence: float = 0.5
-    title: float = 2.5
+    title: float = 4.5
+    notice: float = -2.5
+    body: float = 1.5
     article: float = 3.0
-    header: float = -3.5
+    main: float = 1.0
+    apart: float = -2.8
+    outside: float = -1.0
+    header: float = -4.0
     form: float = -7.0
     chrome: float = -14.0
-    outside: float = -3.5
-    body: float = 1.5
-    notice: float = -2.5
     adjacent: float = 1.5
     sibling: float = 0.5
 
     def log_odds(self, blocks: Sequence[Block]) -> list[float]:
         """For each block, the cost of calling it boilerplate less that of calling it content."""
-        prose: Counter[Element] = Counter()
-        in_article = in_form = 0.0
-        for block in blocks:
-            if "chrome" not in block.element.parts:
-                prose[block.element.container] += (chars := len(block.text) * (1 - block.link_share))
-                in_article += chars * ("article" in block.element.parts)
-                in_form += chars * ("form" in block.element.parts)
-        most = max([1.0, *prose.values()])
-        has_article, all_in_form = 4 * in_article > prose.total(), in_form > 0.9 * prose.total()
-
-        def score(block: Block) -> float:
-            parts = block.element.parts
-            may_be_notice = "article" not in parts and len(block.text) <= _NOTICE_CHARS
-            return (
-                self.bias
-                + self.length * max(-1, min(1, math.log(len(block.text) / _TYPICAL_BLOCK_CHARS)))
-                + self.links * block.link_share
-                + self.sentence * (block.text[-1] in ".!?…。")
-                + self.title * (block.element.tag == "h1")
-                + (self.article if "article" in parts else self.outside * has_article)
-                + self.header * ("header" in parts)
-                + self.form * ("form" in parts and not all_in_form)
-                + self.chrome * ("chrome" in parts)
-                + self.body * (2 * math.sqrt(prose[block.element.container] / most) - 1)
-                + self.notice * bool(may_be_notice and _NOTICE.search(block.text))
-            )
-
-        return list(map(score, blocks))
+        weights = vars(self)
+        return [sum(weights[name] * x for name, x in own.items()) for own in _features(blocks)]
 
     def ties(self, blocks: Sequence[Block]) -> Iterator[tuple[int, int, float]]:
         """Pairs of blocks with the cost of labelling them differently."""
@@ -137,3 +123,64 @@ def extract_main_text(pages: DataFrame, model: BlockModel = BlockModel()) -> Dat
     rows = pages.selectExpr("bigint(page_id)", "string(url)", "string(html)")
     extracted = rows.mapInArrow(extract, "page_id bigint, url string, text string")
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def _features(blocks: Sequence[Block]) -> Iterator[dict[str, float]]:
+    candidates = [block for block in blocks if "chrome" not in block.element.parts]
+    prose: Counter[Element] = Counter()
+    for block in candidates:
+        prose[block.element.container] += block.unlinked_chars
+    headings = [block for block in candidates if block.element.tag == "h1"]
+    story = _story(prose, {block.element.container for block in headings})
+    is_marked = any("article" in element.parts for element in story)
+    inside = _descendants(story, (block.element for block in blocks))
+    title = min(headings, key=lambda h: (h.element not in inside, "header" in h.element.parts), default=None)
+    in_forms = sum(block.unlinked_chars for block in candidates if "form" in block.element.parts)
+    is_all_form = in_forms > 0.9 * prose.total()
+    prose |= Counter(dict.fromkeys(story, sum(prose[element] for element in inside)))
+    most = max([1.0, *prose.values()])
+
+    for block in blocks:
+        text, parts = block.text, block.element.parts
+        in_story = block.element in inside or block is title
+        may_be_notice = "article" not in parts and len(text) <= _NOTICE_CHARS
+        yield {
+            "length": max(-1, min(1, math.log(len(text) / _TYPICAL_BLOCK_CHARS))),
+            "links": block.link_share,
+            "sentence": text[-1] in ".!?…。",
+            "title": block is title,
+            "notice": may_be_notice and _NOTICE.search(text) is not None,
+            "body": 2 * math.sqrt(prose[block.element.container] / most) - 1,
+            "article": in_story and "article" in parts,
+            "main": in_story and "main" in parts and "article" not in parts,
+            "apart": not in_story,
+            "outside": not in_story and is_marked and "article" not in parts,
+            "header": "header" in parts and not (block is title and "article" in parts),
+            "form": "form" in parts and not is_all_form,
+            "chrome": "chrome" in parts,
+        }
+
+
+def _story(prose: Counter[Element], titled: set[Element]) -> set[Element]:
+    """The container with the most prose or the article around it, and its like-named siblings."""
+    if not prose:
+        return set()
+    core = max(prose, key=lambda element: prose[element] * (_TITLE_FACTOR if element in titled else 1))
+    while core.parent and "article" in core.parent.parts:
+        core = core.parent
+    if not core.class_names and core.tag != "section":
+        return {core}
+    kind = attrgetter("parent", "tag", "class_names")
+    return {core, *(element for element in prose if kind(element) == kind(core))}
+
+
+def _descendants(roots: set[Element], elements: Iterable[Element]) -> set[Element]:
+    """Those of the elements and their ancestors that are in one of the roots."""
+    known = {None: False, **dict.fromkeys(roots, True)}
+    for element in elements:
+        path = []
+        while element not in known:
+            path.append(element)
+            element = element.parent
+        known.update(dict.fromkeys(path, known[element]))
+    return {element for element, is_inside in known.items() if is_inside}

@@ -34,15 +34,17 @@ _CLOSED_BY = {
 }
 
 # The parts of a page that tags, roles and the words of class names and ids point to.
+_CONTENT_PARTS = {"article", "main"}
 _PART_OF_TAG = {
     "article": "article",
-    "main": "article",
+    "main": "main",
     **dict.fromkeys("aside dialog footer menu nav search".split(), "chrome"),
     "header": "header",
     "form": "form",
 }
 _PART_OF_WORD = {
-    **dict.fromkeys("article articlebody content entry main post prose story".split(), "article"),
+    **dict.fromkeys("article articlebody entry post prose story".split(), "article"),
+    **dict.fromkeys(("content", "main"), "main"),
     **dict.fromkeys("header hdr head masthead top".split(), "header"),
     **dict.fromkeys(
         """ad ads adv advert advertisement adverts advertising alert alertdialog banner breadcrumb
@@ -68,6 +70,8 @@ _PARTING = re.compile(
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits, and eight are already out of range.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _MARKUP = re.compile(
@@ -86,6 +90,7 @@ class Element:
     """A node of the page's tree. ``parts`` holds what it and its ancestors are marked as."""
 
     tag: str
+    class_names: str = ""
     parent: "Element | None" = None
     depth: int = 0
     parts: frozenset[str] = frozenset()
@@ -94,15 +99,15 @@ class Element:
     has_title: bool = False
     chars: int = 0
 
-    def child(self, tag: str, parts: frozenset[str]) -> "Element":
-        self.has_blocks = True
+    def child(self, tag: str, class_names: str, parts: frozenset[str]) -> "Element":
         region = self.region if self.tag in _RUNNING else self
-        return Element(tag, self, self.depth + 1, parts, region, has_title=tag == "h1")
+        return Element(tag, class_names, self, self.depth + 1, parts, region, has_title=tag == "h1")
 
     @property
     def container(self) -> "Element":
         """The element whose running text this one's words belong to."""
-        return self if self.has_blocks and self.tag not in _RUNNING else self.region
+        stands_alone = self.has_blocks or (self.parts - self.parent.parts) & _CONTENT_PARTS
+        return self if stands_alone and self.tag not in _RUNNING else self.region
 
 
 @dataclass(slots=True)
@@ -111,6 +116,10 @@ class Block:
     link_share: float
     element: Element
 
+    @property
+    def unlinked_chars(self) -> float:
+        return len(self.text) * (1 - self.link_share)
+
 
 def text_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed.
@@ -156,7 +165,7 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         if text and not self.hidden:
-            self.pieces.append(text := unescape(text))
+            self.pieces.append(text := unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             if self.open_counts["a"]:
                 self.linked += len(text.strip())
 
@@ -169,6 +178,7 @@ class _Page:
     def open(self, tag: str, source: str) -> None:
         if tag in _BLOCKS or tag in ("br", "hr"):
             self.end_block()
+            self.element.has_blocks = True
         is_empty = source == "/" or source.endswith(('"/', "'/", " /"))
         if tag in _VOID or tag in _EMPHASIS or (is_empty and tag not in _BLOCKS):
             return
@@ -179,7 +189,7 @@ class _Page:
         if tag in _BLOCKS:
             while self.element.tag in ("p", *_CLOSED_BY.get(tag, ())):
                 self.close(self.element.tag)
-            self.element = self.element.child(tag, parts)
+            self.element = self.element.child(tag, attributes.get("class", ""), parts)
             self.elements.append(self.element)
         hides = (
             tag in _UNREAD
@@ -218,7 +228,7 @@ def _hand_down_parts(elements: list[Element], blocks: list[Block]) -> None:
         element.parent.chars += element.chars
         element.parent.has_title |= element.has_title
         if element in around_main or (element.has_title and 2 * element.chars > total):
-            element.parts &= {"article"}
+            element.parts &= _CONTENT_PARTS
         if element in around_main or element.tag == "main":
             around_main.add(element.parent)
 
@@ -236,4 +246,5 @@ def _parts(tag: str, attributes: dict[str, str]) -> frozenset[str]:
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
         words = _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))
         parts.update(_PART_OF_WORD.get(word.lower()) for word in words)
-    return frozenset(parts - {None, "article"} if "chrome" in parts else parts - {None})
+    parts.discard(None)
+    return frozenset(parts - _CONTENT_PARTS if "chrome" in parts else parts)

@@ -37,6 +37,12 @@ LAYOUTS = {
     "a misleading wrapper": f"<div class=sidebar-layout><div>{BODY}</div><aside>{OTHER}</aside></div>",
     "unmarked comments": f"<div>{BODY}<h3>2 Comments</h3><p>{OTHER}</p><div><p>{OTHER}</div></div>",
     "an unmarked notice": f"<div><p>We use cookies. {OTHER}</p></div><div>{BODY}</div>",
+    "meaningless names": f"""<div class=a1>{OTHER}</div><div id=content><div class=b2>{BODY}</div>
+        <div class=c3>{f"<div class=d4><b>Sam</b><p>{OTHER}</div>" * 9}</div></div><div>{OTHER}</div>""",
+    "other articles": f"<main><article>{BODY}</article>{f'<article><p>{OTHER}</article>' * 3}</main>",
+    "a title apart": "<div><h1>A title</h1></div><div class=entry>" + BODY.split("</h1>")[1] + "</div>",
+    "an inner header": "<article><header>" + BODY.replace("</h1>", "</h1><p>By Sam</header>"),
+    "sections": "<div><section>" + BODY.replace("<h2>", "</section><section><h2>") + f"</div>{OTHER}",
     "hidden text": f"<div>{BODY}<p hidden>{OTHER}</p><p style='display: none'>{OTHER}</p></div>",
 }
 
@@ -60,8 +66,8 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_neighbours_overrule_the_classifier_on_doubtful_blocks():
-    html = f"""<div><p>{FIRST}<p>See <a href=/x>it</a><p>{SECOND}</div>
-        <div><ul>{LINKS}<li>{prose("slogan", 10)}.{LINKS}</ul></div>"""
+    html = f"""<div><p>{FIRST}<p>See <a href=/x>it</a><p>{SECOND}
+        <ul>{LINKS}<li>{prose("slogan", 10)}.{LINKS}</ul></div>"""
     alone = BlockModel(adjacent=0, sibling=0).main_text(html)
     assert alone.split("\n") == [FIRST, SECOND, prose("slogan", 10) + "."]
     assert BlockModel().main_text(html).split("\n") == [FIRST, "See it", SECOND]
@@ -74,6 +80,7 @@ def test_neighbours_overrule_the_classifier_on_doubtful_blocks():
         ("<p>un<b>bro</i>ken<br><p>next</b> 1 < 2", ["unbroken", "next 1 < 2"]),
         ('a<script>w("</p><p>")</SCRIPT >b<!-- <p>c --><style>p{}</style>', ["ab"]),
         ("<p>a<svg/>b<svg><text>c</text></svg></div></p>d<!-- open", ["ab", "d"]),
+        pytest.param(f"&#{'0' * 5_000}65;&#{'9' * 5_000};", ["A\ufffd"], id="long references"),
         ("<title>t</title><p>kept<script>never closed", ["kept"]),
     ],
 )
