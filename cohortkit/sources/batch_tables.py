@@ -41,14 +41,18 @@ class AppendTable:
         self.folder.publish_once(batch_name(batch), lambda path: files.write_table(rows, path))
 
     def read(self) -> DataFrame:
-        return self.read_batches(range(last_batch(self.folder) + 1))
+        """All batches, found by one listing however many there are."""
+        paths = self.folder.all_current()
+        return self._rows_in([paths.get(batch_name(batch)) for batch in range(len(paths))])
 
     def read_last(self) -> DataFrame:
         last = last_batch(self.folder)
         return self.read_batches([last] if last >= 0 else [])
 
     def read_batches(self, batches: Iterable[int]) -> DataFrame:
-        paths = [self.folder.current(batch_name(batch)) for batch in batches]
+        return self._rows_in([self.folder.current(batch_name(batch)) for batch in batches])
+
+    def _rows_in(self, paths: list[str | None]) -> DataFrame:
         if None in paths:
             raise FileNotFoundError(f"A batch is missing from {self.folder.path}")
         if not paths:

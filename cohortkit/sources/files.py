@@ -145,6 +145,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that fit a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location))
+
+
 def parquet_row_groups(spark: SparkSession, path: str) -> int:
     _, location = _locate(spark, path)
     readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")

@@ -50,6 +50,11 @@ class OutputFolder:
         paths = (self._version_path(name, number) for number in reversed(self._versions(name)))
         return next((path for path in paths if files.exists(self.spark, f"{path}/{_MARKER}")), None)
 
+    def all_current(self) -> dict[str, str]:
+        """The path of the newest complete version of everything that is published here."""
+        markers = (path.split("/") for path in files.matching(self.spark, f"{self.path}/*/v*/{_MARKER}"))
+        return {name: f"{self.path}/{name}/{version}" for *_, name, version, _ in markers}
+
     def table(
         self, name: str, rows: DataFrame, file_format: str = "parquet", **options: Any
     ) -> DataFrame:
