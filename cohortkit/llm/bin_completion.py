@@ -9,11 +9,15 @@ from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 
 BEST_FIT_INTERVAL = 64
 
+# Wasting less than one such part of a bin counts as filling it, in choosing what to try first.
+NEGLIGIBLE_PART = 256
+
 Filling = tuple[int, ...]
 Solution = list[tuple[Filling, int]]
 
@@ -104,7 +108,7 @@ class _Budget:
 def undominated_fillings(
     counts: np.ndarray, max_waste: int, budget: _Budget | None = None
 ) -> Iterator[Filling]:
-    """The bins worth trying around the largest item: fullest first, then by their longest items."""
+    """The bins worth trying around the largest item: full ones of few items, then the fullest."""
     budget = budget or _Budget()
     largest = int(np.flatnonzero(counts)[-1])
     room = len(counts) - 1 - largest
@@ -131,14 +135,27 @@ def undominated_fillings(
                     for rest in adding_up_to(total - copies * length, at):
                         yield (length,) * copies + rest
 
-    for waste in range(min(max_waste, room) + 1):
-        for others in adding_up_to(room - waste, len(lengths)):
-            if not budget.spend():
-                return
-            if not _is_dominated(others, waste, spare):
-                yield (largest, *others)
-            if others == (room,):
-                return
+    totals = range(room, max(room - max_waste, 0) - 1, -1)
+    everything = (others for total in totals for others in adding_up_to(total, len(lengths)))
+    tried = set()
+    for others in chain(_sparing(totals[: len(counts) // NEGLIGIBLE_PART], lengths, spare), everything):
+        if not budget.spend():
+            return
+        if others not in tried and not _is_dominated(others, room - sum(others), spare):
+            tried.add(others)
+            yield (largest, *others)
+        if others == (room,):
+            return
+
+
+def _sparing(totals: range, lengths: list[int], spare: Counter) -> Iterator[Filling]:
+    """One item, or else two of like length, for each total. These save short items for later bins."""
+    yield from ((total,) for total in totals if spare[total])
+    for total in totals:
+        for longer in lengths[bisect_left(lengths, total / 2) :]:
+            if spare[total - longer] > (2 * longer == total):
+                yield longer, total - longer
+                break
 
 
 def _is_dominated(chosen: Filling, waste: int, spare: Counter) -> bool:

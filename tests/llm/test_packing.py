@@ -85,6 +85,13 @@ def test_the_search_beats_best_fit_and_falls_back_on_it():
     assert complete_bins(histogram, 10, 0) == best_fit(counts)
 
 
+def test_short_pieces_are_saved_for_the_bins_that_need_them():
+    lengths = np.random.default_rng(0).lognormal(5.9, 0.5, 50_000).astype(int) % 1024 + 1
+    counts = np.bincount(lengths, minlength=1025)
+    found, least = bins_used(complete_bins(Counter(lengths.tolist()), 1024, 5_000)), waste_bound(counts)
+    assert found - least < (bins_used(best_fit(counts)) - least) / 3
+
+
 def test_dominated_fillings_are_not_tried():
     counts = np.bincount([60, 35, 20, 19, 15, 4], minlength=101)
     assert list(undominated_fillings(counts, 100)) == [(60, 35, 4), (60, 20, 19)]
