@@ -11,11 +11,12 @@ from cohortkit.functions.expressions import all_quoted
 from cohortkit.functions.hashing import DEFAULT_SEED
 from cohortkit.models.features import FeatureEncoder, FeatureSpec
 from cohortkit.models.trials import TARGET
-from cohortkit.models.vectors import FEATURES, training_vectors
+from cohortkit.models.vectors import FEATURES, partitions_for, training_vectors
 from cohortkit.operators.metrics import PREDICTION, binary_label
-from cohortkit.runtime import persisted
+from cohortkit.runtime import cached
 
 _TREES_PER_CHECKPOINT = 20
+_TASK_OVERHEAD_ROWS = 5_000
 
 
 @dataclass(frozen=True)
@@ -56,8 +57,9 @@ def fit_boosted(
         checkpointInterval=_TREES_PER_CHECKPOINT,
     )
     with ExitStack() as held:
-        with persisted(needed) as training:
-            n, encoder = training.count(), features.fit(training)
-            vectors = held.enter_context(training_vectors(training, n, encoder, key))
+        with cached(needed) as training:
+            encoder = features.fit(training)
+            partitions = partitions_for(training.count(), _TASK_OVERHEAD_ROWS)
+            vectors = held.enter_context(training_vectors(training, encoder, key, partitions))
         fitted = booster.fit(vectors)
     return BoostedModel(encoder, fitted.setRawPredictionCol("").setProbabilityCol("_probability"))

@@ -37,7 +37,7 @@ from cohortkit.models.trials import (
     TryCandidates,
     marked_rows,
 )
-from cohortkit.models.vectors import FEATURES, training_vectors
+from cohortkit.models.vectors import FEATURES, partitions_for, training_vectors
 from cohortkit.operators.columns import require_columns
 from cohortkit.operators.metrics import PREDICTION, binary_label, classification_metrics
 from cohortkit.operators.subsets import in_subset
@@ -48,7 +48,8 @@ DEEPEST = 30
 
 # Every partition sends counts for every open node. So a forest gets its parallelism from batches of
 # trees that grow side by side, each on all rows, rather than from more partitions.
-TREES_PER_BATCH = 50
+TREES_PER_BATCH = 25
+_TASK_OVERHEAD_ROWS = 25_000
 
 _LEAF_VALUES = "_tree int, _leaf int, _values array<double>"
 
@@ -235,7 +236,7 @@ class ForestLearner(Learner):
 
         sizes = list(map(len, itertools.batched(range(settings.trees), TREES_PER_BATCH)))
         seeds = random_words(np.array([self.seed]), len(sizes))[0].view(np.int64).tolist()
-        with training_vectors(rows, n, encoder, self.key) as vectors:
+        with training_vectors(rows, encoder, self.key, partitions_for(n, _TASK_OVERHEAD_ROWS)) as vectors:
             steps = (functools.partial(grow_batch, *one) for one in zip(sizes, seeds, strict=True))
             batches = in_parallel(spark, *steps)
         return ForestModel(encoder, settings, self.regression, label_range, batches)

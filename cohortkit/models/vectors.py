@@ -13,14 +13,14 @@ from cohortkit.runtime import cached, shared_folder
 
 FEATURES = "_features"
 
-# Scheduling one more task costs about as much as working through this many rows.
-_SCHEDULING_ROWS = 5_000
 _FULL_PARTITION_ROWS = 500_000
 
 
 @contextmanager
-def training_vectors(rows: DataFrame, n: int, encoder: FeatureEncoder, key: str) -> Iterator[DataFrame]:
-    """The feature vector and the target of ``n`` rows, cached inside the block.
+def training_vectors(
+    rows: DataFrame, encoder: FeatureEncoder, key: str, partitions: int
+) -> Iterator[DataFrame]:
+    """Each row's feature vector and target, cached inside the block.
 
     MLlib draws rows and split points by partition and position. Rows are therefore arranged by key
     first, so that a model does not depend on how the input was stored, nor on a task being retried.
@@ -28,15 +28,15 @@ def training_vectors(rows: DataFrame, n: int, encoder: FeatureEncoder, key: str)
     # MLlib cuts the lineage of its running state only if a checkpoint folder is set.
     shared_folder(rows.sparkSession)
     vectors = encoder.with_vector(rows, FEATURES).select(quoted(key), FEATURES, TARGET)
-    arranged = vectors.repartition(_partitions(n), quoted(key)).sortWithinPartitions(quoted(key))
+    arranged = vectors.repartition(partitions, quoted(key)).sortWithinPartitions(quoted(key))
     with cached(arranged.select(FEATURES, TARGET)) as kept:
         yield kept
 
 
-def _partitions(rows: int) -> int:
-    """Trees take hundreds of short jobs, so a task's work is weighed against its scheduling.
+def partitions_for(rows: int, overhead_rows: int) -> int:
+    """Trees take many short jobs, and each task of each costs as much as ``overhead_rows`` do.
 
     A power of two fills the cores evenly without making the model depend on their number.
     """
-    balanced = max(math.sqrt(rows / _SCHEDULING_ROWS), rows / _FULL_PARTITION_ROWS, 2)
+    balanced = max(math.sqrt(rows / overhead_rows), rows / _FULL_PARTITION_ROWS, 1)
     return 2 ** round(math.log2(balanced))
