@@ -18,6 +18,7 @@ from cohortkit.runtime import shared_folder
 from cohortkit.sources.files import working_folder
 
 PIVOT_GROWTH = 32
+BROADCAST_IDS = 500_000
 
 
 def similar_groups(
@@ -49,7 +50,8 @@ def similar_groups(
 def _grouped(sets: DataFrame, share: Fraction, orders: int, folder: str) -> DataFrame:
     """Merge exact copies, then compare pivots with their lists until no list spans two groups."""
     copies = stored(_exact_copies(sets), "copies", folder)
-    contenders = sets.where(F.size("shared") > 0).join(copies, ["doc_id", "fingerprint"], "anti")
+    contenders = sets.where(F.size("shared") > 0)
+    contenders = contenders.join(_broadcast_if_few(copies), ["doc_id", "fingerprint"], "anti")
     contenders = stored(_with_prefixes(contenders, share, orders), "contenders", folder)
 
     groups = sets.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
@@ -62,11 +64,18 @@ def _grouped(sets: DataFrame, share: Fraction, orders: int, folder: str) -> Data
         lists = stored(lists, "lists", folder)
         if lists.isEmpty():
             return groups
-        pairs = _passing_all_orders(_pivot_pairs(lists, share), contenders)
-        links = _verified(pairs, contenders, share)
+        pairs = stored(_pivot_pairs(lists, share), "pairs", folder)
+        paired = pairs.selectExpr("stack(2, a_doc_id, b_doc_id) AS doc_id")
+        needed = contenders.join(_broadcast_if_few(paired), "doc_id", "semi")
+        links = _verified(_passing_all_orders(pairs, needed), needed, share)
         postings = lists.where("NOT pivot").drop("pivot")
 
 
+def _broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Rows of fixed width that have proved few are sent to the sets, which then need no shuffle."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def _exact_copies(sets: DataFrame) -> DataFrame:
     """The documents whose set a smaller doc_id, their ``original``, has too."""
     members = salted(sets.where("n_shingles > 0").select("doc_id", "fingerprint"), "doc_id")

@@ -42,6 +42,7 @@ def test_the_query_matches_its_statement(spark, data_dir):
 
 def test_edited_families_match_brute_force_across_many_blocks(table, monkeypatch):
     monkeypatch.setattr(shingles, "BLOCK_TEXT_BYTES", 5_000)
+    monkeypatch.setattr(similarity, "BROADCAST_IDS", 0)
     rng, texts = random.Random(1), []
     for family in range(12):
         members = [words(family, rng.choice([12, 50, 120])) + words("footer", 20)]
