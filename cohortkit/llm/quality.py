@@ -48,16 +48,23 @@ def apply_quality_rules(
     - n_boilerplate_lines, n_words_left: what was removed and what remains;
     - base_failed, depleted, and kept, which is true if neither is.
 
-    A null text is empty and fails. Rows without a host form one host. A row without a doc_id loses
-    no lines, and rows that repeat a doc_id are taken to be copies. A count that equals a limit
-    passes. Texts of any length are read whole, input columns named like an added one are replaced,
-    and an empty table gives an empty result.
+    A null text is empty and fails. Rows without a host form one host. Every row is judged by its own
+    text and host, even with a null or repeated doc_id. A count that equals a limit passes. Texts of
+    any length are read whole, input columns named like an added one are replaced, and an empty table
+    gives an empty result.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    signals = F.inline(F.array(_signals(text, rules.repeat_window)))
-    rows = docs.select("doc_id", whole_row(docs), signals)
-    lines = stored(_hashed_lines(docs, text, host), "host-lines")
-    rows = rows.join(_boilerplate(lines, rules), "doc_id", "left")
+    texts = docs.select(
+        "doc_id",
+        F.xxhash64(docs[host]).alias("host"),
+        F.xxhash64(text).alias("version"),
+        text.alias("text"),
+        whole_row(docs),
+    )
+    signals = F.inline(F.array(_signals(F.col("text"), rules.repeat_window)))
+    rows = _with_holder(texts).select("holder", "version", "row", signals)
+    lines = _with_holder(stored(_hashed_lines(texts), "host-lines"))
+    rows = rows.join(_boilerplate(lines, rules), ["holder", "version"], "left")
 
     n_words, has_lost = F.col("n_words"), F.col("positions").isNotNull()
     left = F.greatest(n_words - F.coalesce("lost_words", F.lit(0)), F.lit(0))
@@ -122,22 +129,21 @@ def _repeated_words(hashes: Column, window: int) -> Column:
     return F.when(all_distinct, 0).otherwise(let(let(F.sort_array(entries), twin_starts), covered))
 
 
-def _hashed_lines(docs: DataFrame, text: Column, host: str) -> DataFrame:
+def _with_holder(rows: DataFrame) -> DataFrame:
+    """Add the key under which a row gets its verdict. The doc_id in it spreads a group of copies."""
+    return rows.withColumn("holder", F.xxhash64("doc_id", "host", "version"))
+
+
+def _hashed_lines(texts: DataFrame) -> DataFrame:
     """A narrow row for each line with a word. ``version`` tells distinct texts apart."""
 
     def normalised(line: Column) -> Column:
         spaced = F.trim(F.regexp_replace(F.lower(line), _IRREGULAR_SPACE, " "))
         return F.regexp_replace(spaced, "[0-9]+", "0")
 
-    per_document = docs.where("doc_id IS NOT NULL").select(
-        "doc_id",
-        F.xxhash64(docs[host]).alias("host"),
-        F.xxhash64(text).alias("version"),
-        text.alias("text"),
-    )
     lines = F.posexplode(F.transform(F.split("text", "\n"), normalised)).alias("position", "line")
     return (
-        per_document.select("doc_id", "host", "version", lines)
+        texts.select("doc_id", "host", "version", lines)
         .where("line != ''")
         .selectExpr(
             "doc_id",
@@ -152,7 +158,7 @@ def _hashed_lines(docs: DataFrame, text: Column, host: str) -> DataFrame:
 
 def _boilerplate(lines: DataFrame, rules: QualityRules) -> DataFrame:
     """For each document with boilerplate, the ``positions`` of those lines and their words."""
-    lines = salted(lines, "doc_id")
+    lines = salted(lines, "holder")
     hosts = lines.groupBy("host").agg(F.count_distinct("version").alias("host_documents"))
     frequent = (
         lines.groupBy("host", "line")
@@ -164,11 +170,12 @@ def _boilerplate(lines: DataFrame, rules: QualityRules) -> DataFrame:
     )
     lost = (
         join_salted(lines, frequent, ["host", "line"])
-        .groupBy("doc_id")
+        .groupBy("holder", "version")
         .agg(F.collect_set(F.struct("position", "words")).alias("lost"))
     )
     return lost.selectExpr(
-        "doc_id",
+        "holder",
+        "version",
         "lost.position AS positions",
         "aggregate(lost.words, 0L, (total, words) -> total + words) AS lost_words",
     )

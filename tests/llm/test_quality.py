@@ -42,6 +42,14 @@ def test_lines_go_only_on_the_host_that_repeats_them(table):
     assert (judged[33].depleted, judged[33].n_words_left) == (True, 33)
 
 
+def test_rows_with_null_or_repeated_ids_lose_only_their_own_boilerplate(table):
+    rows = [(n, f"footer\n{prose(n, 30)}", "a") for n in (1, 2, 3, 4, 5, None)]
+    spared = [(1, f"{prose('other', 30)}\nthe end", "a"), (2, f"footer\n{prose(2, 30)}", "b")]
+    judged = apply_quality_rules(table(HOSTED, rows + spared)).where("kept")
+    stripped = [(n, prose(n, 30), host) for n, _, host in rows]
+    assert bag(judged.select("doc_id", "text", "source")) == Counter(stripped + spared)
+
+
 def test_a_line_must_also_be_above_the_share_limit(table):
     rows = [(n, prose(n, 20) + "\nfooter" * (n < 6) + "\nquote" * (n < 5), "a") for n in range(50)]
     judged = by_id(apply_quality_rules(table(HOSTED, rows), QualityRules(max_line_share=0.1)))
