@@ -14,8 +14,10 @@ from cohortkit.llm.frames import let, row_with, stored, whole_row
 
 CHUNK_BYTES = 8 << 20
 
-# A settled occurrence is already known to be dropped.
-_OCCURRENCES = "high bigint, low bigint, doc_id bigint, position int, settled boolean"
+# A settled occurrence is already known to be dropped. A row without a position stands for a text.
+_OCCURRENCES = "high bigint, low bigint, doc_id bigint, version bigint, position int, settled boolean"
+_DROPPED = "doc_id bigint, version bigint, position int"
+_TEXT_KEY = ["doc_id", "version"]
 _ORDER = [("high", "ascending"), ("low", "ascending"), ("doc_id", "descending")]
 
 
@@ -27,33 +29,36 @@ def keep_bitmaps(docs: DataFrame, *, min_length: int = 20, min_documents: int =
     one with the largest doc_id. The 128-bit hashes of the keys are range-partitioned and sorted by
     document and position, so that one streaming pass meets the occurrences that stay first.
 
-    Returns one row per doc_id with n_dropped and ``bitmap``, which is run-length compressed: it
-    lists the line numbers, from 0, at which the bit flips, starting from "keep". So ``[]`` keeps
-    every line and ``[2, 5]`` drops lines 2, 3 and 4.
+    Returns one row per doc_id and ``version``, the hash of its text, with n_dropped and ``bitmap``.
+    That is run-length compressed: it lists the line numbers, from 0, at which the bit flips, starting
+    from "keep". So ``[]`` keeps every line and ``[2, 5]`` drops lines 2, 3 and 4.
 
-    A null or empty text is one empty line. Rows that repeat a doc_id count as copies of one
-    document, and rows without one take no part. Texts of any length are read whole, other columns
-    are ignored, and an empty table gives an empty result.
+    A null or empty text is one empty line. Rows that repeat a doc_id count as one document, but each
+    of their texts gets its own bitmap. Rows without a doc_id take no part. Texts of any length are
+    read whole, other columns are ignored, and an empty table gives an empty result.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), _version())
     texts = texts.where("doc_id IS NOT NULL")
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", CHUNK_BYTES):
-            yield _settle_surplus(_occurrences(batch, min_length), min_documents)
+            occurrences = _settle_surplus(_occurrences(batch, min_length), min_documents)
+            yield occurrences
+            yield _text_rows(batch, occurrences.schema)
 
+    hashes = stored(texts.mapInArrow(hashed, _OCCURRENCES), "line-hashes")
     dropped = (
-        stored(texts.mapInArrow(hashed, _OCCURRENCES), "line-hashes")
+        hashes.where("position IS NOT NULL")
         .repartitionByRange("high", "low")
         .sortWithinPartitions("high", "low", F.desc("doc_id"), "position")
-        .mapInArrow(lambda rows: _dropped(rows, min_documents), "doc_id bigint, position int")
+        .mapInArrow(lambda rows: _dropped(rows, min_documents), _DROPPED)
     )
     return (
-        dropped.unionByName(texts.select("doc_id"), allowMissingColumns=True)
-        .groupBy("doc_id")
+        dropped.union(hashes.where("position IS NULL").select(dropped.columns))
+        .groupBy(*_TEXT_KEY)
         .agg(F.collect_set("position").alias("dropped"))
         .select(
-            "doc_id",
+            *_TEXT_KEY,
             F.size("dropped").cast("bigint").alias("n_dropped"),
             _flips(F.col("dropped")).alias("bitmap"),
         )
@@ -63,11 +68,11 @@ def keep_bitmaps(docs: DataFrame, *, min_length: int = 20, min_documents: int =
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Every row of ``docs`` with only its kept lines as ``text``, plus n_lines and n_dropped.
 
-    A null text becomes empty, and a row without a bitmap keeps all its lines. Input columns named
-    like the two counts are replaced; all others pass through.
+    A null text becomes empty. A row without a bitmap keeps all its lines, and so does one whose text
+    has changed since. Input columns named like the two counts are replaced; all others pass through.
     """
-    rows = docs.select("doc_id", whole_row(docs))
-    rows = rows.join(bitmaps.select("doc_id", "n_dropped", "bitmap"), "doc_id", "left")
+    losses = bitmaps.where("n_dropped > 0").select(*_TEXT_KEY, "n_dropped", "bitmap")
+    rows = docs.select("doc_id", _version(), whole_row(docs)).join(losses, _TEXT_KEY, "left")
     text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
     lines = F.split(text, "\n")
     return row_with(
@@ -80,6 +85,16 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     )
 
 
+def _version() -> Column:
+    return F.xxhash64(F.col("text").cast("string")).alias("version")
+
+
+def _text_rows(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
+    """A row per text, so that those which lose nothing get a bitmap without being read again."""
+    absent = {field.name: pa.nulls(len(batch), field.type) for field in schema}
+    return pa.record_batch(absent | {name: batch[name] for name in _TEXT_KEY})
+
+
 def _occurrences(batch: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
     lines = pc.split_pattern(batch["text"].fill_null(""), "\n")
     keys = pc.ascii_lower(pc.ascii_trim_whitespace(lines.flatten()))
@@ -87,11 +102,12 @@ def _occurrences(batch: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
     keys = keys.take(long_enough).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, keys)), np.int64)
     positions = ranges(0, pc.list_value_length(lines).to_numpy())
+    texts = pc.list_parent_indices(lines).take(long_enough)
     return pa.record_batch(
         {
             "high": hashes[0::2],
             "low": hashes[1::2],
-            "doc_id": batch["doc_id"].take(pc.list_parent_indices(lines).take(long_enough)),
+            **{name: batch[name].take(texts) for name in _TEXT_KEY},
             "position": positions[long_enough].astype(np.int32),
         }
     )
@@ -104,11 +120,11 @@ def _settle_surplus(occurrences: pa.RecordBatch, min_documents: int) -> pa.Recor
     still sends only ``min_documents`` holders per chunk to the task that owns it.
     """
     rows = occurrences.sort_by(_ORDER)
-    high, low, ids, positions = (column.to_numpy() for column in rows.columns)
+    high, low, ids, versions, positions = (column.to_numpy() for column in rows.columns)
     settled = _holder_ranks(rows)[0] > min_documents
-    scattered = (high + ids) * np.int64(0x5851F42D4C957F2D) + positions
-    columns = [np.where(settled, scattered, high), np.where(settled, ~low, low), ids, positions]
-    return pa.record_batch([*columns, settled], [*rows.column_names, "settled"])
+    scattered = (high + ids + versions) * np.int64(0x5851F42D4C957F2D) + positions
+    keys = [np.where(settled, scattered, high), np.where(settled, ~low, low)]
+    return pa.record_batch([*keys, ids, versions, positions, settled], [*rows.column_names, "settled"])
 
 
 def _holder_ranks(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -120,15 +136,16 @@ def _holder_ranks(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _dropped(batches: Iterable[pa.RecordBatch], min_documents: int) -> Iterator[pa.RecordBatch]:
-    """Stream sorted occurrences, remembering only the first holders of the key that is open."""
+    """Stream sorted occurrences, remembering the open key's first holders and its undecided lines."""
     carried = []
     for batch in filter(len, batches):
         rows = pa.concat_batches([*carried, batch])
         ranks, keys = _holder_ranks(rows)
         is_common = np.bincount(keys, ranks >= min_documents) > 0
         settled = rows["settled"].to_numpy(zero_copy_only=False)
-        yield rows.select(["doc_id", "position"]).filter(settled | (is_common[keys] & (ranks > 1)))
-        carried = [rows.filter((keys == keys[-1]) & (ranks < max(min_documents, 2)))]
+        yield rows.select([*_TEXT_KEY, "position"]).filter(settled | (is_common[keys] & (ranks > 1)))
+        needed = run_heads(keys, ranks) | (~is_common[keys] & (ranks > 1))
+        carried = [rows.filter(needed & (keys == keys[-1]) & (ranks < max(min_documents, 2)))]
 
 
 def _flips(dropped: Column) -> Column:

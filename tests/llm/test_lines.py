@@ -64,12 +64,25 @@ def test_bitmaps_hold_only_the_places_where_the_bit_flips(table):
 
 
 def test_a_line_in_every_document_is_scattered_before_the_shuffle():
-    batch = pa.record_batch({"doc_id": range(1_000), "text": [NOTICE] * 1_000})
+    batch = pa.record_batch({"doc_id": range(1_000), "text": [NOTICE] * 1_000, "version": [1] * 1_000})
     combined = lines._settle_surplus(lines._occurrences(batch, 20), 3)
     assert max(Counter(combined["high"].to_pylist()).values()) == 3
     assert max(Counter(high >> 61 for high in combined["high"].to_pylist()).values()) < 200
 
 
+def test_texts_that_share_an_id_lose_only_their_own_lines(table, tiny_batches):
+    rng, pool = random.Random(8), [prose(n, 4) for n in range(60)]
+    rows = [(n % 9, "\n".join(rng.choices(pool, k=6))) for n in range(30)]
+    rows += [(n, "\n".join([NOTICE] * 25)) for n in (1, 2, 3)]
+    assert bag(deduplicated(table(TEXTS, rows))) == brute_force(rows)
+
+
+def test_a_bitmap_is_not_applied_to_a_text_that_has_changed(table):
+    bitmaps = keep_bitmaps(table(TEXTS, [(n, NOTICE) for n in (1, 2, 3)]))
+    cleaned = by_id(apply_bitmaps(table(TEXTS, [(1, "rewritten"), (2, NOTICE)]), bitmaps))
+    assert [cleaned[n].text for n in (1, 2)] == ["rewritten", ""]
+
+
 def test_odd_rows(table):
     long = "\n".join(NOTICE if n % 2 else f"line {n}" for n in range(40_000))
     rows = [
