@@ -5,6 +5,8 @@ twelve miles" both read ``<name> walks <number> <unit>``. Windows of the templat
 hash, and the values in their slots are then checked. Everything here runs in the JVM.
 """
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,11 @@ from cohortkit.llm.frames import let, stored
 BROADCAST_WINDOWS = 200_000
 SCREEN_WORDS = 1 << 21
 
-NAME, NUMBER, UNIT = "<name>", "<number>", "<unit>"
+# A name or a number may be this many tokens long, as in "Mary Ann Lee" or "two hundred fifty".
+MAX_SLOT_TOKENS = 3
+
+# A template holds the hash of each ordinary word, and these placeholders for all other tokens.
+NAME, NUMBER, UNIT = 1, 2, 3
 
 # A number with its separators, a word, or a sign that serves as a unit.
 _TOKEN = r"[0-9]++(?:[.,:/][0-9]++)*+|[\p{L}\p{M}]++|[\p{Sc}%°]"
@@ -59,7 +65,8 @@ def benchmark_matches(
     same shift form an alignment. It is consistent if names are replaced one for one and each unit
     always by the same unit; numbers are free, since two quantities may be equal by chance. Of an
     inconsistent alignment only the unchanged windows count, and so it is for any window with fewer
-    than ``min_literals`` ordinary words, which would otherwise fit every table of figures.
+    than ``min_literals`` ordinary words, which would otherwise fit every table of figures. Names and
+    numbers may also be replaced by longer or shorter ones, of up to ``MAX_SLOT_TOKENS`` words.
 
     Returns doc_id, item_id, matched_tokens, item_tokens and reparameterised for each pair whose
     windows cover ``min_tokens`` of the item, or all of a shorter one.
@@ -68,9 +75,9 @@ def benchmark_matches(
     an id is reported under null. Repeated rows change nothing. Texts of any length are read whole,
     other columns are ignored, and an empty table gives an empty result.
     """
-    questions = stored(_question_windows(benchmark, window), "benchmark-windows")
+    questions = stored(_question_windows(benchmark, window, min_literals), "benchmark-windows")
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("string"))
-    windows = _windows(_tokenised(texts), window).select(
+    windows = _windows(_tokenised(texts), window, min_literals).select(
         "doc_id", "start", "key", F.slice("values", F.col("start") + 1, window).alias("found")
     )
     if questions.count() <= BROADCAST_WINDOWS:
@@ -85,9 +92,9 @@ def benchmark_matches(
         windows.join(questions, "key")
         .withColumn("bindings", F.transform("slots", binding))
         .withColumn("unchanged", F.expr("forall(bindings, slot -> slot.value = slot.found)"))
-        .where(F.col("unchanged") | (window - F.size("slots") >= min_literals))
+        .where("unchanged OR NOT verbatim")
     )
-    return _covering(_alignments(hits), window, min_tokens)
+    return _covering(_alignments(hits), min_tokens)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
@@ -114,7 +121,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **settings: int) -> Dat
 
 
 def template(tokens: Column, folded: Column) -> Column:
-    """The lower-case ``folded`` tokens with a typed placeholder for each number, unit and name."""
+    """The hashed lower-case ``folded`` tokens, with a placeholder for each number, unit and name."""
 
     def typed(token: Column, word: Column) -> Column:
         capitalised = (token != word) & (token != F.upper(token))
@@ -122,7 +129,7 @@ def template(tokens: Column, folded: Column) -> Column:
             F.when(F.ascii(token).between(ord("0"), ord("9")) | word.isin(_NUMBER_WORDS), NUMBER)
             .when(word.isin(_UNITS), UNIT)
             .when(capitalised & ~word.isin(_OPENERS), NAME)
-            .otherwise(word)
+            .otherwise(F.xxhash64(word))
         )
 
     return F.zip_with(tokens, folded, typed)
@@ -142,44 +149,119 @@ def _tokenised(texts: DataFrame) -> DataFrame:
     return texts.select("*", F.inline(F.array(columns))).drop("text")
 
 
-def _windows(tokenised: DataFrame, window: int) -> DataFrame:
+def _is_slot(entry: Column) -> Column:
+    return entry.isin(NAME, NUMBER, UNIT)
+
+
+def _windows(tokenised: DataFrame, window: int, min_literals: int) -> DataFrame:
+    """A row per window, with its ``start`` and the ``key`` to join it by.
+
+    A window with too few ordinary words only counts unchanged, so its key is made of its values. By
+    its template, every row of figures in the corpus would meet every one in the benchmark.
+    """
     last = F.size("template") - window
     starts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
-    key = F.xxhash64(*(F.col("template")[F.col("start") + at] for at in range(window)))
+    entries, values = (
+        [F.col(name)[F.col("start") + at] for at in range(window)] for name in ("template", "values")
+    )
+    literals = window - sum(_is_slot(entry).cast("int") for entry in entries)
+    key = F.when(literals >= min_literals, F.xxhash64(*entries)).otherwise(F.xxhash64(*values))
     return tokenised.withColumn("start", starts).withColumn("key", key)
 
 
-def _question_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Rows of fixed size for the windows of every item.
+def _question_windows(benchmark: DataFrame, window: int, min_literals: int) -> DataFrame:
+    """Rows of fixed size for the windows of every form of every item.
 
-    A copy in all capitals or none shows no names, so an item is indexed in that form as well.
+    ``covers`` are the item's tokens that a window stands for, and forms with the same ``layout`` have
+    them in the same places. Of a form with resized slots, only the windows that hold such a slot and
+    cut none are new.
     """
-    text = F.col("text").cast("string")
-    forms = benchmark.select(
-        "item_id",
-        F.xxhash64("item_id", text).alias("item"),
-        F.explode(F.array(text, F.lower(text), F.upper(text))).alias("text"),
-    )
+    forms = _resized(_tokenised(_forms(benchmark)))
+    cells = F.slice("cells", F.col("start") + 1, window)
+    uncut = cells[0]["opens"] & cells[window - 1]["closes"]
+    is_new = ~F.array_max("cells.resized") | (F.array_max(cells["resized"]) & uncut)
 
-    def slot(at: int) -> Column:
-        kind, value = (F.col(name)[F.col("start") + at] for name in ("template", "values"))
-        return F.struct(F.lit(at).alias("at"), kind.alias("kind"), value.alias("value"))
+    def slot(cell: Column, at: Column) -> Column:
+        return F.struct(at.alias("at"), cell["kind"].alias("kind"), cell["value"].alias("value"))
 
-    slots = F.filter(F.array(*map(slot, range(window))), lambda s: s["kind"].isin(NAME, NUMBER, UNIT))
     return (
-        _windows(_tokenised(forms), window)
+        _windows(forms, window, min_literals)
+        .where(is_new)
         .select(
             "key",
             "item",
             "item_id",
-            F.size("template").alias("item_tokens"),
+            "item_tokens",
+            "layout",
+            "verbatim",
             F.col("start").alias("item_start"),
-            slots.alias("slots"),
+            cells["origin"].alias("covers"),
+            F.filter(F.transform(cells, slot), lambda one: _is_slot(one["kind"])).alias("slots"),
         )
         .distinct()
     )
 
 
+def _forms(benchmark: DataFrame) -> DataFrame:
+    """Each item with every length of its names and numbers, 0 being its own, and in other cases.
+
+    A copy in all capitals or none shows no names. In title case every word looks like a name, so
+    that form must be found ``verbatim``.
+    """
+
+    def form(text: Column, names: int = 0, numbers: int = 0, verbatim: bool = False) -> Column:
+        settings = {"name_tokens": names, "number_tokens": numbers, "verbatim": verbatim}
+        return F.struct(text.alias("text"), *(F.lit(value).alias(name) for name, value in settings.items()))
+
+    text = F.col("text").cast("string")
+    forms = [form(text, *lengths) for lengths in product(range(MAX_SLOT_TOKENS + 1), repeat=2)]
+    forms += [form(F.lower(text)), form(F.upper(text)), form(F.initcap(text), verbatim=True)]
+    return benchmark.select("item_id", F.xxhash64("item_id", text).alias("item"), F.inline(F.array(*forms)))
+
+
+def _resized(forms: DataFrame) -> DataFrame:
+    """Give the names and numbers of each form their lengths, and describe its tokens in ``cells``."""
+    kinds, values, size = F.col("template"), F.col("values"), F.size("template")
+
+    def begins_run(at: Column) -> Column:
+        return ~(kinds[at].isin(NAME, NUMBER) & kinds[at].eqNullSafe(F.get(kinds, at - 1)))
+
+    def cells_of_run(first: Column, length: Column) -> Column:
+        wanted = F.when(kinds[first] == NAME, F.col("name_tokens"))
+        wanted = wanted.when(kinds[first] == NUMBER, F.col("number_tokens"))
+        width = F.when((wanted > 0) & (length <= MAX_SLOT_TOKENS), wanted).otherwise(length)
+
+        def cell(part: Column) -> Column:
+            origin, stand_in = first + F.least(part, length - 1), F.slice(values, first + 1, length)
+            fields = {
+                "kind": kinds[first],
+                "value": F.when(width == length, values[origin]).otherwise(F.xxhash64(stand_in, part)),
+                "origin": origin,
+                "resized": width != length,
+                "opens": (width == length) | (part == 0),
+                "closes": (width == length) | (part == width - 1),
+            }
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+        return F.transform(F.sequence(F.lit(0), width - 1), cell)
+
+    def cells(firsts: Column) -> Column:
+        def of_run(first: Column, run: Column) -> Column:
+            return cells_of_run(first, F.coalesce(F.get(firsts, run + 1), size) - first)
+
+        return F.flatten(F.transform(firsts, of_run))
+
+    firsts = F.filter(F.transform(kinds, lambda _, at: at), begins_run)
+    return forms.select("*", F.explode(F.array(let(firsts, cells))).alias("cells")).withColumns(
+        {
+            "item_tokens": size,
+            "layout": F.xxhash64("cells.origin"),
+            "template": F.col("cells.kind"),
+            "values": F.col("cells.value"),
+        }
+    )
+
+
 def _screened(windows: DataFrame, questions: DataFrame) -> DataFrame:
     """Drop before the shuffle nearly all windows that no question has, and none that one has.
 
@@ -193,12 +275,12 @@ def _screened(windows: DataFrame, questions: DataFrame) -> DataFrame:
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
-    """For each shift of an item against a document, the ``starts`` of the windows that count."""
+    """For each shift of an item against a document, the item's tokens ``covered`` by what counts."""
     shift = (F.col("start") - F.col("item_start")).alias("shift")
-    grouped = hits.groupBy("doc_id", "item", "item_id", "item_tokens", shift).agg(
-        F.collect_set("item_start").alias("starts"),
-        F.collect_set(F.when(F.col("unchanged"), F.col("item_start"))).alias("unchanged_starts"),
-        F.array_distinct(F.flatten(F.collect_list("bindings"))).alias("bindings"),
+    grouped = hits.groupBy("doc_id", "item", "item_id", "item_tokens", "layout", shift).agg(
+        _united("covers").alias("covered"),
+        _united(F.when(F.col("unchanged"), F.col("covers"))).alias("unchanged"),
+        _united("bindings").alias("bindings"),
     )
 
     def determines(kind: str, field: str) -> Column:
@@ -206,21 +288,20 @@ def _alignments(hits: DataFrame) -> DataFrame:
         return F.size(F.array_distinct(pairs[field])) == F.size(pairs)
 
     consistent = determines(NAME, "value") & determines(NAME, "found") & determines(UNIT, "value")
-    starts = F.when(consistent, F.col("starts")).otherwise(F.col("unchanged_starts"))
-    return grouped.withColumn("starts", starts)
+    return grouped.withColumn("covered", F.when(consistent, F.col("covered")).otherwise(F.col("unchanged")))
+
 
+def _united(arrays: Column | str) -> Column:
+    """The aggregate of all distinct elements of a group's arrays."""
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
-def _covering(alignments: DataFrame, window: int, min_tokens: int) -> DataFrame:
-    def tokens_under(starts: str) -> Column:
-        distinct = F.array_distinct(F.flatten(F.collect_set(starts)))
-        spans = F.transform(distinct, lambda start: F.sequence(start, start + window - 1))
-        return F.size(F.array_distinct(F.flatten(spans)))
 
+def _covering(alignments: DataFrame, min_tokens: int) -> DataFrame:
     return (
         alignments.groupBy("doc_id", "item", "item_id", "item_tokens")
         .agg(
-            tokens_under("starts").alias("matched_tokens"),
-            tokens_under("unchanged_starts").alias("unchanged_tokens"),
+            F.size(_united("covered")).alias("matched_tokens"),
+            F.size(_united("unchanged")).alias("unchanged_tokens"),
         )
         .where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(min_tokens)))
         .selectExpr(

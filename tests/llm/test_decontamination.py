@@ -41,6 +41,8 @@ def test_slots_may_change_if_they_do_so_consistently(table, monkeypatch, broadca
         "verbatim": ORIGINAL,
         "shouted": ORIGINAL.upper().replace(" ", "!!\n"),
         "lower case": ORIGINAL.lower(),
+        "title case": ORIGINAL.title(),
+        "another title": re.sub("walk|meet|market|more|far|has", "other", ORIGINAL).title(),
         "a word added": ORIGINAL.replace("there", "right there"),
         "new values": QUESTION.format("Émilie", "1,250.5", "miles", "Tom", "Émilie", "six", "miles"),
         "a name split": QUESTION.format("Eve", 4, "miles", "Tom", "Zoe", 5, "miles"),
@@ -57,12 +59,38 @@ def test_slots_may_change_if_they_do_so_consistently(table, monkeypatch, broadca
         "verbatim": ([7], False),
         "shouted": ([7], False),
         "lower case": ([7], False),
+        "title case": ([7], False),
         "a word added": ([7], False),
         "new values": ([7], True),
         "the series": ([8], False),
     }
 
 
+def test_names_and_numbers_may_change_their_length(table):
+    question = "{0} gives {1} {2} pears and {1} gives {3} {4} plums so {0} owes {1} {2} figs today"
+    texts = {
+        "short": question.format("Ada", "Ben", 3, "Ada", 4),
+        "long names": question.format("Mary Lee", "Tom Hart", 5, "Mary Lee", 6),
+        "long numbers": question.format("Eve", "Tom", "twenty-five", "Eve", "two hundred"),
+        "a long name split": question.format("Ann Roe", "Sam Fox", 7, "Zoe Hill", 8),
+    }
+    rows = [(n, f"{prose(n, 9)} {text} {prose(-n, 9)}") for n, text in enumerate(texts.values())]
+    items = [(0, texts["short"]), (1, texts["long names"])]
+    found = by_id(contamination(table(TEXTS, rows), table(ITEMS, items)))
+    assert {name: found[n].item_ids for n, name in enumerate(texts)} == {
+        "short": [0, 1],
+        "long names": [0, 1],
+        "long numbers": [0, 1],
+        "a long name split": [],
+    }
+
+
+def test_rows_of_figures_do_not_share_one_join_key(table):
+    series = [(n, " ".join(map(str, range(100 * n, 100 * n + 20)))) for n in range(10)]
+    windows = decontamination._question_windows(table(ITEMS, series), 8, 3)
+    assert windows.select("key").distinct().count() == 10 * 13
+
+
 def test_odd_rows(table):
     short, nameless = prose("short", 8), prose("nameless", 20)
     items = [(1, ORIGINAL), (1, ORIGINAL), (2, None), (3, ""), (4, "too few words"), (5, short)]
