@@ -5,6 +5,8 @@ ordered (Rong et al., 2013). The first order, rarest shingle first, proposes can
 also share a prefix token under each further order before their overlap is counted.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 from itertools import count
 
@@ -38,16 +40,38 @@ def similar_groups(
     nothing and has a null component_id. Rows that repeat a doc_id are in one group. Texts of any
     length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
+    with _joined(docs, width, threshold, orders) as (groups, _):
+        return stored(groups, "similar-groups")
+
+
+def similar_links(
+    docs: DataFrame, *, width: int = 5, threshold: float = 0.8, orders: int = 3
+) -> DataFrame:
+    """The verified links that hold the ``similar_groups`` together: why a document is in its group.
+
+    Returns a_doc_id, the larger b_doc_id and their exact ``similarity``. These links connect every
+    group, but are not all of its similar pairs. Settings and odd rows are treated as for the groups.
+    """
+    with _joined(docs, width, threshold, orders) as (_, links):
+        best = links.groupBy("a_doc_id", "b_doc_id").agg(F.max("similarity").alias("similarity"))
+        return stored(best, "similar-links")
+
+
+@contextmanager
+def _joined(
+    docs: DataFrame, width: int, threshold: float, orders: int
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The groups and their links, which rest on working tables that last as long as the block."""
     if not 0 < threshold <= 1 or orders < 2:
         raise ValueError("The threshold must be in (0, 1], and there must be two orders or more")
     share = Fraction(threshold).limit_denominator(10_000)
     spark = docs.sparkSession
     with working_folder(spark, shared_folder(spark)) as folder:
         sets = stored(shared_shingles(docs, width, share), "sets", folder)
-        return stored(_grouped(sets, share, orders, folder), "similar-groups")
+        yield _grouped(sets, share, orders, folder)
 
 
-def _grouped(sets: DataFrame, share: Fraction, orders: int, folder: str) -> DataFrame:
+def _grouped(sets: DataFrame, share: Fraction, orders: int, folder: str) -> tuple[DataFrame, DataFrame]:
     """Merge exact copies, then compare pivots with their lists until no list spans two groups."""
     copies = stored(_exact_copies(sets), "copies", folder)
     contenders = sets.where(F.size("shared") > 0)
@@ -56,18 +80,21 @@ def _grouped(sets: DataFrame, share: Fraction, orders: int, folder: str) -> Data
 
     groups = sets.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     postings = _postings(contenders)
-    links = copies.select("doc_id", "original")
+    links = copies.selectExpr("original AS a_doc_id", "doc_id AS b_doc_id", "1D AS similarity")
+    joining = copies.select("doc_id", "original")
     for step in count():
-        merges = smallest_reachable(links, folder)
+        merges = smallest_reachable(joining, folder)
         groups = _merged(groups, merges)
         lists = _open_lists(_merged(postings, merges), PIVOT_GROWTH**step - 1, step)
         lists = stored(lists, "lists", folder)
         if lists.isEmpty():
-            return groups
+            return groups, links
         pairs = stored(_pivot_pairs(lists, share), "pairs", folder)
         paired = pairs.selectExpr("stack(2, a_doc_id, b_doc_id) AS doc_id")
         needed = contenders.join(_broadcast_if_few(paired), "doc_id", "semi")
-        links = _verified(_passing_all_orders(pairs, needed), needed, share)
+        verified = _verified(_passing_all_orders(pairs, needed), needed, share)
+        links = links.union(verified.select(links.columns))
+        joining = verified.select("low_component", "high_component")
         postings = lists.where("NOT pivot").drop("pivot")
 
 
@@ -175,9 +202,9 @@ def _passing_all_orders(pairs: DataFrame, contenders: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, contenders: DataFrame, share: Fraction) -> DataFrame:
     overlap = F.size(F.array_intersect("a_shared", "b_shared"))
-    similar = _is_enough(overlap, F.expr("a_n_shingles + b_n_shingles"), share)
-    with_sets = _with_both(pairs, contenders, "n_shingles", "shared")
-    return with_sets.where(similar).select("low_component", "high_component")
+    sizes = F.expr("a_n_shingles + b_n_shingles")
+    similar = _with_both(pairs, contenders, "n_shingles", "shared").where(_is_enough(overlap, sizes, share))
+    return similar.select(*pairs.columns, (overlap / (sizes - overlap)).alias("similarity"))
 
 
 def _with_both(pairs: DataFrame, contenders: DataFrame, *columns: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from cohortkit.llm import shingles, similarity
 from cohortkit.llm.components import smallest_reachable
 from cohortkit.llm.queries import near_duplicate_groups
-from cohortkit.llm.similarity import similar_groups
+from cohortkit.llm.similarity import similar_groups, similar_links
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import TEXTS, bag, prose, stated, with_clashes, words
 
@@ -53,6 +53,13 @@ def test_edited_families_match_brute_force_across_many_blocks(table, monkeypatch
     assert bag(similar_groups(table(TEXTS, rows).repartition(3))) == brute_force(rows)
 
 
+def test_groups_are_the_same_with_more_buckets_than_shingles(table, monkeypatch):
+    monkeypatch.setattr(shingles, "BUCKET_TEXT_BYTES", 1)
+    rng = random.Random(9)
+    rows = [(n, " ".join(edited(words(n % 3, 70), rng, n % 4))) for n in range(12)] + [(12, None)]
+    assert bag(similar_groups(table(TEXTS, rows).repartition(3))) == brute_force(rows)
+
+
 def test_long_lists_of_unrelated_documents_lose_no_link(table):
     rng, vocabulary = random.Random(2), words("few", 22)
     rows = [(n, " ".join(rng.sample(vocabulary, rng.randint(8, 12)))) for n in range(300)]
@@ -75,6 +82,13 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(table, monkey
     assert sum(compared) < 4 * len(rows)
 
 
+def test_links_explain_a_chain_of_copies(table):
+    story = words("chain", 104)
+    rows = [(n, " ".join(story[:length])) for n, length in {1: 104, 2: 104, 3: 89, 4: 74, 5: 40}.items()]
+    links = similar_links(table(TEXTS, [*rows, rows[1], (None, rows[0][1]), (6, None)]))
+    assert bag(links) == Counter([(1, 2, 1.0), (1, 3, 85 / 100), (3, 4, 70 / 85)])
+
+
 def test_odd_rows(table):
     long, base = words("long", 60_000), words("edge", 14)
     rows = [
