@@ -88,6 +88,16 @@ class Points:
     def size(self) -> int:
         return self.blocks.count()
 
+    def pooled_moments(self) -> dict[str, float]:
+        """Count, mean and population deviation of all coordinates together, in one pass."""
+
+        def power_sums(block: np.ndarray) -> np.ndarray:
+            return np.array([np.sum(block[:, :-1] ** power) for power in range(3)])
+
+        sums = self.blocks.total(power_sums)
+        _, mean, square = (sums / max(sums[0], 1)).tolist()
+        return {"n_cells": int(sums[0]), "mean": mean, "std": max(square - mean**2, 0) ** 0.5}
+
     def measure(self, runs: Sequence[np.ndarray]) -> list[Clustering]:
         """Assign all points to each run's centres, in one pass."""
         return _clusterings(runs, self.blocks.total(lambda block: _cluster_sums(runs, block[:, :-1])))

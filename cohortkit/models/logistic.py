@@ -123,7 +123,10 @@ class _Family(NamedTuple):
 def _fitted(
     marked: DataFrame, encoders: Sequence[FeatureEncoder], candidates: Sequence[LogisticSettings]
 ) -> Iterator[tuple[RowBlocks, list[_Fit]]]:
-    """One converged fit per encoder and candidate, and the blocks of rows, still cached."""
+    """One converged fit per encoder and candidate, and the blocks of rows, still cached.
+
+    The blocks take the place of the cache of ``marked``, so the passes hold the rows only once.
+    """
     variants = {
         (subset, one.scaling): dataclasses.replace(encoder, scaling=one.scaling or encoder.scaling)
         for subset, encoder in enumerate(encoders)
@@ -136,6 +139,7 @@ def _fitted(
         search = NewtonSearch(design.dense, design.width, one.c)
         fits.append(_Fit(subset, variants[subset, one.scaling], design, search))
     with cached_blocks(source, [*inputs, TARGET, MEMBERSHIP, SCORED]) as blocks:
+        marked.unpersist()
         _converge(blocks, fits)
         yield blocks, fits
 

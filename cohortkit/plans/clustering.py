@@ -48,8 +48,7 @@ def by_rising_grade(centres: np.ndarray) -> np.ndarray:
 def report_scaling(out: OutputFolder, graduates: DataFrame, encoder: FeatureEncoder) -> int:
     """Deliver ``scaling.json``, with the gaps and the scaled moments, and return the row count."""
     scaled = only_row(pooled_moments(as_points(graduates, encoder), NUMERIC_FEATURES))
-    missing = {feature.name: feature.missing for feature in encoder.numeric}
-    out.json("scaling", {"missing_values": missing, "scaled_cells": scaled})
+    _deliver_scaling(out, encoder, scaled)
     return scaled["n_cells"] // len(NUMERIC_FEATURES)
 
 
@@ -66,7 +65,7 @@ def kmeans_select_k(spark: SparkSession, data_dir: str, out_dir: str | None = No
             spark,
             lambda: kmeans.fit_kmeans(points, SWEPT_K),
             lambda: sample_rows(points.rows, RECORD, SILHOUETTE_SAMPLE),
-            lambda: report_scaling(out, graduates, encoder),
+            lambda: _deliver_scaling(out, encoder, points.pooled_moments()),
         )
         centres = {k: by_rising_grade(fit.centres) for k, fit in fits.items()}
         silhouettes = silhouette_of_centres(sample, NUMERIC_FEATURES, list(centres.values()))
@@ -240,6 +239,11 @@ def _two_clusters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, KMeans
     return graduates, KMeansModel(encoder, by_rising_grade(best.centres).tolist())
 
 
+def _deliver_scaling(out: OutputFolder, encoder: FeatureEncoder, scaled: dict[str, float]) -> None:
+    missing = {feature.name: feature.missing for feature in encoder.numeric}
+    out.json("scaling", {"missing_values": missing, "scaled_cells": scaled})
+
+
 def _deliver_clusters(out: OutputFolder, graduates: DataFrame, model: KMeansModel) -> DataFrame:
     publish_model(out, "model", model)
     return out.table("clustered", model.transform(graduates))
