@@ -8,11 +8,11 @@ Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUT_DIR``.
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm.decontamination import benchmark_matches
-from cohortkit.llm.frames import row_with, whole_row
+from cohortkit.llm.frames import row_with, stored, whole_row
 from cohortkit.llm.lines import apply_bitmaps, keep_bitmaps
 from cohortkit.llm.packing import pack_pieces
 from cohortkit.llm.quality import apply_quality_rules
@@ -45,12 +45,17 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Of each group of near copies, keep one row: that with the smallest doc_id.
 
     Texts without words and rows without a doc_id are copies of nothing and stay. Of rows that
-    repeat a doc_id, one stays.
+    repeat a doc_id, that with the first text in sort order stays.
     """
-    copies = similar_groups(docs).where("doc_id != component_id").select("doc_id")
-    rows = docs.select("doc_id", whole_row(docs)).join(copies, "doc_id", "anti")
-    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    return row_with(rows.withColumn("repeat", repeat).where("repeat = 1 OR doc_id IS NULL"), {})
+    groups = similar_groups(docs).where("doc_id IS NOT NULL").groupBy("doc_id", "component_id").count()
+    surplus = stored(groups.where("doc_id != component_id OR count > 1"), "surplus-documents")
+    rows = docs.select("doc_id", whole_row(docs))
+    kept = rows.join(surplus, "doc_id", "anti")
+    repeated = surplus.where("doc_id = component_id")
+    if not repeated.isEmpty():
+        first = F.min_by("row", F.coalesce("row.text", F.lit(""))).alias("row")
+        kept = kept.union(rows.join(repeated, "doc_id", "semi").groupBy("doc_id").agg(first))
+    return row_with(kept, {})
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
