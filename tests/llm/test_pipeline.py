@@ -2,7 +2,7 @@ import pytest
 
 import corpus_pipeline
 from cohortkit.sources.outputs import OutputFolder
-from tests.llm.corpora import by_id, prose, with_clashes, words
+from tests.llm.corpora import by_id, plan_of, prose, with_clashes, words
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 QUESTION = prose("question", 20)
@@ -39,6 +39,15 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, table, folder, m
     assert corpus_pipeline.run(spark, folder, f"{folder}/out").count() == packed.count()
 
 
+def test_near_duplicates_go_without_a_shuffle_of_the_texts(spark, table, folder, capsys):
+    rows = [(n, prose(n // 2, 30), "en", "site", 239) for n in range(4)]
+    table(DOCUMENTS, rows).write.parquet(f"{folder}/documents.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, folder)
+    assert "hashpartitioning" not in plan_of(kept, capsys)
+    assert set(by_id(kept)) == {0, 2}
+
+
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
