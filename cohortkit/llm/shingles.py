@@ -8,12 +8,13 @@ packed arrays instead of rows:
 2. A bucket adds up the counts and answers each block with those shingles that occur twice or more.
 3. The block, known again by its *roster*, hands the answers to its documents.
 
-Most shingles occur once and end in step 2. No text is shuffled.
+Most shingles occur once and end in step 2. No text is shuffled. The larger the corpus, the more
+buckets there are and the shorter each message is, so messages are only ever handled as whole columns.
 """
 
 import io
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sized
 from fractions import Fraction
 
 import numpy as np
@@ -25,7 +26,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cohortkit.llm.batches import bounded, edges_of, ranges, run_heads, window_hashes, word_hashes
+from cohortkit.llm.batches import (
+    bounded,
+    edges_of,
+    ranges,
+    run_heads,
+    slices_of,
+    utf8_bytes,
+    window_hashes,
+    word_hashes,
+)
 from cohortkit.runtime import shuffle_partitions
 
 BLOCK_TEXT_BYTES = 6 << 20
@@ -55,7 +65,7 @@ def shared_shingles(docs: DataFrame, width: int, min_share: Fraction) -> DataFra
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_block = TaskContext.get().partitionId() << 32
         for block, batch in enumerate(bounded(batches, "text", BLOCK_TEXT_BYTES), first_block):
-            yield pa.RecordBatch.from_pylist(list(_messages(block, batch, width, buckets)), _MESSAGE)
+            yield from _messages(block, batch, width, buckets).to_batches()
 
     # Sorting makes a retried task cut the very same blocks.
     return (
@@ -82,7 +92,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [shingles[run_heads(shingles)] for shingles in in_order]
 
 
-def _messages(block: int, batch: pa.RecordBatch, width: int, buckets: int) -> Iterator[dict]:
+def _messages(block: int, batch: pa.RecordBatch, width: int, buckets: int) -> pa.Table:
     sets = shingle_sets(batch["text"], width)
     fingerprints = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
     sizes = np.array([len(shingles) for shingles in sets])
@@ -103,14 +113,14 @@ def _messages(block: int, batch: pa.RecordBatch, width: int, buckets: int) -> It
         shingles=shingles[repeated],
         holders=holders[repeated],
     )
-    yield {"block": block, "bucket": -1 - block, "roster": roster.getvalue()}
+    to_itself = _as_messages(block=[block], bucket=[-1 - block], roster=[roster.getvalue()])
 
     shingles, holders = shingles[heads], np.where(counts > 1, -counts, holders[heads])
     owners = (shingles >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
     starts = np.flatnonzero(run_heads(owners))
-    for start, end in zip(starts, [*starts[1:], len(shingles)]):
-        arrays = _packed(shingles=shingles[start:end], holders=holders[start:end])
-        yield {"block": block, "bucket": int(owners[start]), **arrays}
+    arrays = _packed(np.append(starts, len(shingles)), shingles=shingles, holders=holders)
+    to_buckets = _as_messages(block=np.full(len(starts), block), bucket=owners[starts], **arrays)
+    return pa.concat_tables([to_itself, to_buckets])
 
 
 def _answers(messages: pa.Table) -> pa.Table:
@@ -121,13 +131,11 @@ def _answers(messages: pa.Table) -> pa.Table:
     counts = np.bincount(numbers, np.maximum(-holders, 1))[numbers]
     edges = edges_of(pc.binary_length(messages["shingles"]).to_numpy() // shingles.itemsize)
     shared = np.flatnonzero(counts > 1)
-    by_block = np.split(shared, np.searchsorted(shared, edges[1:-1]))
-    answers = [
-        {"block": block, **_packed(shingles=shingles[at], holders=holders[at], counts=counts[at])}
-        for block, at in zip(messages["block"].to_pylist(), by_block, strict=True)
-        if len(at)
-    ]
-    return pa.Table.from_pylist(answers, _MESSAGE)
+    lengths = np.diff(np.searchsorted(shared, edges))
+    answered = np.flatnonzero(lengths)
+    found = {"shingles": shingles[shared], "holders": holders[shared], "counts": counts[shared]}
+    arrays = _packed(edges_of(lengths[answered]), **found)
+    return _as_messages(block=messages["block"].take(answered), **arrays)
 
 
 def _sets_of_block(messages: pa.Table, min_share: Fraction) -> pa.Table:
@@ -155,14 +163,37 @@ def _sets_of_block(messages: pa.Table, min_share: Fraction) -> pa.Table:
     )
 
 
-def _packed(**arrays: np.ndarray) -> dict[str, bytes]:
-    """Arrays as byte planes: the upper bytes of sorted or small numbers then compress well."""
-    typed = {name: values.astype(_ARRAY_TYPES[name]) for name, values in arrays.items()}
-    return {name: values[:, None].view(np.uint8).T.tobytes() for name, values in typed.items()}
+def _as_messages(**columns: Sized) -> pa.Table:
+    absent = {field.name: pa.nulls(len(columns["block"]), field.type) for field in _MESSAGE}
+    return pa.table(absent | columns, schema=_MESSAGE)
+
+
+def _packed(edges: np.ndarray, **arrays: np.ndarray) -> dict[str, pa.Array]:
+    """Each array cut at ``edges`` into binary values.
+
+    A value is made of byte planes: the upper bytes of sorted or small numbers then compress well.
+    """
+    columns = {}
+    for name, values in arrays.items():
+        kind = np.dtype(_ARRAY_TYPES[name])
+        plain = values.astype(kind).view(np.uint8)
+        data = np.empty_like(plain)
+        for plane, places in enumerate(_plane_places(edges, kind.itemsize)):
+            data[places] = plain[plane :: kind.itemsize]
+        columns[name] = slices_of(data, edges * kind.itemsize).cast(pa.binary())
+    return columns
 
 
 def _unpacked(messages: pa.Table, name: str) -> np.ndarray:
+    """The numbers of all messages, end to end."""
     kind = np.dtype(_ARRAY_TYPES[name])
-    parts = [b"", *messages[name].drop_null().to_pylist()]
-    planes = np.hstack([np.frombuffer(part, np.uint8).reshape(kind.itemsize, -1) for part in parts])
-    return np.frombuffer(planes.T.tobytes(), kind)
+    data, edges = utf8_bytes(messages[name].combine_chunks())
+    planes = [data[places] for places in _plane_places(edges // kind.itemsize, kind.itemsize)]
+    return np.stack(planes, axis=1).ravel().view(kind)
+
+
+def _plane_places(edges: np.ndarray, itemsize: int) -> Iterator[np.ndarray]:
+    """Where the first byte of every number lies in the packed values, then the second, and so on."""
+    lengths = np.diff(edges)
+    firsts, steps = ranges(edges[:-1] * itemsize, lengths), np.repeat(lengths, lengths)
+    return (firsts + plane * steps for plane in range(itemsize))
