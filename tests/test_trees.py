@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cohortkit.models import forest
+from cohortkit.models import branches, forest
 from cohortkit.models.boosting import fit_boosted
 from cohortkit.models.features import FeatureSpec
 from cohortkit.models.forest import ForestLearner, ForestSettings
@@ -85,3 +85,23 @@ def test_boosting_ignores_partitioning_and_survives_saving(spark, examples, tmp_
     save_model(spark, second, f"{tmp_path}/m")
     loaded = scores(load_model(spark, f"{tmp_path}/m"), examples)
     assert list(loaded.score) == pytest.approx(list(scores(first, examples).score))
+
+
+def test_deep_trees_stay_a_table_and_do_not_depend_on_where_they_branch(
+    spark, examples, tmp_path, monkeypatch
+):
+    noisy = examples.selectExpr("id", "x", "z", "kind", "if(id % 7 = 0, 1 - y, y) AS y")
+    deep, shallow = ForestSettings(trees=3), ForestSettings(trees=3, max_depth=7, min_split=9)
+    expected = list(scores(LEARNER.fit(noisy, shallow), noisy).score)
+    monkeypatch.setattr(branches, "BRANCH_ROWS", 2000)
+    monkeypatch.setattr(branches, "_BYTES_PER_TASK", 200_000)
+    monkeypatch.setattr(forest, "_TASK_OVERHEAD_ROWS", 2000)
+    model = LEARNER.fit(noisy, deep)
+    assert max(map(len, model.trees)) < 100 and model.branches.count() > 2 * deep.trees
+
+    save_model(spark, model, f"{tmp_path}/forest")
+    pruned = load_model(spark, f"{tmp_path}/forest").pruned_means(noisy, ["id", "y"], [shallow, deep])
+    found = pruned.orderBy("id").toPandas()
+    cut, whole = np.stack(found.means).T
+    assert cut == pytest.approx(expected, abs=1e-12)
+    assert np.mean((whole - found.y) ** 2) < np.mean((cut - found.y) ** 2)
