@@ -8,10 +8,12 @@ from cohortkit.models.features import FeatureSpec
 from cohortkit.models.forest import ForestLearner, ForestSettings
 from cohortkit.models.selection import accuracy, cross_validate
 from cohortkit.models.store import load_model, save_model
+from cohortkit.models.trials import Division
 from tests.brute_force import roc_area
 
 SPEC = FeatureSpec(["x", "z"], ["kind"])
 LEARNER = ForestLearner(SPEC, "y", "id")
+HALVES = Division("id % 2 = 0", "id % 2 = 1")
 
 
 @pytest.fixture(scope="module")
@@ -105,3 +107,25 @@ def test_deep_trees_stay_a_table_and_do_not_depend_on_where_they_branch(
     cut, whole = np.stack(found.means).T
     assert cut == pytest.approx(expected, abs=1e-12)
     assert np.mean((whole - found.y) ** 2) < np.mean((cut - found.y) ** 2)
+
+
+@pytest.fixture
+def grown(monkeypatch):
+    """The forests that are grown during a test."""
+    models, grow = [], ForestLearner._grow
+
+    def watched(*given):
+        models.append(model := grow(*given))
+        return model
+
+    monkeypatch.setattr(ForestLearner, "_grow", watched)
+    return models
+
+
+def test_trees_that_only_shallow_candidates_use_stay_shallow(examples, grown, monkeypatch):
+    monkeypatch.setattr(forest, "TREES_PER_BATCH", 2)
+    few_deep, many_shallow = ForestSettings(2), ForestSettings(4, max_depth=2)
+    (together,) = LEARNER.try_out(examples, [HALVES], [few_deep, many_shallow])
+    assert [tree["depth"].max() for tree in grown[0].trees[2:]] == [2, 2]
+    assert {row.tree for row in grown[0].branches.select("tree").collect()} == {0, 1}
+    assert LEARNER.try_out(examples, [HALVES], [many_shallow]) == [together[1:]]
