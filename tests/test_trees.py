@@ -129,3 +129,10 @@ def test_trees_that_only_shallow_candidates_use_stay_shallow(examples, grown, mo
     assert [tree["depth"].max() for tree in grown[0].trees[2:]] == [2, 2]
     assert {row.tree for row in grown[0].branches.select("tree").collect()} == {0, 1}
     assert LEARNER.try_out(examples, [HALVES], [many_shallow]) == [together[1:]]
+
+
+def test_a_later_depth_is_read_off_the_forest_already_grown(examples, grown):
+    with LEARNER.prepared(examples, [HALVES]) as try_candidates:
+        trials = [try_candidates([ForestSettings(3, depth)]) for depth in (2, 4, 2)]
+    assert [model.settings.depth for model in grown] == [2, 4]
+    assert trials[0] == trials[2] != trials[1]
