@@ -23,6 +23,8 @@ from cohortkit.operators.metrics import PREDICTION
 
 # A column with more values than this is wide: its indicators stay out of the design matrix.
 DENSE_VALUES = 128
+# The first wide column's products with the dense ones are summed too, if they are at most so many.
+COUPLED_PRODUCTS = 1 << 18
 # A column with more weights than this gets them by a join instead of from the plan.
 INLINE_WEIGHTS = 10_000
 
@@ -81,7 +83,8 @@ class Design:
     """Turns a block of raw numbers and shared category codes into one encoder's features.
 
     Coefficients are laid out as the ``dense`` columns of the matrix, of which the intercept is the
-    last, followed by the indicators of the wide columns.
+    last, followed by the indicators of the wide columns. The first ``coupled`` of those belong to one
+    column, so that no row has two of them.
     """
 
     def __init__(self, encoder: FeatureEncoder, shared: Sequence[CategoryFeature]) -> None:
@@ -101,6 +104,8 @@ class Design:
         self.ordinal = range(len(sizes), len(self.own_codes))
         self.width = len(numeric) + sum(sizes.values()) + len(self.ordinal) + 1
         self.dense = self.width - sum(self.wide.values())
+        first_wide = next(iter(self.wide.values()), 0)
+        self.coupled = first_wide if first_wide * self.dense <= COUPLED_PRODUCTS else 0
 
     def matrix(self, block: np.ndarray) -> np.ndarray:
         scaled = (block.T[: len(self.shifts)] - self.shifts) * self.factors

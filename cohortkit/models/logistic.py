@@ -136,7 +136,7 @@ def _fitted(
     design_of, fits = dict(zip(variants, designs, strict=True)), []
     for subset, one in itertools.product(range(len(encoders)), candidates):
         design = design_of[subset, one.scaling]
-        search = NewtonSearch(design.dense, design.width, one.c)
+        search = NewtonSearch(design.dense, design.width, one.c, design.coupled)
         fits.append(_Fit(subset, variants[subset, one.scaling], design, search))
     with cached_blocks(source, [*inputs, TARGET, MEMBERSHIP, SCORED]) as blocks:
         marked.unpersist()
@@ -181,6 +181,9 @@ def _derivatives(families: Sequence[_Family], block: np.ndarray) -> np.ndarray:
         x, y = design.matrix(members), members[:, _TARGET_AT]
         rows, slots = design.wide_entries(members)
         lower_triangle = np.tri(design.dense, dtype=bool)
+        coupled = slots < design.dense + design.coupled
+        codes = np.full(len(x), design.coupled)
+        codes[rows[coupled]] = slots[coupled] - design.dense
         for margins in family.margins(x, rows, slots):
             odds = np.exp(-np.abs(margins))
             loss = np.sum(np.log1p(odds) + np.maximum(margins, 0) - y * margins)
@@ -191,6 +194,8 @@ def _derivatives(families: Sequence[_Family], block: np.ndarray) -> np.ndarray:
             for values in (errors, variances):
                 parts.append(np.bincount(slots, values[rows], design.width)[design.dense :])
             parts.append((weighted.T @ weighted)[lower_triangle])
+            if design.coupled:
+                parts += (np.bincount(codes, column, design.coupled + 1)[:-1] for column in x.T * variances)
     return np.concatenate(parts)
 
 

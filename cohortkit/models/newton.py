@@ -17,26 +17,26 @@ class NewtonSearch:
     """Minimises ``summed log loss + |weights|^2 / 2c``, halving any step that fails.
 
     The Hessian is known in full for the first ``dense`` coefficients, of which the last is the
-    unpenalised intercept. Of any others only its diagonal is known, and earlier steps make up for
-    the rest as in L-BFGS (Nocedal 1980).
+    unpenalised intercept, and for the ``coupled`` indicators of one column after them. Of any others
+    only its diagonal is known, and earlier steps make up for the rest as in L-BFGS (Nocedal 1980).
     """
 
-    def __init__(self, dense: int, width: int, c: float) -> None:
-        self.dense, self.width = dense, width
+    def __init__(self, dense: int, width: int, c: float, coupled: int = 0) -> None:
+        self.dense, self.width, self.coupled = dense, width, coupled
         self.penalty = np.where(np.arange(width) == dense - 1, 0, 1 / c)
         self.coefficients = np.zeros(width)
         self.done = False
         self._accepted, self._objective, self._gradient = self.coefficients, np.inf, None
-        self._history = deque(maxlen=_REMEMBERED_STEPS if width > dense else 0)
+        self._history = deque(maxlen=_REMEMBERED_STEPS if width > dense + coupled else 0)
+        self._sizes = [1, width, width - dense, dense * (dense + 1) // 2, dense * coupled]
 
     @property
     def derivatives_size(self) -> int:
-        """The length of: loss, gradient, the Hessian's diagonal part, its dense lower triangle."""
-        return 1 + self.width + (self.width - self.dense) + self.dense * (self.dense + 1) // 2
+        """The length of: loss, gradient, the Hessian's diagonal part, dense triangle and coupled part."""
+        return sum(self._sizes)
 
     def advance(self, derivatives: np.ndarray) -> None:
-        ends = np.cumsum([1, self.width, self.width - self.dense])
-        (loss,), slope, diagonal, triangle = np.split(derivatives, ends)
+        (loss,), slope, diagonal, triangle, cross = np.split(derivatives, np.cumsum(self._sizes)[:-1])
         if loss == 0 and self._gradient is None:
             raise ValueError("There are no rows to learn a logistic model from")
         objective = loss + self.penalty @ self.coefficients**2 / 2
@@ -46,9 +46,9 @@ class NewtonSearch:
         gradient = slope + self.penalty * self.coefficients
         if self._gradient is not None:
             self._history.append((self.coefficients - self._accepted, gradient - self._gradient))
-        step = self._step(gradient, triangle, diagonal)
-        exact = self.width == self.dense
-        final_step = _FINAL_STEP if exact else _FINAL_WIDE_STEP * np.sqrt(1 + loss)
+        step = self._step(gradient, triangle, diagonal, cross.reshape(self.dense, self.coupled))
+        exact = self.width == self.dense + self.coupled
+        final_step = _FINAL_STEP if self.width == self.dense else _FINAL_WIDE_STEP * np.sqrt(1 + loss)
         self.done = step @ gradient < final_step
         if exact and self._gradient is None and not self.done:
             # The step from zero is a least-squares fit. Divided by its unexplained share, it is the
@@ -58,7 +58,9 @@ class NewtonSearch:
         self._accepted, self._objective, self._gradient = self.coefficients, objective, gradient
         self.coefficients = self.coefficients - step
 
-    def _step(self, gradient: np.ndarray, triangle: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    def _step(
+        self, gradient: np.ndarray, triangle: np.ndarray, diagonal: np.ndarray, cross: np.ndarray
+    ) -> np.ndarray:
         rest, shares = gradient.copy(), []
         for move, change in reversed(self._history):
             shares.append(move @ rest / (move @ change))
@@ -69,8 +71,14 @@ class NewtonSearch:
         hessian[np.tril_indices(self.dense)] += triangle
         hessian += np.tril(hessian, -1).T
         unit = np.sqrt(np.diag(hessian))
-        solved = np.linalg.solve(hessian / np.outer(unit, unit), rest[: self.dense] / unit) / unit
-        step = np.append(solved, rest[self.dense :] / (diagonal + other_penalty))
+        # The coupled indicators' own block is diagonal, so they are eliminated (a Schur complement).
+        diagonal, coupled = diagonal + other_penalty, slice(self.dense, self.dense + self.coupled)
+        ratios = cross / diagonal[: self.coupled]
+        hessian -= ratios @ cross.T
+        reduced = rest[: self.dense] - ratios @ rest[coupled]
+        solved = np.linalg.solve(hessian / np.outer(unit, unit), reduced / unit) / unit
+        step = np.append(solved, rest[self.dense :] / diagonal)
+        step[coupled] -= solved @ ratios
 
         for (move, change), share in zip(self._history, reversed(shares), strict=True):
             step += (share - change @ step / (move @ change)) * move

@@ -88,3 +88,16 @@ def test_all_fits_of_a_search_share_a_few_passes(spark, monkeypatch):
     candidates = [LogisticSettings(c) for c in (0.01, 1, 100)]
     cross_validate(LogisticLearner(FeatureSpec(["x"]), "y"), rows, 5, candidates)
     assert len(passes) <= 6
+
+
+def test_a_column_of_many_values_takes_hardly_more_passes(spark, monkeypatch):
+    passes, total = [], RowBlocks.total
+    monkeypatch.setattr(RowBlocks, "total", lambda *given: passes.append(1) or total(*given))
+    rows = spark.range(30_000).selectExpr(
+        "string(int(sqrt(id))) AS school",
+        "string(int(sqrt(id)) % 3) AS tier",
+        "sin(id) AS x",
+        "x + int(sqrt(id)) % 3 / 3 > cos(7 * id) AS y",
+    )
+    LogisticLearner(FeatureSpec(["x"], ["tier", "school"]), "y").fit(rows)
+    assert len(passes) <= 7
