@@ -2,9 +2,9 @@
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -14,7 +14,17 @@ from cohortkit.sources.outputs import OutputFolder
 from cohortkit.sources.tables import load_stream
 from cohortkit.streaming.batches import run_available, totals_table
 
-_FACTS = "college_id bigint, placed boolean, salary double"
+# Each key of the state costs a call into Python, so students share keys. A checkpoint can only be
+# resumed with the number that it was made with.
+STATE_BUCKETS = 4096
+
+_FACTS = "has_college boolean, college_id bigint, placed boolean, salary double"
+_REPORT = np.dtype(
+    [
+        *((name, "<i8") for name in ("student_id", "held", "report_id", "college_id")),
+        *(("salary", "<f8"), ("has_college", "?"), ("placed", "?")),
+    ]
+)
 _COLLEGE_SCHEMA = """
     college_id bigint, n bigint, n_placed bigint,
     n_salaries bigint, salary_sum decimal(38, 12), outsized_sum double
@@ -26,9 +36,9 @@ def stream_college_placements(
 ) -> DataFrame:
     """Count each student once, by their newest report, in that report's college.
 
-    Each student's newest report is kept in the stream's state, so a batch touches only its own
-    students. It withdraws what they counted for so far from ``college_totals`` and adds what they
-    count for now.
+    Each student's newest report is kept in the stream's state, so a batch touches only the buckets
+    of its own students. It withdraws what they counted for so far from ``college_totals`` and adds
+    what they count for now.
     """
     out = OutputFolder.for_job(spark, out_dir, "stream_college_placements")
     colleges = totals_table(out.child("college_totals"), ["college_id"], _COLLEGE_SCHEMA)
@@ -50,39 +60,58 @@ def stream_college_placements(
 def _revisions(reports: DataFrame) -> DataFrame:
     """Each report that becomes a student's newest with ``sign`` 1, and the one it replaces with -1.
 
-    The facts travel as JSON, since pandas would round a 64-bit id in a column that has nulls.
+    No column has nulls on the way, since pandas would round a 64-bit id in a column that has them.
     """
-    facts = f"to_json(struct(college_id, placed, {number('salary')} AS salary))"
-    held = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', reported_at)"
-    ordered = reports.select("student_id", *named(held=held), "report_id", *named(facts=facts))
+    held, least = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', reported_at)", f"{-(2**63)}L"
+    ordered = reports.select(
+        *named(
+            bucket=f"nvl2(student_id, pmod(xxhash64(student_id), {STATE_BUCKETS}), -1)",
+            student_id="coalesce(student_id, 0)",
+            held=f"coalesce({held}, {least})",
+            report_id=f"coalesce(report_id, {least})",
+            has_college="college_id IS NOT NULL",
+            college_id="coalesce(college_id, 0)",
+            placed="coalesce(placed, false)",
+            salary="coalesce(salary, double('NaN'))",
+        )
+    )
     return (
         ordered.mapInArrow(_newest_of_each_batch, ordered.schema)
-        .groupBy("student_id")
+        .groupBy("bucket")
         .applyInPandasWithState(
-            _revise,
-            "sign int, facts string",
-            "held bigint, report_id bigint, facts string",
-            "append",
-            GroupStateTimeout.NoTimeout,
+            _revise, f"sign int, {_FACTS}", "newest binary", "append", GroupStateTimeout.NoTimeout
         )
-        .selectExpr("sign", f"inline(array(from_json(facts, '{_FACTS}')))")
+        .selectExpr("sign", "if(has_college, college_id, NULL) AS college_id", "placed", "salary")
     )
 
 
 def _newest_of_each_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Combine before the shuffle, so that a much-corrected student does not fill one task."""
     for batch in batches:
-        rows = batch.sort_by([("held", "descending"), ("report_id", "descending")])
-        yield rows.take(pc.index_in(rows["student_id"].unique(), rows["student_id"]))
+        keys = (batch[name].to_numpy() for name in ("report_id", "held", "student_id", "bucket"))
+        yield batch.take(_newest(*keys))
 
 
 def _revise(_: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    newest = max(tuple(report) for part in parts for _, *report in part.to_numpy().tolist())
-    before = state.getOption
-    if before is None or newest > before:
-        state.update(newest)
-        withdrawn = [(-1, before[-1])] if before else []
-        yield pd.DataFrame([(1, newest[-1]), *withdrawn], columns=["sign", "facts"])
+    known = np.frombuffer(state.get[0] if state.exists else b"", _REPORT)
+    for part in parts:
+        arrived = np.rec.fromarrays([part[name].to_numpy() for name in _REPORT.names], _REPORT)
+        reports = np.concatenate([arrived, known])
+        newest = _newest(reports["report_id"], reports["held"], reports["student_id"])
+        signs = np.bincount(newest, minlength=len(reports)) - (np.arange(len(reports)) >= len(arrived))
+        known, changed = reports[newest], reports[signs != 0]
+        if len(changed):
+            state.update((known.tobytes(),))
+            facts = {name: changed[name] for name in ("has_college", "college_id", "placed", "salary")}
+            yield pd.DataFrame({"sign": signs[signs != 0], **facts})
+
+
+def _newest(report_ids: np.ndarray, times: np.ndarray, *student: np.ndarray) -> np.ndarray:
+    """The place of each student's newest report, the last among copies."""
+    order = np.lexsort([report_ids, times, *student])
+    last = np.ones(len(order), bool)
+    last[:-1] = np.any([np.diff(key[order]) != 0 for key in student], axis=0)
+    return order[last]
 
 
 def _contributions(reports: DataFrame) -> DataFrame:

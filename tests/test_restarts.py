@@ -83,6 +83,21 @@ def test_corrections_are_withdrawn_across_many_small_batches(spark, messy_dir, t
     assert_same_rows(result.toArrow(), stated_result(job, messy_dir))
 
 
+def test_students_share_the_keys_of_the_state(spark, tmp_path):
+    reports = spark.range(30_000).selectExpr(
+        "id AS report_id",
+        "id % 20000 AS student_id",
+        f"if(id < 20000, {2**60 + 1}, NULL) AS college_id",
+        "TIMESTAMP_NTZ '2020-01-01' AS reported_at",
+        "id % 2 = 0 AS placed",
+        "if(id % 4 = 0, 5D, NULL) AS salary",
+    )
+    reports.write.parquet(f"{tmp_path}/outcome_reports.parquet")
+    result = all_jobs()["stream_college_placements"](spark, str(tmp_path), f"{tmp_path}/out")
+    assert result.collect() == [(2**60 + 1, 10_000, 5000, 50.0, 5.0)]
+    assert spark.read.load(f"{tmp_path}/out/checkpoint", "statestore").count() < 5000
+
+
 def test_each_request_is_answered_or_rejected_once(spark, messy_dir, tmp_path):
     job = "stream_score_requests"
     days = run_in_portions(spark, job, "form_requests", messy_dir, tmp_path, "/scores/")
