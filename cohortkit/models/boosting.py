@@ -1,35 +1,52 @@
-"""Gradient-boosted trees for a 0/1 label, by MLlib."""
+"""Gradient-boosted trees for a 0/1 label, with the loss and the steps of MLlib's ``GBTClassifier``.
 
+A model takes hundreds of passes, so rows are cached at a byte per column, beside their margins.
+"""
+
+import functools
+from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortkit.functions.expressions import all_quoted
 from cohortkit.functions.hashing import DEFAULT_SEED
+from cohortkit.models.bins import CODES, Binning, code_matrix
 from cohortkit.models.features import FeatureEncoder, FeatureSpec
+from cohortkit.models.nodes import SplitRule, leaves_of
 from cohortkit.models.trials import TARGET
-from cohortkit.models.vectors import FEATURES, partitions_for, training_vectors
+from cohortkit.models.trunks import grow_trunks
 from cohortkit.operators.metrics import PREDICTION, binary_label
 from cohortkit.runtime import cached
 
-_TREES_PER_CHECKPOINT = 20
-_TASK_OVERHEAD_ROWS = 5_000
+# Margins are cached anew after so many trees. Until then, each pass adds the latest trees itself.
+_TREES_PER_CACHE = 4
+_TASK_OVERHEAD_ROWS = 10_000
 
 
 @dataclass(frozen=True)
 class BoostedModel:
+    """The values of the ``trees`` include the learning rate, and add up to half the log odds."""
+
     encoder: FeatureEncoder
-    trees: GBTClassificationModel
+    edges: Sequence[Sequence[float]]
+    trees: Sequence[np.ndarray]
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the probability of 1, and ``prediction``."""
-        scored = self.trees.transform(self.encoder.with_vector(rows, FEATURES))
-        return scored.withColumn("score", vector_to_array("_probability")[1]).selectExpr(
-            *all_quoted(rows.columns), "score", f"{PREDICTION} AS prediction"
-        )
+        trees = self.trees
+
+        @F.arrow_udf("double")
+        def score(binned: pa.Array) -> pa.Array:
+            return pa.array(1 / (1 + np.exp(-2 * _margins(trees, code_matrix(binned)))))
+
+        scored = Binning(self.encoder, self.edges).transform(rows).withColumn("score", score(CODES))
+        return scored.selectExpr(*all_quoted(rows.columns), "score", f"{PREDICTION} AS prediction")
 
 
 def fit_boosted(
@@ -46,20 +63,51 @@ def fit_boosted(
     """Learn features and trees under log loss. The model depends on ``key``, not on row order."""
     features.check(rows, label)
     needed = rows.selectExpr(*all_quoted([key, *features.columns]), f"{binary_label(label)} AS {TARGET}")
-    booster = GBTClassifier(
-        featuresCol=FEATURES,
-        labelCol=TARGET,
-        predictionCol="",
-        maxIter=trees,
-        maxDepth=depth,
-        stepSize=rate,
-        seed=seed,
-        checkpointInterval=_TREES_PER_CHECKPOINT,
-    )
     with ExitStack() as held:
         with cached(needed) as training:
-            encoder = features.fit(training)
-            partitions = partitions_for(training.count(), _TASK_OVERHEAD_ROWS)
-            vectors = held.enter_context(training_vectors(training, encoder, key, partitions))
-        fitted = booster.fit(vectors)
-    return BoostedModel(encoder, fitted.setRawPredictionCol("").setProbabilityCol("_probability"))
+            encoder, n = features.fit(training), training.count()
+            if n == 0:
+                raise ValueError(f"There are no rows to learn {label} from")
+            binning = Binning.fit(training, encoder, key, n, seed)
+            blocks = held.enter_context(binning.training_blocks(training, key, n, seed, _TASK_OVERHEAD_ROWS))
+        rule = SplitRule(binning.features_per_column, len(binning.edges), depth)
+        return BoostedModel(encoder, binning.edges, _boost(blocks, rule, trees, rate))
+
+
+def _boost(blocks: RDD, rule: SplitRule, count: int, rate: float) -> list[np.ndarray]:
+    """The first tree learns the labels as -1 and 1, and each later one the slope of the loss."""
+    state = blocks.map(lambda block: (block.codes, (2 * block.labels - 1).astype(np.int8), 0.0))
+    trees, in_state = [], 0
+    try:
+        while len(trees) < count:
+            if len(trees) - in_state == _TREES_PER_CACHE:
+                before, state = state, state.map(functools.partial(_advanced, trees[in_state:]))
+                state.persist(StorageLevel.MEMORY_AND_DISK).count()
+                before.unpersist()
+                in_state = len(trees)
+            examples = functools.partial(_slopes, trees[in_state:]) if trees else _signs
+            (tree,) = grow_trunks(state, examples, rule, [np.uint64(0)])
+            tree["prediction"] *= rate if trees else 1
+            trees.append(tree)
+    finally:
+        state.unpersist()
+    return trees
+
+
+def _margins(trees: Sequence[np.ndarray], codes: np.ndarray) -> np.ndarray:
+    return sum((tree["prediction"].take(leaves_of(tree, codes)) for tree in trees), np.zeros(codes.shape[1]))
+
+
+def _advanced(trees: Sequence[np.ndarray], block: tuple) -> tuple:
+    codes, signs, margins = block
+    return codes, signs, margins + _margins(trees, codes)
+
+
+def _signs(block: tuple, _: np.uint64) -> tuple:
+    codes, signs, _ = block
+    return codes, np.ones(len(signs), np.uint8), signs
+
+
+def _slopes(trees: Sequence[np.ndarray], block: tuple, _: np.uint64) -> tuple:
+    codes, signs, margins = _advanced(trees, block)
+    return codes, np.ones(len(signs), np.uint8), 4 * signs / (1 + np.exp(2 * signs * margins))

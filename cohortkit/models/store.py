@@ -10,7 +10,6 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import SparkSession
 
 from cohortkit.models.boosting import BoostedModel
@@ -49,7 +48,7 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
             files.write_table(model.branches, f"{path}/branches")
         state["settings"] = dataclasses.asdict(model.settings)
     elif isinstance(model, BoostedModel):
-        state.pop("trees").save(f"{path}/trees")
+        _save_trees(spark, state.pop("trees"), path)
     listed = not any(isinstance(feature.values, ValueTable) for feature in encoder.categories)
     saved = {
         "kind": kind,
@@ -71,7 +70,7 @@ def load_model(spark: SparkSession, path: str) -> Model:
         state |= {"settings": ForestSettings(**state["settings"]), "trees": _load_trees(spark, path)}
         state["branches"] = read_branches(spark, f"{path}/branches") if state["branches"] else None
     elif kind is BoostedModel:
-        state["trees"] = GBTClassificationModel.load(f"{path}/trees")
+        state["trees"] = _load_trees(spark, path)
     return kind(**state)
 
 

@@ -1,8 +1,11 @@
+import pickle
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
-from cohortkit.models import branches, forest
+from cohortkit.models import boosting, branches, forest
 from cohortkit.models.boosting import fit_boosted
 from cohortkit.models.features import FeatureSpec
 from cohortkit.models.forest import ForestLearner, ForestSettings
@@ -136,3 +139,19 @@ def test_a_later_depth_is_read_off_the_forest_already_grown(examples, grown):
         trials = [try_candidates([ForestSettings(3, depth)]) for depth in (2, 4, 2)]
     assert [model.settings.depth for model in grown] == [2, 4]
     assert trials[0] == trials[2] != trials[1]
+
+
+def test_boosting_matches_mllib_from_a_few_bytes_per_row(examples, monkeypatch):
+    sizes, grow = [], boosting.grow_trunks
+
+    def watched(blocks, *given):
+        sizes.append(blocks.map(pickle.dumps).map(len).sum())
+        return grow(blocks, *given)
+
+    monkeypatch.setattr(boosting, "grow_trunks", watched)
+    model = fit_boosted(examples, SPEC, "y", "id", trees=6)
+    assert max(sizes) < 15 * 9000
+    vectors = model.encoder.with_vector(examples).coalesce(1)
+    expected = GBTClassifier(labelCol="y", maxIter=6, maxDepth=3).fit(vectors).transform(vectors)
+    expected = [row.probability[1] for row in expected.orderBy("id").select("probability").collect()]
+    assert list(scores(model, examples).score) == pytest.approx(expected, abs=1e-9)
