@@ -3,13 +3,13 @@ WITH raw AS (
     SELECT
         student_id, college_id, batch_year, gender, city, branch, specialisation, hostel,
         history_of_backlogs, college_tier, cgpa_tier,
-        nullif(COLUMNS([
+        list_filter([COLUMNS([
             'sgpa_sem1', 'sgpa_sem2', 'sgpa_sem3', 'sgpa_sem4', 'sgpa_sem5', 'sgpa_sem6',
             'sgpa_sem7', 'sgpa_sem8', 'cgpa', 'attendance_percent', 'internships', 'projects',
             'workshops', 'certifications', 'publications', 'aptitude_test_score',
             'soft_skills_rating', 'coding_test_score', 'mock_interview_score', 'extra_curricular',
             'is_anomaly', 'placement_status', 'salary_package'
-        ])::DOUBLE, 'NaN') AS "\0"
+        ])::DOUBLE], lambda x: NOT isnan(x))[1] AS "\0"
     FROM student_records
 ),
 prefilled AS (

@@ -6,8 +6,8 @@ SELECT
     count(student_id) AS n,
     count(*) FILTER (placed) AS n_placed,
     100 * n_placed / nullif(n, 0) AS placed_pct,
-    avg(nullif(salary, 'NaN')) FILTER (placed) AS avg_salary,
-    median(nullif(salary, 'NaN')) FILTER (placed) AS median_salary,
-    avg(nullif(cgpa, 'NaN')) AS avg_cgpa
+    avg(if(isnan(salary), NULL, salary)) FILTER (placed) AS avg_salary,
+    median(if(isnan(salary), NULL, salary)) FILTER (placed) AS median_salary,
+    avg(if(isnan(cgpa), NULL, cgpa)) AS avg_cgpa
 FROM colleges LEFT JOIN student_roster USING (college_id)
 GROUP BY college_id, college_name, college_tier
