@@ -61,3 +61,25 @@ def test_deep_scores_travel_once_per_leaf_and_not_per_row(spark, monkeypatch):
     assert sizes[-1] < 16 * 8000 * 2
     expected = LEARNER.fit(rows, ForestSettings(1, 5)).transform(rows).orderBy("id").collect()
     assert [row.means[-1] for row in found] == [row.score for row in expected]
+
+
+@pytest.mark.parametrize(("classes", "collected"), [(True, 1 << 20), (True, 2000), (False, 1)])
+def test_summing_only_the_smaller_sibling_gives_the_same_trees(spark, monkeypatch, classes, collected):
+    block, shares, partial_sums = made_block(classes), [], trunks._partial_sums
+
+    def watched(*given):
+        for growth in given[-1].values():
+            if len(counts := growth.tree["rawCount"]) > 1:
+                shares.append(counts[trunks._summed_nodes(growth, RULE)].sum() / counts[0])
+        return partial_sums(*given)
+
+    monkeypatch.setattr(trunks, "_partial_sums", watched)
+    monkeypatch.setattr(trunks, "_COLLECTED_SUMS", collected)
+    trees = trunks.grow_trunks(in_halves(spark, block), forest._bootstrap, RULE, SEEDS)
+    assert max(shares) <= 0.5
+    for tree, seed in zip(trees, SEEDS, strict=True):
+        expected, shape = directly_grown(block, seed)[1:], ["column", "rightBins", "leftChild", "rawCount"]
+        assert tree[shape][1:].tolist() == expected[shape].tolist()
+        assert tree["prediction"][1:] == pytest.approx(expected["prediction"], rel=1e-10, abs=0)
+        walked = descend(tree, block.codes, np.arange(ROWS), np.zeros(ROWS, int), RULE.depth)
+        assert np.array_equal(leaves_of(tree, block.codes), walked)
