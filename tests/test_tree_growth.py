@@ -8,6 +8,7 @@ from cohortkit.functions.hashing import random_words
 from cohortkit.models import bins, boosting, branches, forest, trunks
 from cohortkit.models.features import FeatureSpec
 from cohortkit.models.forest import ForestLearner, ForestSettings
+from cohortkit.models.histograms import BinCounter
 from cohortkit.models.nodes import SplitRule, descend, leaves_of, roots
 
 ROWS = 40_000
@@ -83,3 +84,14 @@ def test_summing_only_the_smaller_sibling_gives_the_same_trees(spark, monkeypatc
         assert tree["prediction"][1:] == pytest.approx(expected["prediction"], rel=1e-10, abs=0)
         walked = descend(tree, block.codes, np.arange(ROWS), np.zeros(ROWS, int), RULE.depth)
         assert np.array_equal(leaves_of(tree, block.codes), walked)
+
+
+def test_several_columns_are_counted_in_one_go(monkeypatch):
+    (_, labels, codes), passes, bincount = made_block(), [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *given: passes.append(1) or bincount(*given))
+    sums, weights = np.zeros((len(codes), 1, bins.BINS), complex), codes[3]
+    BinCounter(codes).add(sums, roots(SEEDS[:1]), np.array([0]), weights, labels)
+    assert len(passes) == 3
+    for found, column in zip(sums[:, 0], codes, strict=True):
+        assert found.real.tolist() == bincount(column, weights, bins.BINS).tolist()
+        assert found.imag.tolist() == bincount(column, weights * labels, bins.BINS).tolist()
