@@ -95,3 +95,9 @@ def test_several_columns_are_counted_in_one_go(monkeypatch):
     for found, column in zip(sums[:, 0], codes, strict=True):
         assert found.real.tolist() == bincount(column, weights, bins.BINS).tolist()
         assert found.imag.tolist() == bincount(column, weights * labels, bins.BINS).tolist()
+
+
+@pytest.mark.parametrize(("labels", "size"), [([0, 1, 1], 1), ([0, 1, 0.5], 8), ([0, 1, math.inf], 8)])
+def test_class_labels_are_cached_at_a_byte_each(labels, size):
+    block = bins._unpack([np.arange(3).tobytes(), np.array(labels, float).tobytes(), bytes(3)])
+    assert block.labels.tolist() == labels and block.labels.itemsize == size
