@@ -86,6 +86,21 @@ def test_summing_only_the_smaller_sibling_gives_the_same_trees(spark, monkeypatc
         assert np.array_equal(leaves_of(tree, block.codes), walked)
 
 
+def test_rows_that_are_cached_already_are_not_cached_again(spark, monkeypatch):
+    copies, fit_subsets = [], FeatureSpec.fit_subsets
+
+    def watched(features, marked, subsets):
+        copies.append(marked.is_cached)
+        return fit_subsets(features, marked, subsets)
+
+    monkeypatch.setattr(FeatureSpec, "fit_subsets", watched)
+    rows, settings = grid_rows(spark), ForestSettings(1, 2)
+    plain, reused = LEARNER.fit(rows, settings), LEARNER.fit(rows.cache(), settings)
+    assert copies == [True, False] and rows.storageLevel.useMemory
+    rows.unpersist()
+    assert plain.trees[0].tolist() == reused.trees[0].tolist()
+
+
 def test_several_columns_are_counted_in_one_go(monkeypatch):
     (_, labels, codes), passes, bincount = made_block(), [], np.bincount
     monkeypatch.setattr(np, "bincount", lambda *given: passes.append(1) or bincount(*given))
