@@ -77,20 +77,24 @@ def fit_boosted(
 def _boost(blocks: RDD, rule: SplitRule, count: int, rate: float) -> list[np.ndarray]:
     """The first tree learns the labels as -1 and 1, and each later one the slope of the loss."""
     state = blocks.map(lambda block: (block.codes, (2 * block.labels - 1).astype(np.int8), 0.0))
-    trees, in_state = [], 0
+    trees, in_state, stale = [], 0, []
     try:
         while len(trees) < count:
             if len(trees) - in_state == _TREES_PER_CACHE:
-                before, state = state, state.map(functools.partial(_advanced, trees[in_state:]))
-                state.persist(StorageLevel.MEMORY_AND_DISK).count()
-                before.unpersist()
+                # The next tree's first pass fills the new cache, from the stale one.
+                stale.append(state)
+                state = state.map(functools.partial(_advanced, trees[in_state:]))
+                state.persist(StorageLevel.MEMORY_AND_DISK)
                 in_state = len(trees)
             examples = functools.partial(_slopes, trees[in_state:]) if trees else _signs
             (tree,) = grow_trunks(state, examples, rule, [np.uint64(0)])
             tree["prediction"] *= rate if trees else 1
             trees.append(tree)
+            if stale:
+                stale.pop().unpersist()
     finally:
-        state.unpersist()
+        for cache in (*stale, state):
+            cache.unpersist()
     return trees
 
 

@@ -116,3 +116,13 @@ def test_several_columns_are_counted_in_one_go(monkeypatch):
 def test_class_labels_are_cached_at_a_byte_each(labels, size):
     block = bins._unpack([np.arange(3).tobytes(), np.array(labels, float).tobytes(), bytes(3)])
     assert block.labels.tolist() == labels and block.labels.itemsize == size
+
+
+def test_boosting_takes_no_pass_beyond_one_per_level(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "boosting passes")
+    try:
+        boosting._boost(in_halves(spark, made_block()), SplitRule(RULE.features_per_column, 4, 1), 9, 0.1)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("boosting passes")) == 9
