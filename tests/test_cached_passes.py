@@ -1,10 +1,28 @@
+import functools
+
 import numpy as np
+import pandas as pd
 import pytest
 
-from cohortkit.models import kmeans, logistic
+from cohortkit.models import boosting, kmeans, logistic
 from cohortkit.models.features import FeatureSpec
+from cohortkit.models.forest import ForestLearner, ForestSettings
 from cohortkit.operators.profiling import pooled_moments
-from cohortkit.runtime import only_row
+from cohortkit.plans import training
+from cohortkit.plans.students import LABEL, MODEL_FEATURES, RECORD
+from cohortkit.runtime import cached, only_row
+
+SPEC = FeatureSpec(("x",), ("kind",))
+FITS = {
+    "logistic": logistic.LogisticLearner(SPEC, "y").fit,
+    "forest": functools.partial(ForestLearner(SPEC, "y", "id").fit, candidate=ForestSettings(2, 2)),
+    "boosted": functools.partial(boosting.fit_boosted, features=SPEC, label="y", key="id", trees=5, depth=1),
+}
+
+
+def examples(spark):
+    columns = "id % 17 AS x", "string(id % 3) AS kind", "int(id % 17 + id % 3 + id % 5 > 10) AS y"
+    return spark.range(0, 200, 1, 1).selectExpr("id", *columns)
 
 
 def test_cached_points_have_the_moments_of_their_rows(table):
@@ -27,3 +45,42 @@ def test_a_logistic_fit_caches_its_rows_only_once_while_it_iterates(spark, table
     rows = table("x double, label int", [(float(n), int(n % 3 == 0)) for n in range(30)])
     logistic.LogisticLearner(FeatureSpec(("x",)), "label").fit(rows)
     assert held == [1]
+
+
+@pytest.mark.parametrize("kind", FITS)
+def test_a_shared_cache_and_encoder_give_the_same_scores(spark, monkeypatch, kind):
+    rows = examples(spark)
+    expected, encoder = FITS[kind](rows).transform(rows).collect(), SPEC.fit(rows)
+    monkeypatch.delattr(FeatureSpec, "fit_subsets")
+    with cached(rows):
+        assert FITS[kind](rows, encoder=encoder).transform(rows).collect() == expected
+        assert rows.storageLevel.useMemory
+
+
+def test_boosting_passes_read_blocks_that_need_no_decoding(spark, monkeypatch):
+    def watched(blocks, *given):
+        if blocks.is_cached:
+            levels.append(blocks.getStorageLevel())
+        return grow(blocks, *given)
+
+    levels, grow = [], boosting.grow_trunks
+    monkeypatch.setattr(boosting, "grow_trunks", watched)
+    FITS["boosted"](examples(spark))
+    assert levels and all(level.deserialized and level.useDisk for level in levels)
+
+
+def test_selection_learns_features_once_for_all_kinds_and_once_for_the_winner(spark, monkeypatch, tmp_path):
+    def watched(features, rows, subsets):
+        learned_from.append(rows.count())
+        return fit_subsets(features, rows, subsets)
+
+    # These students are made up for the test.
+    rng = np.random.default_rng(2)
+    students = pd.DataFrame({name: rng.integers(0, 2, 100) for name in MODEL_FEATURES.columns})
+    students.assign(**{RECORD: range(100), LABEL: students.cgpa}).to_parquet(tmp_path / "graduates.parquet")
+    learned_from, fit_subsets, boost = [], FeatureSpec.fit_subsets, boosting._boost
+    monkeypatch.setattr(FeatureSpec, "fit_subsets", watched)
+    monkeypatch.setattr(boosting, "_boost", lambda blocks, rule, _, rate: boost(blocks, rule, 2, rate))
+    models = training.select_placement_model(spark, str(tmp_path), str(tmp_path / "out"))
+    assert learned_from == [60, 80]
+    assert [model.test_f1 for model in models.collect()] == [1, None, None]
